@@ -1,0 +1,7 @@
+-- uses: vehicle
+SELECT
+    v.device_id, event_time, v.latitude, v.longitude, v.speed, v.direction,
+    w.temperature, w.weather_condition, e.incident_type AS emergency, e.status AS emergency_status
+FROM vehicle v
+JOIN weather_data w USING (event_time)
+JOIN emergency_data e USING (event_time)

@@ -80,7 +80,7 @@ def _links(parties: DataFrame, radius_m: float, min_minutes: int, crowd: int) ->
         F.col("members").alias("other_members"),
         F.struct("latitude", "longitude").alias("other"),
     )
-    close = geo.distance_m(geo.position(), geo.position("other")) <= radius_m
+    close = geo.is_within(geo.position(), geo.position("other"), radius_m)
 
     def meetings(searched: DataFrame) -> DataFrame:
         candidates = grid.with_cells_in_reach(searched.drop(*GRID_CELL), radius_m).join(others, _BUCKET)

@@ -19,6 +19,7 @@ from kerbflow.operators.joins import (
     enrich_interval,
     enrich_window,
     join_on_time,
+    project_enriched,
 )
 from kerbflow.operators.telemetry import parse_location
 from kerbflow.schemas import TICK
@@ -31,6 +32,16 @@ _SOURCE_ROWS = ("vehicle_seq", "weather_seq", "emergency_seq")
 _READINGS = ("speed", *WEATHER_COLUMNS, *EMERGENCY_COLUMNS.values())
 
 
+def exact_with_arrival(vehicle: DataFrame, weather: DataFrame, emergency: DataFrame) -> DataFrame:
+    """The exact enrichment by device, with ``received_at`` as the arrival of the last of its three parts."""
+    joined = parse_location(vehicle)
+    for partner, columns in ((weather, WEATHER_COLUMNS), (emergency, EMERGENCY_COLUMNS)):
+        partner = partner.select(*TICK, *columns, F.col("received_at").alias("partner_arrival"))
+        joined = join_on_time(joined, partner, ["device_id"])
+        joined = joined.withColumn("received_at", F.greatest("received_at", "partner_arrival")).drop("partner_arrival")
+    return project_enriched(joined, "received_at")
+
+
 def within_tolerance(
     vehicle: DataFrame, weather: DataFrame, before: timedelta = TOLERANCE, after: timedelta = TOLERANCE
 ) -> DataFrame:

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from kerbflow.analytics.enrichment import MAX_READING_AGE
 from kerbflow.analytics.tracks import track, track_with_speed
 from kerbflow.functions import geo
-from kerbflow.functions.clock import MINUTE, micros, slot_number
+from kerbflow.functions.clock import MINUTE, slot_number
 from kerbflow.functions.values import category
 from kerbflow.operators.asof import latest_at_ticks
 from kerbflow.operators.dedupe import having, keep_first
-from kerbflow.operators.frames import union_all
+from kerbflow.operators.frames import single_row, union_all
 from kerbflow.operators.grid import GRID_CELL, Grid
-from kerbflow.operators.kmeans import fit_centres, with_nearest_centre
+from kerbflow.operators.kmeans import centre_array, fit_centres, with_nearest_centre
 from kerbflow.operators.linkage import with_cluster
 from kerbflow.operators.telemetry import ACTIVE, located
-from kerbflow.schemas import TICK
+from kerbflow.schemas import TICK, TICK_KEY
 from kerbflow.scratch import materialize
 
 # The latitudes and longitudes that emergency crews serve.
@@ -54,7 +54,7 @@ def vehicles_near(
         & (distance <= radius_m)
     )
     return (
-        points.join(materialize(scenes, "scenes"), [*GRID_CELL, "slot"])
+        points.join(materialize(scenes, "scenes"), ["slot", *GRID_CELL])
         .where(near)
         .groupBy("incident_id", "device_id", "opened_at")
         .agg(
@@ -80,10 +80,10 @@ def speed_impact(vehicle: DataFrame, emergency: DataFrame, span: timedelta = 15
         *geo.map_cell(geo.position()),
         F.explode(F.lit([-1, 0, 1])).alias("mark"),
     )
-    marks = marks.withColumn("event_time", F.timestamp_micros(F.unix_micros("opened_at") + F.col("mark").cast("bigint") * micros(span)))
+    marks = marks.withColumn("event_time", F.col("opened_at") + F.col("mark") * span)
     points = track_with_speed(vehicle).select(*geo.map_cell(geo.position()), "event_time", "speed")
 
-    slot = Window.partitionBy(*geo.CELL, "slot").orderBy("event_time", F.asc_nulls_last("mark"))
+    slot = Window.partitionBy("slot", *geo.CELL).orderBy("event_time", F.asc_nulls_last("mark"))
     so_far = slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {"readings": F.count("speed"), "speed": F.sum(F.coalesce("speed", F.lit(0.0)))}
@@ -115,12 +115,12 @@ def rate_by_weather(emergency: DataFrame, weather: DataFrame, max_age: timedelta
     readings = {"weather": weather.select(*TICK, "seq", "weather_condition")}
     opened = (
         openings(emergency, "incident_type")
-        .groupBy(*TICK)
+        .groupBy(*TICK_KEY)
         .agg(F.count("*").alias("incidents"), F.count_if(F.col("incident_type") == "Accident").alias("accidents"))
     )
     return (
         latest_at_ticks(emergency.select(*TICK), readings, tolerance=max_age)
-        .join(opened, TICK, "left")
+        .join(opened, TICK_KEY, "left")
         .groupBy(category("weather.weather_condition", "unknown").alias("weather_condition"))
         .agg(
             F.count("*").alias("ticks"),
@@ -164,9 +164,7 @@ def response_stations(
     seeds = [tuple(row) for row in earliest.select(*place).collect()]
     centres = fit_centres(points, place, seeds, iterations, distance_km)
 
-    sites = points.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit([list(centre) for centre in centres]).cast("array<array<double>>")).alias("centre_no", "site")
-    )
+    sites = single_row(points.sparkSession).select(F.posexplode(centre_array(centres)).alias("centre_no", "site"))
     served_by = (
         with_nearest_centre(points, place, centres, distance_km)
         .groupBy("centre_no")

@@ -9,11 +9,8 @@ Spark reduces the positions to one row per minute and nearby route, so a task se
 a trip at a time, however fast the device logs and however long it drives.
 """
 
-import math
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +19,7 @@ from kerbflow.analytics.trips import TRIP, trip_points
 from kerbflow.functions import geo
 from kerbflow.functions.clock import MINUTE, slot_number, utc_date
 from kerbflow.operators.dedupe import having, keep_first
-from kerbflow.operators.frames import union_all
+from kerbflow.operators.frames import union_all, with_pinned_columns
 from kerbflow.operators.grid import GRID_CELL, Grid
 from kerbflow.scratch import materialize
 
@@ -35,13 +32,6 @@ _SKIP = 1.5
 
 _JUNCTION_WIDTH_M = 350
 _MAX_PIECE_M = 300
-_METRES_PER_DEGREE = math.radians(geo.EARTH_RADIUS_M)
-
-_STEP = [*TRIP, "minute", "first_instant", "last_instant", "points"]
-_STEP_SCHEMA = (
-    "device_id string, trip_no int, minute bigint, first_instant bigint, last_instant bigint, points bigint, "
-    "route_id bigint, offset_m double"
-)
 
 
 def match_trips(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
@@ -54,8 +44,7 @@ def match_trips(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
     junctions = materialize(_junctions(routes), "junctions")
     exits = junctions.groupBy("route_id").agg(F.collect_list("next_route").alias("exits"))
     evidence = _evidence(trip_points(vehicle), _pieces(routes)).join(exits, "route_id", "left")
-    steps = evidence.groupBy(*TRIP, "event_date").applyInArrow(_decode_steps, _STEP_SCHEMA)
-    return _with_inferred_legs(_legs(steps), _bridges(junctions))
+    return _with_inferred_legs(_legs(_likeliest_steps(evidence)), _bridges(junctions))
 
 
 def _junctions(routes: DataFrame) -> DataFrame:
@@ -69,7 +58,7 @@ def _junctions(routes: DataFrame) -> DataFrame:
         grid.with_cells_in_reach(ends, _JUNCTION_WIDTH_M)
         .join(others, GRID_CELL)
         .where(F.col("route_id") != F.col("other.route_id"))
-        .where(geo.distance_m(geo.position(), geo.position("other")) <= _JUNCTION_WIDTH_M)
+        .where(geo.is_within(geo.position(), geo.position("other"), _JUNCTION_WIDTH_M))
         .select("route_id", F.col("other.route_id").alias("next_route"), F.col("other.size").alias("next_size"))
         .distinct()
     )
@@ -118,8 +107,8 @@ def _pieces(routes: DataFrame) -> DataFrame:
 
 def _metres_between(start: geo.Position, end: geo.Position) -> tuple[Column, Column]:
     """Metres north and east, treating the ground around ``start`` as flat."""
-    north = (end.latitude - start.latitude) * _METRES_PER_DEGREE
-    return north, (end.longitude - start.longitude) * _METRES_PER_DEGREE * F.cos(F.radians(start.latitude))
+    north = (end.latitude - start.latitude) * geo.METRES_PER_DEGREE
+    return north, (end.longitude - start.longitude) * geo.METRES_PER_DEGREE * F.cos(F.radians(start.latitude))
 
 
 def _evidence(points: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -141,44 +130,68 @@ def _evidence(points: DataFrame, pieces: DataFrame) -> DataFrame:
         )
         .agg(
             F.min(offset).alias("offset_m"),
-            F.min(F.unix_micros("event_time")).alias("first_instant"),
-            F.max(F.unix_micros("event_time")).alias("last_instant"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
             F.count("*").alias("points"),
         )
         .where(F.col("route_id").isNull() | (F.col("offset_m") <= SNAP_RADIUS_M))
     )
 
 
-def _decode_steps(evidence: pa.Table) -> pa.Table:
-    """Choose a route for each minute of one trip on one day. The last state stands for "off the map"."""
-    steps = evidence.filter(pc.is_null(evidence["route_id"])).sort_by("minute")
-    near = evidence.filter(pc.is_valid(evidence["route_id"]))
-    route_ids, first_rows, states = np.unique(near["route_id"].to_numpy(), return_index=True, return_inverse=True)
+def _likeliest_steps(evidence: DataFrame) -> DataFrame:
+    """Each minute of each trip with the route chosen for it, if any, and its offset from that route."""
+    on_route = F.col("route_id").isNotNull()
+    step = F.struct("minute", "first_time", "last_time", "points")
+    trip_days = evidence.groupBy(*TRIP, "event_date").agg(
+        F.sort_array(F.collect_list(F.when(~on_route, step))).alias("steps"),
+        F.collect_list(F.when(on_route, F.struct("minute", "route_id", "offset_m"))).alias("near"),
+        F.sort_array(F.collect_set(F.when(on_route, F.struct("route_id", "exits")))).alias("routes"),
+    )
 
-    offsets = np.full((len(steps), len(route_ids) + 1), np.nan)
-    offsets[np.searchsorted(steps["minute"], near["minute"]), states] = near["offset_m"].to_numpy()
-    staying = np.nan_to_num((offsets / SNAP_RADIUS_M) ** 2, nan=1.0)
-    staying[:, -1] = _OFF_MAP_MINUTE
+    def change_costs(start: Column) -> Column:
+        return F.transform(
+            "routes.route_id", lambda end: F.when(F.array_contains(start["exits"], end), _TURN).otherwise(_SKIP)
+        )
 
-    changing = np.full((len(route_ids) + 1,) * 2, _LEAVE_OR_JOIN_MAP)
-    for state, exits in enumerate(near["exits"].take(first_rows).to_pylist()):
-        changing[state, :-1] = [_TURN if route in (exits or ()) else _SKIP for route in route_ids.tolist()]
-    np.fill_diagonal(changing, 0)
+    @F.pandas_udf("states array<int>, offsets array<double>")
+    def decode(*arrays: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_viterbi, *arrays), columns=["states", "offsets"])
 
-    path = _viterbi(staying, changing)
-    route = pa.array(np.append(route_ids, 0)[path], mask=path == len(route_ids))
-    offset = pa.array(offsets[np.arange(len(path)), path], from_pandas=True)
-    return steps.select(_STEP).append_column("route_id", route).append_column("offset_m", offset)
+    priced = with_pinned_columns(trip_days, {"changes": F.flatten(F.transform("routes", change_costs))})
+    path = decode("steps.minute", "routes.route_id", "changes", "near.minute", "near.route_id", "near.offset_m")
+    decoded = priced.select(*TRIP, "routes", "steps", path.alias("path"))
+    return decoded.select(*TRIP, "routes", "path", F.posexplode("steps").alias("step_no", "step")).select(
+        *TRIP,
+        "step.*",
+        F.get("routes", F.get("path.states", "step_no"))["route_id"].alias("route_id"),
+        F.nanvl(F.get("path.offsets", "step_no"), F.lit(None)).alias("offset_m"),
+    )
 
 
-def _viterbi(staying: np.ndarray, changing: np.ndarray) -> np.ndarray:
-    cheapest = staying.copy()
-    for step in range(1, len(cheapest)):
+def _viterbi(
+    minutes: np.ndarray,
+    route_ids: np.ndarray,
+    change_costs: np.ndarray,
+    near_minutes: np.ndarray,
+    near_routes: np.ndarray,
+    near_offsets: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cheapest sequence of states, and their offsets. States are the routes, and then "off the map"."""
+    routes = len(route_ids)
+    offsets = np.full((len(minutes), routes + 1), np.nan)
+    offsets[minutes.searchsorted(near_minutes), route_ids.searchsorted(near_routes)] = near_offsets
+    changing = np.full((routes + 1, routes + 1), _LEAVE_OR_JOIN_MAP)
+    changing[:routes, :routes] = change_costs.reshape(routes, routes)
+    np.fill_diagonal(changing, 0)
+
+    cheapest = np.fmin((offsets / SNAP_RADIUS_M) ** 2, 1.0)
+    cheapest[:, routes] = _OFF_MAP_MINUTE
+    for step in range(1, len(minutes)):
         cheapest[step] += (cheapest[step - 1, :, None] + changing).min(axis=0)
     path = cheapest.argmin(axis=1)
-    for step in range(len(path) - 2, -1, -1):
+    for step in range(len(minutes) - 2, -1, -1):
         path[step] = (cheapest[step] + changing[:, path[step + 1]]).argmin()
-    return path
+    return path, offsets[np.arange(len(path)), path]
 
 
 def _legs(steps: DataFrame) -> DataFrame:
@@ -189,8 +202,8 @@ def _legs(steps: DataFrame) -> DataFrame:
         changes.withColumn("run_no", F.count_if("changes").over(in_order))
         .groupBy(*TRIP, "run_no", "route_id")
         .agg(
-            F.timestamp_micros(F.min("first_instant")).alias("entered_at"),
-            F.timestamp_micros(F.max("last_instant")).alias("left_at"),
+            F.min("first_time").alias("entered_at"),
+            F.max("last_time").alias("left_at"),
             F.sum("points").alias("points"),
             F.avg("offset_m").alias("mean_offset_m"),
         )
@@ -199,15 +212,16 @@ def _legs(steps: DataFrame) -> DataFrame:
 
 
 def _with_inferred_legs(legs: DataFrame, bridges: DataFrame) -> DataFrame:
-    way = F.array_append(F.coalesce("via", F.array()), F.col("route_id"))
-    driven = legs.join(bridges, ["previous_route", "route_id"], "left").select("*", F.posexplode(way).alias("place", "route"))
+    way = F.posexplode(F.array_append(F.coalesce("via", F.array()), F.col("route_id"))).alias("place", "route")
+    driven = legs.join(bridges, ["previous_route", "route_id"], "left").select("*", way)
+    follows_route = F.col("route").isNotNull() & F.col("previous_route").isNotNull()
     observed = F.col("route").eqNullSafe(F.col("route_id"))
     return driven.select(
         *TRIP,
         F.row_number().over(Window.partitionBy(*TRIP).orderBy("run_no", "place")).alias("leg_no"),
         F.col("route").alias("route_id"),
         F.when(~observed, "inferred").when(F.col("route").isNull(), "off_map").otherwise("matched").alias("kind"),
-        F.when(F.col("route").isNotNull() & F.col("previous_route").isNotNull(), F.col("via").isNotNull()).alias("connected"),
+        F.when(follows_route, F.col("via").isNotNull()).alias("connected"),
         *(F.when(observed, F.col(name)).alias(name) for name in ("entered_at", "left_at")),
         F.when(observed, F.col("points")).otherwise(0).alias("points"),
         F.when(observed, F.col("mean_offset_m")).alias("mean_offset_m"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import MINUTE, slot_number, utc_date
-from kerbflow.operators.frames import stack_datasets, union_all
+from kerbflow.operators.frames import single_row, stack_datasets, union_all
 from kerbflow.operators.wire import with_object
 from kerbflow.schemas import STREAMS, TICK
 
@@ -25,7 +25,7 @@ def topic_fields(messages: DataFrame) -> DataFrame:
     """
     # Read as text, "3" and 3 would look alike, so strings are marked before parsing.
     marked = F.regexp_replace(F.try_validate_utf8("msg_value"), _JSON_STRING, '"s$1"')
-    objects = with_object(messages.withColumn("marked", marked), "map<string, string>", "marked")
+    objects = with_object(messages.withColumn("marked", marked), column="marked")
     entries = objects.withColumn("names_backwards", F.reverse(F.map_keys("record"))).select(
         "topic", "received_at", "names_backwards", F.posexplode("record")
     )
@@ -88,7 +88,7 @@ def _cells(dataset: str, table: DataFrame) -> DataFrame:
         )
 
     # A row that counts for nothing keeps the columns of an empty table in the profile.
-    weightless = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("copies"))
+    weightless = single_row(table.sparkSession).select(F.lit(0).alias("copies"))
     rows = union_all([table.withColumn("copies", F.lit(1)), weightless])
     cells = rows.select("copies", F.inline(F.array(*(cell(*column) for column in table.dtypes))))
     is_long = F.octet_length("text") >= _LONGEST_TEXT_TO_SHUFFLE

@@ -14,6 +14,8 @@ from kerbflow.scratch import materialize
 
 SNAP_RADIUS_M = 300
 
+_POINT_KEY = ["route_id", "point_no"]
+
 
 def route_points(routes: DataFrame) -> DataFrame:
     """One row for each valid point of a route, numbered from 1, with the ``next_point`` of its course."""
@@ -39,16 +41,16 @@ def with_points_in_reach(positions: DataFrame, points: DataFrame, radius_m: floa
 
 def with_nearest_route(positions: DataFrame, routes: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataFrame:
     """Add ``route_id``, ``point_no`` and ``distance_m`` of the nearest route point; nulls when off route."""
-    points = keep_first(route_points(routes).drop("next_point"), ["latitude", "longitude"], ["route_id", "point_no"])
+    points = keep_first(route_points(routes).drop("next_point"), ["latitude", "longitude"], _POINT_KEY)
 
     def candidate(point: Column) -> Column:
         distance = geo.distance_m(geo.position(), geo.position(point))
-        return F.struct(distance.alias("distance_m"), point["route_id"].alias("route_id"), point["point_no"].alias("point_no"))
+        return F.struct(distance.alias("distance_m"), *(point[name].alias(name) for name in _POINT_KEY))
 
     nearby = with_points_in_reach(positions, points, radius_m)
     ranked = with_pinned_columns(nearby, {"nearest": F.array_min(F.transform("in_reach", candidate))})
     snapped = F.when(F.col("nearest.distance_m") <= radius_m, F.col("nearest"))
-    return ranked.select(*positions.columns, *(snapped[name].alias(name) for name in ("route_id", "point_no", "distance_m")))
+    return ranked.select(*positions.columns, *(snapped[name].alias(name) for name in [*_POINT_KEY, "distance_m"]))
 
 
 def snap_to_route(vehicle: DataFrame, routes: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataFrame:

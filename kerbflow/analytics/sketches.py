@@ -41,9 +41,10 @@ def speed_percentiles(gps: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Speed percentiles by vehicle type and hour of the day, off by at most ``rank_error`` of the rows."""
     readings = having(gps, "event_time").where(is_plausible("speed"))
     estimates = F.percentile_approx("speed", list(_SPEED_PERCENTILES.values()), math.ceil(1 / rank_error))
-    return readings.groupBy(
-        category("vehicle_type", "unknown").alias("vehicle_type"), utc_hour("event_time").alias("hour_of_day")
-    ).agg(F.count("*").alias("readings"), *(estimates[index].alias(name) for index, name in enumerate(_SPEED_PERCENTILES)))
+    keys = [category("vehicle_type", "unknown").alias("vehicle_type"), utc_hour("event_time").alias("hour_of_day")]
+    return readings.groupBy(*keys).agg(
+        F.count("*").alias("readings"), *(estimates[index].alias(name) for index, name in enumerate(_SPEED_PERCENTILES))
+    )
 
 
 def delivery_delays(tables: Mapping[str, DataFrame], relative_error: float = 0.01) -> DataFrame:

@@ -79,20 +79,16 @@ def destination_arrivals(vehicle: DataFrame, corner: tuple[float, float] = geo.D
     arrivals = (
         reached_destination(points, corner)
         .groupBy("device_id")
+        .agg(F.min(F.struct("event_time", "latitude", "longitude")).alias("arrival"))
+    )
+    return (
+        points.join(arrivals, "device_id")
+        .groupBy("device_id", F.col("arrival.event_time").alias("arrived_at"), *geo.position("arrival"))
         .agg(
-            F.min("event_time").alias("arrived_at"),
-            F.min_by("latitude", "event_time").alias("latitude"),
-            F.min_by("longitude", "event_time").alias("longitude"),
-            F.count("*").alias("points_inside"),
+            F.count_if(F.col("event_time") < F.col("arrival.event_time")).alias("points_before"),
+            F.count_if(geo.is_at_destination(geo.position(), corner)).alias("points_inside"),
         )
     )
-    counted = (
-        points.select(*TICK)
-        .join(arrivals, "device_id")
-        .groupBy(*arrivals.columns)
-        .agg(F.count_if(F.col("event_time") < F.col("arrived_at")).alias("points_before"))
-    )
-    return counted.select("device_id", "arrived_at", "latitude", "longitude", "points_before", "points_inside")
 
 
 def stop_episodes(vehicle: DataFrame, max_gap: timedelta = 3 * MINUTE, min_length: timedelta = 3 * MINUTE) -> DataFrame:
@@ -131,7 +127,8 @@ def resample(vehicle: DataFrame, step: timedelta = MINUTE, max_gap: timedelta =
         .withColumn("minute_start", slot_start(F.col("step_no"), step))
     )
     interpolated = F.col("minute_start") != F.col("event_time")
-    share = seconds_between("previous.event_time", "minute_start") / seconds_between("previous.event_time", "event_time")
+    gap_seconds = seconds_between("previous.event_time", "event_time")
+    share = seconds_between("previous.event_time", "minute_start") / gap_seconds
     latitude, longitude = (
         F.when(interpolated, start + share * (end - start)).otherwise(end)
         for start, end in zip(geo.position("previous"), geo.position())
@@ -161,10 +158,10 @@ def smooth_speed(vehicle: DataFrame, decay: timedelta = 3 * MINUTE, restart_afte
     growth = F.exp(seconds_between(slot_start(F.col("time_slice"), slice_width), "event_time") / decay_seconds)
     readings = readings.withColumn("term", F.when(restarts, 1.0).otherwise(weight) * F.col("speed") * growth)
 
-    piece = ["device_id", "time_slice", "run_no"]
+    piece = ["time_slice", "device_id", "run_no"]
     handed_on = _handed_on(readings.groupBy(*piece).agg(F.sum("term").alias("total")), slice_width / decay)
     so_far = Window.partitionBy(*piece).orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
-    summed = readings.withColumn("own", F.sum("term").over(so_far)).join(handed_on, ["device_id", "time_slice"], "left")
+    summed = readings.withColumn("own", F.sum("term").over(so_far)).join(handed_on, ["time_slice", "device_id"], "left")
     inherited = F.when(F.col("run_no") == F.col("continued_run"), F.col("inherited")).otherwise(0.0)
     smoothed = F.when(restarts, F.col("speed")).otherwise((inherited + F.col("own")) / growth)
     return summed.select(*TICK, "speed", smoothed.alias("smoothed_speed"))

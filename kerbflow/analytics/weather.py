@@ -14,7 +14,7 @@ from kerbflow.operators.joins import WEATHER_COLUMNS
 from kerbflow.operators.nearest import with_nearest_reading
 from kerbflow.operators.quantiles import exact_percentile, sorted_percentile
 from kerbflow.operators.telemetry import located
-from kerbflow.schemas import TICK
+from kerbflow.schemas import TICK, TICK_KEY
 from kerbflow.scratch import materialize
 
 _CELL_HOUR = [*geo.CELL, "hour_start"]
@@ -63,7 +63,7 @@ def borrow_nearby(
 ) -> DataFrame:
     """For each track point without its own weather reading, the nearest recent one of another device."""
     weather = having(weather, *TICK)
-    lacking = track(vehicle).join(weather.select(*TICK).distinct(), TICK, "left_anti")
+    lacking = track(vehicle).join(weather.select(*TICK_KEY).distinct(), TICK_KEY, "left_anti")
     readings = located(weather.select(*TICK, "seq", "location", *WEATHER_COLUMNS))
     return with_nearest_reading(lacking, readings, radius_m, look_back).select(
         *TICK,

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
+METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 # Latitude and longitude of the corner that marks the destination: everything north-west of it counts.
 DESTINATION = (52.4862, -1.8904)
@@ -32,8 +33,8 @@ def position(owner: Column | str | None = None) -> Position:
 
 def coordinates(location: Column | str) -> Position:
     """Read ``"(latitude, longitude)"``. A piece that is absent or no number is null; NaN stays NaN."""
-    bare = F.replace(F.replace(location, F.lit("(")), F.lit(")"))
-    return Position(*(F.split_part(bare, F.lit(","), F.lit(piece)).try_cast("double") for piece in (1, 2)))
+    pieces = F.split(F.replace(F.replace(location, F.lit("(")), F.lit(")")), ",")
+    return Position(F.get(pieces, 0).try_cast("double"), F.get(pieces, 1).try_cast("double"))
 
 
 def is_on_globe(point: Position) -> Column:
@@ -48,7 +49,7 @@ def is_usable(point: Position) -> Column:
 
 def is_at_destination(point: Position, corner: tuple[float, float] = DESTINATION) -> Column:
     """True at or beyond ``corner``, looking north and west."""
-    return (point.latitude >= corner[0]) & (point.longitude <= corner[1])
+    return point.latitude.between(corner[0], 90) & point.longitude.between(-180, corner[1])
 
 
 def location_text(point: Position) -> Column:
@@ -61,13 +62,19 @@ def location_text(point: Position) -> Column:
 
 def distance_m(start: Position, end: Position) -> Column:
     """Great-circle distance in metres, by the haversine formula."""
-    north = F.sin(F.radians(end.latitude - start.latitude) / 2) ** 2
-    east = F.sin(F.radians(end.longitude - start.longitude) / 2) ** 2
+    north = F.sin(F.radians(end.latitude - start.latitude) / 2) ** 2.0
+    east = F.sin(F.radians(end.longitude - start.longitude) / 2) ** 2.0
     haversine = north + F.cos(F.radians(start.latitude)) * F.cos(F.radians(end.latitude)) * east
     # Between antipodes the haversine can exceed 1 by a hair, which would give NaN.
     return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
+def is_within(start: Position, end: Position, radius_m: float) -> Column:
+    """True if two positions are at most ``radius_m`` apart. Many are ruled out before any trigonometry."""
+    could_be = F.abs(end.latitude - start.latitude) <= 1.001 * radius_m / METRES_PER_DEGREE
+    return could_be & (distance_m(start, end) <= radius_m)
+
+
 def map_cell(point: Position, per_degree: int = 100, name: str = "cell") -> list[Column]:
     """The ``<name>_y`` and ``<name>_x`` of the map square that holds ``point``."""
     return [

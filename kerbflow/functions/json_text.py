@@ -1,5 +1,7 @@
 """Strict reading and lossless writing of messages that hold one JSON object."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,21 +19,26 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Appended to every message before parsing. It is random, so that no message can bring its own.
+END_FIELD = "_end"
+_END_MARK = secrets.token_hex(8)
+
 
-def parse_values(message: Column | str, value_type: str) -> Column:
-    """Parse a message as a list of JSON values of ``value_type``, followed by a null end mark.
+def parse_values(message: Column | str, object_type: str) -> Column:
+    """Parse a message as a list of JSON objects that is closed by an end mark.
 
     ``from_json`` stops after the first value and answers a broken object as it answers ``{}``. Reading
     the message as the head of a list makes it look at all of the text, still in a single pass.
-    :func:`sole_object` interprets the outcome.
+    ``object_type`` is a map of strings, or a struct that has the string field :data:`END_FIELD`.
     """
-    text = F.try_validate_utf8(message)
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{value_type}>", _READ_OPTIONS)
+    closing = f',{{"{END_FIELD}":"{_END_MARK}"}}]'
+    text = F.concat(F.lit("["), F.try_validate_utf8(message), F.lit(closing))
+    return F.from_json(text, f"array<{object_type}>", _READ_OPTIONS)
 
 
 def sole_object(values: Column) -> Column:
     """The object that :func:`parse_values` found; null unless the message was exactly one whole object."""
-    return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+    return F.when(F.get(values, 1)[END_FIELD] == _END_MARK, F.get(values, 0))
 
 
 def encode_object(record: Column) -> Column:

@@ -113,13 +113,14 @@ def _normal_covariance(scaled: DataFrame) -> np.ndarray:
 
 def _with_surprises(scaled: DataFrame, cholesky: np.ndarray) -> DataFrame:
     """Replace each feature by what is left of it after the ones before it, in standard deviations."""
-    for row, name in enumerate(FEATURES):
+    influences = []
+    for name, weights in zip(FEATURES, cholesky.tolist()):
+        expected = sum(weight * influence for weight, influence in zip(weights, influences))
+        surprise = (F.col(name) - expected) / weights[len(influences)]
         # Clipping keeps one faulty sensor from making the sound ones look surprising too.
-        expected = sum(
-            float(cholesky[row, column]) * F.coalesce(_clipped(F.col(earlier), _OUTLIER_FROM), F.lit(0.0))
-            for column, earlier in enumerate(FEATURES[:row])
-        )
-        scaled = with_pinned_columns(scaled, {name: (F.col(name) - expected) / float(cholesky[row, row])})
+        influence = F.coalesce(_clipped(surprise, _OUTLIER_FROM), F.lit(0.0))
+        scaled = with_pinned_columns(scaled, {name: surprise, f"{name}_influence": influence})
+        influences.append(F.col(f"{name}_influence"))
     return scaled
 
 

@@ -25,7 +25,8 @@ def forecast_volumes(traffic: DataFrame, start: datetime, split: datetime, end:
     Every camera that saw a device in training has a row for every forecast hour, with the true ``volume``
     so far beside the ``forecast``.
     """
-    sightings = having(traffic, "camera_id", "device_id").where((F.col("event_time") >= start) & (F.col("event_time") < end))
+    in_period = (F.col("event_time") >= start) & (F.col("event_time") < end)
+    sightings = having(traffic, "camera_id", "device_id").where(in_period)
     volumes = sightings.groupBy("camera_id", floor_time("event_time", HOUR).alias("hour_start")).agg(
         F.count_distinct("device_id").alias("volume")
     )

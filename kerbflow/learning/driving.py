@@ -18,7 +18,7 @@ from kerbflow.learning.factors import FactorModel
 from kerbflow.operators.asof import latest_at_ticks
 from kerbflow.operators.dedupe import having
 from kerbflow.operators.joins import with_follows
-from kerbflow.schemas import TICK
+from kerbflow.schemas import TICK, TICK_KEY
 from kerbflow.scratch import materialize
 
 _MAX_WEATHER_AGE = 30 * MINUTE
@@ -86,8 +86,9 @@ def predict_incident_risk(
 
     Only ticks with an emergency record are examples: elsewhere, no report does not mean no incident.
     """
-    points = track_with_speed(vehicle).select(*TICK, "speed").join(emergency.select(*TICK).distinct(), TICK, "left_semi")
-    labelled = with_follows(_with_condition(points, weather), openings(emergency), ["device_id"], horizon, "incident_follows")
+    reporting = track_with_speed(vehicle).join(emergency.select(*TICK_KEY).distinct(), TICK_KEY, "left_semi")
+    points = _with_condition(reporting.select(*TICK, "speed"), weather)
+    labelled = with_follows(points, openings(emergency), ["device_id"], horizon, "incident_follows")
     # Bands are narrow at low speeds, where a crawl past an accident differs from a halt at the lights.
     examples = labelled.withColumns(
         {"label": F.col("incident_follows").cast("double"), "speed_band": F.ceil(F.floor(F.sqrt("speed")) / 2)}

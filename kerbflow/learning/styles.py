@@ -28,9 +28,9 @@ def driving_styles(vehicle: DataFrame, styles: int = 4, min_readings: int = 20,
     centres = fit_centres(scaled, _SCALED, _seeds(scaled, styles), iterations)
 
     assigned = with_nearest_centre(scaled, _SCALED, centres)
-    groups = assigned.groupBy("centre_no").agg(F.avg("mean_speed").alias("speed")).collect()
-    slowest_first = F.lit([group.centre_no for group in sorted(groups, key=lambda group: (group.speed, group.centre_no))])
-    style_no = F.array_position(slowest_first.cast("array<int>"), F.col("centre_no")).cast("int")
+    groups = assigned.groupBy("centre_no").agg(F.avg("mean_speed").alias("speed")).orderBy("speed", "centre_no")
+    slowest_first = F.lit([group.centre_no for group in groups.take(styles)]).cast("array<int>")
+    style_no = F.array_position(slowest_first, F.col("centre_no")).cast("int")
     return assigned.select(*devices.columns, style_no.alias("style_no"))
 
 
@@ -47,6 +47,7 @@ def _standardized(devices: DataFrame) -> DataFrame:
 def _seeds(scaled: DataFrame, count: int) -> list[Centre]:
     """Means of the octants that account for the most variance: a start that needs no random draw."""
     octants = scaled.groupBy(*(F.col(name) > 0 for name in _SCALED)).agg(
-        F.array(*map(F.avg, _SCALED)).alias("mean"), (F.count("*") * sum(F.avg(name) ** 2 for name in _SCALED)).alias("pull")
+        F.array(*map(F.avg, _SCALED)).alias("mean"),
+        (F.count("*") * sum(F.avg(name) ** 2 for name in _SCALED)).alias("variance"),
     )
-    return [tuple(octant.mean) for octant in octants.orderBy(F.desc("pull"), "mean").take(count)]
+    return [tuple(octant.mean) for octant in octants.orderBy(F.desc("variance"), "mean").take(count)]

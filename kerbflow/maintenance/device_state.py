@@ -10,7 +10,7 @@ from kerbflow.operators.frames import union_all
 from kerbflow.operators.joins import emergency_columns
 from kerbflow.schemas import TICK
 from kerbflow.sources.keyed_table import KeyedTable
-from kerbflow.streaming.runs import StreamRun
+from kerbflow.streaming.control import DEFAULT_TRIGGER, start_stream
 
 # Each part starts with its event time and broker position, so the greater struct is the newer record.
 _PARTS = ("vehicle", "weather", "emergency")
@@ -28,13 +28,12 @@ class DeviceState:
     An upsert takes a maximum, so neither late rows, nor batching, nor replays affect the result.
     """
 
-    def __init__(self, run: StreamRun):
-        self.run = run
-        self.table = KeyedTable(run.layout.data, _SCHEMA, ["device_id"])
+    def __init__(self, path: str):
+        self.table = KeyedTable(path, _SCHEMA, ["device_id"])
 
-    def start(self, vehicle: DataFrame, weather: DataFrame, emergency: DataFrame) -> StreamingQuery:
-        """Start upserting each batch of the three streams."""
-        return self.run.for_each_batch(state_updates(vehicle, weather, emergency), self.upsert)
+    def start(self, updates: DataFrame, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+        """Start upserting each batch of a stream of :func:`state_updates`."""
+        return start_stream(updates.sparkSession, updates.writeStream.foreachBatch(self.upsert), checkpoint, trigger)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Apply one batch of :func:`state_updates`."""

@@ -1,5 +1,7 @@
 """A vehicle history with one row for each event id, caught up from the topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from kerbflow.schemas import VEHICLE, with_table_names
 from kerbflow.sources.keyed_table import KeyedTable
 
 _VALUES = ["device_id", "event_time", "location", "speed"]
+_FIXED = [*_VALUES, "origin"]
 _SCHEMA = (
     "id string, device_id string, event_time timestamp, location string, speed double, origin string, "
     "copies bigint, last_received_at timestamp, merged_seq bigint"
@@ -41,10 +44,10 @@ class VehicleHistory:
             .where(F.col("stored.merged_seq").isNull() | (F.col("seq") > F.col("stored.merged_seq")))
         )
         events = _first_of_each_event(unseen, "topic", carry=["stored"])
-        known = F.col("stored").isNotNull()
+        is_new = F.col("stored").isNull()
         changes = events.select(
             "id",
-            *(F.when(known, F.col(f"stored.{name}")).otherwise(F.col(name)).alias(name) for name in [*_VALUES, "origin"]),
+            *(F.when(is_new, F.col(name)).otherwise(F.col(f"stored.{name}")).alias(name) for name in _FIXED),
             (F.col("copies") + F.coalesce("stored.copies", F.lit(0))).alias("copies"),
             F.greatest("last_received_at", "stored.last_received_at").alias("last_received_at"),
             "merged_seq",
@@ -56,7 +59,7 @@ class VehicleHistory:
         return self.table.read(spark).drop("merged_seq")
 
 
-def _first_of_each_event(records: DataFrame, origin: str, carry: list[str] = ()) -> DataFrame:
+def _first_of_each_event(records: DataFrame, origin: str, carry: Sequence[str] = ()) -> DataFrame:
     events = records.groupBy("id").agg(
         F.min_by(F.struct(*_VALUES, *carry), "seq").alias("first"),
         F.count("*").alias("copies"),

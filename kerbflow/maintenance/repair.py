@@ -9,7 +9,7 @@ from kerbflow.functions.clock import MINUTE, seconds_between
 from kerbflow.operators.dedupe import align_ticks, having
 from kerbflow.operators.joins import EMERGENCY_COLUMNS, WEATHER_COLUMNS, emergency_columns
 from kerbflow.operators.telemetry import parse_location
-from kerbflow.schemas import TICK
+from kerbflow.schemas import TICK, TICK_KEY
 from kerbflow.sources.lake import append_lake, read_lake
 
 
@@ -39,5 +39,5 @@ def write_punctual(ticks: DataFrame, root: str, dataset: str, allowed_delay: tim
 
 def repair(ticks: DataFrame, root: str, dataset: str) -> None:
     """Append the ticks that the dataset lacks. Stored rows stay as they are; a second repair adds nothing."""
-    missing = ticks.join(read_lake(ticks.sparkSession, root, dataset), TICK, "left_anti")
-    append_lake(missing.withColumn("repaired", F.lit(True)), root, dataset)
+    missing = ticks.join(read_lake(ticks.sparkSession, root, dataset), TICK_KEY, "left_anti")
+    append_lake(missing.select(*ticks.columns, F.lit(True).alias("repaired")), root, dataset)

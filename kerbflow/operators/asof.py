@@ -28,7 +28,7 @@ def enrich_latest(
     before the row's; that time is its field ``reading_time``. Ties go to the greatest ``seq``. It is null
     if there is no such reading, or none within ``tolerance``.
     """
-    keys = [*by, "event_time"]
+    keys = ["event_time", *by]
     matches = latest_at_ticks(rows.select(*keys), readings, by, tolerance)
     return rows.join(matches, keys, "left").select(*rows.columns, *readings)
 
@@ -41,12 +41,12 @@ def latest_at_ticks(
     slice_width: timedelta = SLICE_WIDTH,
 ) -> DataFrame:
     """:func:`enrich_latest` without its last join: one row for each non-null key and time of ``ticks``."""
-    keys = [*by, "event_time"]
+    keys = ["event_time", *by]
     timed = {name: frame.withColumn("reading_time", F.col("event_time")) for name, frame in readings.items()}
     timeline = align_ticks({"_tick": ticks.withColumn("seq", F.lit(0)), **timed}, keys, newest=True)
     timeline = timeline.withColumn("_slice", slot_number("event_time", slice_width))
 
-    closing = timeline.groupBy(*by, "_slice").agg(
+    closing = timeline.groupBy("_slice", *by).agg(
         F.count("_tick").alias("_ticks"),
         *(F.max_by(name, f"{name}.reading_time").alias(name) for name in readings),
     )
@@ -54,7 +54,7 @@ def latest_at_ticks(
     inherited = closing.withColumns({name: F.last(name, True).over(earlier_slices) for name in readings})
 
     # What a slice inherits has no time of its own, and so sorts before all of the slice's rows.
-    so_far = Window.partitionBy(*by, "_slice").orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_slice", *by).orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
     filled = union_all([timeline, inherited.where(F.col("_ticks") > 0)]).withColumns(
         {name: F.last(name, True).over(so_far) for name in readings}
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.frames import other_columns, union_all
-from kerbflow.schemas import TICK
+from kerbflow.schemas import TICK, TICK_KEY
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -38,7 +38,7 @@ def latest_row(rows: DataFrame, by: Sequence[str] = (), order: Sequence[str] = (
 
 def first_per_tick(records: DataFrame, *columns: str) -> DataFrame:
     """One row for each device and event time, with ``columns`` of the record that the broker got first."""
-    return keep_first(having(records, *TICK).select(*TICK, "seq", *columns), TICK).drop("seq")
+    return keep_first(having(records, *TICK).select(*TICK, "seq", *columns), TICK_KEY).select(*TICK, *columns)
 
 
 def drop_resent(records: DataFrame, *columns: str) -> DataFrame:
@@ -47,7 +47,7 @@ def drop_resent(records: DataFrame, *columns: str) -> DataFrame:
     return keep_first(records.select("id", lone, "seq", *columns), ["id", "_lone"]).select(*columns)
 
 
-def align_ticks(streams: Mapping[str, DataFrame], keys: Sequence[str] = TICK, newest: bool = False) -> DataFrame:
+def align_ticks(streams: Mapping[str, DataFrame], keys: Sequence[str] = TICK_KEY, newest: bool = False) -> DataFrame:
     """Line several streams up: one row for each value of ``keys`` that any of them has.
 
     Each stream becomes a struct column of its name. It holds the stream's record with the lowest ``seq``,

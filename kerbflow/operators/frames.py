@@ -3,10 +3,15 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select constants from without starting a Python worker."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -29,5 +34,5 @@ def with_pinned_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     Catalyst pushes a filter below a projection by copying the projected expression into every place where
     the filter mentions it, which repeats costly parsing. It does not look through a one-row generator.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*other_columns(rows, columns), F.inline(F.array(values)))
+    pinned = F.inline(F.array(F.struct(*columns)))
+    return rows.withColumns(dict(columns)).select(*other_columns(rows, columns), pinned)

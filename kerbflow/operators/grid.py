@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.geo import EARTH_RADIUS_M
+from kerbflow.functions.geo import METRES_PER_DEGREE
 
 GRID_CELL = ["grid_row", "grid_column"]
 
@@ -36,7 +36,7 @@ class Grid:
     def with_cells_in_reach(self, points: DataFrame, radius_m: float) -> DataFrame:
         """Repeat each point once for every cell that may hold something within ``radius_m`` of it."""
         latitude, longitude = F.col("latitude"), F.col("longitude")
-        reach = math.degrees((radius_m + _SLACK_M) / EARTH_RADIUS_M)
+        reach = (radius_m + _SLACK_M) / METRES_PER_DEGREE
         rows = F.sequence(self._row(latitude - reach), self._row(latitude + reach))
 
         widest = F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(latitude))))
@@ -54,7 +54,7 @@ class Grid:
 
     @property
     def _side_degrees(self) -> float:
-        return math.degrees(self.side_m / EARTH_RADIUS_M)
+        return self.side_m / METRES_PER_DEGREE
 
     def _row(self, latitude: Column) -> Column:
         return F.floor(latitude / self._side_degrees)

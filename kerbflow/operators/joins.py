@@ -21,7 +21,7 @@ EMERGENCY_COLUMNS = {"incident_type": "emergency", "status": "emergency_status"}
 
 def join_on_time(left: DataFrame, right: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
     """Join rows whose ``event_time`` and ``by`` columns are equal. Nulls never match; repeats multiply."""
-    return _keys_after_watermark(left, by).join(_keys_after_watermark(right, by), [*by, "event_time"], how)
+    return _keys_after_watermark(left, by).join(_keys_after_watermark(right, by), ["event_time", *by], how)
 
 
 def emergency_columns(owner: str | None = None) -> list[Column]:
@@ -30,9 +30,9 @@ def emergency_columns(owner: str | None = None) -> list[Column]:
     return [F.col(prefix + name).alias(enriched) for name, enriched in EMERGENCY_COLUMNS.items()]
 
 
-def project_enriched(joined: DataFrame) -> DataFrame:
-    """The ten columns of the enriched record."""
-    return joined.select(*VEHICLE_COLUMNS, *WEATHER_COLUMNS, *emergency_columns())
+def project_enriched(joined: DataFrame, *extra: str) -> DataFrame:
+    """The ten columns of the enriched record, followed by any ``extra`` ones."""
+    return joined.select(*VEHICLE_COLUMNS, *WEATHER_COLUMNS, *emergency_columns(), *extra)
 
 
 def enrich_exact(
@@ -78,7 +78,7 @@ def enrich_interval(
     slots = F.sequence(slot_number(earliest, width), slot_number(latest, width))
     left = _keys_after_watermark(rows, by).withColumn("_slot", F.explode(slots))
     right = _keys_after_watermark(other, by).withColumnRenamed("event_time", other_time)
-    pairs = left.join(right.withColumn("_slot", slot_number(other_time, width)), [*by, "_slot"])
+    pairs = left.join(right.withColumn("_slot", slot_number(other_time, width)), ["_slot", *by])
     matches = pairs.where(F.col(other_time).between(earliest, latest))
     return matches.withColumn(other_time, _plain_time(other_time)).drop("_slot")
 
@@ -108,14 +108,14 @@ def with_follows(rows: DataFrame, events: DataFrame, by: Sequence[str], horizon:
     is_own = F.col("_slot") == slot
     summaries = (
         events.withColumn("_slot", F.explode(F.array(slot - 1, slot)))
-        .groupBy(*by, "_slot")
+        .groupBy("_slot", *by)
         .agg(
             F.max(F.when(is_own, F.col("event_time"))).alias("_last"),
             F.min(F.when(~is_own, F.col("event_time"))).alias("_next"),
         )
     )
     follows = (F.col("_last") > F.col("event_time")) | (F.col("_next") <= F.col("event_time") + horizon)
-    joined = rows.withColumn("_slot", slot).join(summaries, [*by, "_slot"], "left")
+    joined = rows.withColumn("_slot", slot).join(summaries, ["_slot", *by], "left")
     return joined.select(*rows.columns, F.coalesce(follows, F.lit(False)).alias(name))
 
 

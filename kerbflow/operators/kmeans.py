@@ -3,6 +3,7 @@
 Each iteration is one aggregation; only the k centres leave the cluster.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,11 @@ def squared_distance(point: Sequence[Column], centre: Sequence[Column]) -> Colum
     return sum((own - other) * (own - other) for own, other in zip(point, centre))
 
 
+def centre_array(centres: Sequence[Centre]) -> Column:
+    """The centres as one constant, so that moving them does not change the generated code."""
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+
+
 def with_nearest_centre(
     points: DataFrame, features: Sequence[str], centres: Sequence[Centre], distance: Distance = squared_distance
 ) -> DataFrame:
@@ -26,8 +32,7 @@ def with_nearest_centre(
         gap = distance([F.col(name) for name in features], [centre[axis] for axis in range(len(features))])
         return F.struct(gap.alias("distance"), index.alias("centre_no"))
 
-    table = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
-    nearest = points.withColumn("_nearest", F.array_min(F.transform(table, candidate)))
+    nearest = points.withColumn("_nearest", F.array_min(F.transform(centre_array(centres), candidate)))
     return nearest.select(*points.columns, "_nearest.*")
 
 

@@ -70,7 +70,7 @@ class _Boxes:
         linked = [
             F.col("target") == F.col("other.node"),
             self.overlaps(F.col("other.event_time"), F.col("other.event_time")),
-            geo.distance_m(geo.position(), geo.position("other")) <= self.radius_m,
+            geo.is_within(geo.position(), geo.position("other"), self.radius_m),
         ]
         return probes.join(others, linked, "left_semi")
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from kerbflow.functions import geo
 from kerbflow.functions.clock import slot_number
 from kerbflow.operators.dedupe import keep_first
-from kerbflow.operators.frames import union_all
+from kerbflow.operators.frames import other_columns, union_all
 from kerbflow.operators.grid import GRID_CELL, Grid
-from kerbflow.schemas import TICK
+from kerbflow.schemas import TICK_KEY
 from kerbflow.scratch import materialize
 
+_BUCKET = ["_slot", *GRID_CELL]
 _WIDENING = 4
 _SMALLEST_RADIUS_M = 0.2
 
@@ -34,7 +35,7 @@ def with_nearest_reading(
     """
     radii = _search_radii(readings, radius_m, look_back, crowd)
     if len(radii) > 1:
-        readings = materialize(keep_first(readings, [*TICK, "latitude", "longitude"]), "readings")
+        readings = materialize(keep_first(readings, [*TICK_KEY, "latitude", "longitude"]), "readings")
     found, pending = [], points
     for radius in radii[:-1]:
         searched = materialize(_search(pending, readings, radius, look_back), "nearest")
@@ -45,7 +46,7 @@ def with_nearest_reading(
 
 def _search_radii(readings: DataFrame, radius_m: float, look_back: timedelta, crowd: int) -> list[float]:
     """Rising radii up to ``radius_m``. Readings lie along roads, so their number falls with the radius."""
-    buckets = _bucketed(readings, radius_m, look_back).groupBy(*GRID_CELL, "_slot").count()
+    buckets = _bucketed(readings, radius_m, look_back).groupBy(*_BUCKET).count()
     busiest = buckets.agg(F.max("count")).first()[0] or 0
     radii = [radius_m]
     while busiest * radii[0] / radius_m > crowd and radii[0] / _WIDENING >= _SMALLEST_RADIUS_M:
@@ -58,20 +59,23 @@ def _bucketed(readings: DataFrame, radius_m: float, look_back: timedelta) -> Dat
 
 
 def _search(points: DataFrame, readings: DataFrame, radius_m: float, look_back: timedelta) -> DataFrame:
-    slot = slot_number("event_time", look_back)
-    probes = Grid(2 * radius_m).with_cells_in_reach(points, radius_m)
-    probes = probes.withColumn("_slot", F.explode(F.array(slot - 1, slot)))
-    bucket = [*GRID_CELL, "_slot"]
-    members = _bucketed(readings, radius_m, look_back).select(*bucket, F.struct(*readings.columns).alias("reading"))
+    grid, own_slot = Grid(2 * radius_m), slot_number("event_time", look_back)
+    homes = grid.with_own_cell(points).select(*points.columns, F.struct(own_slot, *GRID_CELL).alias("_home"))
+    probes = grid.with_cells_in_reach(homes, radius_m).withColumn("_slot", F.explode(F.array(own_slot - 1, own_slot)))
+    members = _bucketed(readings, radius_m, look_back).select(*_BUCKET, F.struct(*readings.columns).alias("reading"))
 
-    age = F.unix_micros("event_time") - F.unix_micros("reading.event_time")
     distance = geo.distance_m(geo.position(), geo.position("reading"))
     conditions = [
-        *(F.col(f"probe.{name}") == F.col(f"member.{name}") for name in bucket),
+        *(F.col(f"probe.{name}") == F.col(f"member.{name}") for name in _BUCKET),
         F.col("reading.event_time").between(F.col("event_time") - look_back, F.col("event_time")),
         F.col("reading.device_id") != F.col("device_id"),
-        distance <= radius_m,
+        geo.is_within(geo.position(), geo.position("reading"), radius_m),
     ]
-    candidates = probes.alias("probe").join(members.alias("member"), conditions, "left")
-    ranked = F.struct(distance.alias("distance_m"), age.alias("age"), "reading.seq", "reading")
-    return candidates.groupBy(*points.columns).agg(F.min(F.when(F.col("reading").isNotNull(), ranked)).alias("nearest"))
+    # The probe into a point's own bucket stays even without a hit, so that the point is not lost.
+    probes = probes.withColumn("_home", F.col("_home") == F.struct(*_BUCKET))
+    hit = F.col("reading").isNotNull()
+    candidates = probes.alias("probe").join(members.alias("member"), conditions, "left").where(hit | F.col("_home"))
+
+    age = F.unix_micros("event_time") - F.unix_micros("reading.event_time")
+    ranked = F.when(hit, F.struct(distance.alias("distance_m"), age.alias("age"), "reading.seq", "reading"))
+    return candidates.groupBy(*TICK_KEY, *other_columns(points, TICK_KEY)).agg(F.min(ranked).alias("nearest"))

@@ -43,7 +43,7 @@ def number_runs(
     ``breaks`` says whether a row starts a new run, in terms of its own columns and those of ``previous``.
     The result is partitioned by ``keys`` and ``time_slice``; a window on those needs no further shuffle.
     """
-    in_slice = _running([*keys, "time_slice"], time)
+    in_slice = _running(["time_slice", *keys], time)
     sliced = _slice(rows, keys, time, slice_width).withColumns(
         {
             "_inner_breaks": F.count_if(~F.col("_opens") & breaks).over(in_slice),
@@ -63,7 +63,7 @@ def number_runs(
         F.sum(F.when(opens, starts_run).otherwise(F.col("_inner_breaks"))).over(in_series).alias("_first_run"),
         F.sum(F.when(opens, 1).otherwise(F.col("_inner_rows"))).over(in_series).alias("_first_row"),
     )
-    return sliced.join(seams.where(opens).drop("_opens"), [*keys, "time_slice"], "left").select(
+    return sliced.join(seams.where(opens).drop("_opens"), ["time_slice", *keys], "left").select(
         *rows.columns,
         "time_slice",
         F.coalesce("previous", "_before_slice").alias("previous"),
@@ -79,7 +79,7 @@ def _running(keys: Sequence[str], time: str) -> WindowSpec:
 def _slice(rows: DataFrame, keys: Sequence[str], time: str, width: timedelta) -> DataFrame:
     """Link each row to the one before it in its slice, and mark the rows that open and close a slice."""
     sliced = rows.withColumns({"time_slice": slot_number(time, width)})
-    in_slice = Window.partitionBy(*keys, "time_slice").orderBy(time)
+    in_slice = Window.partitionBy("time_slice", *keys).orderBy(time)
     row = F.struct(*other_columns(rows, keys))
     linked = sliced.withColumns(
         {"previous": F.lag(row).over(in_slice), "_closes": F.lead(time).over(in_slice).isNull()}

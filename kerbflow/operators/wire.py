@@ -5,14 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.json_text import encode_object, parse_values, sole_object
+from kerbflow.functions.json_text import END_FIELD, encode_object, parse_values, sole_object
 from kerbflow.operators.frames import union_all, with_pinned_columns
 from kerbflow.operators.telemetry import DEFAULT_WATERMARK, parse_location, with_event_time
 from kerbflow.schemas import DEFAULT_TOPICS, STREAMS, Stream, with_wire_names
 
 
-def with_object(messages: DataFrame, object_type: str, column: str = "msg_value") -> DataFrame:
-    """Add ``record``: the message read as ``object_type``, or null unless it is one whole JSON object."""
+def with_object(messages: DataFrame, schema: str | None = None, column: str = "msg_value") -> DataFrame:
+    """Add ``record``, which is null unless the message is one whole JSON object.
+
+    It is a struct with the fields of ``schema``, or without a schema a map of all fields as text.
+    """
+    object_type = "map<string, string>" if schema is None else f"struct<{schema}, {END_FIELD} string>"
     parsed = with_pinned_columns(messages, {"record": parse_values(column, object_type)})
     return parsed.withColumn("record", sole_object(F.col("record")))
 
@@ -23,7 +27,7 @@ def decode_json(messages: DataFrame, schema: str, keep: Sequence[str] = ()) -> D
     No message is lost. A missing or mistyped field is null and spares the others, and anything but a
     whole UTF-8 JSON object gives a record of nulls.
     """
-    return with_object(messages, f"struct<{schema}>").select(*keep, "record.*")
+    return with_object(messages, schema).select(*keep, "record.*").drop(END_FIELD)
 
 
 def typed_stream(

@@ -1,7 +1,7 @@
 """Finding the ready-made jobs, and the SQL that specifies them, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,5 +51,10 @@ def specification(name: str) -> str:
     if not statement.startswith(_USES):
         return statement
     header, _, body = statement.partition("\n")
-    shared = [(_SQL / "shared" / f"{part.strip()}.sql").read_text() for part in header.removeprefix(_USES).split(",")]
-    return "WITH\n" + ",\n".join(part.strip() for part in shared) + f"\nSELECT * FROM (\n{body})"
+    return with_shared_tables(body, [part.strip() for part in header.removeprefix(_USES).split(",")])
+
+
+def with_shared_tables(statement: str, parts: Sequence[str]) -> str:
+    """``statement`` preceded by the common table expressions of the named files in ``sql/shared``."""
+    shared = ",\n".join((_SQL / "shared" / f"{part}.sql").read_text().strip() for part in parts)
+    return f"WITH\n{shared}\nSELECT * FROM (\n{statement})"

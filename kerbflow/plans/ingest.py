@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.operators.frames import union_all
+from kerbflow.operators.frames import single_row, union_all
 from kerbflow.operators.wire import decode_json, route_topics
 from kerbflow.plans.replay import LOG_CUT_OFF, backlog_ingest, deliver, new_inbox
 from kerbflow.schemas import DEFAULT_TOPICS, EMERGENCY, ENRICHED_DATASET, GPS, TRAFFIC, VEHICLE, WEATHER
@@ -146,7 +146,7 @@ def _stored_rows(spark: SparkSession, root: str, dataset: str) -> DataFrame:
 
 def _with_empty_groups(figures: DataFrame, **expected: Sequence) -> DataFrame:
     """Give every combination of the ``expected`` key values a row, with counts of zero if it had none."""
-    groups = figures.sparkSession.range(1, numPartitions=1).drop("id")
+    groups = single_row(figures.sparkSession)
     for key, values in expected.items():
         groups = groups.withColumn(key, F.explode(F.lit(list(values))))
     return groups.join(figures, list(expected), "left").fillna(0)

@@ -5,24 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.analytics.enrichment import exact_with_arrival
 from kerbflow.analytics.fleet import attribute_history
 from kerbflow.maintenance.compaction import DailyDataset
-from kerbflow.maintenance.device_state import DeviceState
+from kerbflow.maintenance.device_state import DeviceState, state_updates
 from kerbflow.maintenance.history import VehicleHistory
 from kerbflow.maintenance.incident_register import IncidentRegister
 from kerbflow.maintenance.repair import enriched_ticks, repair, write_punctual
-from kerbflow.operators.joins import EMERGENCY_COLUMNS, WEATHER_COLUMNS, join_on_time, project_enriched
-from kerbflow.operators.telemetry import parse_location
 from kerbflow.plans.replay import TABLE_CUT_OFF, backlog_ingest, deliver, deliveries, new_database, new_inbox
 from kerbflow.reporting import DAILY_DEVICE_RECORDS, load_enriched, refresh_hourly_report
-from kerbflow.schemas import EMERGENCY, ENRICHED_DATASET, STREAMS, TICK, VEHICLE, WEATHER
+from kerbflow.schemas import EMERGENCY, ENRICHED_DATASET, VEHICLE, WEATHER
 from kerbflow.scratch import materialize, scratch_folder
 from kerbflow.sources.catalog import describe_tables, query_lake, quoted, register_dataset, register_lake
 from kerbflow.sources.lake import append_lake, lake_layout, read_lake
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming.control import supervise
 from kerbflow.streaming.ingest import backfill
-from kerbflow.streaming.runs import StreamRun
 
 
 def catalog_lake_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +35,8 @@ def query_lake_with_sql(spark: SparkSession, data_dir: str, statement: str = DAI
     """Run SQL over the five stream tables in place; by default, count each device's daily records."""
     tables = Tables(spark, data_dir)
     database = new_database(spark, scratch_folder(spark, "lake"))
-    for stream in STREAMS:
-        register_dataset(spark, tables.path(stream.dataset), quoted(database, stream.dataset), stream.table_schema)
+    for name, records in tables.by_dataset().items():
+        register_dataset(spark, tables.path(name), quoted(database, name), records.schema)
     return query_lake(spark, statement, database)
 
 
@@ -46,14 +44,9 @@ def load_warehouse_incrementally(spark: SparkSession, data_dir: str, cut_off: da
     """Land enriched rows in two deliveries, trigger three loads, and return the warehouse table."""
     tables, root = Tables(spark, data_dir), scratch_folder(spark, "lake")
     database = new_database(spark, root)
-    joined = parse_location(tables.vehicle)
-    for partner, columns in ((tables.weather, WEATHER_COLUMNS), (tables.emergency, EMERGENCY_COLUMNS)):
-        partner = partner.select(*TICK, *columns, F.col("received_at").alias("partner_arrival"))
-        completed_at = F.greatest("received_at", "partner_arrival")
-        joined = join_on_time(joined, partner, ["device_id"]).withColumn("received_at", completed_at).drop("partner_arrival")
-
+    enriched = exact_with_arrival(tables.vehicle, tables.weather, tables.emergency)
     for arrived in deliveries(cut_off):
-        append_lake(project_enriched(joined.where(arrived)), root, ENRICHED_DATASET)
+        append_lake(enriched.where(arrived).drop("received_at"), root, ENRICHED_DATASET)
         load_enriched(spark, root, database)
     return load_enriched(spark, root, database)
 
@@ -95,9 +88,10 @@ def repair_enriched_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_device_state(spark: SparkSession, data_dir: str, cut_off: datetime = TABLE_CUT_OFF) -> DataFrame:
     """Upsert each device's newest state from three streams, with a restart in between, and return the table."""
     inbox, streams = new_inbox(spark), (VEHICLE, WEATHER, EMERGENCY)
-    state = DeviceState(StreamRun(lake_layout(scratch_folder(spark, "lake"), "device_state"), trigger=None))
+    layout = lake_layout(scratch_folder(spark, "lake"), "device_state")
+    state = DeviceState(layout.data)
     for _ in deliver(Tables(spark, data_dir), inbox, [stream.dataset for stream in streams], cut_off):
-        supervise([state.start(*map(inbox.read_stream, streams))])
+        supervise([state.start(state_updates(*map(inbox.read_stream, streams)), layout.checkpoint, trigger=None)])
     return state.read(spark)
 
 

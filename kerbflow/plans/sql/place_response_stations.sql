@@ -4,7 +4,7 @@ WITH RECURSIVE points AS (
 ),
 seeds AS (
     SELECT row_number() OVER (ORDER BY event_time, seq)::INTEGER AS station_no, latitude, longitude
-    FROM (SELECT * FROM points QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY event_time, seq) = 1)
+    FROM (SELECT DISTINCT ON (latitude, longitude) * FROM points ORDER BY event_time, seq)
     QUALIFY station_no <= 8
 ),
 -- Each step assigns the points to the sites of the step before, reports on that, and moves the sites.

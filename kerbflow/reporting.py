@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.schemas import ENRICHED_DATASET
 from kerbflow.sources.catalog import create_database, query_lake, quoted, register_dataset
 from kerbflow.sources.lake import lake_layout
-from kerbflow.sources.warehouse import WarehouseTable, load_warehouse
+from kerbflow.sources.warehouse import ExternalTable, WarehouseTable, load_warehouse
 from kerbflow.streaming.ingest import IngestSettings, run_ingest
 
 WAREHOUSE_TABLE = "enriched_warehouse"
@@ -53,14 +53,23 @@ HOURLY_TRAFFIC_AND_WEATHER = f"""
 
 def load_enriched(spark: SparkSession, root: str, database: str) -> DataFrame:
     """Register a lake's enriched dataset, load its new files into the warehouse, and return that table."""
-    dataset = quoted(database, ENRICHED_DATASET)
     target = WarehouseTable(quoted(database, WAREHOUSE_TABLE), f"{root.rstrip('/')}/warehouse/{WAREHOUSE_TABLE}")
-    create_database(spark, database, root)
-    register_dataset(spark, lake_layout(root, ENRICHED_DATASET).data, dataset)
-    load_warehouse(spark, dataset, target, lake_layout(root, WAREHOUSE_TABLE).checkpoint)
+    export_enriched(spark, root, database, target, WAREHOUSE_TABLE)
     return spark.table(target.name)
 
 
+def export_enriched(
+    spark: SparkSession, root: str, database: str, target: WarehouseTable | ExternalTable, load_name: str
+) -> None:
+    """Load the new files of a lake's enriched dataset into any ``target``, keeping track under ``load_name``."""
+    dataset = quoted(database, ENRICHED_DATASET)
+    create_database(spark, database, root)
+    # Inferring the schema opens every file, so that is left to the crawl once the table is known.
+    if not spark.catalog.tableExists(dataset):
+        register_dataset(spark, lake_layout(root, ENRICHED_DATASET).data, dataset)
+    load_warehouse(spark, dataset, target, lake_layout(root, load_name).checkpoint)
+
+
 def refresh_hourly_report(spark: SparkSession, settings: IngestSettings, database: str) -> DataFrame:
     """Enrich the new messages, load them into the warehouse, and report from there by hour and weather.
 

@@ -28,6 +28,9 @@ WIRE_NAMES = {table: wire for wire, table in TABLE_NAMES.items()}
 
 # A tick is one moment of one device; each stream normally has one record for it.
 TICK = ["device_id", "event_time"]
+# The same as a key to group or join by. Spark sorts fast on the first eight bytes of the first column,
+# and device names tend to share theirs.
+TICK_KEY = ["event_time", "device_id"]
 
 MESSAGE_SCHEMA = "seq bigint, topic string, msg_key binary, msg_value binary, received_at timestamp"
 ROUTE_SCHEMA = "route_id bigint, points array<struct<latitude: double, longitude: double>>"

@@ -6,9 +6,13 @@ leaves them in place: give that folder an expiry rule.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder. Only a single-machine session may do without the setting."""
@@ -32,7 +36,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Later steps read only the columns they need and are planned with the table's true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, after which the folder made for it is removed."""
+    own_folder = scratch_folder(rows.sparkSession, label)
+    stored = _write_and_read(rows, own_folder)
+    try:
+        yield stored
+    finally:
+        system, hadoop_path = files.resolve(rows.sparkSession, own_folder)
+        system.delete(hadoop_path, True)
+
+
+def _write_and_read(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +17,19 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_OPTION_LOCKS = WeakKeyDictionary()
+
 
 def build_session(app_name: str = "kerbflow", options: Mapping[str, str] | None = None) -> SparkSession:
     """Get a UTC session. The master, connectors and credentials come from ``options`` or spark-submit."""
-    settings = {"spark.sql.session.timeZone": "UTC", **(options or {})}
+    settings = {
+        "spark.sql.session.timeZone": "UTC",
+        # Recording the Python call site of every column expression slows down building plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The jobs share many stages, and the default of 100 compiled classes is used up by a single job.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        **(options or {}),
+    }
     spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
     apply_defaults(spark)
     return spark
@@ -38,14 +49,16 @@ def apply_defaults(spark: SparkSession) -> None:
 @contextmanager
 def sql_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the length of a block. A stream started inside keeps them for its whole life."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    try:
-        for key, value in options.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    # Blocks of different threads must not interleave, or one would restore the other's temporary values.
+    with _OPTION_LOCKS.setdefault(spark, RLock()):
+        before = {key: spark.conf.get(key, None) for key in options}
+        try:
+            for key, value in options.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

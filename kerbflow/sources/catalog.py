@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbflow.operators.frames import union_all
 from kerbflow.session import sql_options
@@ -37,34 +38,20 @@ def create_database(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
 
 
-def register_dataset(spark: SparkSession, path: str, table: str, schema: str | None = None) -> None:
-    """Define ``table`` over the Parquet files at ``path``, replacing an earlier definition.
+def register_dataset(spark: SparkSession, path: str, table: str, schema: StructType | None = None) -> None:
+    """Define ``table`` over the Parquet files at ``path``, or bring its definition up to date.
 
     Without a ``schema``, columns are merged from all files and partitions are taken from the folders.
     """
-    reader = spark.read.option("mergeSchema", "true") if schema is None else spark.read.schema(schema)
-    columns = reader.parquet(path).schema
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table, so replacing it could delete data")
         spark.sql(f"DROP TABLE {table}")
-    partitions = _partition_columns(spark, path)
-    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
-    spark.sql(
-        f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet {partitioning} "
-        f"LOCATION {string_literal(path)}"
-    )
-    if partitions:
+    spark.catalog.createTable(table, path, "parquet", schema, mergeSchema="true")
+    if any("=" in name for name in files.subfolders(spark, path)):
         spark.catalog.recoverPartitions(table)
 
 
-def _partition_columns(spark: SparkSession, path: str) -> list[str]:
-    for name in files.subfolders(spark, path):
-        if "=" in name:
-            return [name.partition("=")[0], *_partition_columns(spark, f"{path}/{name}")]
-    return []
-
-
 def register_lake(spark: SparkSession, root: str, database: str) -> list[str]:
     """Register every dataset of the lake in ``database`` and return their names.
 

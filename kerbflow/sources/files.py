@@ -1,28 +1,36 @@
 """Read-only questions about paths on any Hadoop file system."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, hadoop_path = _open(spark, path)
+    system, hadoop_path = resolve(spark, path)
     return system.exists(hadoop_path)
 
 
+def is_posix(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a local or mounted file system, rather than on HDFS or an object store."""
+    system, _ = resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of all files below a folder."""
-    system, hadoop_path = _open(spark, path)
+    system, hadoop_path = resolve(spark, path)
     return system.getContentSummary(hadoop_path).getLength()
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the visible folders directly below ``path``; none if it does not exist."""
-    system, hadoop_path = _open(spark, path)
+    system, hadoop_path = resolve(spark, path)
     if not system.exists(hadoop_path):
         return []
     names = (entry.getPath().getName() for entry in system.listStatus(hadoop_path) if entry.isDirectory())
@@ -31,7 +39,7 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 def streamable(spark: SparkSession, path: str) -> str:
     """``path`` as a file stream accepts it. Streams take folders and patterns, but no single file."""
-    system, hadoop_path = _open(spark, path)
+    system, hadoop_path = resolve(spark, path)
     if not system.isFile(hadoop_path):
         return path
     folder, separator, name = path.rpartition("/")

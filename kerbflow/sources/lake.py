@@ -42,7 +42,7 @@ def write_lake(
     ``trigger`` is the interval between batches; ``None`` takes what is available and then stops.
     """
     writer = rows.writeStream.format("parquet").option("path", layout.data).partitionBy(*partition_by)
-    return start_stream(writer, layout.checkpoint, trigger)
+    return start_stream(rows.sparkSession, writer, layout.checkpoint, trigger)
 
 
 def append_lake(rows: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> None:

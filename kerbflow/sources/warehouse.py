@@ -26,8 +26,8 @@ class WarehouseTable:
         spark = landed.sparkSession
         earlier = [int(name.removeprefix("load_no=")) for name in files.subfolders(spark, self.path)]
         numbered = landed.withColumn("load_no", F.lit(max(earlier, default=0) + 1))
-        writer = numbered.writeStream.trigger(availableNow=True).partitionBy("load_no")
-        supervise([writer.toTable(self.name, format="parquet", path=self.path, checkpointLocation=checkpoint)])
+        writer = numbered.writeStream.format("parquet").option("path", self.path).partitionBy("load_no")
+        supervise([start_stream(spark, writer, checkpoint, trigger=None, table=self.name)])
         spark.catalog.refreshTable(self.name)
 
 
@@ -50,7 +50,8 @@ class ExternalTable:
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.row_index").alias("source_row"),
         )
-        supervise([start_stream(traced.writeStream.foreachBatch(self.append_missing), checkpoint, None)])
+        writer = traced.writeStream.foreachBatch(self.append_missing)
+        supervise([start_stream(landed.sparkSession, writer, checkpoint, trigger=None)])
 
     def append_missing(self, batch: DataFrame, batch_id: int) -> None:
         """Append those rows of ``batch`` that no earlier attempt has delivered."""

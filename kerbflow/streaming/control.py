@@ -7,7 +7,8 @@ from contextlib import ExitStack
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbflow.session import unset_options
+from kerbflow.session import sql_options, unset_options
+from kerbflow.sources import files
 
 DEFAULT_TRIGGER = "2 minutes"
 
@@ -16,6 +17,16 @@ _DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows for the progress report would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a plain file system a rename is atomic and Hadoop keeps checksums already. The default way of writing
+# checkpoints adds a second checksum file there and, without native libraries, forks several processes per file.
+_POSIX_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _MEGABYTE = 2**20
 _MAX_BACKLOG_FOR_HEAP_STATE = 32 * _MEGABYTE
@@ -41,10 +52,17 @@ def state_options(spark: SparkSession, backlog_bytes: int | None = None) -> dict
     return options
 
 
-def start_stream(writer: DataStreamWriter, checkpoint: str, trigger: str | None) -> StreamingQuery:
-    """Start ``writer`` with a batch every ``trigger``; with ``None``, take what is available and stop."""
+def start_stream(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str | None, table: str | None = None
+) -> StreamingQuery:
+    """Start ``writer``, into the catalog ``table`` if one is given.
+
+    There is a batch every ``trigger``; with ``None``, the query takes what is available and stops.
+    """
     timing = {"availableNow": True} if trigger is None else {"processingTime": trigger}
-    return writer.trigger(**timing).start(checkpointLocation=checkpoint)
+    writer = writer.trigger(**timing).option("checkpointLocation", checkpoint)
+    with sql_options(spark, unset_options(spark, _POSIX_CHECKPOINTS) if files.is_posix(spark, checkpoint) else {}):
+        return writer.start() if table is None else writer.toTable(table)
 
 
 def start_together(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:

@@ -1,7 +1,8 @@
 """The ingest: five JSON topics into five typed lake datasets and one enriched dataset."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ class IngestSettings:
 
 def start_ingest(spark: SparkSession, settings: IngestSettings) -> list[StreamingQuery]:
     """Start one query for each dataset. Each resumes from its own checkpoint."""
-    datasets = _datasets(settings, lambda topic: read_topic(spark, settings.source, topic))
+    datasets = _datasets(settings, partial(read_topic, spark, settings.source))
     with sql_options(spark, state_options(spark, settings.backlog_bytes)):
         return start_together(
             write_lake(rows, lake_layout(settings.lake_root, name), settings.trigger, settings.partition_by)
@@ -93,6 +94,12 @@ def run_ingest(spark: SparkSession, settings: IngestSettings) -> None:
     supervise(start_ingest(spark, settings))
 
 
+def enriched_stream(spark: SparkSession, settings: IngestSettings) -> DataFrame:
+    """The enriched records as a stream, for sinks other than the lake."""
+    only_enriched = replace(settings, datasets=[ENRICHED_DATASET])
+    return _datasets(only_enriched, partial(read_topic, spark, settings.source))[ENRICHED_DATASET]
+
+
 def backfill(spark: SparkSession, settings: IngestSettings) -> None:
     """Write the same datasets from the messages that are there now, as plain batch jobs.
 

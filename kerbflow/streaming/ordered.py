@@ -24,7 +24,8 @@ from kerbflow.operators.dedupe import having, keep_first, latest_row
 from kerbflow.operators.frames import union_all
 from kerbflow.operators.sequences import with_previous
 from kerbflow.operators.telemetry import ACTIVE, located, parse_location
-from kerbflow.schemas import TICK
+from kerbflow.schemas import TICK, TICK_KEY
+from kerbflow.scratch import materialized
 from kerbflow.sources.keyed_table import KeyedTable
 from kerbflow.sources.versions import VersionedFolder
 from kerbflow.streaming.runs import StreamRun
@@ -50,17 +51,15 @@ class OrderedJob(ABC):
     def remember(self, released: DataFrame, emitted: DataFrame) -> DataFrame:
         """The rows of the memory that the batch adds or replaces."""
 
-    def process(self, released: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch's output, then its memory."""
-        spark = released.sparkSession
-        released.persist()
-        try:
-            if released.count():
+        spark = batch.sparkSession
+        # Every use of the batch itself would run the stateful step again.
+        with materialized(batch, "released") as released:
+            if not released.isEmpty():
                 emitted = self.emit(released, self.memory.read(spark, before=batch_id))
                 written = self.output.read(spark, [self.output.write(emitted, batch_id)])
                 self.memory.upsert(self.remember(released, written), batch_id)
-        finally:
-            released.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All that the job has emitted."""
@@ -81,7 +80,7 @@ class LatestWeather(OrderedJob):
         """Start the job on streams of vehicle and weather records."""
         reading = F.struct("seq", "temperature", "weather_condition").alias("weather")
         inputs = [having(vehicle, *TICK).select(*TICK, "seq", "speed"), having(weather, *TICK).select(*TICK, reading)]
-        held = union_all(map(self.run.watch, inputs)).groupBy(*TICK, "seq")
+        held = union_all(map(self.run.watch, inputs)).groupBy(*TICK_KEY, "seq")
         released = held.agg(F.max("speed").alias("speed"), F.max("weather").alias("weather"))
         return self.run.for_each_batch(released, self.process)
 
@@ -121,7 +120,7 @@ class DestinationCrossings(OrderedJob):
     def start(self, vehicle: DataFrame) -> StreamingQuery:
         """Start the job on a stream of vehicle records."""
         points = located(having(vehicle, *TICK).select(*TICK, "seq", "location"))
-        return self.run.for_each_batch(keep_first(self.run.watch(points), TICK).drop("seq"), self.process)
+        return self.run.for_each_batch(keep_first(self.run.watch(points), TICK_KEY).drop("seq"), self.process)
 
     def emit(self, released: DataFrame, memory: DataFrame) -> DataFrame:
         # The remembered crossing leads each device's series. It has no position, which tells it apart.
@@ -161,7 +160,7 @@ class IncidentAlerts(OrderedJob):
             F.when(is_report, F.struct("seq", "incident_type", "description", "location")).alias("report"),
         )
         states = having(vehicle, *TICK).select(*TICK, F.struct("seq", "speed", "make", "fuel_type").alias("vehicle"))
-        held = union_all(map(self.run.watch, [reports, states])).groupBy(*TICK, "incident_id")
+        held = union_all(map(self.run.watch, [reports, states])).groupBy(*TICK_KEY, "incident_id")
         released = held.agg(F.min("report").alias("report"), F.min("vehicle").alias("vehicle"))
         return self.run.for_each_batch(released, self.process)
 
@@ -169,7 +168,7 @@ class IncidentAlerts(OrderedJob):
         reports = having(released, "report").select("incident_id", *TICK, "report.*")
         openings = keep_first(reports, ["incident_id"], order=["event_time", "seq"])
         fresh = parse_location(openings).join(memory, "incident_id", "left_anti")
-        return fresh.join(having(released, "vehicle").select(*TICK, "vehicle"), TICK, "left").select(
+        return fresh.join(having(released, "vehicle").select(*TICK, "vehicle"), TICK_KEY, "left").select(
             "incident_id",
             "incident_type",
             "device_id",

@@ -54,7 +54,7 @@ def start_validated_ingest(spark: SparkSession, settings: IngestSettings) -> lis
 def _judged(messages: DataFrame, fields: dict[str, str], topics: dict[str, Stream]) -> DataFrame:
     """Add the decoded ``record`` with at least ``fields``, its coordinates and the ``reason`` to reject it."""
     schema = ", ".join(f"{name} {kind}" for name, kind in (_CHECKED_FIELDS | fields).items())
-    decoded = with_object(messages, f"struct<{schema}>")
+    decoded = with_object(messages, schema)
     decoded = decoded.withColumns(geo.coordinates("record.location")._asdict())
     return with_pinned_columns(decoded, {"reason": _first_fault(topics)})
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.operators.frames import single_row
 from kerbflow.operators.telemetry import DEFAULT_WATERMARK, with_event_time
 from kerbflow.session import sql_options
 from kerbflow.sources.lake import Layout, write_lake
@@ -44,8 +45,8 @@ class StreamRun:
 
     def close_input(self, spark: SparkSession) -> None:
         """Declare that the rows now in the sources are the last. Any that still come will count as late."""
-        signal = spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(_END_OF_TIME)))
-        signal.toDF("event_time").write.mode("append").parquet(self._signals)
+        signal = single_row(spark).withColumn("event_time", F.timestamp_micros(F.lit(_END_OF_TIME)))
+        signal.write.mode("append").parquet(self._signals)
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Start appending ``rows`` to the job's dataset."""
@@ -63,7 +64,7 @@ class StreamRun:
 
         writer = rows.writeStream.foreachBatch(handle_adaptively)
         with sql_options(rows.sparkSession, state_options(rows.sparkSession, self.backlog_bytes)):
-            return start_stream(writer, self.layout.checkpoint, self.trigger)
+            return start_stream(rows.sparkSession, writer, self.layout.checkpoint, self.trigger)
 
     @property
     def _signals(self) -> str:

@@ -14,8 +14,9 @@ from kerbflow.operators.dedupe import having, latest_row
 from kerbflow.operators.frames import other_columns, union_all
 from kerbflow.operators.joins import emergency_columns
 from kerbflow.operators.sequences import with_previous
-from kerbflow.schemas import TICK, with_table_names
-from kerbflow.streaming.control import DEFAULT_TRIGGER, start_stream
+from kerbflow.schemas import TICK, TICK_KEY, with_table_names
+from kerbflow.session import sql_options
+from kerbflow.streaming.control import DEFAULT_TRIGGER, start_stream, state_options
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +46,9 @@ def latest_status(
     def report(batch: DataFrame, batch_id: int) -> None:
         emit(batch_id, latest_row(batch, order=order).first())
 
-    return start_stream(records.writeStream.foreachBatch(report), checkpoint, trigger)
+    spark = records.sparkSession
+    with sql_options(spark, state_options(spark)):
+        return start_stream(spark, records.writeStream.foreachBatch(report), checkpoint, trigger)
 
 
 def status_per_batch(
@@ -93,10 +96,10 @@ def _completed_combinations(arrivals: DataFrame, parts: list[str]) -> DataFrame:
     Repeats multiply, so the combinations are counted and never built: their number so far is the product
     of the running counts of the parts.
     """
-    per_batch = arrivals.groupBy(*TICK, "batch").agg(
+    per_batch = arrivals.groupBy(*TICK_KEY, "batch").agg(
         *(F.count(name).alias(f"{name}_rows") for name in parts), *(F.max(name).alias(name) for name in parts)
     )
-    so_far = Window.partitionBy(*TICK).orderBy("batch")
+    so_far = Window.partitionBy(*TICK_KEY).orderBy("batch")
     now, before = F.lit(1), F.lit(1)
     for name in parts:
         seen = F.sum(f"{name}_rows").over(so_far)

@@ -40,12 +40,12 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_meets_specification(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_meets_specification(result: pa.Table, name: str, data_dir: str) -> None:
     """``result`` has the columns and rows that the SQL of job ``name`` gives on ``data_dir``."""
     with open_duckdb(data_dir) as connection:
         expected = connection.sql(specification(name))
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        assert result.column_names == expected.columns
+        assert_same_rows(rows_of(result), expected.fetchall())
 
 
 def _same_value(got, wanted) -> bool:

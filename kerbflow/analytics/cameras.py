@@ -12,7 +12,7 @@ from kerbflow.operators.frames import union_all, with_pinned_columns
 from kerbflow.operators.pagerank import pagerank
 from kerbflow.operators.paths import shortest_paths
 from kerbflow.operators.quantiles import exact_percentile
-from kerbflow.operators.sequences import with_previous
+from kerbflow.operators.sequences import device_slices, with_previous
 from kerbflow.schemas import TICK
 from kerbflow.scratch import materialize
 
@@ -86,7 +86,7 @@ def snapshot_audit(traffic: DataFrame) -> DataFrame:
 
 def camera_legs(traffic: DataFrame, max_duration: timedelta = 30 * MINUTE) -> DataFrame:
     """Drives from one camera to another: consecutive sightings of a device, not too far apart in time."""
-    sightings = with_previous(first_per_tick(having(traffic, "camera_id"), "camera_id"))
+    sightings = with_previous(first_per_tick(having(traffic, "camera_id"), "camera_id"), device_slices(traffic))
     moved = F.col("camera_id") != F.col("previous.camera_id")
     return sightings.where(moved & ~pause_exceeds(max_duration)).select(
         "device_id",

@@ -1,6 +1,7 @@
 """Putting vehicle records together with the other streams, under different ideas of "at the same time".
 
-:func:`within_tolerance`, :func:`within_window` and :func:`keep_unmatched` also take watermarked streams.
+:func:`within_tolerance`, :func:`within_window` and :func:`keep_unmatched` also take watermarked streams,
+for which their ``lanes`` split a crowded join key; see :class:`kerbflow.operators.skew.Lanes`.
 """
 
 from datetime import timedelta
@@ -21,6 +22,7 @@ from kerbflow.operators.joins import (
     join_on_time,
     project_enriched,
 )
+from kerbflow.operators.skew import ONE_LANE, Lanes
 from kerbflow.operators.telemetry import parse_location
 from kerbflow.schemas import TICK
 
@@ -28,41 +30,47 @@ TOLERANCE = 2 * MINUTE
 WINDOW_SIZE = 2 * MINUTE
 MAX_READING_AGE = 10 * MINUTE
 
+_BY = ["device_id"]
 _SOURCE_ROWS = ("vehicle_seq", "weather_seq", "emergency_seq")
 _READINGS = ("speed", *WEATHER_COLUMNS, *EMERGENCY_COLUMNS.values())
 
 
 def exact_with_arrival(vehicle: DataFrame, weather: DataFrame, emergency: DataFrame) -> DataFrame:
     """The exact enrichment by device, with ``received_at`` as the arrival of the last of its three parts."""
-    joined = parse_location(vehicle)
-    for partner, columns in ((weather, WEATHER_COLUMNS), (emergency, EMERGENCY_COLUMNS)):
-        partner = partner.select(*TICK, *columns, F.col("received_at").alias("partner_arrival"))
-        joined = join_on_time(joined, partner, ["device_id"])
-        joined = joined.withColumn("received_at", F.greatest("received_at", "partner_arrival")).drop("partner_arrival")
-    return project_enriched(joined, "received_at")
+    joined = join_on_time(
+        parse_location(vehicle),
+        weather.select(*TICK, *WEATHER_COLUMNS, F.col("received_at").alias("weather_arrival")),
+        emergency.select(*TICK, *EMERGENCY_COLUMNS, F.col("received_at").alias("emergency_arrival")),
+        by=_BY,
+    )
+    completed_at = F.greatest("received_at", "weather_arrival", "emergency_arrival")
+    return project_enriched(joined.withColumn("received_at", completed_at), "received_at")
 
 
 def within_tolerance(
-    vehicle: DataFrame, weather: DataFrame, before: timedelta = TOLERANCE, after: timedelta = TOLERANCE
+    vehicle: DataFrame,
+    weather: DataFrame,
+    before: timedelta = TOLERANCE,
+    after: timedelta = TOLERANCE,
+    lanes: Lanes = ONE_LANE,
 ) -> DataFrame:
     """Each vehicle record with every weather reading of its device from ``before`` it to ``after`` it."""
-    pairs = enrich_interval(_vehicle(vehicle), _weather(weather), ["device_id"], before, after, "weather_time")
-    return pairs.select("vehicle_seq", "weather_seq", *TICK, "speed", "weather_time", *WEATHER_COLUMNS)
+    pairs = enrich_interval(_vehicle(vehicle), _weather(weather), _BY, before, after, lanes)
+    weather_time = F.col("other_time").alias("weather_time")
+    return pairs.select("vehicle_seq", "weather_seq", *TICK, "speed", weather_time, *WEATHER_COLUMNS)
 
 
 def within_window(
-    vehicle: DataFrame, weather: DataFrame, emergency: DataFrame, size: timedelta = WINDOW_SIZE
+    vehicle: DataFrame, weather: DataFrame, emergency: DataFrame, size: timedelta = WINDOW_SIZE, lanes: Lanes = ONE_LANE
 ) -> DataFrame:
     """Every combination of a device's vehicle, weather and emergency records in one tumbling window."""
-    joined = enrich_window(_vehicle(vehicle), [_weather(weather), _emergency(emergency)], ["device_id"], size)
+    joined = enrich_window(_vehicle(vehicle), [_weather(weather), _emergency(emergency)], _BY, size, lanes)
     return joined.select(*_SOURCE_ROWS, "device_id", "window_start", "event_time", *_READINGS)
 
 
-def keep_unmatched(vehicle: DataFrame, weather: DataFrame, emergency: DataFrame) -> DataFrame:
+def keep_unmatched(vehicle: DataFrame, weather: DataFrame, emergency: DataFrame, lanes: Lanes = ONE_LANE) -> DataFrame:
     """The exact enrichment by device, with nulls standing in for a kind of partner that is missing."""
-    joined = _vehicle(vehicle)
-    for partner in (_weather(weather), _emergency(emergency)):
-        joined = join_on_time(joined, partner, ["device_id"], "left")
+    joined = join_on_time(_vehicle(vehicle), _weather(weather), _emergency(emergency), by=_BY, how="left", lanes=lanes)
     return joined.select(*_SOURCE_ROWS, *TICK, *_READINGS)
 
 

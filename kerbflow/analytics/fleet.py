@@ -8,7 +8,7 @@ from kerbflow.functions.clock import is_rush_hour
 from kerbflow.functions.values import STOPPED_BELOW, category, is_plausible, plausible
 from kerbflow.operators.dedupe import align_ticks, drop_resent, first_per_tick, having, latest_row
 from kerbflow.operators.quantiles import exact_percentile
-from kerbflow.operators.sequences import number_runs
+from kerbflow.operators.sequences import device_slices, number_runs
 from kerbflow.schemas import TICK
 
 _ATTRIBUTES = ("make", "model", "model_year", "fuel_type")
@@ -36,7 +36,7 @@ def attribute_history(vehicle: DataFrame) -> DataFrame:
     """A type 2 dimension: which make, model, year and fuel each device reported, from when until when."""
     described = having(vehicle.withColumn("fuel_type", category("fuel_type")), *_ATTRIBUTES)
     changed = F.struct(*_ATTRIBUTES) != F.struct(*(f"previous.{name}" for name in _ATTRIBUTES))
-    readings = number_runs(first_per_tick(described, *_ATTRIBUTES), changed)
+    readings = number_runs(first_per_tick(described, *_ATTRIBUTES), changed, device_slices(vehicle))
 
     # The first reading of a version is also handed to the version before, as its end.
     run_no = F.col("run_no").cast("int")

@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.enrichment import MAX_READING_AGE
 from kerbflow.analytics.tracks import track, track_with_speed
 from kerbflow.functions import geo
-from kerbflow.functions.clock import MINUTE, slot_number
+from kerbflow.functions.clock import MINUTE, floor_time, slot_number
 from kerbflow.functions.values import category
 from kerbflow.operators.asof import latest_at_ticks
 from kerbflow.operators.dedupe import having, keep_first
@@ -16,6 +16,8 @@ from kerbflow.operators.frames import single_row, union_all
 from kerbflow.operators.grid import GRID_CELL, Grid
 from kerbflow.operators.kmeans import centre_array, fit_centres, with_nearest_centre
 from kerbflow.operators.linkage import with_cluster
+from kerbflow.operators.sequences import device_slices
+from kerbflow.operators.skew import TimeSlices
 from kerbflow.operators.telemetry import ACTIVE, located
 from kerbflow.schemas import TICK, TICK_KEY
 from kerbflow.scratch import materialize
@@ -72,42 +74,57 @@ def speed_impact(vehicle: DataFrame, emergency: DataFrame, span: timedelta = 15
     rest of one slot plus the start of the next. Three marks per incident, at the ends of its two spans,
     are sorted in among the points and read both parts off running sums.
     """
-    incident = ["incident_id", "incident_type", "opened_at"]
+    incident, cell = ["incident_id", "incident_type", "opened_at", *geo.CELL], geo.map_cell(geo.position())
     marks = located(openings(emergency, "incident_type", "location")).select(
         "incident_id",
         "incident_type",
         F.col("event_time").alias("opened_at"),
-        *geo.map_cell(geo.position()),
+        *cell,
         F.explode(F.lit([-1, 0, 1])).alias("mark"),
     )
     marks = marks.withColumn("event_time", F.col("opened_at") + F.col("mark") * span)
-    points = track_with_speed(vehicle).select(*geo.map_cell(geo.position()), "event_time", "speed")
+    points = track_with_speed(vehicle).select(*cell, "event_time", F.lit(1).alias("readings"), "speed")
+    if TimeSlices(geo.CELL, width=span).fitted_to(located(vehicle).select(*cell, "event_time")).bursts:
+        points = _summed_by_second(points, marks)
+    timeline = union_all([points, marks]).fillna(0, ["readings", "speed"])
 
     slot = Window.partitionBy("slot", *geo.CELL).orderBy("event_time", F.asc_nulls_last("mark"))
     so_far = slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {"readings": F.count("speed"), "speed": F.sum(F.coalesce("speed", F.lit(0.0)))}
-    timeline = union_all([points, marks]).withColumn("slot", slot_number("event_time", span))
-    read_off = timeline.select(
+    read_off = timeline.withColumn("slot", slot_number("event_time", span)).select(
         *incident,
-        *geo.CELL,
         "mark",
-        *(total.over(so_far).alias(f"{name}_earlier") for name, total in sums.items()),
-        *((total.over(whole) - total.over(so_far)).alias(f"{name}_later") for name, total in sums.items()),
+        *(F.sum(name).over(so_far).alias(f"{name}_so_far") for name in ("readings", "speed")),
+        *(F.sum(name).over(whole).alias(f"{name}_in_slot") for name in ("readings", "speed")),
     )
 
-    figures = []
-    for side, start in (("before", -1), ("after", 0)):
-        readings, speed = (
-            F.sum(
-                F.when(F.col("mark") == start, F.col(f"{name}_later")).when(
-                    F.col("mark") == start + 1, F.col(f"{name}_earlier")
-                )
-            )
-            for name in sums
+    def total_from(mark: int, name: str) -> Column:
+        earlier, later = F.col(f"{name}_so_far"), F.col(f"{name}_in_slot") - F.col(f"{name}_so_far")
+        return F.sum(F.when(F.col("mark") == mark, later).when(F.col("mark") == mark + 1, earlier))
+
+    return (
+        having(read_off, "mark")
+        .groupBy(*incident)
+        .agg(
+            total_from(-1, "readings").alias("readings_before"),
+            F.try_divide(total_from(-1, "speed"), total_from(-1, "readings")).alias("speed_before"),
+            total_from(0, "readings").alias("readings_after"),
+            F.try_divide(total_from(0, "speed"), total_from(0, "readings")).alias("speed_after"),
         )
-        figures += [readings.alias(f"readings_{side}"), F.try_divide(speed, readings).alias(f"speed_{side}")]
-    return having(read_off, "mark").groupBy(*incident, *geo.CELL).agg(*figures)
+    )
+
+
+def _summed_by_second(points: DataFrame, marks: DataFrame) -> DataFrame:
+    """Shrink a crowded cell to one row per second. Only a second with a mark in it keeps its instants apart."""
+    second = floor_time("event_time", timedelta(seconds=1)).alias("second")
+    marked = marks.select(second, *geo.CELL, F.lit(True).alias("marked")).distinct()
+    instant = F.when(F.col("marked"), F.col("event_time")).otherwise(F.col("second"))
+    return (
+        points.select("*", second)
+        .join(marked, ["second", *geo.CELL], "left")
+        .groupBy(instant.alias("event_time"), *geo.CELL)
+        .agg(F.sum("readings").alias("readings"), F.sum("speed").alias("speed"))
+    )
 
 
 def rate_by_weather(emergency: DataFrame, weather: DataFrame, max_age: timedelta = MAX_READING_AGE) -> DataFrame:
@@ -119,7 +136,7 @@ def rate_by_weather(emergency: DataFrame, weather: DataFrame, max_age: timedelta
         .agg(F.count("*").alias("incidents"), F.count_if(F.col("incident_type") == "Accident").alias("accidents"))
     )
     return (
-        latest_at_ticks(emergency.select(*TICK), readings, tolerance=max_age)
+        latest_at_ticks(emergency.select(*TICK), readings, device_slices(emergency, weather), max_age)
         .join(opened, TICK_KEY, "left")
         .groupBy(category("weather.weather_condition", "unknown").alias("weather_condition"))
         .agg(

@@ -18,6 +18,9 @@ _SPEED_PERCENTILES = {"p50": 0.5, "p85": 0.85, "p99": 0.99}
 # In thousandths, so that ranks are compared in whole numbers.
 _DELAY_PERCENTILES = {"p50_seconds": 500, "p99_seconds": 990, "p999_seconds": 999}
 
+# Beyond this many input partitions, a task folds several into one sketch, which bounds the final merge.
+_MAX_SKETCHES = 20_000
+
 
 def device_sketches(vehicle: DataFrame, precision_bits: int = 13) -> DataFrame:
     """A HyperLogLog sketch of the devices in each map cell on each day; 13 bits err by about 1.2%."""
@@ -39,7 +42,7 @@ def distinct_devices(sketches: DataFrame) -> DataFrame:
 
 def speed_percentiles(gps: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Speed percentiles by vehicle type and hour of the day, off by at most ``rank_error`` of the rows."""
-    readings = having(gps, "event_time").where(is_plausible("speed"))
+    readings = having(gps, "event_time").where(is_plausible("speed")).coalesce(_MAX_SKETCHES)
     estimates = F.percentile_approx("speed", list(_SPEED_PERCENTILES.values()), math.ceil(1 / rank_error))
     keys = [category("vehicle_type", "unknown").alias("vehicle_type"), utc_hour("event_time").alias("hour_of_day")]
     return readings.groupBy(*keys).agg(
@@ -89,7 +92,7 @@ def heavy_senders(tables: Mapping[str, DataFrame], share: float = 0.01) -> DataF
     cut_off = 0.75 * share
     candidates, counters = math.ceil(2 / share), math.ceil(40 / share)
     top = F.call_function("approx_top_k", F.col("device_id"), F.lit(candidates), F.lit(counters))
-    senders = having(stack_datasets(tables, "device_id"), "device_id")
+    senders = having(stack_datasets(tables, "device_id"), "device_id").coalesce(_MAX_SKETCHES)
     return (
         senders.groupBy("dataset")
         .agg(top.alias("top"), F.count("*").alias("total_rows"))

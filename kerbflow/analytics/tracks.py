@@ -1,25 +1,21 @@
 """Tracks: each device's positions and speeds in time order."""
 
-import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions import geo
 from kerbflow.functions.clock import MINUTE, longer_than, seconds_between, slot_number, slot_start
 from kerbflow.functions.values import PLAUSIBLE_RANGES, STOPPED_BELOW, is_plausible
 from kerbflow.operators.dedupe import first_per_tick, having
-from kerbflow.operators.sequences import SLICE_WIDTH, number_runs, with_previous
+from kerbflow.operators.sequences import device_slices, number_runs, with_previous
 from kerbflow.operators.telemetry import located, parse_location, reached_destination
 from kerbflow.schemas import TICK
 
 # A pause longer than this ends a trip.
 TRIP_GAP = 10 * MINUTE
 
-# exp(-x) is exactly zero in double precision from here on.
-_UNDERFLOW_EXPONENT = 746
-
 
 def track(vehicle: DataFrame, *columns: str) -> DataFrame:
     """Each device's usable positions, one per event time, with ``columns`` of the same record."""
@@ -60,7 +56,7 @@ def is_jump() -> Column:
 def position_jumps(vehicle: DataFrame) -> DataFrame:
     """The impossible hops. One stray position usually gives two: out and back."""
     return (
-        with_previous(track(vehicle))
+        with_previous(track(vehicle), device_slices(vehicle))
         .where(is_jump())
         .select(
             *TICK,
@@ -97,7 +93,7 @@ def stop_episodes(vehicle: DataFrame, max_gap: timedelta = 3 * MINUTE, min_lengt
     # Only a stop needs a place, so the other records go through the shuffles without one.
     placed = parse_location(vehicle.withColumn("location", F.when(stopped, F.col("location"))))
     breaks = (stopped != (F.col("previous.speed") < STOPPED_BELOW)) | pause_exceeds(max_gap)
-    readings = number_runs(speed_series(placed, "latitude", "longitude"), breaks)
+    readings = number_runs(speed_series(placed, "latitude", "longitude"), breaks, device_slices(vehicle))
 
     placed_at = F.when(geo.is_usable(geo.position()), F.col("event_time"))
     stops = (
@@ -122,7 +118,7 @@ def resample(vehicle: DataFrame, step: timedelta = MINUTE, max_gap: timedelta =
     covered_from = F.when(~pause_exceeds(max_gap), F.col("previous.event_time")).otherwise(instant_before)
     first, last = slot_number(covered_from, step) + 1, slot_number("event_time", step)
     steps = (
-        with_previous(track(vehicle))
+        with_previous(track(vehicle), device_slices(vehicle))
         .withColumn("step_no", F.explode(F.when(first <= last, F.sequence(first, last))))
         .withColumn("minute_start", slot_start(F.col("step_no"), step))
     )
@@ -140,51 +136,3 @@ def resample(vehicle: DataFrame, step: timedelta = MINUTE, max_gap: timedelta =
         longitude.alias("longitude"),
         interpolated.alias("interpolated"),
     )
-
-
-def smooth_speed(vehicle: DataFrame, decay: timedelta = 3 * MINUTE, restart_after: timedelta = TRIP_GAP) -> DataFrame:
-    """An exponential moving average of speed, weighted by time, that starts afresh after a long pause.
-
-    Unrolled, the average is a sum over all earlier readings, each faded by its age. Measured from the
-    start of a time slice that is a running sum, and what earlier slices hand on follows from their totals.
-    So even an endless series is smoothed in parallel.
-    """
-    decay_seconds = decay.total_seconds()
-    slice_width = min(SLICE_WIDTH, 100 * decay)
-    readings = number_runs(speed_series(vehicle), pause_exceeds(restart_after), slice_width=slice_width)
-
-    restarts = F.col("previous").isNull() | pause_exceeds(restart_after)
-    weight = -F.expm1(-seconds_between("previous.event_time", "event_time") / decay_seconds)
-    growth = F.exp(seconds_between(slot_start(F.col("time_slice"), slice_width), "event_time") / decay_seconds)
-    readings = readings.withColumn("term", F.when(restarts, 1.0).otherwise(weight) * F.col("speed") * growth)
-
-    piece = ["time_slice", "device_id", "run_no"]
-    handed_on = _handed_on(readings.groupBy(*piece).agg(F.sum("term").alias("total")), slice_width / decay)
-    so_far = Window.partitionBy(*piece).orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
-    summed = readings.withColumn("own", F.sum("term").over(so_far)).join(handed_on, ["time_slice", "device_id"], "left")
-    inherited = F.when(F.col("run_no") == F.col("continued_run"), F.col("inherited")).otherwise(0.0)
-    smoothed = F.when(restarts, F.col("speed")).otherwise((inherited + F.col("own")) / growth)
-    return summed.select(*TICK, "speed", smoothed.alias("smoothed_speed"))
-
-
-def _handed_on(totals: DataFrame, fade_per_slice: float) -> DataFrame:
-    """For each slice that continues a run, the faded sum of the run's earlier slices.
-
-    The window reaches back to where the fade is exactly zero, so nothing that counts is left out.
-    """
-    reach = math.ceil(_UNDERFLOW_EXPONENT / fade_per_slice)
-    earlier = Window.partitionBy("device_id", "run_no").orderBy("time_slice").rowsBetween(-reach, -1)
-
-    def add_faded(running: Column, piece: Column) -> Column:
-        return running + piece["total"] * F.exp((piece["time_slice"] - F.col("time_slice")) * fade_per_slice)
-
-    return (
-        totals.withColumn("earlier", F.collect_list(F.struct("time_slice", "total")).over(earlier))
-        .where(F.size("earlier") > 0)
-        .select(
-            "device_id",
-            "time_slice",
-            F.col("run_no").alias("continued_run"),
-            F.aggregate("earlier", F.lit(0.0), add_faded).alias("inherited"),
-        )
-    )

@@ -10,7 +10,7 @@ from kerbflow.functions import geo
 from kerbflow.functions.clock import is_rush_hour, seconds_between
 from kerbflow.functions.values import plausible
 from kerbflow.operators.quantiles import exact_percentile
-from kerbflow.operators.sequences import number_runs
+from kerbflow.operators.sequences import device_slices, number_runs
 from kerbflow.scratch import materialize
 
 TRIP = ["device_id", "trip_no"]
@@ -20,7 +20,7 @@ ZONES_PER_DEGREE = 20
 
 def trip_points(vehicle: DataFrame, *columns: str, gap: timedelta = TRIP_GAP) -> DataFrame:
     """Track points with their ``trip_no``, their ``row_no`` in the track and the ``previous`` point."""
-    points = number_runs(track(vehicle, *columns), pause_exceeds(gap))
+    points = number_runs(track(vehicle, *columns), pause_exceeds(gap), device_slices(vehicle))
     return points.withColumn("trip_no", F.col("run_no").cast("int")).drop("run_no")
 
 

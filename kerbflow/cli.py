@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow import reporting
+from kerbflow.operators.skew import ONE_LANE, Lanes
 from kerbflow.operators.telemetry import DEFAULT_WATERMARK
 from kerbflow.operators.wire import route_topics
 from kerbflow.plans.index import jobs
@@ -101,7 +102,7 @@ def _transport(args: Arguments) -> Transport:
 
 
 def _settings(args: Arguments, **settings) -> IngestSettings:
-    optional = ("trigger", "watermark", "match_devices", "join_lanes", "partition_by_day")
+    optional = ("trigger", "watermark", "match_devices", "lanes", "partition_by_day")
     given = {name: getattr(args, name) for name in optional if name in args}
     return IngestSettings(_transport(args), args.lake, dict(args.topic), **given, **settings)
 
@@ -175,7 +176,9 @@ def _trigger_options(parser: Parser) -> None:
 def _join_options(parser: Parser) -> None:
     parser.add_argument("--watermark", default=DEFAULT_WATERMARK, help="wait for late partners (default: %(default)s)")
     parser.add_argument("--any-device", dest="match_devices", action="store_false", help="join on event time alone")
-    parser.add_argument("--join-lanes", type=int, default=1, metavar="N", help="spread a crowded instant over N tasks")
+    parser.add_argument(
+        "--lanes", type=lambda text: Lanes(int(text)), default=ONE_LANE, help="split each instant over so many tasks"
+    )
 
 
 def _dataset_options(parser: Parser) -> None:

@@ -14,7 +14,7 @@ from kerbflow.functions.clock import HOUR, MINUTE, slot_number
 from kerbflow.functions.values import is_plausible, plausible
 from kerbflow.operators.dedupe import align_ticks, having
 from kerbflow.operators.frames import with_pinned_columns
-from kerbflow.operators.sequences import with_previous
+from kerbflow.operators.sequences import device_slices, with_previous
 from kerbflow.operators.telemetry import parse_location
 from kerbflow.schemas import TICK
 from kerbflow.scratch import materialize
@@ -70,7 +70,7 @@ def tick_features(vehicle: DataFrame, gps: DataFrame, weather: DataFrame) -> Dat
         "movement_gap": hop_speed() - (plausible("speed") + speed_before) / 2,
         "temperature_gap": plausible("temperature") - F.col("fleet_temperature"),
     }
-    linked = with_previous(ticks).withColumn("hour_no", slot_number("event_time", HOUR))
+    linked = with_previous(ticks, device_slices(vehicle)).withColumn("hour_no", slot_number("event_time", HOUR))
     features = linked.join(_fleet_temperature(weather), "hour_no", "left").withColumns(derived)
     return features.select(*TICK, *(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in FEATURES))
 

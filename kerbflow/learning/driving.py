@@ -18,6 +18,8 @@ from kerbflow.learning.factors import FactorModel
 from kerbflow.operators.asof import latest_at_ticks
 from kerbflow.operators.dedupe import having
 from kerbflow.operators.joins import with_follows
+from kerbflow.operators.sequences import device_slices
+from kerbflow.operators.skew import TimeSlices
 from kerbflow.schemas import TICK, TICK_KEY
 from kerbflow.scratch import materialize
 
@@ -42,7 +44,7 @@ _RISK_FEATURES = {("condition",): 200, ("speed_band",): 400}
 
 def predict_speeds(vehicle: DataFrame, weather: DataFrame, split: datetime) -> DataFrame:
     """The speed to expect at each track point, from its time, weather, place and device."""
-    examples = _with_condition(track_with_speed(vehicle), weather).select(
+    examples = _with_condition(track_with_speed(vehicle), weather, device_slices(vehicle, weather)).select(
         *TICK,
         "speed",
         "condition",
@@ -87,7 +89,7 @@ def predict_incident_risk(
     Only ticks with an emergency record are examples: elsewhere, no report does not mean no incident.
     """
     reporting = track_with_speed(vehicle).join(emergency.select(*TICK_KEY).distinct(), TICK_KEY, "left_semi")
-    points = _with_condition(reporting.select(*TICK, "speed"), weather)
+    points = _with_condition(reporting.select(*TICK, "speed"), weather, device_slices(vehicle, weather))
     labelled = with_follows(points, openings(emergency), ["device_id"], horizon, "incident_follows")
     # Bands are narrow at low speeds, where a crawl past an accident differs from a halt at the lights.
     examples = labelled.withColumns(
@@ -100,9 +102,9 @@ def predict_incident_risk(
     return model.predict(examples.where(~is_past), "rate").select(*TICK, "incident_follows", risk.alias("risk"))
 
 
-def _with_condition(points: DataFrame, weather: DataFrame) -> DataFrame:
+def _with_condition(points: DataFrame, weather: DataFrame, slices: TimeSlices) -> DataFrame:
     """Add the ``condition`` that the point's device last reported, at or before the point's time."""
     reports = having(weather.select(*TICK, "seq", category("weather_condition").alias("condition")), "condition")
-    return latest_at_ticks(points, {"weather": reports}, tolerance=_MAX_WEATHER_AGE).select(
+    return latest_at_ticks(points, {"weather": reports}, slices, _MAX_WEATHER_AGE).select(
         *points.columns, F.coalesce("weather.condition", F.lit("unknown")).alias("condition")
     )

@@ -10,10 +10,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import longer_than, slot_number
+from kerbflow.functions.clock import longer_than
 from kerbflow.operators.dedupe import align_ticks
 from kerbflow.operators.frames import other_columns, union_all
-from kerbflow.operators.sequences import SLICE_WIDTH
+from kerbflow.operators.skew import TimeSlices
 
 
 def enrich_latest(
@@ -29,22 +29,20 @@ def enrich_latest(
     if there is no such reading, or none within ``tolerance``.
     """
     keys = ["event_time", *by]
-    matches = latest_at_ticks(rows.select(*keys), readings, by, tolerance)
+    slices = TimeSlices(by).fitted_to(rows, *readings.values())
+    matches = latest_at_ticks(rows.select(*keys), readings, slices, tolerance)
     return rows.join(matches, keys, "left").select(*rows.columns, *readings)
 
 
 def latest_at_ticks(
-    ticks: DataFrame,
-    readings: Mapping[str, DataFrame],
-    by: Sequence[str] = ("device_id",),
-    tolerance: timedelta | None = None,
-    slice_width: timedelta = SLICE_WIDTH,
+    ticks: DataFrame, readings: Mapping[str, DataFrame], slices: TimeSlices, tolerance: timedelta | None = None
 ) -> DataFrame:
     """:func:`enrich_latest` without its last join: one row for each non-null key and time of ``ticks``."""
+    by = slices.keys
     keys = ["event_time", *by]
     timed = {name: frame.withColumn("reading_time", F.col("event_time")) for name, frame in readings.items()}
     timeline = align_ticks({"_tick": ticks.withColumn("seq", F.lit(0)), **timed}, keys, newest=True)
-    timeline = timeline.withColumn("_slice", slot_number("event_time", slice_width))
+    timeline = timeline.withColumn("_slice", slices.start())
 
     closing = timeline.groupBy("_slice", *by).agg(
         F.count("_tick").alias("_ticks"),

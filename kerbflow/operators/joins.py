@@ -1,7 +1,8 @@
 """Event-time joins for batches and watermarked streams.
 
 Time is always part of the join key, so a device that floods a stream is spread over many tasks. In a
-batch, adaptive execution splits what skew remains; on streams, state is released behind the watermark.
+batch, adaptive execution splits what skew remains. Streams have none, so there ``lanes`` do that; their
+state is released behind the watermark.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import interval_text, slot_number
 from kerbflow.operators.frames import with_pinned_columns
+from kerbflow.operators.skew import LANE, ONE_LANE, Lanes
 
 # What the enriched record takes from each stream, in its column order.
 VEHICLE_COLUMNS = ("device_id", "event_time", "latitude", "longitude", "speed", "direction")
@@ -19,9 +21,23 @@ WEATHER_COLUMNS = ("temperature", "weather_condition")
 EMERGENCY_COLUMNS = {"incident_type": "emergency", "status": "emergency_status"}
 
 
-def join_on_time(left: DataFrame, right: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    """Join rows whose ``event_time`` and ``by`` columns are equal. Nulls never match; repeats multiply."""
-    return _keys_after_watermark(left, by).join(_keys_after_watermark(right, by), ["event_time", *by], how)
+def join_on_time(
+    left: DataFrame, *others: DataFrame, by: Sequence[str] = (), how: str = "inner", lanes: Lanes = ONE_LANE
+) -> DataFrame:
+    """Join rows whose ``event_time`` and ``by`` columns are equal. Nulls never match; repeats multiply.
+
+    ``how`` is ``"inner"`` or ``"left"``, and applies to each of ``others`` in turn.
+    """
+    (joined, *others), keys = lanes.spread([left, *others], by, F.unix_micros("event_time"))
+    joined = _keys_after_watermark(joined, keys)
+    for side, other in enumerate(others, start=1):
+        other = _keys_after_watermark(other, keys).withColumn("_found", F.lit(True))
+        joined = joined.join(other, ["event_time", *keys], how)
+        if LANE in keys:
+            # Partners that were dealt out are known to exist, so a lane that drew none of them is no miss.
+            joined = joined.where(F.col("_found") | ~F.col(LANE)["dealt_side"].eqNullSafe(side))
+        joined = joined.drop("_found")
+    return joined.drop(LANE)
 
 
 def emergency_columns(owner: str | None = None) -> list[Column]:
@@ -36,37 +52,23 @@ def project_enriched(joined: DataFrame, *extra: str) -> DataFrame:
 
 
 def enrich_exact(
-    vehicle: DataFrame, weather: DataFrame, emergency: DataFrame, by: Sequence[str] = (), lanes: int = 1
+    vehicle: DataFrame, weather: DataFrame, emergency: DataFrame, by: Sequence[str] = (), lanes: Lanes = ONE_LANE
 ) -> DataFrame:
     """One enriched record for each combination of a vehicle, weather and emergency record of one instant.
 
     ``vehicle`` has coordinates. With ``by=["device_id"]`` only records of one device combine; without it,
     those of all devices do, which suits a single sender or clocks that rarely coincide.
-
-    Streams have no adaptive skew handling. Where one instant can hold much of the vehicle stream, set
-    ``lanes``: its records are dealt out over that many tasks, each with a copy of their partners.
     """
-    by = list(by)
-    vehicle = vehicle.select(*dict.fromkeys([*by, *VEHICLE_COLUMNS]))
-    partners = [
+    sides = [
+        vehicle.select(*dict.fromkeys([*by, *VEHICLE_COLUMNS])),
         weather.select(*by, "event_time", *WEATHER_COLUMNS),
         emergency.select(*by, "event_time", *EMERGENCY_COLUMNS),
     ]
-    if lanes > 1:
-        # A hash would keep copies together. A rerun task rereads its input in order and draws the same lanes.
-        vehicle = vehicle.withColumn("_lane", (F.rand(seed=0) * lanes).cast("int"))
-        partners = [side.withColumn("_lane", F.explode(F.lit(list(range(lanes))))) for side in partners]
-        by.append("_lane")
-    return project_enriched(join_on_time(join_on_time(vehicle, partners[0], by), partners[1], by))
+    return project_enriched(join_on_time(*sides, by=by, lanes=lanes))
 
 
 def enrich_interval(
-    rows: DataFrame,
-    other: DataFrame,
-    by: Sequence[str],
-    before: timedelta,
-    after: timedelta,
-    other_time: str = "other_time",
+    rows: DataFrame, other: DataFrame, by: Sequence[str], before: timedelta, after: timedelta, lanes: Lanes = ONE_LANE
 ) -> DataFrame:
     """Pair each row with every row of ``other`` from ``before`` its time to ``after`` it, ends included.
 
@@ -75,27 +77,35 @@ def enrich_interval(
     """
     width = max(before + after, timedelta(microseconds=1))
     earliest, latest = F.col("event_time") - before, F.col("event_time") + after
-    slots = F.sequence(slot_number(earliest, width), slot_number(latest, width))
-    left = _keys_after_watermark(rows, by).withColumn("_slot", F.explode(slots))
-    right = _keys_after_watermark(other, by).withColumnRenamed("event_time", other_time)
-    pairs = left.join(right.withColumn("_slot", slot_number(other_time, width)), ["_slot", *by])
-    matches = pairs.where(F.col(other_time).between(earliest, latest))
-    return matches.withColumn(other_time, _plain_time(other_time)).drop("_slot")
 
+    def slotted(sides: Sequence[DataFrame]) -> list[DataFrame]:
+        in_reach = F.explode(F.sequence(slot_number(earliest, width), slot_number(latest, width)))
+        return [sides[0].withColumn("_slot", in_reach), sides[1].withColumn("_slot", slot_number("event_time", width))]
 
-def enrich_window(rows: DataFrame, others: Sequence[DataFrame], by: Sequence[str], size: timedelta) -> DataFrame:
+    sides, keys = lanes.spread([rows, other], by, F.col("_slot"), slotted)
+    left, right = (_keys_after_watermark(side, keys) for side in sides)
+    pairs = left.join(right.withColumnRenamed("event_time", "other_time"), ["_slot", *keys])
+    matches = pairs.where(F.col("other_time").between(earliest, latest))
+    return matches.withColumn("other_time", _plain_time("other_time")).drop("_slot", LANE)
+
+
+def enrich_window(
+    rows: DataFrame, others: Sequence[DataFrame], by: Sequence[str], size: timedelta, lanes: Lanes = ONE_LANE
+) -> DataFrame:
     """Combine each row with one row of each of ``others`` from its tumbling window, in all ways.
 
     The result keeps the event time of ``rows`` and adds ``window_start``.
     """
 
-    def windowed(side: DataFrame) -> DataFrame:
-        return _keys_after_watermark(side, by).withColumn("window", F.window("event_time", interval_text(size)))
+    def windowed(sides: Sequence[DataFrame]) -> list[DataFrame]:
+        return [side.withColumn("window", F.window("event_time", interval_text(size))) for side in sides]
 
-    joined = windowed(rows).withColumn("event_time", _plain_time("event_time"))
+    sides, keys = lanes.spread([rows, *others], by, F.unix_micros("window.start"), windowed)
+    joined, *others = (_keys_after_watermark(side, keys) for side in sides)
+    joined = joined.withColumn("event_time", _plain_time("event_time"))
     for other in others:
-        joined = joined.join(windowed(other).drop("event_time"), [*by, "window"])
-    return joined.withColumn("window_start", F.col("window.start")).drop("window")
+        joined = joined.join(other.drop("event_time"), [*keys, "window"])
+    return joined.withColumn("window_start", F.col("window.start")).drop("window", LANE)
 
 
 def with_follows(rows: DataFrame, events: DataFrame, by: Sequence[str], horizon: timedelta, name: str) -> DataFrame:

@@ -8,62 +8,49 @@ Rows must be unique in their keys and time.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import slot_number
 from kerbflow.operators.frames import other_columns
+from kerbflow.operators.skew import TimeSlices
 
-SLICE_WIDTH = timedelta(minutes=20)
 
+def device_slices(*records: DataFrame) -> TimeSlices:
+    """Slices for per-device series that come from the stored ``records``."""
+    return TimeSlices().fitted_to(*records)
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str] = ("device_id",),
-    time: str = "event_time",
-    slice_width: timedelta = SLICE_WIDTH,
-) -> DataFrame:
+
+def with_previous(rows: DataFrame, slices: TimeSlices) -> DataFrame:
     """Add ``previous``, a struct with the row before in the same series, however long ago; else null."""
-    sliced = _slice(rows, keys, time, slice_width)
-    openers = _edges(sliced, keys, time).where("_opens")
+    sliced = _slice(rows, slices)
+    openers = _edges(sliced, slices).where("_opens")
     return sliced.where(~F.col("_opens")).unionByName(openers).select(*rows.columns, "previous")
 
 
-def number_runs(
-    rows: DataFrame,
-    breaks: Column,
-    keys: Sequence[str] = ("device_id",),
-    time: str = "event_time",
-    slice_width: timedelta = SLICE_WIDTH,
-) -> DataFrame:
+def number_runs(rows: DataFrame, breaks: Column, slices: TimeSlices) -> DataFrame:
     """Cut each series into runs. Adds ``previous``, and ``run_no`` and ``row_no`` from 1 in each series.
 
     ``breaks`` says whether a row starts a new run, in terms of its own columns and those of ``previous``.
-    The result is partitioned by ``keys`` and ``time_slice``; a window on those needs no further shuffle.
+    The result is partitioned by ``time_slice`` and the keys; a window on those needs no further shuffle.
     """
-    in_slice = _running(["time_slice", *keys], time)
-    sliced = _slice(rows, keys, time, slice_width).withColumns(
-        {
-            "_inner_breaks": F.count_if(~F.col("_opens") & breaks).over(in_slice),
-            "_inner_rows": F.count_if(~F.col("_opens")).over(in_slice),
-        }
+    slice_key, opens = ["time_slice", *slices.keys], F.col("_opens")
+    in_slice = _running(slice_key, slices.time)
+    sliced = _slice(rows, slices).withColumns(
+        {"_inner_breaks": F.count_if(~opens & breaks).over(in_slice), "_inner_rows": F.count_if(~opens).over(in_slice)}
     )
 
     # A slice's opening row accounts for the seam before it, and its closing row for all that follows.
-    opens = F.col("_opens")
     starts_run = F.when(F.col("previous").isNull() | breaks, 1).otherwise(0)
-    in_series = _running(keys, time)
-    seams = _edges(sliced, keys, time).select(
-        *keys,
-        "time_slice",
-        "_opens",
+    in_series = _running(slices.keys, slices.time)
+    seams = _edges(sliced, slices).select(
+        *slice_key,
+        opens,
         F.col("previous").alias("_before_slice"),
         F.sum(F.when(opens, starts_run).otherwise(F.col("_inner_breaks"))).over(in_series).alias("_first_run"),
         F.sum(F.when(opens, 1).otherwise(F.col("_inner_rows"))).over(in_series).alias("_first_row"),
     )
-    return sliced.join(seams.where(opens).drop("_opens"), ["time_slice", *keys], "left").select(
+    return sliced.join(seams.where(opens).drop("_opens"), slice_key, "left").select(
         *rows.columns,
         "time_slice",
         F.coalesce("previous", "_before_slice").alias("previous"),
@@ -76,18 +63,17 @@ def _running(keys: Sequence[str], time: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], time: str, width: timedelta) -> DataFrame:
+def _slice(rows: DataFrame, slices: TimeSlices) -> DataFrame:
     """Link each row to the one before it in its slice, and mark the rows that open and close a slice."""
-    sliced = rows.withColumns({"time_slice": slot_number(time, width)})
-    in_slice = Window.partitionBy("time_slice", *keys).orderBy(time)
-    row = F.struct(*other_columns(rows, keys))
-    linked = sliced.withColumns(
-        {"previous": F.lag(row).over(in_slice), "_closes": F.lead(time).over(in_slice).isNull()}
+    in_slice = Window.partitionBy("time_slice", *slices.keys).orderBy(slices.time)
+    row = F.struct(*other_columns(rows, slices.keys))
+    linked = rows.withColumn("time_slice", slices.start()).withColumns(
+        {"previous": F.lag(row).over(in_slice), "_closes": F.lead(slices.time).over(in_slice).isNull()}
     )
     return linked.withColumns({"_opens": F.col("previous").isNull(), "_row": row})
 
 
-def _edges(sliced: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def _edges(sliced: DataFrame, slices: TimeSlices) -> DataFrame:
     """The rows that open or close a slice. An opening row's ``previous`` now reaches across the seam."""
     edges = sliced.where(F.col("_opens") | F.col("_closes"))
-    return edges.withColumn("previous", F.lag("_row").over(Window.partitionBy(*keys).orderBy(time)))
+    return edges.withColumn("previous", F.lag("_row").over(Window.partitionBy(*slices.keys).orderBy(slices.time)))

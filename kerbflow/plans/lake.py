@@ -18,14 +18,16 @@ from kerbflow.schemas import EMERGENCY, ENRICHED_DATASET, VEHICLE, WEATHER
 from kerbflow.scratch import materialize, scratch_folder
 from kerbflow.sources.catalog import describe_tables, query_lake, quoted, register_dataset, register_lake
 from kerbflow.sources.lake import append_lake, lake_layout, read_lake
-from kerbflow.sources.tables import Tables
+from kerbflow.sources.tables import MESSAGE_LOG, Tables
+from kerbflow.sources.topics import MessageFolder
 from kerbflow.streaming.control import supervise
-from kerbflow.streaming.ingest import backfill
+from kerbflow.streaming.ingest import IngestSettings, backfill
 
 
 def catalog_lake_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six datasets, crawl their folders into catalog tables, and list the tables' columns."""
-    settings = backlog_ingest(Tables(spark, data_dir), match_devices=False)
+    log = MessageFolder(Tables(spark, data_dir).path(MESSAGE_LOG))
+    settings = IngestSettings(log, scratch_folder(spark, "lake"), match_devices=False)
     backfill(spark, settings)
     database = new_database(spark, settings.lake_root)
     return describe_tables(spark, database, register_lake(spark, settings.lake_root, database))

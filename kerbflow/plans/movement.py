@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.analytics import congestion, convoys, map_matching, roads, simplification, tracks, trips
+from kerbflow.analytics import congestion, convoys, map_matching, roads, simplification, smoothing, tracks, trips
 from kerbflow.sources.tables import Tables
 
 
@@ -38,7 +38,7 @@ def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smooth_speed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each device's irregularly timed speeds with a decay over time."""
-    return tracks.smooth_speed(Tables(spark, data_dir).vehicle)
+    return smoothing.smooth_speed(Tables(spark, data_dir).vehicle)
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

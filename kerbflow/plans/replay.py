@@ -7,13 +7,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.operators.skew import Lanes
 from kerbflow.schemas import Stream
 from kerbflow.scratch import scratch_folder
 from kerbflow.sources.catalog import create_database
 from kerbflow.sources.lake import lake_layout
 from kerbflow.sources.tables import MESSAGE_LOG, Tables
 from kerbflow.sources.topics import MessageFolder
-from kerbflow.streaming.ingest import IngestSettings
+from kerbflow.streaming.ingest import IngestSettings, sized_for_backlog
 from kerbflow.streaming.runs import StreamRun
 
 # Arrival times at which a replay is interrupted by default: in the last evening rush of the stream
@@ -37,21 +38,19 @@ def deliver(tables: Tables, inbox: Tables, names: Sequence[str], cut_off: dateti
 
 def backlog_run(tables: Tables, dataset: str, streams: Sequence[Stream]) -> StreamRun:
     """Settings for a job that takes the stored ``streams`` as one backlog, drains its state and stops."""
-    size = tables.size_in_bytes(*(stream.dataset for stream in streams))
-    run = StreamRun(lake_layout(scratch_folder(tables.spark, "lake"), dataset), trigger=None, backlog_bytes=size)
-    run.close_input(tables.spark)
+    spark, names = tables.spark, [stream.dataset for stream in streams]
+    size = tables.size_in_bytes(*names)
+    lanes = Lanes(backlog=[tables.read(name) for name in names])
+    run = StreamRun(lake_layout(scratch_folder(spark, "lake"), dataset), trigger=None, backlog_bytes=size, lanes=lanes)
+    run.close_input(spark)
     return run
 
 
-def backlog_ingest(tables: Tables, inbox: Tables | None = None, **settings) -> IngestSettings:
+def backlog_ingest(tables: Tables, inbox: Tables | None = None, **options) -> IngestSettings:
     """Settings that ingest the stored message log, or what ``inbox`` has of it, into a new lake and stop."""
-    return IngestSettings(
-        source=MessageFolder((inbox or tables).path(MESSAGE_LOG)),
-        lake_root=scratch_folder(tables.spark, "lake"),
-        trigger=None,
-        backlog_bytes=tables.size_in_bytes(MESSAGE_LOG),
-        **settings,
-    )
+    source = MessageFolder((inbox or tables).path(MESSAGE_LOG))
+    settings = IngestSettings(source, scratch_folder(tables.spark, "lake"), **options)
+    return sized_for_backlog(tables.spark, settings, MessageFolder(tables.path(MESSAGE_LOG)))
 
 
 def new_inbox(spark: SparkSession) -> Tables:

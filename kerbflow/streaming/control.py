@@ -29,9 +29,9 @@ _POSIX_CHECKPOINTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _MEGABYTE = 2**20
-_MAX_BACKLOG_FOR_HEAP_STATE = 32 * _MEGABYTE
-_MIN_BYTES_PER_PARTITION = 2 * _MEGABYTE
-_MAX_BYTES_PER_PARTITION = 256 * _MEGABYTE
+MAX_BACKLOG_FOR_HEAP_STATE = 32 * _MEGABYTE
+MIN_BYTES_PER_PARTITION = 2 * _MEGABYTE
+MAX_BYTES_PER_PARTITION = 256 * _MEGABYTE
 _POLL_SECONDS = 0.2
 
 
@@ -39,19 +39,22 @@ def state_options(spark: SparkSession, backlog_bytes: int | None = None) -> dict
     """SQL options under which to start a stateful stream. Its first checkpoint fixes them for good.
 
     State goes to RocksDB, which spills to disk, unless the session chose a store or the input is a finite
-    backlog known to be small. A backlog also gets as many state partitions as its size calls for: each
-    one writes files in every batch, so too many are as costly as too few.
+    backlog known to be small. A backlog also gets as many state partitions as its size calls for.
     """
     options = {}
-    if backlog_bytes is None or backlog_bytes > _MAX_BACKLOG_FOR_HEAP_STATE:
+    if backlog_bytes is None or backlog_bytes > MAX_BACKLOG_FOR_HEAP_STATE:
         options |= unset_options(spark, _DISK_STATE)
     if backlog_bytes is not None:
-        busy_cores = min(spark.sparkContext.defaultParallelism, backlog_bytes / _MIN_BYTES_PER_PARTITION)
-        partitions = math.ceil(max(1, busy_cores, backlog_bytes / _MAX_BYTES_PER_PARTITION))
-        options["spark.sql.shuffle.partitions"] = str(partitions)
+        options["spark.sql.shuffle.partitions"] = str(_state_partitions(spark, backlog_bytes))
     return options
 
 
+def _state_partitions(spark: SparkSession, backlog_bytes: int) -> int:
+    """How many state partitions suit a backlog. Each writes files in every batch, so too many cost too."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, backlog_bytes / MIN_BYTES_PER_PARTITION)
+    return math.ceil(max(1, busy_cores, backlog_bytes / MAX_BYTES_PER_PARTITION))
+
+
 def start_stream(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str | None, table: str | None = None
 ) -> StreamingQuery:

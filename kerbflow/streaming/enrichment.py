@@ -15,7 +15,7 @@ def start_outer_enrichment(
     vehicle: DataFrame, weather: DataFrame, emergency: DataFrame, run: StreamRun
 ) -> StreamingQuery:
     """Store every vehicle record with its partners, or with nulls once a partner can no longer come."""
-    return run.append(enrichment.keep_unmatched(*_watched(run, vehicle, weather, emergency)))
+    return run.append(enrichment.keep_unmatched(*_watched(run, vehicle, weather, emergency), run.lanes))
 
 
 def start_interval_enrichment(
@@ -26,7 +26,7 @@ def start_interval_enrichment(
     after: timedelta = enrichment.TOLERANCE,
 ) -> StreamingQuery:
     """Store every pair of a vehicle record and a weather reading of its device within the tolerance."""
-    return run.append(enrichment.within_tolerance(*_watched(run, vehicle, weather), before, after))
+    return run.append(enrichment.within_tolerance(*_watched(run, vehicle, weather), before, after, run.lanes))
 
 
 def start_window_enrichment(
@@ -37,7 +37,7 @@ def start_window_enrichment(
     size: timedelta = enrichment.WINDOW_SIZE,
 ) -> StreamingQuery:
     """Store every combination of a device's three kinds of record within one tumbling window."""
-    return run.append(enrichment.within_window(*_watched(run, vehicle, weather, emergency), size))
+    return run.append(enrichment.within_window(*_watched(run, vehicle, weather, emergency), size, run.lanes))
 
 
 def _watched(run: StreamRun, *streams: DataFrame) -> list[DataFrame]:

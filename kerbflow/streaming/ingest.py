@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.functions.clock import utc_date
+from kerbflow.operators import skew
 from kerbflow.operators.joins import enrich_exact
+from kerbflow.operators.skew import ONE_LANE, Lanes
 from kerbflow.operators.telemetry import DEFAULT_WATERMARK
 from kerbflow.operators.wire import typed_stream
 from kerbflow.schemas import (
@@ -23,8 +25,9 @@ from kerbflow.schemas import (
     with_wire_names,
 )
 from kerbflow.session import sql_options
+from kerbflow.sources import files
 from kerbflow.sources.lake import append_lake, lake_layout, write_lake
-from kerbflow.sources.topics import Transport, read_topic
+from kerbflow.sources.topics import MessageFolder, Transport, read_topic
 from kerbflow.streaming.control import DEFAULT_TRIGGER, start_together, state_options, supervise
 
 TOPIC_DATASETS = tuple(stream.dataset for stream in STREAMS)
@@ -50,7 +53,7 @@ class IngestSettings:
         trigger: The interval between batches; ``None`` takes what is available and stops.
         watermark: How long the enrichment waits for a late partner. Per-topic datasets keep late rows.
         match_devices: Whether partners must come from the same device, and not only the same instant.
-        join_lanes: Over how many tasks the enrichment spreads the vehicle records of one instant.
+        lanes: How the enrichment splits an instant that holds a large part of the messages.
         partition_by_day: Whether to add an ``event_date`` partition to every dataset.
         backlog_bytes: Size of the input if it is a finite backlog; sizes the join state.
     """
@@ -62,7 +65,7 @@ class IngestSettings:
     trigger: str | None = DEFAULT_TRIGGER
     watermark: str = DEFAULT_WATERMARK
     match_devices: bool = True
-    join_lanes: int = 1
+    lanes: Lanes = ONE_LANE
     partition_by_day: bool = False
     backlog_bytes: int | None = None
 
@@ -106,21 +109,39 @@ def backfill(spark: SparkSession, settings: IngestSettings) -> None:
     For a large archive this is much cheaper than streaming, because the join needs no state store. It
     keeps no checkpoint, so it belongs in a lake root of its own and is run once for each archive.
     """
-    messages = settings.source.read(spark)
-    for name, rows in _datasets(settings, lambda topic: messages.where(F.col("topic") == topic)).items():
+    for name, rows in _datasets(settings, partial(_of_topic, settings.source.read(spark))).items():
         append_lake(rows, settings.lake_root, name, settings.partition_by)
 
 
-def _datasets(settings: IngestSettings, messages_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    def typed(stream: Stream, fields: Sequence[str] | None = None) -> DataFrame:
-        return typed_stream(messages_of(settings.topic(stream)), stream, settings.watermark, fields)
+def sized_for_backlog(spark: SparkSession, settings: IngestSettings, backlog: MessageFolder) -> IngestSettings:
+    """``settings`` for an ingest that will see exactly the messages of ``backlog``, and stop when it has."""
+    settings = replace(settings, trigger=None, backlog_bytes=files.size_in_bytes(spark, backlog.path))
+    if ENRICHED_DATASET not in settings.datasets or settings.backlog_bytes < skew.MIN_BYTES_TO_SEARCH:
+        return settings
+    sides = _enrichment_sides(settings, partial(_of_topic, backlog.read(spark)))
+    return replace(settings, lanes=Lanes(backlog=sides))
+
+
+def _of_topic(messages: DataFrame, topic: str) -> DataFrame:
+    return messages.where(F.col("topic") == topic)
+
 
+def _datasets(settings: IngestSettings, messages_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     datasets = {}
     if ENRICHED_DATASET in settings.datasets:
-        sides = [with_table_names(typed(stream, fields)) for stream, fields in _ENRICHMENT_FIELDS.items()]
         by = ["device_id"] if settings.match_devices else []
-        datasets[ENRICHED_DATASET] = with_wire_names(enrich_exact(*sides, by=by, lanes=settings.join_lanes))
-    datasets |= {stream.dataset: typed(stream) for stream in STREAMS if stream.dataset in settings.datasets}
+        enriched = enrich_exact(*_enrichment_sides(settings, messages_of), by, settings.lanes)
+        datasets[ENRICHED_DATASET] = with_wire_names(enriched)
+    for stream in STREAMS:
+        if stream.dataset in settings.datasets:
+            datasets[stream.dataset] = typed_stream(messages_of(settings.topic(stream)), stream, settings.watermark)
     if settings.partition_by_day:
         return {name: rows.withColumn("event_date", utc_date("timestamp")) for name, rows in datasets.items()}
     return datasets
+
+
+def _enrichment_sides(settings: IngestSettings, messages_of: Callable[[str], DataFrame]) -> list[DataFrame]:
+    return [
+        with_table_names(typed_stream(messages_of(settings.topic(stream)), stream, settings.watermark, fields))
+        for stream, fields in _ENRICHMENT_FIELDS.items()
+    ]

@@ -22,7 +22,7 @@ from kerbflow.functions.clock import seconds_between
 from kerbflow.operators.asof import enrich_latest
 from kerbflow.operators.dedupe import having, keep_first, latest_row
 from kerbflow.operators.frames import union_all
-from kerbflow.operators.sequences import with_previous
+from kerbflow.operators.sequences import device_slices, with_previous
 from kerbflow.operators.telemetry import ACTIVE, located, parse_location
 from kerbflow.schemas import TICK, TICK_KEY
 from kerbflow.scratch import materialized
@@ -125,9 +125,10 @@ class DestinationCrossings(OrderedJob):
     def emit(self, released: DataFrame, memory: DataFrame) -> DataFrame:
         # The remembered crossing leads each device's series. It has no position, which tells it apart.
         points = union_all([released.withColumn("inside", geo.is_at_destination(geo.position(), self.corner)), memory])
+        slices = device_slices(released)
         was_inside = F.coalesce("previous.inside", F.lit(False))
-        changes = with_previous(points).where(F.col("inside") != was_inside).drop("previous")
-        return having(with_previous(changes), "latitude").select(
+        changes = with_previous(points, slices).where(F.col("inside") != was_inside).drop("previous")
+        return having(with_previous(changes, slices), "latitude").select(
             *TICK,
             F.when(F.col("inside"), "enter").otherwise("leave").alias("crossing"),
             "latitude",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.operators.frames import single_row
+from kerbflow.operators.skew import ONE_LANE, Lanes
 from kerbflow.operators.telemetry import DEFAULT_WATERMARK, with_event_time
 from kerbflow.session import sql_options
 from kerbflow.sources.lake import Layout, write_lake
@@ -30,12 +31,14 @@ class StreamRun:
         trigger: The interval between batches; ``None`` takes what is available and stops.
         watermark: How long to wait for stragglers.
         backlog_bytes: Size of the input if it is a finite backlog; sizes the state.
+        lanes: How joins and deduplication split a crowded key. Aggregations combine before the shuffle instead.
     """
 
     layout: Layout
     trigger: str | None = DEFAULT_TRIGGER
     watermark: str = DEFAULT_WATERMARK
     backlog_bytes: int | None = None
+    lanes: Lanes = ONE_LANE
 
     def watch(self, rows: DataFrame) -> DataFrame:
         """Put the watermark on an input. The closing signal moves it too, and goes no further."""

@@ -14,6 +14,7 @@ from kerbflow.operators.dedupe import having, latest_row
 from kerbflow.operators.frames import other_columns, union_all
 from kerbflow.operators.joins import emergency_columns
 from kerbflow.operators.sequences import with_previous
+from kerbflow.operators.skew import TimeSlices
 from kerbflow.schemas import TICK, TICK_KEY, with_table_names
 from kerbflow.session import sql_options
 from kerbflow.streaming.control import DEFAULT_TRIGGER, start_stream, state_options
@@ -76,7 +77,7 @@ def status_per_batch(
         .select(slot_start(F.col("batch"), interval).alias("batch_start"), "batch", "row_count", "newest.*")
     )
     latitude, longitude = geo.coordinates("best.vehicle.location")
-    return with_previous(batches, keys=[], time="batch_start", slice_width=DAY).select(
+    return with_previous(batches, TimeSlices(keys=[], time="batch_start", width=DAY)).select(
         "batch_start",
         "row_count",
         F.coalesce(F.col("batch") - F.col("previous.batch") - 1, F.lit(0)).alias("empty_batches_before"),

@@ -10,6 +10,7 @@ from kerbflow.functions import geo
 from kerbflow.functions.clock import MINUTE, interval_text
 from kerbflow.functions.values import SLOW_BELOW, is_plausible, plausible
 from kerbflow.operators.dedupe import having
+from kerbflow.operators.skew import LANE
 from kerbflow.operators.telemetry import located
 from kerbflow.schemas import TICK
 from kerbflow.streaming.runs import StreamRun
@@ -21,7 +22,11 @@ def start_resent_filter(records: DataFrame, run: StreamRun) -> StreamingQuery:
     Rows are the same event if all their fields are equal. Those without an id or event time are left out.
     """
     events = having(records, "id", "event_time").drop("seq", "received_at")
-    return run.append(run.watch(events).dropDuplicates())
+    (events,), keys = run.lanes.spread([run.watch(events)], ["id"], F.unix_micros("event_time"))
+    if LANE in keys:
+        # Deduplication does not combine before its shuffle, so a flood of copies is first thinned in lanes.
+        events = events.dropDuplicates().drop(LANE)
+    return run.append(events.dropDuplicates())
 
 
 def start_cell_speeds(

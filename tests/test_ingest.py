@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbflow.operators.skew import Lanes
 from kerbflow.schemas import ENRICHED_DATASET
 from kerbflow.sources.lake import append_lake, read_lake
 from kerbflow.sources.topics import MessageFolder
@@ -43,7 +44,8 @@ def stored_times(spark, settings, dataset):
 
 @pytest.mark.parametrize("backlog_bytes", [0, None], ids=["heap state", "disk state"])
 def test_restart_keeps_join_state_and_watermark(spark, send, settings, backlog_bytes):
-    settings = replace(settings, datasets=["vehicle_data", ENRICHED_DATASET], backlog_bytes=backlog_bytes, join_lanes=2)
+    settings = replace(settings, datasets=["vehicle_data", ENRICHED_DATASET], backlog_bytes=backlog_bytes)
+    settings = replace(settings, lanes=Lanes(2))
     vehicle, *partners = tick_messages("a", at(29))
     # The newest messages name no device. They join nothing, but they do move the watermark.
     send(*tick_messages("a", at(10)), vehicle, *tick_messages(None, at(30)))

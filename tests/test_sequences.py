@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.analytics.tracks import smooth_speed
+from kerbflow.analytics.smoothing import smooth_speed
 from kerbflow.functions.clock import MINUTE
 from kerbflow.operators.asof import enrich_latest
 from kerbflow.operators.joins import enrich_exact, enrich_interval, with_follows
 from kerbflow.operators.quantiles import exact_percentile, sorted_percentile
 from kerbflow.operators.sequences import number_runs, with_previous
+from kerbflow.operators.skew import Lanes, TimeSlices
 from kerbflow.operators.telemetry import parse_location
 from kerbflow.schemas import EMERGENCY, VEHICLE, WEATHER
 from tests.comparing import assert_same_rows
@@ -45,10 +46,10 @@ def test_previous_rows_and_runs_do_not_depend_on_the_slices(spark, slice_minutes
             *_, run_no, row_no = expected[-1]
             expected.append((*row, before[2], run_no + (row[2] < before[2]), row_no + 1))
 
-    stored, width = frame(spark, SERIES, rows), slice_minutes * MINUTE
-    linked = with_previous(stored, slice_width=width)
+    stored, slices = frame(spark, SERIES, rows), TimeSlices(width=slice_minutes * MINUTE)
+    linked = with_previous(stored, slices)
     assert_same_rows(linked.select(*stored.columns, "previous.seq"), [row[:4] for row in expected])
-    rising_runs = number_runs(stored, F.col("seq") < F.col("previous.seq"), slice_width=width)
+    rising_runs = number_runs(stored, F.col("seq") < F.col("previous.seq"), slices)
     assert_same_rows(rising_runs.select(*stored.columns, "previous.seq", "run_no", "row_no"), expected)
 
 
@@ -89,7 +90,7 @@ def test_an_event_follows_if_it_is_later_but_within_the_horizon(spark):
     assert_same_rows(flagged.select("seq", "follows"), expected)
 
 
-@pytest.mark.parametrize("lanes", [1, 3])
+@pytest.mark.parametrize("lanes", [Lanes(1), Lanes(3)])
 def test_exact_enrichment_multiplies_across_devices_unless_they_are_matched(spark, lanes):
     rows = [record("a", at()), record("b", at()), record("a", None)]
     vehicle = parse_location(frame(spark, VEHICLE, [*rows, record("a", at(microseconds=1))]))

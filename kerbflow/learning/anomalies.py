@@ -5,6 +5,9 @@ Each feature is compared with what the features before it predict. These surpris
 Mahalanobis distance, and they name a cause. A missing feature is no surprise and is not counted.
 """
 
+import math
+from statistics import NormalDist
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +28,9 @@ FEATURES = ["speed", "speed_change", "gps_gap", "movement_gap", "temperature_gap
 # In standard deviations: where a value stops shaping the model, and the most that it can count for.
 _OUTLIER_FROM = 5.0
 _LARGEST_DEVIATION = 1e6
-# The distance between the 5th and the 95th percentile of a standard normal distribution.
-_NORMAL_SPAN = 3.29
+# Percentiles that anchor each feature's scale. The outer ones lie beyond what is rare but normal, such as
+# an abrupt stop or a downpour, and short of the one reading in a hundred or so that is faulty.
+_ANCHORS = (0.015, 0.16, 0.5, 0.84, 0.985)
 _RIDGE = 0.01
 
 
@@ -86,13 +90,17 @@ def _fleet_temperature(weather: DataFrame, min_devices: int = 3) -> DataFrame:
 
 
 def _robustly_scaled(ticks: DataFrame) -> DataFrame:
-    """Features as deviations from their median, in units that outliers do not affect."""
-    percentiles = ticks.agg(*(F.percentile_approx(name, [0.05, 0.5, 0.95], 1000) for name in FEATURES)).first()
+    """Features as deviations from their median, in units that neither outliers nor heavy tails distort.
+
+    The unit is the standard deviation of the narrowest normal distribution that covers all the anchors.
+    """
+    percentiles = ticks.agg(*(F.percentile_approx(name, _ANCHORS, 1000) for name in FEATURES)).first()
     scaled = {}
     for name, found in zip(FEATURES, percentiles):
-        low, median, high = found if found and np.isfinite(found).all() else (0, 0, 0)
-        spread = (high - low) / _NORMAL_SPAN or 1.0
-        scaled[name] = _clipped((F.col(name) - median) / spread, _LARGEST_DEVIATION)
+        anchors = {share: value for share, value in zip(_ANCHORS, found or ()) if math.isfinite(value)}
+        median = anchors.pop(0.5, 0.0)
+        spread = max(((value - median) / NormalDist().inv_cdf(share) for share, value in anchors.items()), default=0)
+        scaled[name] = _clipped((F.col(name) - median) / (spread or 1.0), _LARGEST_DEVIATION)
     return ticks.withColumns(scaled)
 
 

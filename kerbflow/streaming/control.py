@@ -28,10 +28,12 @@ _POSIX_CHECKPOINTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
-_MEGABYTE = 2**20
-MAX_BACKLOG_FOR_HEAP_STATE = 32 * _MEGABYTE
-MIN_BYTES_PER_PARTITION = 2 * _MEGABYTE
-MAX_BYTES_PER_PARTITION = 256 * _MEGABYTE
+
+MIN_BYTES_PER_PARTITION = 2 * 2**20
+MAX_BYTES_PER_PARTITION = 256 * 2**20
+
+# A generous bound on how much larger records are as state on the heap than as compressed Parquet.
+_HEAP_BYTES_PER_STORED_BYTE = 64
 _POLL_SECONDS = 0.2
 
 
@@ -39,14 +41,18 @@ def state_options(spark: SparkSession, backlog_bytes: int | None = None) -> dict
     """SQL options under which to start a stateful stream. Its first checkpoint fixes them for good.
 
     State goes to RocksDB, which spills to disk, unless the session chose a store or the input is a finite
-    backlog known to be small. A backlog also gets as many state partitions as its size calls for.
+    backlog that fits into the executors' memory. A backlog also sets the number of state partitions.
     """
-    options = {}
-    if backlog_bytes is None or backlog_bytes > MAX_BACKLOG_FOR_HEAP_STATE:
-        options |= unset_options(spark, _DISK_STATE)
-    if backlog_bytes is not None:
-        options["spark.sql.shuffle.partitions"] = str(_state_partitions(spark, backlog_bytes))
-    return options
+    if backlog_bytes is None:
+        return unset_options(spark, _DISK_STATE)
+    fits_heap = backlog_bytes * _HEAP_BYTES_PER_STORED_BYTE <= _storage_memory(spark)
+    partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark, backlog_bytes))}
+    return partitions if fits_heap else partitions | unset_options(spark, _DISK_STATE)
+
+
+def _storage_memory(spark: SparkSession) -> int:
+    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
 
 
 def _state_partitions(spark: SparkSession, backlog_bytes: int) -> int:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions import geo
@@ -10,7 +10,7 @@ from kerbflow.functions.clock import MINUTE, longer_than, seconds_between, slot_
 from kerbflow.functions.values import PLAUSIBLE_RANGES, STOPPED_BELOW, is_plausible
 from kerbflow.operators.dedupe import first_per_tick, having
 from kerbflow.operators.sequences import device_slices, number_runs, with_previous
-from kerbflow.operators.telemetry import located, parse_location, reached_destination
+from kerbflow.operators.telemetry import located, parse_location
 from kerbflow.schemas import TICK
 
 # A pause longer than this ends a trip.
@@ -70,21 +70,34 @@ def position_jumps(vehicle: DataFrame) -> DataFrame:
 
 
 def destination_arrivals(vehicle: DataFrame, corner: tuple[float, float] = geo.DESTINATION) -> DataFrame:
-    """When and where each device first reached the destination, and its points before and inside it."""
-    points = track(vehicle)
-    arrivals = (
-        reached_destination(points, corner)
-        .groupBy("device_id")
-        .agg(F.min(F.struct("event_time", "latitude", "longitude")).alias("arrival"))
-    )
-    return (
-        points.join(arrivals, "device_id")
-        .groupBy("device_id", F.col("arrival.event_time").alias("arrived_at"), *geo.position("arrival"))
+    """When and where each device first reached the destination, and its points before and inside it.
+
+    Each time slice is answered as if it were the whole track. The first one with an arrival then adds the
+    points of the slices before it.
+    """
+    inside, slice_key = geo.is_at_destination(geo.position(), corner), ["time_slice", "device_id"]
+    first_inside = F.min(F.when(inside, F.col("event_time"))).over(Window.partitionBy(*slice_key))
+    is_arrival = F.col("event_time") == F.col("arrived_at")
+    slices = (
+        track(vehicle)
+        .withColumn("time_slice", device_slices(vehicle).start())
+        .withColumn("arrived_at", first_inside)
+        .groupBy(*slice_key, "arrived_at")
         .agg(
-            F.count_if(F.col("event_time") < F.col("arrival.event_time")).alias("points_before"),
-            F.count_if(geo.is_at_destination(geo.position(), corner)).alias("points_inside"),
+            *(F.min(F.when(is_arrival, F.col(name))).alias(name) for name in ("latitude", "longitude")),
+            F.count_if(F.col("event_time") < F.col("arrived_at")).alias("points_before"),
+            F.count_if(inside).alias("points_inside"),
+            F.count("*").alias("points"),
         )
     )
+    in_earlier_slices = F.sum("points").over(Window.partitionBy("device_id").orderBy("time_slice")) - F.col("points")
+    arrival = F.min_by(F.struct("arrived_at", "latitude", "longitude", "points_before"), "arrived_at")
+    devices = (
+        slices.withColumn("points_before", F.col("points_before") + in_earlier_slices)
+        .groupBy("device_id")
+        .agg(arrival.alias("arrival"), F.sum("points_inside").alias("points_inside"))
+    )
+    return having(devices, "arrival").select("device_id", "arrival.*", "points_inside")
 
 
 def stop_episodes(vehicle: DataFrame, max_gap: timedelta = 3 * MINUTE, min_length: timedelta = 3 * MINUTE) -> DataFrame:

@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +21,18 @@ from kerbflow.sources.tables import Tables
 from kerbflow.sources.topics import KafkaBroker, MessageFolder, Transport
 from kerbflow.sources.warehouse import ExternalTable
 from kerbflow.streaming.control import DEFAULT_TRIGGER, supervise
-from kerbflow.streaming.ingest import ALL_DATASETS, IngestSettings, backfill, enriched_stream, run_ingest
+from kerbflow.streaming.ingest import (
+    ALL_DATASETS,
+    IngestSettings,
+    backfill,
+    enriched_stream,
+    record_stream,
+    run_ingest,
+    start_archive,
+)
+from kerbflow.streaming.live_jobs import LIVE_JOBS
 from kerbflow.streaming.quarantine import start_validated_ingest
+from kerbflow.streaming.runs import StreamRun
 from kerbflow.streaming.status import latest_status
 
 Arguments = argparse.Namespace
@@ -54,6 +66,19 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     supervise(start_validated_ingest(spark, _settings(args)))
 
 
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Stream the topics into the stored tables that the ready-made jobs read."""
+    supervise(start_archive(spark, _settings(args), Tables(spark, args.tables)))
+
+
+def _live(spark: SparkSession, args: Arguments) -> None:
+    """Run a stateful job on the topics: deduplication, windows, sessions, alerts or a tolerant join."""
+    run = StreamRun(lake_layout(args.lake, args.job), args.trigger, args.watermark, lanes=args.lanes)
+    if args.drain:
+        run.close_input(spark)
+    supervise([LIVE_JOBS[args.job].start(partial(record_stream, spark, _settings(args)), run)])
+
+
 def _status(spark: SparkSession, args: Arguments) -> None:
     """Log the newest enriched record of every batch."""
     settings = _settings(args)
@@ -94,7 +119,12 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made job over a folder of stored tables."""
-    return jobs()[args.job](spark, args.tables)
+    job, parameters = jobs()[args.job], dict(args.set)
+    for name, kind in job.__annotations__.items():
+        if name in parameters and kind is datetime:
+            time = datetime.fromisoformat(parameters[name])
+            parameters[name] = time.replace(tzinfo=time.tzinfo or UTC)
+    return job(spark, args.tables, **parameters)
 
 
 def _transport(args: Arguments) -> Transport:
@@ -128,6 +158,10 @@ def _parser() -> Parser:
     command(_ingest, _topic_options, _lake_option, _trigger_options, _join_options, _dataset_options)
     command(_backfill, _topic_options, _lake_option, _join_options, _dataset_options)
     command(_validate, _topic_options, _lake_option, _trigger_options)
+    command(_archive, _topic_options, _lake_option, _trigger_options, _tables_option)
+    live = command(_live, _topic_options, _lake_option, _trigger_options, _state_options)
+    live.add_argument("job", choices=LIVE_JOBS, metavar="DATASET", help=f"what to write: {', '.join(LIVE_JOBS)}")
+    live.add_argument("--drain", action="store_true", help="declare the input ended for good, and flush the state")
     command(_status, _topic_options, _lake_option, _trigger_options, _join_options)
     command(_publish, _topic_options, _tables_option)
     command(_crawl, _catalog_options, _output_options)
@@ -136,6 +170,7 @@ def _parser() -> Parser:
     command(_report, _topic_options, _catalog_options, _join_options, _output_options)
     run = command(_run, _tables_option, _output_options)
     run.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs below")
+    _add_pairs(run, "--set", "a date or text parameter of the job, such as split=2025-06-01")
     run.epilog = "\n".join(f"{name:32}{inspect.getdoc(job)}" for name, job in jobs().items())
     return parser
 
@@ -173,14 +208,18 @@ def _trigger_options(parser: Parser) -> None:
     timing.add_argument("--once", dest="trigger", action="store_const", const=None, help="catch up, then stop")
 
 
-def _join_options(parser: Parser) -> None:
-    parser.add_argument("--watermark", default=DEFAULT_WATERMARK, help="wait for late partners (default: %(default)s)")
-    parser.add_argument("--any-device", dest="match_devices", action="store_false", help="join on event time alone")
+def _state_options(parser: Parser) -> None:
+    parser.add_argument("--watermark", default=DEFAULT_WATERMARK, help="wait for stragglers (default: %(default)s)")
     parser.add_argument(
-        "--lanes", type=lambda text: Lanes(int(text)), default=ONE_LANE, help="split each instant over so many tasks"
+        "--lanes", type=lambda text: Lanes(int(text)), default=ONE_LANE, help="split each join key over so many tasks"
     )
 
 
+def _join_options(parser: Parser) -> None:
+    _state_options(parser)
+    parser.add_argument("--any-device", dest="match_devices", action="store_false", help="join on event time alone")
+
+
 def _dataset_options(parser: Parser) -> None:
     parser.add_argument("--dataset", action="append", choices=ALL_DATASETS, help="write only these (repeatable)")
     parser.add_argument("--partition-by-day", action="store_true", help="partition the datasets by event date")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.dedupe import having
-from kerbflow.operators.wire import decode_json
-from kerbflow.schemas import VEHICLE, with_table_names
+from kerbflow.operators.wire import stored_records
+from kerbflow.schemas import VEHICLE
 from kerbflow.sources.keyed_table import KeyedTable
 
 _VALUES = ["device_id", "event_time", "location", "speed"]
@@ -36,7 +36,7 @@ class VehicleHistory:
     def merge(self, messages: DataFrame) -> None:
         """Merge messages of the vehicle topic. Merging any of them again changes nothing."""
         spark = messages.sparkSession
-        records = with_table_names(decode_json(messages, VEHICLE.wire_schema, keep=["seq", "received_at"]))
+        records = stored_records(messages, VEHICLE)
         stored = self.table.read(spark).select("id", F.struct("*").alias("stored"))
         unseen = (
             having(records, "id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.json_text import END_FIELD, encode_object, parse_values, sole_object
 from kerbflow.operators.frames import union_all, with_pinned_columns
 from kerbflow.operators.telemetry import DEFAULT_WATERMARK, parse_location, with_event_time
-from kerbflow.schemas import DEFAULT_TOPICS, STREAMS, Stream, with_wire_names
+from kerbflow.schemas import DEFAULT_TOPICS, STREAMS, Stream, with_table_names, with_wire_names
 
 
 def with_object(messages: DataFrame, schema: str | None = None, column: str = "msg_value") -> DataFrame:
@@ -43,8 +43,14 @@ def typed_stream(
     return parse_location(records) if "location" in records.columns else records
 
 
+def stored_records(messages: DataFrame, stream: Stream) -> DataFrame:
+    """Decode the messages of one topic as the stream tables store them; the inverse of :func:`encode_messages`."""
+    records = with_table_names(decode_json(messages, stream.wire_schema, keep=["seq", "received_at"]))
+    return records.select("seq", *stream.table_types, "received_at")
+
+
 def encode_messages(records: DataFrame, stream: Stream, topic: str | None = None) -> DataFrame:
-    """Stored records of ``stream`` as messages keyed by event id. Decoding them gives the records back."""
+    """Stored records of ``stream`` as messages keyed by event id."""
     return with_wire_names(records).select(
         "seq",
         F.lit(topic or stream.topic).alias("topic"),

@@ -7,16 +7,16 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.operators.frames import single_row, union_all
+from kerbflow.operators.frames import single_row, stack_datasets, union_all
 from kerbflow.operators.wire import decode_json, route_topics
 from kerbflow.plans.replay import LOG_CUT_OFF, backlog_ingest, deliver, new_inbox
-from kerbflow.schemas import DEFAULT_TOPICS, EMERGENCY, ENRICHED_DATASET, GPS, TRAFFIC, VEHICLE, WEATHER
+from kerbflow.schemas import DEFAULT_TOPICS, EMERGENCY, ENRICHED_DATASET, GPS, TICK, TRAFFIC, VEHICLE, WEATHER
 from kerbflow.scratch import scratch_folder
 from kerbflow.sources.lake import read_lake
 from kerbflow.sources.tables import MESSAGE_LOG, Tables
 from kerbflow.sources.topics import MessageFolder, publish_topic
 from kerbflow.streaming.control import supervise
-from kerbflow.streaming.ingest import TOPIC_DATASETS, run_ingest
+from kerbflow.streaming.ingest import TOPIC_DATASETS, run_ingest, start_archive
 from kerbflow.streaming.quarantine import QUARANTINE_DATASET, start_validated_ingest
 
 
@@ -108,9 +108,17 @@ def enrich_resume_with_late_data(spark: SparkSession, data_dir: str, cut_off: da
     return read_lake(spark, settings.lake_root, ENRICHED_DATASET)
 
 
+def archive_topics_as_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the five topics into stored tables that the other jobs can read, and list their records."""
+    settings = backlog_ingest(Tables(spark, data_dir), datasets=TOPIC_DATASETS)
+    archive = Tables(spark, f"{settings.lake_root}/tables")
+    supervise(start_archive(spark, settings, archive))
+    return stack_datasets(archive.by_dataset(), "seq", "id", *TICK, "received_at")
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid messages typed and the others in quarantine, and list those with their reason."""
-    settings = backlog_ingest(Tables(spark, data_dir))
+    settings = backlog_ingest(Tables(spark, data_dir), datasets=TOPIC_DATASETS)
     supervise(start_validated_ingest(spark, settings))
     value_bytes = F.coalesce(F.length("msg_value"), F.lit(0)).alias("value_bytes")
     return read_lake(spark, settings.lake_root, QUARANTINE_DATASET).select("seq", "topic", value_bytes, "reason")
@@ -141,7 +149,8 @@ def _ingest_one(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 
 def _stored_rows(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    return read_lake(spark, root, dataset).withColumn("dataset", F.lit(dataset))
+    columns = "id string, deviceId string, timestamp timestamp, latitude double, longitude double"
+    return read_lake(spark, root, dataset, columns).withColumn("dataset", F.lit(dataset))
 
 
 def _with_empty_groups(figures: DataFrame, **expected: Sequence) -> DataFrame:

@@ -1,82 +1,70 @@
 """The stateful streaming jobs, each run over the stored tables as one backlog until it has drained."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.operators.dedupe import having
 from kerbflow.plans.replay import backlog_run
-from kerbflow.schemas import EMERGENCY, GPS, TICK, VEHICLE, WEATHER, Stream
+from kerbflow.schemas import TICK
 from kerbflow.sources.tables import Tables
-from kerbflow.streaming import enrichment, ordered, windows
 from kerbflow.streaming.control import supervise
+from kerbflow.streaming.live_jobs import LIVE_JOBS
 
 
 def stream_drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each GPS event once, although senders and the transport repeat records."""
-    return _drain(Tables(spark, data_dir), windows.start_resent_filter, "gps_events", GPS)
+    return _drain(Tables(spark, data_dir), "gps_events")
 
 
 def stream_sliding_cell_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a live traffic map: speeds in each map cell over the last ten minutes, every two minutes."""
-    return _drain(Tables(spark, data_dir), windows.start_cell_speeds, "cell_speeds", VEHICLE)
+    return _drain(Tables(spark, data_dir), "cell_speeds")
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each device's live GPS records into driving sessions."""
-    return _drain(Tables(spark, data_dir), windows.start_device_sessions, "device_sessions", GPS)
+    return _drain(Tables(spark, data_dir), "device_sessions")
 
 
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a device's emergency heartbeat stops for more than five minutes."""
     tables = Tables(spark, data_dir)
     input_end = having(tables.emergency, *TICK).agg(F.unix_micros(F.max("event_time"))).first()[0]
-    return _drain(tables, partial(windows.start_silence_alerts, input_end_micros=input_end), "silences", EMERGENCY)
+    return _drain(tables, "silences", input_end_micros=input_end)
 
 
 def stream_enrich_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the live vehicle stream without losing the records whose partner never comes."""
-    tables = Tables(spark, data_dir)
-    return _drain(tables, enrichment.start_outer_enrichment, "enriched_outer", VEHICLE, WEATHER, EMERGENCY)
+    return _drain(Tables(spark, data_dir), "enriched_outer")
 
 
 def stream_enrich_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match live vehicle records with their device's weather readings from two minutes either side."""
-    tables = Tables(spark, data_dir)
-    return _drain(tables, enrichment.start_interval_enrichment, "enriched_interval", VEHICLE, WEATHER)
+    return _drain(Tables(spark, data_dir), "enriched_interval")
 
 
 def stream_enrich_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match live vehicle, weather and emergency records of one device and the same two minutes."""
-    tables = Tables(spark, data_dir)
-    return _drain(tables, enrichment.start_window_enrichment, "enriched_window", VEHICLE, WEATHER, EMERGENCY)
+    return _drain(Tables(spark, data_dir), "enriched_window")
 
 
 def stream_enrich_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each device's latest known weather to its live vehicle records, in event-time order."""
-    return _drain_in_order(Tables(spark, data_dir), ordered.LatestWeather, "enriched_latest", VEHICLE, WEATHER)
+    return _drain(Tables(spark, data_dir), "enriched_latest")
 
 
 def stream_incident_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send one alert for each new incident, with the state of the reporting vehicle."""
-    return _drain_in_order(Tables(spark, data_dir), ordered.IncidentAlerts, "incident_alerts", EMERGENCY, VEHICLE)
+    return _drain(Tables(spark, data_dir), "incident_alerts")
 
 
 def stream_destination_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event whenever a vehicle enters or leaves the destination area."""
-    return _drain_in_order(Tables(spark, data_dir), ordered.DestinationCrossings, "crossings", VEHICLE)
-
-
-def _drain(tables: Tables, start: Callable[..., StreamingQuery], dataset: str, *streams: Stream) -> DataFrame:
-    run = backlog_run(tables, dataset, streams)
-    supervise([start(*map(tables.read_stream, streams), run)])
-    return tables.spark.read.parquet(run.layout.data)
+    return _drain(Tables(spark, data_dir), "crossings")
 
 
-def _drain_in_order(tables: Tables, kind: type[ordered.OrderedJob], dataset: str, *streams: Stream) -> DataFrame:
-    job = kind(backlog_run(tables, dataset, streams))
-    supervise([job.start(*map(tables.read_stream, streams))])
-    return job.read(tables.spark)
+def _drain(tables: Tables, dataset: str, **options) -> DataFrame:
+    job = LIVE_JOBS[dataset]
+    run = backlog_run(tables, dataset, job.inputs)
+    supervise([job.start(tables.read_stream, run, **options)])
+    return job.output(tables.spark, run)

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.analytics import congestion, convoys, map_matching, roads, simplification, smoothing, tracks, trips
+from kerbflow.operators import telemetry
+from kerbflow.schemas import TICK
 from kerbflow.sources.tables import Tables
 
 
+def reached_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the vehicle records that were sent from within the destination area."""
+    points = telemetry.located(Tables(spark, data_dir).vehicle.select("seq", *TICK, "speed", "location"))
+    return telemetry.reached_destination(points)
+
+
 def destination_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each vehicle first reached the destination area."""
     return tracks.destination_arrivals(Tables(spark, data_dir).vehicle)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbflow.operators.skew import Lanes
 from kerbflow.schemas import Stream
 from kerbflow.scratch import scratch_folder
+from kerbflow.session import run_together
 from kerbflow.sources.catalog import create_database
 from kerbflow.sources.lake import lake_layout
 from kerbflow.sources.tables import MESSAGE_LOG, Tables
@@ -31,8 +33,8 @@ def deliveries(cut_off: datetime) -> list[Column]:
 def deliver(tables: Tables, inbox: Tables, names: Sequence[str], cut_off: datetime) -> Iterator[int]:
     """Copy the named tables to ``inbox`` one delivery at a time, yielding its number once it is there."""
     for number, arrived in enumerate(deliveries(cut_off), start=1):
-        for name in names:
-            tables.read(name).where(arrived).write.mode("append").parquet(inbox.path(name))
+        writers = {name: tables.read(name).where(arrived).write.mode("append") for name in names}
+        run_together(tables.spark, [partial(writer.parquet, inbox.path(name)) for name, writer in writers.items()])
         yield number
 
 

@@ -1,10 +1,12 @@
 """Spark session settings that the jobs are designed around."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import RLock
 from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # None of these changes a result. Each applies only where the session has no value of its own.
@@ -46,6 +48,13 @@ def apply_defaults(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+    """Run independent Spark actions at the same time, so that the tail of one does not leave cores idle."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            outcome.result()
+
+
 @contextmanager
 def sql_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the length of a block. A stream started inside keeps them for its whole life."""

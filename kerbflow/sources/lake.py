@@ -53,6 +53,10 @@ def append_lake(rows: DataFrame, root: str, name: str, partition_by: Sequence[st
     rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def read_lake(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a dataset. Of one that a stream writes, only committed files are read."""
-    return spark.read.parquet(lake_layout(root, name).data)
+def read_lake(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+    """Scan a dataset. Of one that a stream writes, only the files committed by now are read.
+
+    A ``schema`` saves inferring one. A column of it that the files lack is null.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(lake_layout(root, name).data)

@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from kerbflow.operators.frames import single_row
 from kerbflow.sources import files
 
 
@@ -71,5 +73,5 @@ class VersionedFolder:
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """Scan Parquet folders. Without any, the result is an empty frame that the optimizer sees through."""
     if not paths:
-        return spark.createDataFrame([], schema).limit(0)
+        return single_row(spark).limit(0).to(StructType.fromDDL(schema))
     return spark.read.schema(schema).parquet(*paths)

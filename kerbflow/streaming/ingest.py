@@ -13,7 +13,7 @@ from kerbflow.operators import skew
 from kerbflow.operators.joins import enrich_exact
 from kerbflow.operators.skew import ONE_LANE, Lanes
 from kerbflow.operators.telemetry import DEFAULT_WATERMARK
-from kerbflow.operators.wire import typed_stream
+from kerbflow.operators.wire import stored_records, typed_stream
 from kerbflow.schemas import (
     EMERGENCY,
     ENRICHED_DATASET,
@@ -24,9 +24,10 @@ from kerbflow.schemas import (
     with_table_names,
     with_wire_names,
 )
-from kerbflow.session import sql_options
+from kerbflow.session import run_together, sql_options
 from kerbflow.sources import files
-from kerbflow.sources.lake import append_lake, lake_layout, write_lake
+from kerbflow.sources.lake import Layout, append_lake, lake_layout, write_lake
+from kerbflow.sources.tables import Tables
 from kerbflow.sources.topics import MessageFolder, Transport, read_topic
 from kerbflow.streaming.control import DEFAULT_TRIGGER, start_together, state_options, supervise
 
@@ -103,14 +104,31 @@ def enriched_stream(spark: SparkSession, settings: IngestSettings) -> DataFrame:
     return _datasets(only_enriched, partial(read_topic, spark, settings.source))[ENRICHED_DATASET]
 
 
+def record_stream(spark: SparkSession, settings: IngestSettings, stream: Stream) -> DataFrame:
+    """One topic as a stream of records in the form of the stored tables, which the live jobs take."""
+    return stored_records(read_topic(spark, settings.source, settings.topic(stream)), stream)
+
+
+def start_archive(spark: SparkSession, settings: IngestSettings, tables: Tables) -> list[StreamingQuery]:
+    """Start appending each topic to its stored table, which keeps the broker's position and arrival time."""
+
+    def start(stream: Stream) -> StreamingQuery:
+        checkpoint = lake_layout(settings.lake_root, f"archive_{stream.dataset}").checkpoint
+        layout = Layout(tables.path(stream.dataset), checkpoint)
+        return write_lake(record_stream(spark, settings, stream), layout, settings.trigger)
+
+    return start_together(map(start, STREAMS))
+
+
 def backfill(spark: SparkSession, settings: IngestSettings) -> None:
     """Write the same datasets from the messages that are there now, as plain batch jobs.
 
     For a large archive this is much cheaper than streaming, because the join needs no state store. It
     keeps no checkpoint, so it belongs in a lake root of its own and is run once for each archive.
     """
-    for name, rows in _datasets(settings, partial(_of_topic, settings.source.read(spark))).items():
-        append_lake(rows, settings.lake_root, name, settings.partition_by)
+    datasets = _datasets(settings, partial(_of_topic, settings.source.read(spark)))
+    append = partial(append_lake, root=settings.lake_root, partition_by=settings.partition_by)
+    run_together(spark, [partial(append, rows, name=name) for name, rows in datasets.items()])
 
 
 def sized_for_backlog(spark: SparkSession, settings: IngestSettings, backlog: MessageFolder) -> IngestSettings:

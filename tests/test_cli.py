@@ -3,7 +3,8 @@
 import pytest
 
 from kerbflow import cli
-from tests.comparing import rows_of
+from kerbflow.sources.tables import Tables
+from tests.comparing import assert_same_rows, rows_of
 from tests.records import at, record, write_tables
 
 
@@ -32,9 +33,23 @@ def test_publish_ingest_query_and_load(spark, tables, tmp_path, database, capsys
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(52.5, 9.0, 1, 2)]
 
 
+def test_archived_topics_give_back_the_tables_and_feed_the_live_jobs(spark, tables, tmp_path):
+    topics, lake = ["--messages", str(tmp_path / "log")], ["--lake", str(tmp_path / "lake"), "--once"]
+    cli.main(["publish", "--tables", tables, *topics])
+    cli.main(["archive", *topics, *lake, "--tables", str(tmp_path / "archive")])
+    for name, archived in Tables(spark, tmp_path / "archive").by_dataset().items():
+        assert_same_rows(archived, Tables(spark, tables).read(name))
+
+    cli.main(["live", "crossings", "--drain", *topics, *lake])
+    crossings = spark.read.parquet(str(tmp_path / "lake/data/crossings"))
+    assert rows_of(crossings.select("device_id", "event_time", "crossing")) == [("car", at(), "enter")]
+
+
 def test_ready_made_jobs_are_listed_and_run_by_name(tables, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--help"])
     assert "Find where and for how long vehicles stood still." in capsys.readouterr().out
     cli.main(["run", "destination_arrivals", "--tables", tables])
     assert "|car " in capsys.readouterr().out
+    cli.main(["run", "learn_speed_model", "--tables", tables, "--set", f"split={at(1).isoformat()}"])
+    assert capsys.readouterr().out.count("|40.0 ") == 2

@@ -15,7 +15,7 @@ from kerbflow.operators.telemetry import DEFAULT_WATERMARK
 from kerbflow.operators.wire import route_topics
 from kerbflow.plans.index import jobs
 from kerbflow.session import build_session
-from kerbflow.sources.catalog import describe_tables, query_lake, register_lake
+from kerbflow.sources.catalog import describe_tables, query_lake
 from kerbflow.sources.lake import lake_layout
 from kerbflow.sources.tables import Tables
 from kerbflow.sources.topics import KafkaBroker, MessageFolder, Transport
@@ -93,13 +93,13 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _crawl(spark: SparkSession, args: Arguments) -> DataFrame:
     """Register the lake's datasets in the catalog and list their columns."""
-    return describe_tables(spark, args.database, register_lake(spark, args.lake, args.database))
+    return describe_tables(spark, args.database, reporting.register_all(spark, args.lake, args.database))
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a SQL statement over the lake's datasets."""
+    """Run a SQL statement over the lake's datasets, crawling them first if the catalog has not."""
     if not spark.catalog.databaseExists(args.database):
-        register_lake(spark, args.lake, args.database)
+        reporting.register_all(spark, args.lake, args.database)
     return query_lake(spark, args.statement, args.database)
 
 

@@ -1,12 +1,14 @@
 """Compacting an append-only stream table into day partitions without resent records."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import utc_date
 from kerbflow.schemas import Stream
 from kerbflow.sources import files
-from kerbflow.sources.catalog import string_literal
+from kerbflow.sources.catalog import location_clause
 from kerbflow.sources.versions import VersionedFolder, read_folders
 
 # How Spark names the partition of a null value.
@@ -42,7 +44,7 @@ class DailyDataset:
         # Rebalancing gives a small day one file, and splits a large day over as many tasks as it needs.
         by_day = merged.withColumn("event_date", utc_date("event_time")).hint("rebalance", "event_date")
         self.runs.write(by_day, run_no, partition_by=["event_date"])
-        self.register(spark, unchanged=set(stored_days.values()))
+        self.register(spark, known_folders=set(stored_days.values()))
 
     def day_folders(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
         """The folder that holds each day now, or held it ``before`` a run."""
@@ -52,24 +54,24 @@ class DailyDataset:
                 folders.setdefault(name.removeprefix("event_date="), f"{run.path}/{name}")
         return folders
 
-    def register(self, spark: SparkSession, unchanged: set[str] = frozenset()) -> None:
-        """Point the catalog at each day's current folder. An existing table already knows the ``unchanged``."""
+    def register(self, spark: SparkSession, known_folders: Collection[str] = ()) -> None:
+        """Point the catalog at each day's current folder. An existing table is spared the ``known_folders``."""
         if not spark.catalog.tableExists(self.table):
-            unchanged = frozenset()
+            known_folders = ()
             spark.sql(
                 f"CREATE TABLE {self.table} ({self.runs.schema}, event_date date) USING parquet "
-                f"PARTITIONED BY (event_date) LOCATION {string_literal(self.runs.path)}"
+                f"PARTITIONED BY (event_date) {location_clause(spark, self.runs.path)}"
             )
         moved = {
-            f"PARTITION (event_date = {'NULL' if day == _NO_DAY else string_literal(day)})": string_literal(folder)
+            _partition_clause(day): location_clause(spark, folder)
             for day, folder in self.day_folders(spark).items()
-            if folder not in unchanged
+            if folder not in known_folders
         }
         if moved:
-            additions = " ".join(f"{partition} LOCATION {folder}" for partition, folder in moved.items())
+            additions = " ".join(f"{partition} {location}" for partition, location in moved.items())
             spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {additions}")
-        for partition, folder in moved.items():
-            spark.sql(f"ALTER TABLE {self.table} {partition} SET LOCATION {folder}")
+        for partition, location in moved.items():
+            spark.sql(f"ALTER TABLE {self.table} {partition} SET {location}")
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """For each day: its records, the rows behind them, its devices and the records that came on a later day."""
@@ -85,6 +87,10 @@ class DailyDataset:
         )
 
 
+def _partition_clause(day: str) -> str:
+    return "PARTITION (event_date = NULL)" if day == _NO_DAY else f"PARTITION (event_date = '{day}')"
+
+
 def _days_of(rows: DataFrame) -> list[str]:
     """Partition names of the days in ``rows``; at most one value for each day of the calendar."""
     days = rows.select(utc_date("event_time").alias("day")).distinct()

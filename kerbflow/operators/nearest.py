@@ -1,81 +1,163 @@
 """The nearest recent reading of another device, found without pairing everything within reach.
 
-Where readings are dense, the nearest one is close. The search therefore starts with a small radius and
-widens it only for the points that found nothing, so each point meets few readings however many there are.
-A hit within a smaller radius is the true nearest, which keeps the result exact.
+Readings are grouped into nodes, at first by grid cell and time slot. A point is compared with all readings
+of the sparse nodes in its reach. A crowded node is cut into sixteen, again and again, and a point follows
+only those parts that could still beat the best reading it knows of (branch and bound). So a point meets few
+readings however dense they are, even beside a device that floods the stream, and the result stays exact.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions import geo
 from kerbflow.functions.clock import slot_number
 from kerbflow.operators.dedupe import keep_first
-from kerbflow.operators.frames import other_columns, union_all
+from kerbflow.operators.frames import other_columns, union_all, with_pinned_columns
 from kerbflow.operators.grid import GRID_CELL, Grid
 from kerbflow.schemas import TICK_KEY
 from kerbflow.scratch import materialize
 
-_BUCKET = ["_slot", *GRID_CELL]
-_WIDENING = 4
-_SMALLEST_RADIUS_M = 0.2
+_SIGHTING = [*TICK_KEY, "latitude", "longitude"]
+
+# Of the devices at one place and instant only the first two can win: the second if the first is the point's own.
+_RIVALS = 2
 
 
 def with_nearest_reading(
-    points: DataFrame, readings: DataFrame, radius_m: float, look_back: timedelta, crowd: int = 256
+    points: DataFrame, readings: DataFrame, radius_m: float, look_back: timedelta, crowd: int = 128
 ) -> DataFrame:
     """Add ``nearest``: a struct with ``distance_m`` and the whole ``reading``, or null if there is none.
 
     Both frames have a device, an event time and coordinates, and ``points`` are distinct. A reading counts
     if it is from another device, within ``radius_m``, and at most ``look_back`` older than the point. Ties
-    go to the latest, then to the lowest ``seq``. The first radius is chosen so that the busiest place is
-    expected to have no more than ``crowd`` readings in it.
+    go to the latest, then to the lowest ``seq``. A node with more than ``crowd`` readings is cut; the setting
+    affects only the cost.
     """
-    radii = _search_radii(readings, radius_m, look_back, crowd)
-    if len(radii) > 1:
-        readings = materialize(keep_first(readings, [*TICK_KEY, "latitude", "longitude"]), "readings")
-    found, pending = [], points
-    for radius in radii[:-1]:
-        searched = materialize(_search(pending, readings, radius, look_back), "nearest")
-        found.append(searched.where(F.col("nearest").isNotNull()))
-        pending = searched.where(F.col("nearest").isNull()).drop("nearest")
-    return union_all([*found, _search(pending, readings, radius_m, look_back)])
-
-
-def _search_radii(readings: DataFrame, radius_m: float, look_back: timedelta, crowd: int) -> list[float]:
-    """Rising radii up to ``radius_m``. Readings lie along roads, so their number falls with the radius."""
-    buckets = _bucketed(readings, radius_m, look_back).groupBy(*_BUCKET).count()
-    busiest = buckets.agg(F.max("count")).first()[0] or 0
-    radii = [radius_m]
-    while busiest * radii[0] / radius_m > crowd and radii[0] / _WIDENING >= _SMALLEST_RADIUS_M:
-        radii.insert(0, radii[0] / _WIDENING)
-    return radii
-
-
-def _bucketed(readings: DataFrame, radius_m: float, look_back: timedelta) -> DataFrame:
-    return Grid(2 * radius_m).with_own_cell(readings).withColumn("_slot", slot_number("event_time", look_back))
-
-
-def _search(points: DataFrame, readings: DataFrame, radius_m: float, look_back: timedelta) -> DataFrame:
-    grid, own_slot = Grid(2 * radius_m), slot_number("event_time", look_back)
-    homes = grid.with_own_cell(points).select(*points.columns, F.struct(own_slot, *GRID_CELL).alias("_home"))
-    probes = grid.with_cells_in_reach(homes, radius_m).withColumn("_slot", F.explode(F.array(own_slot - 1, own_slot)))
-    members = _bucketed(readings, radius_m, look_back).select(*_BUCKET, F.struct(*readings.columns).alias("reading"))
-
-    distance = geo.distance_m(geo.position(), geo.position("reading"))
-    conditions = [
-        *(F.col(f"probe.{name}") == F.col(f"member.{name}") for name in _BUCKET),
-        F.col("reading.event_time").between(F.col("event_time") - look_back, F.col("event_time")),
-        F.col("reading.device_id") != F.col("device_id"),
-        geo.is_within(geo.position(), geo.position("reading"), radius_m),
-    ]
-    # The probe into a point's own bucket stays even without a hit, so that the point is not lost.
-    probes = probes.withColumn("_home", F.col("_home") == F.struct(*_BUCKET))
-    hit = F.col("reading").isNotNull()
-    candidates = probes.alias("probe").join(members.alias("member"), conditions, "left").where(hit | F.col("_home"))
-
-    age = F.unix_micros("event_time") - F.unix_micros("reading.event_time")
-    ranked = F.when(hit, F.struct(distance.alias("distance_m"), age.alias("age"), "reading.seq", "reading"))
-    return candidates.groupBy(*TICK_KEY, *other_columns(points, TICK_KEY)).agg(F.min(ranked).alias("nearest"))
+    grid, slot = Grid(2 * radius_m), slot_number("event_time", look_back)
+    search = _Search([*TICK_KEY, *other_columns(points, TICK_KEY)], radius_m, look_back)
+
+    # Nodes go by a hash. Should two share one, their visitors merely look at a few more readings.
+    members = grid.with_own_cell(readings).select(F.xxhash64(slot, *GRID_CELL).alias("node"), *readings.columns)
+    crowded = _crowded_nodes(members, crowd)
+    if crowded is not None:
+        points, members = materialize(points, "points"), materialize(_without_outranked(members), "node-members")
+    probes = grid.with_cells_in_reach(points, radius_m).withColumn("_slot", F.explode(F.array(slot - 1, slot)))
+    visits = probes.select(F.xxhash64("_slot", *GRID_CELL).alias("node"), *points.columns)
+
+    found = [points]
+    while crowded is not None:
+        found.append(search.hits(visits, members.join(crowded, "node", "left_anti")))
+        parts = materialize(_cut(members, crowded), "node-members")
+        visits = materialize(search.promising(visits, materialize(_summaries(parts), "nodes")), "node-visits")
+        members = parts.drop("parent")
+        crowded = _crowded_nodes(members, crowd, visits)
+    found.append(search.hits(visits, members))
+    return union_all(found).groupBy(*search.point).agg(F.min("nearest").alias("nearest"))
+
+
+class _Search:
+    """The two steps that involve the points. A *visit* is a point together with a node to look into."""
+
+    def __init__(self, point: list[str], radius_m: float, look_back: timedelta):
+        self.point = point
+        self.radius_m = radius_m
+        self.look_back = look_back
+
+    def hits(self, visits: DataFrame, members: DataFrame) -> DataFrame:
+        """Each point with every reading that counts for it in the nodes that it visits."""
+        readings = members.select("node", F.struct(*other_columns(members, ["node"])).alias("reading"))
+        close = geo.is_within(geo.position(), geo.position("reading"), self.radius_m)
+        nearest = F.struct(*self._rank("reading"), "reading.seq", "reading").alias("nearest")
+        return visits.join(readings, "node").where(self._is_eligible("reading") & close).select(*self.point, nearest)
+
+    def promising(self, visits: DataFrame, parts: DataFrame) -> DataFrame:
+        """Visits to those parts of the visited nodes that may hold the point's answer."""
+        may_hold_one = (
+            (F.col("first.event_time") <= F.col("event_time"))
+            & (F.col("last.event_time") >= F.col("event_time") - self.look_back)
+            & ~F.col("sole_device").eqNullSafe(F.col("device_id"))
+        )
+        least_distance = geo.distance_m(geo.position(), geo.position("centre")) - F.col("spread_m")
+        least_age = F.greatest(_age("last"), F.lit(0))
+        known = [F.when(self._is_eligible(end), F.struct(*self._rank(end))) for end in ("first", "last")]
+        bounds = {
+            "at_best": F.struct(least_distance.alias("distance_m"), least_age.alias("age")),
+            "assured": F.least(*known),
+        }
+        options = visits.withColumnRenamed("node", "parent").join(parts, "parent").where(may_hold_one)
+        return (
+            with_pinned_columns(options, bounds)
+            .where(F.col("at_best.distance_m") <= self.radius_m)
+            .withColumn("to_beat", F.min("assured").over(Window.partitionBy(*self.point)))
+            .where(F.col("to_beat").isNull() | (F.col("at_best") <= F.col("to_beat")))
+            .select("node", *self.point)
+        )
+
+    def _is_eligible(self, reading: str) -> Column:
+        recent = F.col(f"{reading}.event_time").between(F.col("event_time") - self.look_back, F.col("event_time"))
+        return recent & (F.col(f"{reading}.device_id") != F.col("device_id"))
+
+    @staticmethod
+    def _rank(reading: str) -> list[Column]:
+        return [geo.distance_m(geo.position(), geo.position(reading)).alias("distance_m"), _age(reading).alias("age")]
+
+
+def _age(reading: str) -> Column:
+    return F.unix_micros("event_time") - F.unix_micros(f"{reading}.event_time")
+
+
+def _box() -> list[Column]:
+    """Aggregates for the ``low`` and ``high`` corner of a node in space and time."""
+    axes = {"latitude": F.col("latitude"), "longitude": F.col("longitude"), "instant": F.unix_micros("event_time")}
+    corners = {"low": F.min, "high": F.max}
+    return [F.struct(*(bound(axes[axis]).alias(axis) for axis in axes)).alias(name) for name, bound in corners.items()]
+
+
+def _crowded_nodes(members: DataFrame, crowd: int, visits: DataFrame | None = None) -> DataFrame | None:
+    """The boxes of the nodes that are crowded and visited; ``None`` if there are none."""
+    nodes = members.groupBy("node").agg(F.count("*").alias("size"), *_box())
+    crowded = nodes.where(F.col("size") > max(crowd, _RIVALS)).drop("size")
+    if visits is not None:
+        crowded = crowded.join(visits.select("node").distinct(), "node", "left_semi")
+    crowded = materialize(crowded, "crowded-nodes")
+    return None if crowded.isEmpty() else crowded
+
+
+def _cut(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Move the readings of crowded nodes into parts: by place, or by time where all share one place."""
+
+    def part(value: Column, axis: str, count: int) -> Column:
+        return F.floor(count * F.try_divide(value - F.col(f"low.{axis}"), F.col(f"high.{axis}") - F.col(f"low.{axis}")))
+
+    north, east = (part(F.col(axis), axis, 4) for axis in ("latitude", "longitude"))
+    later = F.when(north.isNull() & east.isNull(), part(F.unix_micros("event_time"), "instant", 16))
+    name = F.xxhash64("node", *(F.coalesce(index, F.lit(-1)) for index in (north, east, later)))
+    return members.join(crowded, "node").withColumns({"parent": F.col("node"), "node": name}).drop("low", "high")
+
+
+def _without_outranked(members: DataFrame) -> DataFrame:
+    """Thin out the readings that share a place and an instant, which no cut could separate."""
+    together = Window.partitionBy("event_time", "latitude", "longitude").orderBy("seq")
+    ranked = keep_first(members, _SIGHTING).withColumn("rank", F.row_number().over(together))
+    return ranked.where(F.col("rank") <= _RIVALS).select(*members.columns)
+
+
+def _summaries(members: DataFrame) -> DataFrame:
+    """Each part's ``first`` and ``last`` reading, its device if it has just one, and a circle around it."""
+    low, high = geo.position("low"), geo.position("high")
+    centre = geo.Position(*((least + most) / 2 for least, most in zip(low, high)))
+    corners = [geo.Position(latitude, low.longitude) for latitude in (low.latitude, high.latitude)]
+    return (
+        members.groupBy("node", "parent")
+        .agg(
+            F.min(F.struct(*_SIGHTING)).alias("first"),
+            F.max(F.struct(*_SIGHTING)).alias("last"),
+            F.when(F.min("device_id") == F.max("device_id"), F.min("device_id")).alias("sole_device"),
+            *_box(),
+        )
+        .withColumn("centre", F.struct(centre.latitude.alias("latitude"), centre.longitude.alias("longitude")))
+        .withColumn("spread_m", 1.001 * F.greatest(*(geo.distance_m(centre, corner) for corner in corners)))
+        .drop("low", "high")
+    )

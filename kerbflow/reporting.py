@@ -5,7 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.schemas import ENRICHED_DATASET
-from kerbflow.sources.catalog import create_database, query_lake, quoted, register_dataset
+from kerbflow.sources import files
+from kerbflow.sources.catalog import create_database, query_lake, quoted, register_dataset, register_lake
 from kerbflow.sources.lake import lake_layout
 from kerbflow.sources.warehouse import ExternalTable, WarehouseTable, load_warehouse
 from kerbflow.streaming.ingest import IngestSettings, run_ingest
@@ -51,9 +52,23 @@ HOURLY_TRAFFIC_AND_WEATHER = f"""
 """
 
 
+def warehouse_table(root: str, database: str) -> WarehouseTable:
+    """The warehouse table that belongs to a lake."""
+    return WarehouseTable(quoted(database, WAREHOUSE_TABLE), f"{root.rstrip('/')}/warehouse/{WAREHOUSE_TABLE}")
+
+
+def register_all(spark: SparkSession, root: str, database: str) -> list[str]:
+    """Register a lake's datasets, and its warehouse table once that has been loaded. Returns their names."""
+    names, warehouse = register_lake(spark, root, database), warehouse_table(root, database)
+    if not files.subfolders(spark, warehouse.path):
+        return names
+    register_dataset(spark, warehouse.path, warehouse.name)
+    return [*names, WAREHOUSE_TABLE]
+
+
 def load_enriched(spark: SparkSession, root: str, database: str) -> DataFrame:
     """Register a lake's enriched dataset, load its new files into the warehouse, and return that table."""
-    target = WarehouseTable(quoted(database, WAREHOUSE_TABLE), f"{root.rstrip('/')}/warehouse/{WAREHOUSE_TABLE}")
+    target = warehouse_table(root, database)
     export_enriched(spark, root, database, target, WAREHOUSE_TABLE)
     return spark.table(target.name)
 

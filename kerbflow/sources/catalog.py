@@ -27,15 +27,16 @@ def quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
-def string_literal(text: str) -> str:
-    """``text`` as a SQL string, for the clauses of table definitions that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def location_clause(spark: SparkSession, path: str) -> str:
+    """``LOCATION '<path>'``, escaped by hand because the clause takes no parameter."""
+    escaped = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
 
 
 def create_database(spark: SparkSession, database: str, root: str) -> None:
     """Make sure that ``database`` exists. A new one gets a home below ``root``, apart from the datasets."""
-    home = string_literal(f"{root.rstrip('/')}/catalog/{database}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
+    home = location_clause(spark, f"{root}/catalog/{database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {home}")
 
 
 def register_dataset(spark: SparkSession, path: str, table: str, schema: StructType | None = None) -> None:
@@ -47,7 +48,7 @@ def register_dataset(spark: SparkSession, path: str, table: str, schema: StructT
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table, so replacing it could delete data")
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path, "parquet", schema, mergeSchema="true")
+    spark.catalog.createTable(table, files.qualified(spark, path), "parquet", schema, mergeSchema="true")
     if any("=" in name for name in files.subfolders(spark, path)):
         spark.catalog.recoverPartitions(table)
 

@@ -26,7 +26,8 @@ class WarehouseTable:
         spark = landed.sparkSession
         earlier = [int(name.removeprefix("load_no=")) for name in files.subfolders(spark, self.path)]
         numbered = landed.withColumn("load_no", F.lit(max(earlier, default=0) + 1))
-        writer = numbered.writeStream.format("parquet").option("path", self.path).partitionBy("load_no")
+        writer = numbered.writeStream.format("parquet").partitionBy("load_no")
+        writer = writer.option("path", files.qualified(spark, self.path))
         supervise([start_stream(spark, writer, checkpoint, trigger=None, table=self.name)])
         spark.catalog.refreshTable(self.name)
 

@@ -1,5 +1,7 @@
 """The command line, from stored records through topics and the lake to SQL and the warehouse."""
 
+import os
+
 import pytest
 
 from kerbflow import cli
@@ -21,11 +23,12 @@ def tables(tmp_path):
 
 def test_publish_ingest_query_and_load(spark, tables, tmp_path, database, capsys):
     topics = ["--messages", str(tmp_path / "log"), "--topic", "gps_data=positions"]
-    lake = ["--lake", str(tmp_path / "lake")]
+    lake = ["--lake", os.path.relpath(tmp_path / "the fleet's lake")]
     cli.main(["publish", "--tables", tables, *topics])
     cli.main(["ingest", "--once", *topics, *lake])
-    cli.main(["load", *lake, "--database", database])
+    cli.main(["load", *lake, "--database", f"{database}_of_another_session"])
     cli.main(["crawl", *lake, "--database", database])
+    cli.main(["load", *lake, "--database", database])
     assert "emergencyStatus" in capsys.readouterr().out
 
     statement = "SELECT latitude, temperature, load_no, (SELECT count(*) FROM gps_data) AS gps FROM enriched_warehouse"

@@ -47,9 +47,13 @@ def test_grid_brings_every_close_pair_together_exactly_once(spark, side_m):
 
 
 @pytest.mark.parametrize("crowd", [1, 1000])
-def test_nearest_reading_is_the_same_however_the_search_widens(spark, crowd):
+def test_nearest_reading_is_the_same_however_finely_crowds_are_cut(spark, crowd):
     points, readings = cloud(2, size=40, degrees=0.02, minutes=8), cloud(3, size=60, degrees=0.012, minutes=6)
-    readings += [(1000 + seq, device, at(3), *spot) for seq, _, _, *spot in points[:20] for device in "a"]
+    readings += [(1000 + seq, "a", at(3), *spot) for seq, _, _, *spot in points[:20]]
+    # One device floods while driving and one while parked, and several report the same place and instant.
+    readings += [(2000 + step, "a", at(seconds=step), 52.5 + step * 1e-5, -1.895) for step in range(400)]
+    readings += [(3000 + step, "b", at(seconds=step), 0.001, 0.001) for step in range(400)]
+    readings += [(4000 - step, device, at(7), -16.8, 180.0) for step, device in enumerate("abcdabcd")]
 
     def nearest(device, time, *spot):
         ranked = [

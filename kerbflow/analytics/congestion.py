@@ -46,8 +46,9 @@ def jam_regions(vehicle: DataFrame, window: timedelta = 10 * MINUTE) -> DataFram
         .groupBy(slot_number("event_time", window).alias("window_no"), *geo.map_cell(geo.position()), "device_id")
         .agg(F.sum(F.when(F.col("speed") < SLOW_BELOW, 1).otherwise(-1)).alias("slow_lead"))
     )
-    slow_slots = visits.groupBy(*_SLOT).agg(F.sum("slow_lead").alias("slow_lead")).where(F.col("slow_lead") > 0)
-    slow_visits = visits.join(slow_slots, _SLOT, "left_semi").withColumn("node", _slot_name((0, 0, 0)))
+    slow_slots = visits.groupBy(*_SLOT).agg(F.sum("slow_lead").alias("slot_lead")).where(F.col("slot_lead") > 0)
+    # Not a semi join, which Catalyst may push below the aggregation, where a crowded slot is still large.
+    slow_visits = visits.join(slow_slots, _SLOT).withColumn("node", _slot_name((0, 0, 0)))
     slow_visits = materialize(slow_visits, "slow-visits")
 
     slots = slow_visits.select(*_SLOT, F.col("node").alias("source")).distinct()

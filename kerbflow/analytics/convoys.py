@@ -5,8 +5,8 @@ from being paired up:
 
 * A device that was seen in too few minutes of a day cannot have a link, and is left out at once.
 * Devices with identical days form one *party*, which is compared once for all of them.
-* A link takes ``min_minutes`` meetings, so it shows even if a party's ``min_minutes - 1`` most crowded
-  minutes are not searched. Those minutes are afterwards looked up for the partners that were found.
+* A link takes ``min_minutes`` meetings, so it shows even if up to ``min_minutes - 1`` of a party's minutes
+  are not searched. Its most crowded ones are left out, and then looked up for the partners that were found.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -96,9 +96,22 @@ def _links(parties: DataFrame, radius_m: float, min_minutes: int, crowd: int) ->
 
 
 def _defer_most_crowded(places: DataFrame, crowds: DataFrame, allowance: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("party").orderBy(F.desc("count"), "minute"))
-    deferred = F.col("count").isNotNull() & (rank <= allowance)
-    return places.join(crowds, _BUCKET, "left").withColumn("deferred", deferred).drop("count")
+    """Mark as ``deferred`` as many of each party's most crowded minutes, up to ``allowance``, as saves most work.
+
+    A deferred minute is not searched, but costs one lookup for every partner that the other minutes yield.
+    """
+    party = Window.partitionBy("party")
+    fullest_first = party.orderBy(F.desc("count"), "minute")
+    sized = places.join(crowds, _BUCKET, "left").fillna(1, ["count"])
+    ranked = sized.withColumns(
+        {
+            "deferred_before": F.row_number().over(fullest_first) - 1,
+            "partners_from_here": F.sum("count").over(party) - F.sum("count").over(fullest_first) + F.col("count"),
+        }
+    )
+    work = F.when(F.col("deferred_before") <= allowance, (1 + F.col("deferred_before")) * F.col("partners_from_here"))
+    deferred = F.col("deferred_before") < F.min_by("deferred_before", work).over(party)
+    return ranked.select(*places.columns, deferred.alias("deferred"))
 
 
 def _add_deferred(met: DataFrame, deferred: DataFrame, others: DataFrame, close: Column) -> DataFrame:

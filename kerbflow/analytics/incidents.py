@@ -1,8 +1,9 @@
 """Incidents: who was near them, what they did to traffic, and where they gather."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.enrichment import MAX_READING_AGE
@@ -84,26 +85,14 @@ def speed_impact(vehicle: DataFrame, emergency: DataFrame, span: timedelta = 15
     )
     marks = marks.withColumn("event_time", F.col("opened_at") + F.col("mark") * span)
     points = track_with_speed(vehicle).select(*cell, "event_time", F.lit(1).alias("readings"), "speed")
-    if TimeSlices(geo.CELL, width=span).fitted_to(located(vehicle).select(*cell, "event_time")).bursts:
-        points = _summed_by_second(points, marks)
-    timeline = union_all([points, marks]).fillna(0, ["readings", "speed"])
-
-    slot = Window.partitionBy("slot", *geo.CELL).orderBy("event_time", F.asc_nulls_last("mark"))
-    so_far = slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    read_off = timeline.withColumn("slot", slot_number("event_time", span)).select(
-        *incident,
-        "mark",
-        *(F.sum(name).over(so_far).alias(f"{name}_so_far") for name in ("readings", "speed")),
-        *(F.sum(name).over(whole).alias(f"{name}_in_slot") for name in ("readings", "speed")),
-    )
+    slices = TimeSlices(geo.CELL, width=span).fitted_to(located(vehicle).select(*cell, "event_time"), marks)
 
     def total_from(mark: int, name: str) -> Column:
         earlier, later = F.col(f"{name}_so_far"), F.col(f"{name}_in_slot") - F.col(f"{name}_so_far")
         return F.sum(F.when(F.col("mark") == mark, later).when(F.col("mark") == mark + 1, earlier))
 
     return (
-        having(read_off, "mark")
+        _sums_at_marks(points, marks, slices, ["readings", "speed"])
         .groupBy(*incident)
         .agg(
             total_from(-1, "readings").alias("readings_before"),
@@ -114,19 +103,38 @@ def speed_impact(vehicle: DataFrame, emergency: DataFrame, span: timedelta = 15
     )
 
 
-def _summed_by_second(points: DataFrame, marks: DataFrame) -> DataFrame:
-    """Shrink a crowded cell to one row per second. Only a second with a mark in it keeps its instants apart."""
-    second = floor_time("event_time", timedelta(seconds=1)).alias("second")
-    marked = marks.select(second, *geo.CELL, F.lit(True).alias("marked")).distinct()
-    instant = F.when(F.col("marked"), F.col("event_time")).otherwise(F.col("second"))
+def _sums_at_marks(points: DataFrame, marks: DataFrame, slices: TimeSlices, names: Sequence[str]) -> DataFrame:
+    """Each mark with the sums of the points' columns ``names`` in its slot: ``_so_far`` and ``_in_slot``."""
+    slice_key = ["time_slice", *slices.keys]
+    timeline = union_all([points, marks]).withColumn("time_slice", slices.start())
+    if slices.bursts:
+        timeline = materialize(timeline, "timeline")
+    in_slice = Window.partitionBy(*slice_key).orderBy("event_time", F.asc_nulls_last("mark"))
+    read_off = having(_with_sums(timeline, names, in_slice, "so_far"), "mark")
+    if not slices.bursts:
+        return read_off
+
+    # A crowded slot has been cut into many slices, whose totals complete what a mark saw in its own.
+    slot = floor_time("time_slice", slices.width).alias("slot")
+    totals = timeline.groupBy(slot, *slice_key).agg(*(F.sum(name).alias(name) for name in names))
+    in_slot = Window.partitionBy("slot", *slices.keys).orderBy("time_slice")
+    around = _with_sums(totals, names, in_slot, "before_slice").drop(*names)
     return (
-        points.select("*", second)
-        .join(marked, ["second", *geo.CELL], "left")
-        .groupBy(instant.alias("event_time"), *geo.CELL)
-        .agg(F.sum("readings").alias("readings"), F.sum("speed").alias("speed"))
+        read_off.drop(*(f"{name}_in_slot" for name in names))
+        .join(around, slice_key)
+        .withColumns({f"{name}_so_far": F.col(f"{name}_before_slice") + F.col(f"{name}_so_far") for name in names})
     )
 
 
+def _with_sums(rows: DataFrame, names: Sequence[str], ordered: WindowSpec, suffix: str) -> DataFrame:
+    """Add each column's sum over the earlier rows as ``<name>_<suffix>``, and over all as ``<name>_in_slot``."""
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {f"{name}_{suffix}": F.sum(name).over(earlier) for name in names}
+    sums |= {f"{name}_in_slot": F.sum(name).over(whole) for name in names}
+    return rows.withColumns(sums).fillna(0, list(sums))
+
+
 def rate_by_weather(emergency: DataFrame, weather: DataFrame, max_age: timedelta = MAX_READING_AGE) -> DataFrame:
     """How many incidents open under each weather condition, per thousand ticks that devices reported."""
     readings = {"weather": weather.select(*TICK, "seq", "weather_condition")}
@@ -174,7 +182,7 @@ def response_stations(
     points = located(openings(emergency, "location")).where(served).select(*place, "event_time", "seq")
     points = materialize(points, "openings")
 
-    def distance_km(point, centre):
+    def distance_km(point: Sequence[Column], centre: Sequence[Column]) -> Column:
         return geo.distance_m(geo.Position(*point), geo.Position(*centre)) / 1000
 
     earliest = keep_first(points, place, ["event_time", "seq"]).orderBy("event_time", "seq").limit(stations)

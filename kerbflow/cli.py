@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -74,9 +75,13 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Run a stateful job on the topics: deduplication, windows, sessions, alerts or a tolerant join."""
     run = StreamRun(lake_layout(args.lake, args.job), args.trigger, args.watermark, lanes=args.lanes)
+    start = partial(LIVE_JOBS[args.job].start, partial(record_stream, spark, _settings(args)))
     if args.drain:
+        # Catching up may take many batches, and all but the first would be late if the input were closed already.
+        run = replace(run, trigger=None)
+        supervise([start(run)])
         run.close_input(spark)
-    supervise([LIVE_JOBS[args.job].start(partial(record_stream, spark, _settings(args)), run)])
+    supervise([start(run)])
 
 
 def _status(spark: SparkSession, args: Arguments) -> None:
@@ -161,7 +166,7 @@ def _parser() -> Parser:
     command(_archive, _topic_options, _lake_option, _trigger_options, _tables_option)
     live = command(_live, _topic_options, _lake_option, _trigger_options, _state_options)
     live.add_argument("job", choices=LIVE_JOBS, metavar="DATASET", help=f"what to write: {', '.join(LIVE_JOBS)}")
-    live.add_argument("--drain", action="store_true", help="declare the input ended for good, and flush the state")
+    live.add_argument("--drain", action="store_true", help="catch up, flush the state and end the job for good")
     command(_status, _topic_options, _lake_option, _trigger_options, _join_options)
     command(_publish, _topic_options, _tables_option)
     command(_crawl, _catalog_options, _output_options)

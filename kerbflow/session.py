@@ -9,16 +9,16 @@ from weakref import WeakKeyDictionary
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# None of these changes a result. Each applies only where the session has no value of its own.
+# These change no result, and apply only where the session has no value of its own. They are set for good,
+# because a returned frame is planned when its caller uses it.
 SQL_DEFAULTS = {
     # Split a hot join partition even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Merge a device's sessions before the shuffle, so that a flooding device does not load one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Unlike INT96, this encoding has statistics, so filters on time skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Unlike Spark's default encoding of times, this one has statistics, so filters on time skip row groups.
+PARQUET_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _OPTION_LOCKS = WeakKeyDictionary()
 
 
@@ -30,6 +30,7 @@ def build_session(app_name: str = "kerbflow", options: Mapping[str, str] | None
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # The jobs share many stages, and the default of 100 compiled classes is used up by a single job.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        **PARQUET_TIMES,
         **(options or {}),
     }
     spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()

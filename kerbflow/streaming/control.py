@@ -7,11 +7,16 @@ from contextlib import ExitStack
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbflow.session import sql_options, unset_options
+from kerbflow.session import PARQUET_TIMES, sql_options, unset_options
 from kerbflow.sources import files
 
 DEFAULT_TRIGGER = "2 minutes"
 
+_EVERY_STREAM = {
+    **PARQUET_TIMES,
+    # Merge a device's sessions before the shuffle, so that a flooding device does not load one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,7 +75,8 @@ def start_stream(
     """
     timing = {"availableNow": True} if trigger is None else {"processingTime": trigger}
     writer = writer.trigger(**timing).option("checkpointLocation", checkpoint)
-    with sql_options(spark, unset_options(spark, _POSIX_CHECKPOINTS) if files.is_posix(spark, checkpoint) else {}):
+    options = _EVERY_STREAM | (_POSIX_CHECKPOINTS if files.is_posix(spark, checkpoint) else {})
+    with sql_options(spark, unset_options(spark, options)):
         return writer.start() if table is None else writer.toTable(table)
 
 

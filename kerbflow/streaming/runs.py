@@ -47,7 +47,7 @@ class StreamRun:
         return watched.where(F.unix_micros("event_time") != _END_OF_TIME)
 
     def close_input(self, spark: SparkSession) -> None:
-        """Declare that the rows now in the sources are the last. Any that still come will count as late."""
+        """Declare that the job's next batch is its last. Rows of any later batch will count as late."""
         signal = single_row(spark).withColumn("event_time", F.timestamp_micros(F.lit(_END_OF_TIME)))
         signal.write.mode("append").parquet(self._signals)
 

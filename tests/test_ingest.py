@@ -162,6 +162,14 @@ def test_state_is_sized_by_the_backlog_and_on_disk_unless_known_to_be_small(spar
     assert "RocksDB" in state_options(spark, 2**40)[store] and state_options(spark, 2**40)[partitions] == "4096"
 
 
+def test_running_the_ingest_leaves_the_session_settings_alone(spark, send, settings):
+    session = spark.newSession()
+    before = session.conf.getAll
+    send(*tick_messages("a", at()))
+    run_ingest(session, replace(settings, datasets=["vehicle_data"], backlog_bytes=None))
+    assert session.conf.getAll == before
+
+
 def test_unknown_datasets_are_refused(settings):
     with pytest.raises(ValueError, match="gsp_data"):
         replace(settings, topics={"gsp_data": "gps"})

@@ -83,6 +83,14 @@ def test_clusters_are_exact_however_few_points_are_tried_first(spark, scouts_per
     assert sets_by_label(rows_of(clustered.select("seq", "cluster"))) == connected_sets((row[0] for row in rows), links)
 
 
+def test_minutes_in_a_passing_crowd_count_towards_a_link_without_pairing_the_crowd(spark):
+    # All are together for nine minutes, one short of a link. Then they scatter, but two of them stay together.
+    rows = [record(f"car-{car}", at(minute), location="(52.5, -1.9)") for car in range(400) for minute in range(9)]
+    rows += [record(f"car-{car}", at(9), location=f"({40 + max(car, 1) / 100}, 0)") for car in range(400)]
+    expected = [(START.date(), device, 1, "car-0", 2) for device in ("car-0", "car-1")]
+    assert_same_rows(convoy_groups(frame(spark, VEHICLE, rows)), expected)
+
+
 @pytest.mark.parametrize("crowd", [0, 3, 1000])
 def test_convoys_are_exact_with_crowds_and_identical_devices(spark, crowd):
     chance = random.Random(6)

@@ -18,10 +18,10 @@ def with_component(
 ) -> DataFrame:
     """Add ``component``, a label that two rows share exactly if a chain of ``edges`` links their nodes.
 
-    ``edges`` has the string columns ``source`` and ``target``; direction and repeats do not matter. A node
-    without edges is a component of its own. The label is one of the component's nodes.
+    ``edges`` has the columns ``source`` and ``target``, both text or both integers; direction and repeats do not
+    matter. A node without edges is a component of its own. The label is the lowest of the component's nodes.
     """
-    return _attach(rows, node, _label_nodes(edges, max_task_edges, depth=0), "component")
+    return _attach(rows, node, materialize(_label_nodes(edges, max_task_edges, depth=0), "labels"), "component")
 
 
 def _attach(rows: DataFrame, node: str, labels: DataFrame, name: str) -> DataFrame:
@@ -38,7 +38,7 @@ def _label_nodes(edges: DataFrame, max_task_edges: int, depth: int) -> DataFrame
     ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     edges = materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct(), "edges")
     if edges.count() <= max_task_edges:
-        return edges.coalesce(1).mapInPandas(_label_in_task, "node string, label string")
+        return edges.coalesce(1).mapInPandas(_label_in_task, edges.toDF("node", "label").schema)
 
     members = F.array("source", "target")
     neighbourhoods = edges.withColumn("node", F.explode(members)).withColumn("member", F.explode(members))
@@ -51,7 +51,11 @@ def _label_nodes(edges: DataFrame, max_task_edges: int, depth: int) -> DataFrame
         .select(F.col("source_leader").alias("source"), F.col("target_leader").alias("target"))
     )
     leader_labels = _label_nodes(contracted, max_task_edges, depth + 1)
-    return _attach(leaders, "leader", leader_labels, "label").select("node", "label")
+    grouped = _attach(leaders, "leader", leader_labels, "group").select("node", "group")
+    if depth > 0:
+        return grouped
+    grouped = materialize(grouped, "groups")
+    return grouped.join(grouped.groupBy("group").agg(F.min("node").alias("label")), "group").select("node", "label")
 
 
 def _label_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

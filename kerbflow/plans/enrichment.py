@@ -9,12 +9,6 @@ from kerbflow.sources.tables import Tables
 from kerbflow.streaming.status import status_per_batch
 
 
-def enrich_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild from stored records the enriched dataset that joins on event time alone, across devices."""
-    tables = Tables(spark, data_dir)
-    return joins.enrich_exact(parse_location(tables.vehicle), tables.weather, tables.emergency)
-
-
 def enrich_exact_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell where each vehicle was, in what weather and with what emergency, from its own records."""
     tables = Tables(spark, data_dir)

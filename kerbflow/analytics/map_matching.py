@@ -5,22 +5,28 @@ trip is on one route or off the map, and the cheapest story for the whole trip w
 costs, and so does changing route, more so between routes that do not meet. Routes that were passed between
 two positions are then filled in from the map.
 
-Spark reduces the positions to one row per minute and nearby route, so a task sees at most 1,440 steps of
-a trip at a time, however fast the device logs and however long it drives.
+Spark reduces the positions to one row per minute and nearby route, however fast a device logs. Tasks read these
+in time order and keep only the few stories that can still win, so a trip of any length is decoded whole.
 """
 
-import numpy as np
-import pandas as pd
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbflow.analytics.roads import SNAP_RADIUS_M, route_points, with_points_in_reach
 from kerbflow.analytics.trips import TRIP, trip_points
 from kerbflow.functions import geo
-from kerbflow.functions.clock import MINUTE, slot_number, utc_date
-from kerbflow.operators.dedupe import having, keep_first
-from kerbflow.operators.frames import union_all, with_pinned_columns
+from kerbflow.functions.clock import MINUTE, slot_number
+from kerbflow.operators.dedupe import having
 from kerbflow.operators.grid import GRID_CELL, Grid
+from kerbflow.operators.paths import cheapest_ways
 from kerbflow.scratch import materialize
 
 # Costs of the model. A minute on a route costs from 0, right on it, to 1, at the snap radius or beyond.
@@ -33,6 +39,20 @@ _SKIP = 1.5
 _JUNCTION_WIDTH_M = 350
 _MAX_PIECE_M = 300
 
+_LEG_SCHEMA = pa.schema(
+    {
+        "device_id": pa.string(),
+        "trip_no": pa.int32(),
+        "run_no": pa.int32(),
+        "previous_route": pa.int64(),
+        "route_id": pa.int64(),
+        "entered_at": pa.timestamp("us", "UTC"),
+        "left_at": pa.timestamp("us", "UTC"),
+        "points": pa.int64(),
+        "mean_offset_m": pa.float64(),
+    }
+)
+
 
 def match_trips(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
     """One row for each leg of each trip, numbered by ``leg_no``.
@@ -44,7 +64,10 @@ def match_trips(vehicle: DataFrame, routes: DataFrame) -> DataFrame:
     junctions = materialize(_junctions(routes), "junctions")
     exits = junctions.groupBy("route_id").agg(F.collect_list("next_route").alias("exits"))
     evidence = _evidence(trip_points(vehicle), _pieces(routes)).join(exits, "route_id", "left")
-    return _with_inferred_legs(_legs(_likeliest_steps(evidence)), _bridges(junctions))
+    legs = materialize(_likeliest_legs(evidence), "legs")
+    changes = having(legs, "previous_route", "route_id").select("previous_route", "route_id").toDF("source", "target")
+    bridges = cheapest_ways(junctions.toDF("source", "target", "cost"), changes)
+    return _with_inferred_legs(legs, bridges.toDF("previous_route", "route_id", "via"))
 
 
 def _junctions(routes: DataFrame) -> DataFrame:
@@ -64,26 +87,6 @@ def _junctions(routes: DataFrame) -> DataFrame:
     )
 
 
-def _bridges(junctions: DataFrame, max_skipped: int = 2) -> DataFrame:
-    """The shortest way, ``via`` up to ``max_skipped`` others, from a ``previous_route`` to a route."""
-    ways = junctions.select(
-        F.col("route_id").alias("previous_route"),
-        F.col("next_route").alias("route_id"),
-        F.array().cast("array<bigint>").alias("via"),
-        F.col("next_size").alias("size"),
-    )
-    by_length = [ways]
-    for _ in range(max_skipped):
-        ways = ways.join(junctions, "route_id").select(
-            "previous_route",
-            F.col("next_route").alias("route_id"),
-            F.array_append("via", F.col("route_id")).alias("via"),
-            (F.col("size") + F.col("next_size")).alias("size"),
-        )
-        by_length.append(ways)
-    return keep_first(union_all(by_length), ["previous_route", "route_id"], ["size", "via"]).drop("size")
-
-
 def _pieces(routes: DataFrame) -> DataFrame:
     """The routes as short straight pieces: a middle, and the metres from there to either end."""
     here = geo.position()
@@ -122,12 +125,7 @@ def _evidence(points: DataFrame, pieces: DataFrame) -> DataFrame:
     along = F.greatest(F.least(along, F.lit(1.0)), F.lit(-1.0))
     offset = F.hypot(north - along * half_north, east - along * half_east)
     return (
-        candidates.groupBy(
-            *TRIP,
-            utc_date("event_time").alias("event_date"),
-            slot_number("event_time", MINUTE).alias("minute"),
-            F.col("piece.route_id").alias("route_id"),
-        )
+        candidates.groupBy(*TRIP, slot_number("event_time", MINUTE).alias("minute"), "piece.route_id")
         .agg(
             F.min(offset).alias("offset_m"),
             F.min("event_time").alias("first_time"),
@@ -138,77 +136,80 @@ def _evidence(points: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
-def _likeliest_steps(evidence: DataFrame) -> DataFrame:
-    """Each minute of each trip with the route chosen for it, if any, and its offset from that route."""
-    on_route = F.col("route_id").isNotNull()
-    step = F.struct("minute", "first_time", "last_time", "points")
-    trip_days = evidence.groupBy(*TRIP, "event_date").agg(
-        F.sort_array(F.collect_list(F.when(~on_route, step))).alias("steps"),
-        F.collect_list(F.when(on_route, F.struct("minute", "route_id", "offset_m"))).alias("near"),
-        F.sort_array(F.collect_set(F.when(on_route, F.struct("route_id", "exits")))).alias("routes"),
-    )
-
-    def change_costs(start: Column) -> Column:
-        return F.transform(
-            "routes.route_id", lambda end: F.when(F.array_contains(start["exits"], end), _TURN).otherwise(_SKIP)
-        )
-
-    @F.pandas_udf("states array<int>, offsets array<double>")
-    def decode(*arrays: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_viterbi, *arrays), columns=["states", "offsets"])
-
-    priced = with_pinned_columns(trip_days, {"changes": F.flatten(F.transform("routes", change_costs))})
-    path = decode("steps.minute", "routes.route_id", "changes", "near.minute", "near.route_id", "near.offset_m")
-    decoded = priced.select(*TRIP, "routes", "steps", path.alias("path"))
-    return decoded.select(*TRIP, "routes", "path", F.posexplode("steps").alias("step_no", "step")).select(
-        *TRIP,
-        "step.*",
-        F.get("routes", F.get("path.states", "step_no"))["route_id"].alias("route_id"),
-        F.nanvl(F.get("path.offsets", "step_no"), F.lit(None)).alias("offset_m"),
-    )
-
-
-def _viterbi(
-    minutes: np.ndarray,
-    route_ids: np.ndarray,
-    change_costs: np.ndarray,
-    near_minutes: np.ndarray,
-    near_routes: np.ndarray,
-    near_offsets: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cheapest sequence of states, and their offsets. States are the routes, and then "off the map"."""
-    routes = len(route_ids)
-    offsets = np.full((len(minutes), routes + 1), np.nan)
-    offsets[minutes.searchsorted(near_minutes), route_ids.searchsorted(near_routes)] = near_offsets
-    changing = np.full((routes + 1, routes + 1), _LEAVE_OR_JOIN_MAP)
-    changing[:routes, :routes] = change_costs.reshape(routes, routes)
-    np.fill_diagonal(changing, 0)
-
-    cheapest = np.fmin((offsets / SNAP_RADIUS_M) ** 2, 1.0)
-    cheapest[:, routes] = _OFF_MAP_MINUTE
-    for step in range(1, len(minutes)):
-        cheapest[step] += (cheapest[step - 1, :, None] + changing).min(axis=0)
-    path = cheapest.argmin(axis=1)
-    for step in range(len(minutes) - 2, -1, -1):
-        path[step] = (cheapest[step] + changing[:, path[step + 1]]).argmin()
-    return path, offsets[np.arange(len(path)), path]
-
-
-def _legs(steps: DataFrame) -> DataFrame:
-    """Merge consecutive minutes on one route."""
-    in_order = Window.partitionBy(*TRIP).orderBy("minute")
-    changes = steps.withColumn("changes", ~F.col("route_id").eqNullSafe(F.lag("route_id").over(in_order)))
-    legs = (
-        changes.withColumn("run_no", F.count_if("changes").over(in_order))
-        .groupBy(*TRIP, "run_no", "route_id")
-        .agg(
-            F.min("first_time").alias("entered_at"),
-            F.max("last_time").alias("left_at"),
-            F.sum("points").alias("points"),
-            F.avg("offset_m").alias("mean_offset_m"),
-        )
-    )
-    return legs.withColumn("previous_route", F.lag("route_id").over(Window.partitionBy(*TRIP).orderBy("run_no")))
+class _Story(NamedTuple):
+    """An account of a trip so far: its cost, its last leg, and the story up to that leg. No route is off the map."""
+
+    cost: float
+    route_id: int | None
+    before: "_Story | None"
+    entered_at: int
+    left_at: int = 0
+    points: int = 0
+    offset_sum: float = 0.0
+    minutes_near: int = 0
+
+    def extended(self, offset_m: float | None, last_time: int, points: int) -> "_Story":
+        """One more minute on the last leg, at ``offset_m`` from its route or else out of its reach."""
+        if offset_m is None:
+            cost, near = _OFF_MAP_MINUTE if self.route_id is None else 1.0, (self.offset_sum, self.minutes_near)
+        else:
+            cost, near = (offset_m / SNAP_RADIUS_M) ** 2, (self.offset_sum + offset_m, self.minutes_near + 1)
+        leg = self.route_id, self.before, self.entered_at
+        return _Story(self.cost + cost, *leg, last_time, self.points + points, *near)
+
+
+def _likeliest_legs(evidence: DataFrame) -> DataFrame:
+    """The legs of each trip's cheapest story, numbered by ``run_no``."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        trips = groupby(rows, itemgetter(0, 1))
+        legs = (trip + leg for trip, own in trips for leg in _legs(_viterbi(row[2:] for row in own)))
+        while some := list(islice(legs, 10_000)):
+            yield pa.record_batch(list(zip(*some)), schema=_LEG_SCHEMA)
+
+    times = (F.unix_micros(name).alias(name) for name in ("first_time", "last_time"))
+    in_order = evidence.repartition(*TRIP).sortWithinPartitions(*TRIP, "minute", "route_id")
+    rows = in_order.select(*TRIP, "minute", "route_id", "offset_m", "exits", *times, "points")
+    return rows.mapInArrow(decode, from_arrow_schema(_LEG_SCHEMA))
+
+
+def _viterbi(evidence: Iterable[tuple]) -> _Story:
+    """The cheapest story for one trip's evidence, in which each minute begins with its routeless row."""
+    stories, exits = {}, {}
+
+    def cost_on(route_id: int | None, story: _Story) -> float:
+        if story.route_id == route_id:
+            return story.cost
+        if story.route_id is None or route_id is None:
+            return story.cost + _LEAVE_OR_JOIN_MAP
+        return story.cost + (_TURN if route_id in exits[story.route_id] else _SKIP)
+
+    for _, rows in groupby(evidence, itemgetter(0)):
+        (*_, first_time, last_time, points), *near = rows
+        offsets = {route_id: offset_m for _, route_id, offset_m, *_ in near}
+        exits |= {route_id: own_exits or () for _, route_id, _, own_exits, *_ in near}
+        rivals = list(stories.values())
+        for route_id in (*offsets, None):
+            before = min(rivals, key=partial(cost_on, route_id), default=None)
+            if before is None or before.route_id != route_id:
+                stories[route_id] = _Story(cost_on(route_id, before) if before else 0.0, route_id, before, first_time)
+        extended = [story.extended(offsets.get(story.route_id), last_time, points) for story in stories.values()]
+        # A story that trails by more than the dearest change of route can never win.
+        limit = min(story.cost for story in extended) + _SKIP
+        stories = {story.route_id: story for story in extended if story.cost <= limit}
+    return min(stories.values(), key=itemgetter(0))
+
+
+def _legs(story: _Story | None) -> Iterator[tuple]:
+    backwards = []
+    while story is not None:
+        backwards.append(story)
+        story = story.before
+    for run_no, leg in enumerate(reversed(backwards)):
+        mean_offset_m = leg.offset_sum / leg.minutes_near if leg.minutes_near else None
+        previous_route = leg.before.route_id if leg.before else None
+        yield run_no, previous_route, leg.route_id, leg.entered_at, leg.left_at, leg.points, mean_offset_m
 
 
 def _with_inferred_legs(legs: DataFrame, bridges: DataFrame) -> DataFrame:

@@ -6,18 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.trips import TRIP, trip_points
+from kerbflow.functions import geo
 from kerbflow.functions.geo import EARTH_RADIUS_M
+from kerbflow.operators.frames import union_all
+from kerbflow.scratch import materialize
 
+# A stretch is named by the instant of the point at which it was split off. A trip's first has this name.
+_STRETCH = [*TRIP, "stretch"]
+_FIRST_STRETCH = -(2**63)
+# Errors are compared in these steps, so that the JVM's and NumPy's last digits cannot pick different points.
+_STEPS_PER_METRE = 10**6
 
-def simplify_tracks(vehicle: DataFrame, tolerance_m: float = 100, stretch_points: int = 50_000) -> DataFrame:
+
+def simplify_tracks(vehicle: DataFrame, tolerance_m: float = 100, stretch_points: int = 500_000) -> DataFrame:
     """The track points from which all others can be interpolated in time to within ``tolerance_m``.
 
-    A track is also cut after every ``stretch_points`` points, which bounds what a task holds of an endless
-    trip. A cut keeps the two points beside it; the tolerance holds across it all the same.
+    A task thins at most ``stretch_points`` points of a trip. Longer trips are first split by Spark at the very
+    points that a task would choose, so the result does not depend on that setting.
     """
-    stretch = F.floor((F.col("row_no") - 1) / stretch_points).alias("stretch")
-    point = F.struct(F.unix_micros("event_time").alias("instant"), "latitude", "longitude")
-    stretches = trip_points(vehicle).groupBy(*TRIP, stretch).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    point = F.struct(F.unix_micros("event_time").alias("instant"), "latitude", "longitude").alias("point")
+    trips = trip_points(vehicle).select(*TRIP, F.lit(_FIRST_STRETCH).alias("stretch"), point)
+    short = _split_long_stretches(trips, tolerance_m, stretch_points)
+    stretches = short.groupBy(*_STRETCH).agg(F.sort_array(F.collect_list("point")).alias("points"))
 
     @F.arrow_udf("array<struct<instant: bigint, latitude: double, longitude: double>>")
     def thinned(batch: pa.Array) -> pa.Array:
@@ -26,9 +36,36 @@ def simplify_tracks(vehicle: DataFrame, tolerance_m: float = 100, stretch_points
         kept = _points_to_keep(bounds, *(field.to_numpy() for field in points.flatten()), tolerance_m)
         return pa.ListArray.from_arrays(np.searchsorted(kept, bounds), points.take(kept))
 
-    return stretches.select(*TRIP, F.inline(thinned("points"))).select(
-        "device_id", F.timestamp_micros("instant").alias("event_time"), "trip_no", "latitude", "longitude"
-    )
+    # A point at which Spark split is in the stretches on both sides of it.
+    kept = stretches.select(*_STRETCH, F.inline(thinned("points"))).where(F.col("instant") != F.col("stretch"))
+    return kept.select("device_id", F.timestamp_micros("instant").alias("event_time"), "trip_no", *geo.position())
+
+
+def _split_long_stretches(points: DataFrame, tolerance_m: float, max_points: int) -> DataFrame:
+    """Split long stretches at their worst point until each is short, or is straight enough for its ends alone."""
+    instant, worst_instant = F.col("point.instant"), -F.col("worst.earliness")
+    share = (instant - F.col("start.instant")) / (F.col("end.instant") - F.col("start.instant"))
+    guess = geo.Position(*(start + share * (end - start) for start, end in zip(*map(geo.position, ("start", "end")))))
+    error = F.rint(geo.distance_m(geo.position("point"), guess) * _STEPS_PER_METRE)
+    splits = F.col("worst.error") > tolerance_m * _STEPS_PER_METRE
+    sides = F.array(F.when(instant <= worst_instant, F.col("stretch")), F.when(instant >= worst_instant, worst_instant))
+
+    settled = []
+    while True:
+        points = materialize(points, "stretches")
+        sizes = points.groupBy(*_STRETCH).agg(
+            F.count("*").alias("size"), F.min("point").alias("start"), F.max("point").alias("end")
+        )
+        long = sizes.where(F.col("size") > max(max_points, 2))
+        if long.isEmpty():
+            return union_all([*settled, points])
+        inner = points.join(long, _STRETCH).where((instant > F.col("start.instant")) & (instant < F.col("end.instant")))
+        worst = F.max(F.struct(error.alias("error"), (-instant).alias("earliness"))).alias("worst")
+        long = materialize(inner.groupBy(*_STRETCH, "start", "end").agg(worst), "splits")
+        settled.append(points.join(long, _STRETCH, "anti"))
+        settled.append(long.where(~splits).select(*_STRETCH, F.explode(F.array("start", "end")).alias("point")))
+        halves = points.join(long.where(splits), _STRETCH)
+        points = halves.select(*TRIP, F.explode(F.array_compact(sides)).alias("stretch"), "point")
 
 
 def _points_to_keep(
@@ -44,13 +81,13 @@ def _points_to_keep(
     while len(undecided):
         share = (instant[undecided] - instant[start]) / (instant[end] - instant[start])
         guess = [degrees[start] + share * (degrees[end] - degrees[start]) for degrees in (latitude, longitude)]
-        error = _distance_m(latitude[undecided], longitude[undecided], *guess)
+        error = np.rint(_distance_m(latitude[undecided], longitude[undecided], *guess) * _STEPS_PER_METRE)
 
         begins_segment = np.diff(start, prepend=-1) != 0
         firsts, segment = np.flatnonzero(begins_segment), np.cumsum(begins_segment) - 1
         worst_error = np.maximum.reduceat(error, firsts)[segment]
         worst = np.minimum.reduceat(np.where(error == worst_error, undecided, len(keep)), firsts)[segment]
-        splits = worst_error > tolerance_m
+        splits = worst_error > tolerance_m * _STEPS_PER_METRE
         keep[worst[splits]] = True
 
         start, end = np.where(undecided > worst, worst, start), np.where(undecided < worst, worst, end)

@@ -14,7 +14,7 @@ MAX_TASK_EDGES = 200_000
 
 
 def with_component(
-    rows: DataFrame, edges: DataFrame, node: str = "node", max_task_edges: int = MAX_TASK_EDGES
+    rows: DataFrame, edges: DataFrame, node: str = "node", max_task_edges: int | None = None
 ) -> DataFrame:
     """Add ``component``, a label that two rows share exactly if a chain of ``edges`` links their nodes.
 
@@ -24,12 +24,17 @@ def with_component(
     return _attach(rows, node, materialize(_label_nodes(edges, max_task_edges, depth=0), "labels"), "component")
 
 
+def fits_one_task(edges: DataFrame, max_task_edges: int | None = None) -> bool:
+    """Whether a count of the stored ``edges`` is within the given bound, or else within :data:`MAX_TASK_EDGES`."""
+    return edges.count() <= (MAX_TASK_EDGES if max_task_edges is None else max_task_edges)
+
+
 def _attach(rows: DataFrame, node: str, labels: DataFrame, name: str) -> DataFrame:
     labelled = rows.join(labels.toDF(node, "_label"), node, "left")
     return labelled.select(*rows.columns, F.coalesce("_label", node).alias(name))
 
 
-def _label_nodes(edges: DataFrame, max_task_edges: int, depth: int) -> DataFrame:
+def _label_nodes(edges: DataFrame, max_task_edges: int | None, depth: int) -> DataFrame:
     """Randomised contraction (Bögeholz, Brand and Todor, 2020).
 
     Each node merges into the member of its neighbourhood with the lowest hash. With a fresh hash at each
@@ -37,7 +42,7 @@ def _label_nodes(edges: DataFrame, max_task_edges: int, depth: int) -> DataFrame
     """
     ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     edges = materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct(), "edges")
-    if edges.count() <= max_task_edges:
+    if fits_one_task(edges, max_task_edges):
         return edges.coalesce(1).mapInPandas(_label_in_task, edges.toDF("node", "label").schema)
 
     members = F.array("source", "target")

@@ -8,12 +8,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.components import MAX_TASK_EDGES
+from kerbflow.operators.components import fits_one_task
 from kerbflow.scratch import materialize
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, iterations: int = 20, max_task_edges: int = MAX_TASK_EDGES
+    edges: DataFrame, damping: float = 0.85, iterations: int = 20, max_task_edges: int | None = None
 ) -> DataFrame:
     """A ``score`` for every ``node`` of a graph with string ``source`` and ``target`` and a ``weight``.
 
@@ -22,7 +22,7 @@ def pagerank(
     is iterated inside a task, where a shuffle per iteration would be all overhead.
     """
     edges = edges.select("source", "target", "weight")
-    if edges.count() <= max_task_edges:
+    if fits_one_task(edges, max_task_edges):
         iterate = partial(_iterate_in_task, damping=damping, iterations=iterations)
         return edges.coalesce(1).mapInPandas(iterate, "node string, score double")
     return _iterate_by_joins(edges, damping, iterations)

@@ -1,4 +1,4 @@
-"""Cheapest paths between all nodes of a directed graph."""
+"""Cheapest paths in a directed graph: their costs between all nodes, or their course between given ones."""
 
 import heapq
 from collections import defaultdict
@@ -16,7 +16,7 @@ MAX_BROADCAST_EDGES = 200_000
 _VISITS_PER_TASK = 10_000_000
 
 
-def shortest_paths(edges: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
+def shortest_paths(edges: DataFrame, max_broadcast_edges: int | None = None) -> DataFrame:
     """The least total ``cost`` from each ``source`` to every other ``target`` that it can reach.
 
     ``edges`` has the same three columns, with string nodes and costs that are not negative. It is read
@@ -25,10 +25,66 @@ def shortest_paths(edges: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_ED
     """
     edges = edges.select("source", "target", F.col("cost").cast("double"))
     edge_count = edges.count()
-    paths = _search_broadcast(edges, edge_count) if edge_count <= max_broadcast_edges else _relax(edges)
+    small = edge_count <= (MAX_BROADCAST_EDGES if max_broadcast_edges is None else max_broadcast_edges)
+    paths = _search_broadcast(edges, edge_count) if small else _relax(edges)
     return paths.where(F.col("source") != F.col("target"))
 
 
+def cheapest_ways(edges: DataFrame, wanted: DataFrame, max_broadcast_edges: int | None = None) -> DataFrame:
+    """For each ``source`` and ``target`` of ``wanted`` that any path joins, the nodes ``via`` which it runs.
+
+    Both frames should be stored tables. Nodes are integers and costs are positive; of equally cheap paths, that with
+    the lower nodes wins. A search from a source ends as soon as it can no longer improve on any wanted target.
+    """
+    edges, wanted = edges.select("source", "target", "cost"), wanted.select("source", "target").distinct()
+    small = edges.count() <= (MAX_BROADCAST_EDGES if max_broadcast_edges is None else max_broadcast_edges)
+    paths = _trace_broadcast(edges, wanted) if small else _trace_by_joins(edges, wanted)
+    return paths.select("source", "target", F.slice("path", 1, F.greatest(F.size("path") - 1, F.lit(0))).alias("via"))
+
+
+def _trace_broadcast(edges: DataFrame, wanted: DataFrame) -> DataFrame:
+    graph = edges.sparkSession.sparkContext.broadcast(_exits(edges))
+
+    def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [way for origin, goals in batch.to_numpy() for way in _ways(graph.value, origin, set(goals))]
+            yield pd.DataFrame(found, columns=["source", "target", "path"])
+
+    origins = wanted.groupBy("source").agg(F.collect_list("target").alias("targets"))
+    return origins.mapInPandas(trace, "source bigint, target bigint, path array<bigint>")
+
+
+def _ways(exits: Mapping[int, Sequence[tuple[int, float]]], origin: int, goals: set[int]) -> Iterator[tuple]:
+    settled, queue = set(), [(0, [], origin)]
+    while queue and goals:
+        cost, path, node = heapq.heappop(queue)
+        if node in settled:
+            continue
+        settled.add(node)
+        if node in goals:
+            goals.remove(node)
+            yield origin, node, path
+        for target, step_cost in exits.get(node, ()):
+            if target not in settled:
+                heapq.heappush(queue, (cost + step_cost, [*path, target], target))
+
+
+def _trace_by_joins(edges: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Bellman-Ford from the wanted sources. A path is extended only while it is cheaper than their dearest target."""
+    pair, steps = ["source", "target"], edges.toDF("target", "next", "step_cost")
+    start = "source", "source AS target", "0D AS cost", "CAST(array() AS array<bigint>) AS path", "true AS improved"
+    best = materialize(wanted.selectExpr(*start).distinct(), "ways")
+    while not (frontier := best.where("improved")).isEmpty():
+        limit = F.max(F.coalesce("cost", F.lit(float("inf")))).alias("limit")
+        promising = frontier.join(wanted.join(best, pair, "left").groupBy("source").agg(limit), "source")
+        extended = promising.where("cost < limit").join(steps, "target")
+        extended = extended.selectExpr("source", "next", "cost + step_cost", "array_append(path, next)", "true")
+        rivals = best.withColumn("improved", F.lit(False)).union(extended)
+        winners = rivals.groupBy(*pair).agg(F.min(F.struct("cost", "path", "improved")).alias("winner"))
+        best = materialize(winners.select(*pair, "winner.*"), "ways")
+    return wanted.join(best, pair)
+
+
 def _relax(edges: DataFrame) -> DataFrame:
     """Bellman-Ford for all origins at once. Only paths that improved in the last pass are extended."""
     steps = edges.toDF("target", "next", "step_cost")
@@ -47,11 +103,16 @@ def _cheapest(paths: DataFrame) -> DataFrame:
     return paths.groupBy("source", "target").agg(winner).select("source", "target", "winner.*")
 
 
-def _search_broadcast(edges: DataFrame, edge_count: int) -> DataFrame:
+def _exits(edges: DataFrame) -> dict:
     exits = defaultdict(list)
     for source, target, cost in edges.collect():
         exits[source].append((target, cost))
-    graph = edges.sparkSession.sparkContext.broadcast(dict(exits))
+    return dict(exits)
+
+
+def _search_broadcast(edges: DataFrame, edge_count: int) -> DataFrame:
+    exits = _exits(edges)
+    graph = edges.sparkSession.sparkContext.broadcast(exits)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

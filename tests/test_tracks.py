@@ -9,11 +9,13 @@ import pytest
 
 from kerbflow.analytics.simplification import simplify_tracks
 from kerbflow.analytics.trips import trip_points, trip_summaries
+from kerbflow.operators import paths
 from kerbflow.plans.movement import map_match_trips
+from kerbflow.schemas import VEHICLE
 from kerbflow.sources.tables import Tables
 from tests.brute_force import metres
 from tests.comparing import assert_same_rows, rows_of
-from tests.records import at, record, route, write_tables
+from tests.records import at, frame, record, route, write_tables
 
 POINT = ["device_id", "trip_no", "event_time", "latitude", "longitude"]
 
@@ -40,7 +42,7 @@ def points_needed(stretch: list[tuple]) -> int:
     return points_needed(stretch[: worst + 1]) + points_needed(stretch[worst:]) - 1
 
 
-@pytest.mark.parametrize("stretch_points", [7, 50_000])
+@pytest.mark.parametrize("stretch_points", [25, 50_000])
 @pytest.mark.parametrize("folder", ["small_tables", "awkward_tables"])
 def test_thinned_tracks_recover_every_position(spark, request, folder, stretch_points):
     vehicle = Tables(spark, request.getfixturevalue(folder)).vehicle
@@ -50,7 +52,13 @@ def test_thinned_tracks_recover_every_position(spark, request, folder, stretch_p
         kept = [trip.index(point) for point in thinned[key]]
         assert kept[0] == 0 and kept[-1] == len(trip) - 1 and len(set(kept)) == len(kept)
         assert all(error <= 100 + 1e-6 for start, end in pairwise(kept) for error in errors(trip[start : end + 1]))
-        assert stretch_points == 7 or len(kept) == points_needed(trip)
+        assert len(kept) == points_needed(trip)
+
+
+def test_a_parked_trip_of_many_stretches_keeps_only_its_ends(spark):
+    rows = [record("parked", at(seconds=second), location="(52.5, -1.9)") for second in range(500)]
+    thinned = simplify_tracks(frame(spark, VEHICLE, rows), stretch_points=7)
+    assert_same_rows(thinned.select("event_time"), [(at(),), (at(seconds=499),)])
 
 
 def line(start, end, count):
@@ -98,6 +106,27 @@ def test_matching_recovers_the_routes_of_made_up_drives(spark, tmp_path):
     assert [leg["route_id"] for leg in legs if leg["connected"] is False] == [99]
 
 
+@pytest.mark.parametrize("max_broadcast_edges", [0, 100])
+def test_gaps_of_any_length_are_bridged_and_midnight_changes_nothing(spark, tmp_path, monkeypatch, max_broadcast_edges):
+    monkeypatch.setattr(paths, "MAX_BROADCAST_EDGES", max_broadcast_edges)
+    # Routes 1 to 6 form a chain. Route 9 runs 60 metres beside route 1 without meeting it.
+    roads = {step + 1: (junction(0, step), junction(0, step + 1)) for step in range(6)}
+    roads[9] = (52.40054, -1.89), (52.40054, -1.86)
+    first, last = line(*roads[1], 9)[1:-1], line(*roads[6], 9)[1:-1]
+    straying = [*first, roads[9][1]]
+    drives = {"noon": (0, straying), "midnight": (713, straying), "tunnel": (713, first + last)}
+    rows = [
+        record(name, at(start + minute), location=str(spot))
+        for name, (start, spots) in drives.items()
+        for minute, spot in enumerate(spots)
+    ]
+    routes = [route(route_id, *line(*ends, 14)) for route_id, ends in roads.items()]
+    legs = map_match_trips(spark, write_tables(tmp_path, vehicle_data=rows, routes=routes))
+    bridged = [("tunnel", number, number, True if number > 1 else None) for number in range(1, 7)]
+    expected = [("noon", 1, 1, None), ("midnight", 1, 1, None), *bridged]
+    assert_same_rows(legs.select("device_id", "leg_no", "route_id", "connected"), expected)
+
+
 def test_matched_trips_are_connected_and_account_for_every_point(spark, small_tables):
     legs = map_match_trips(spark, small_tables).toArrow().to_pylist()
     points, by_kind = Counter(), Counter()

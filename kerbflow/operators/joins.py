@@ -32,6 +32,7 @@ def join_on_time(
     joined = _keys_after_watermark(joined, keys)
     for side, other in enumerate(others, start=1):
         other = _keys_after_watermark(other, keys).withColumn("_found", F.lit(True))
+        joined = _reshuffled(joined, "event_time") if side > 1 else joined
         joined = joined.join(other, ["event_time", *keys], how)
         if LANE in keys:
             # Partners that were dealt out are known to exist, so a lane that drew none of them is no miss.
@@ -103,7 +104,8 @@ def enrich_window(
     sides, keys = lanes.spread([rows, *others], by, F.unix_micros("window.start"), windowed)
     joined, *others = (_keys_after_watermark(side, keys) for side in sides)
     joined = joined.withColumn("event_time", _plain_time("event_time"))
-    for other in others:
+    for side, other in enumerate(others, start=1):
+        joined = _reshuffled(joined, "window") if side > 1 else joined
         joined = joined.join(other.drop("event_time"), [*keys, "window"])
     return joined.withColumn("window_start", F.col("window.start")).drop("window", LANE)
 
@@ -129,6 +131,15 @@ def with_follows(rows: DataFrame, events: DataFrame, by: Sequence[str], horizon:
     return joined.select(*rows.columns, F.coalesce(follows, F.lit(False)).alias(name))
 
 
+def _reshuffled(joined: DataFrame, key: str) -> DataFrame:
+    """Hide from the planner that a batch is already partitioned by ``key``, so that the next join shuffles it anew.
+
+    Adaptive execution splits a hot key only in a join that reads both sides straight from a shuffle. Without this,
+    a flood in the last table of a chain would stay in one task.
+    """
+    return joined if joined.isStreaming else with_pinned_columns(joined, {key: F.col(key)})
+
+
 def _keys_after_watermark(side: DataFrame, by: Sequence[str]) -> DataFrame:
     """Let rows without a key advance a stream's watermark before the join's not-null filter drops them."""
     if not (side.isStreaming and by):

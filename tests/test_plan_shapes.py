@@ -21,9 +21,9 @@ def executed_plan(spark, name: str, data_dir: str, capsys) -> str:
     "name, scans, shuffles",
     [
         ("tag_rush_hour", 1, 0),
-        ("enrich_exact_by_device", 3, 3),
+        ("enrich_exact_by_device", 3, 4),
         ("enrich_interval", 2, 2),
-        ("enrich_window", 3, 3),
+        ("enrich_window", 3, 4),
         ("enrich_all_five_streams", 5, 1),
         ("enrichment_loss_audit", 3, 2),
         ("latest_row_per_device", 1, 1),

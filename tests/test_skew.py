@@ -1,9 +1,12 @@
 """Hot keys are split, and splitting them changes no result."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.operators import skew
+from kerbflow.analytics.enrichment import exact_with_arrival, within_window
+from kerbflow.operators import components, paths, skew
 from kerbflow.operators.joins import enrich_exact
 from kerbflow.operators.skew import Lanes, TimeSlices
 from kerbflow.operators.telemetry import parse_location
@@ -37,22 +40,42 @@ def test_only_hot_keys_are_spread_and_each_on_its_fullest_side(spark):
         assert fullest_group(side, *keys) < 600
 
 
-def test_adaptive_execution_splits_a_resent_record_in_both_joins(spark, tmp_path, capsys):
-    calm = [record("a", at(minute), location="(1, 2)") for minute in range(50)]
+CHAINED_JOINS = {
+    "by device": lambda vehicle, *partners: enrich_exact(parse_location(vehicle), *partners, by=["device_id"]),
+    "by time alone": lambda vehicle, *partners: enrich_exact(parse_location(vehicle), *partners),
+    "by window": within_window,
+    "for the warehouse": exact_with_arrival,
+}
+
+
+@pytest.mark.parametrize("flooded", range(3), ids=["vehicle", "weather", "emergency"])
+@pytest.mark.parametrize("join", CHAINED_JOINS)
+def test_a_flood_in_any_table_of_a_chained_join_is_spread_over_tasks(spark, tmp_path, join, flooded):
+    calm = [record("a", at(2 * step), location="(1, 2)") for step in range(50)]
     tables = Tables(spark, write_tables(tmp_path, vehicle_data=calm, weather_data=calm, emergency_data=calm))
-    copies = spark.range(200_000).select(F.col("id").cast("double").alias("speed"))
-    flood = copies.withColumns({name: F.lit(value) for name, value in zip(TICK, tables.vehicle.select(*TICK).first())})
-    vehicle = parse_location(tables.vehicle.unionByName(flood, allowMissingColumns=True))
+    sides = [tables.vehicle, tables.weather, tables.emergency]
+    varied = dict.fromkeys(["direction", "weather_condition", "status"], F.md5(F.col("id").cast("string")))
+    tick = dict(zip(TICK, map(F.lit, tables.vehicle.select(*TICK).first())))
+    flood = spark.range(80_000, numPartitions=8).withColumns(varied | tick | {"seq": F.xxhash64("id")}).drop("id")
+    sides[flooded] = sides[flooded].unionByName(flood, allowMissingColumns=True).select(sides[flooded].columns)
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with sql_options(spark, small_cluster):
-        enriched = enrich_exact(vehicle, tables.weather, tables.emergency, by=["device_id"])
-        assert enriched.toArrow().num_rows == 200_050
-        enriched.explain()
-    assert capsys.readouterr().out.count("skew=true") == 2
+        joined = CHAINED_JOINS[join](*sides).withColumn("task", F.spark_partition_id())
+        tasks = Counter(joined.toArrow()["task"].to_pylist())
+    assert tasks.total() == 80_050 and max(tasks.values()) < 25_000
+
+
+@pytest.mark.parametrize(
+    "name", ["camera_flow_rank", "camera_fastest_paths", "jam_regions", "convoy_groups", "incident_clusters"]
+)
+def test_graph_jobs_give_the_same_results_when_no_graph_counts_as_small(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(components, "MAX_TASK_EDGES", 0)
+    monkeypatch.setattr(paths, "MAX_BROADCAST_EDGES", 0)
+    assert_meets_specification(jobs()[name](spark, awkward_tables).toArrow(), name, awkward_tables)
 
 
 @pytest.mark.parametrize(

@@ -1,17 +1,19 @@
 """Groups of vehicles that travel together.
 
-Devices are compared only within one minute and a small grid cell, and three exact shortcuts keep crowds
+Devices are compared only within one minute and a small grid cell, and four exact shortcuts keep crowds
 from being paired up:
 
 * A device that was seen in too few minutes of a day cannot have a link, and is left out at once.
 * Devices with identical days form one *party*, which is compared once for all of them.
 * A link takes ``min_minutes`` meetings, so it shows even if up to ``min_minutes - 1`` of a party's minutes
   are not searched. Its most crowded ones are left out, and then looked up for the partners that were found.
+* Parties that stand in one crowd are settled among themselves without listing pairs; see :mod:`.gatherings`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.analytics.gatherings import NO_GATHERING, company_within, with_gathering
 from kerbflow.functions import geo
 from kerbflow.functions.clock import MINUTE, slot_number, utc_date
 from kerbflow.operators.components import with_component
@@ -38,19 +40,13 @@ def convoy_groups(vehicle: DataFrame, radius_m: float = 100, min_minutes: int =
     parties = materialize(parties.withColumn("party", F.monotonically_increasing_id()), "parties")
     links = materialize(_links(parties, radius_m, min_minutes, crowd), "convoy-links")
 
-    company = union_all(
-        [
-            parties.select("party", "fingerprint", (F.col("members") - 1).alias("companions")),
-            links.select("party", F.col("other_members").alias("companions")),
-            links.select(F.col("other_party").alias("party"), F.col("members").alias("companions")),
-        ]
-    )
+    company = union_all([parties.select("party", "fingerprint", (F.col("members") - 1).alias("companions")), links])
     accompanied = (
-        company.groupBy(F.col("party").cast("string").alias("node"))
+        company.groupBy(F.col("party").alias("node"))
         .agg(F.max("fingerprint").alias("fingerprint"), F.sum("companions").alias("companions"))
         .where(F.col("companions") > 0)
     )
-    edges = links.select(*(F.col(end).cast("string") for end in ("party", "other_party"))).toDF("source", "target")
+    edges = links.select("party", "other_party").toDF("source", "target")
     devices = days.drop("places").join(with_component(accompanied, edges), "fingerprint")
     devices = materialize(devices, "convoy-devices")
     groups = devices.groupBy("component").agg(F.min("device_id").alias("group_id"), F.count("*").alias("group_size"))
@@ -71,28 +67,38 @@ def _device_days(vehicle: DataFrame, min_minutes: int) -> DataFrame:
 
 
 def _links(parties: DataFrame, radius_m: float, min_minutes: int, crowd: int) -> DataFrame:
-    """The pairs of parties that met often enough, each once."""
+    """Rows that give a ``party`` so many ``companions``, and put it into one group with ``other_party``."""
     grid = Grid(2 * radius_m)
-    places = grid.with_own_cell(parties.select("party", "members", F.inline("places")))
-    others = places.select(
-        *_BUCKET,
-        F.col("party").alias("other_party"),
-        F.col("members").alias("other_members"),
-        F.struct("latitude", "longitude").alias("other"),
-    )
     close = geo.is_within(geo.position(), geo.position("other"), radius_m)
 
-    def meetings(searched: DataFrame) -> DataFrame:
-        candidates = grid.with_cells_in_reach(searched.drop(*GRID_CELL), radius_m).join(others, _BUCKET)
+    def as_others(places: DataFrame, *columns: Column) -> DataFrame:
+        names = F.col("party").alias("other_party"), F.col("members").alias("other_members")
+        return places.select(*_BUCKET, *names, F.struct("latitude", "longitude").alias("other"), *columns)
+
+    def meetings(candidates: DataFrame) -> DataFrame:
         return candidates.where((F.col("party") < F.col("other_party")) & close).groupBy(*_PAIR).count()
 
+    def both_ways(met: DataFrame) -> DataFrame:
+        ways = F.stack(F.lit(2), "party", "other_party", "other_members", "other_party", "party", "members")
+        return met.where(F.col("count") >= min_minutes).select(ways.alias("party", "other_party", "companions"))
+
+    places = grid.with_own_cell(parties.select("party", "members", F.inline("places")))
     crowds = materialize(places.groupBy(*_BUCKET).count().where(F.col("count") > crowd), "crowds")
     if crowds.isEmpty():
-        met = meetings(places)
-    else:
-        marked = materialize(_defer_most_crowded(places, crowds, min_minutes - 1), "places")
-        met = _add_deferred(meetings(marked.where(~F.col("deferred"))), marked.where("deferred"), others, close)
-    return met.where(F.col("count") >= min_minutes).select(*_PAIR)
+        searching = grid.with_cells_in_reach(places.drop(*GRID_CELL), radius_m)
+        return both_ways(meetings(searching.join(as_others(places), _BUCKET)))
+
+    parties = materialize(with_gathering(parties, places.join(crowds, _BUCKET), grid, min_minutes), "gatherings")
+    places = grid.with_own_cell(parties.select("party", "members", "gathering", F.inline("places")))
+    marked = materialize(_defer_most_crowded(places, crowds, min_minutes - 1), "places")
+    others = as_others(places, F.col("gathering").alias("other_gathering"))
+    # Going by way of the gatherings in a cell keeps the join from ever forming the pairs within one.
+    present = others.select(*_BUCKET, "other_gathering").distinct()
+    strangers = (F.col("gathering") != F.col("other_gathering")) | (F.col("gathering") == NO_GATHERING)
+    searching = grid.with_cells_in_reach(marked.where(~F.col("deferred")).drop(*GRID_CELL), radius_m)
+    candidates = searching.join(present, _BUCKET).where(strangers).join(others, [*_BUCKET, "other_gathering"])
+    met = _add_deferred(meetings(candidates), marked.where("deferred"), others, close)
+    return both_ways(met).unionByName(company_within(parties, radius_m, min_minutes))
 
 
 def _defer_most_crowded(places: DataFrame, crowds: DataFrame, allowance: int) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations, product
 
 import pytest
 
+from kerbflow.analytics import convoys, gatherings
 from kerbflow.analytics.convoys import convoy_groups
 from kerbflow.functions.clock import MINUTE
 from kerbflow.operators.grid import GRID_CELL, Grid
@@ -92,7 +93,8 @@ def test_minutes_in_a_passing_crowd_count_towards_a_link_without_pairing_the_cro
 
 
 @pytest.mark.parametrize("crowd", [0, 3, 1000])
-def test_convoys_are_exact_with_crowds_and_identical_devices(spark, crowd):
+def test_convoys_are_exact_with_crowds_and_identical_devices(spark, monkeypatch, crowd):
+    monkeypatch.setattr(gatherings, "BLOCK_PARTIES", 3)
     chance = random.Random(6)
     days = {
         f"car-{number:02}": {
@@ -117,3 +119,17 @@ def test_convoys_are_exact_with_crowds_and_identical_devices(spark, crowd):
     rows = [record(device, at(minute), location=str(spot)) for device in days for minute, spot in days[device].items()]
     assert len({row[3] for row in expected}) > 2
     assert_same_rows(convoy_groups(frame(spark, VEHICLE, rows), crowd=crowd), expected)
+
+
+def test_a_depot_stores_a_few_rows_per_device_and_not_its_pairs(spark, monkeypatch):
+    stored, materialize = {}, convoys.materialize
+    monkeypatch.setattr(convoys, "materialize", lambda rows, label: stored.setdefault(label, materialize(rows, label)))
+    chance, devices = random.Random(2), [f"bus-{number:04}" for number in range(2_000)]
+    rows = [
+        record(device, at(minute), location=str(scatter(chance, (52.5006, -1.9), 0.0003)))
+        for device in devices
+        for minute in range(20)
+    ]
+    groups = convoy_groups(frame(spark, VEHICLE, rows))
+    assert_same_rows(groups, [(START.date(), device, 1_999, devices[0], 2_000) for device in devices])
+    assert stored["convoy-links"].count() <= 3 * len(devices)

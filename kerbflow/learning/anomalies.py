@@ -2,7 +2,8 @@
 
 Normal is a multivariate Gaussian, fitted without the gross outliers so that fault codes cannot widen it.
 Each feature is compared with what the features before it predict. These surprises add up to the
-Mahalanobis distance, and they name a cause. A missing feature is no surprise and is not counted.
+Mahalanobis distance, and they name a cause. A missing feature is no surprise and is not counted. A reading that
+no working sensor gives, such as a speed of -1 or NaN, is the greatest surprise there is.
 """
 
 import math
@@ -48,7 +49,7 @@ def score_ticks(vehicle: DataFrame, gps: DataFrame, weather: DataFrame, threshol
     # Wilson and Hilferty's cube root makes chi-squared values with different degrees of freedom comparable.
     variance = F.try_divide(F.lit(2 / 9), used)
     score = (F.cbrt(mean_square) - 1 + variance) / F.sqrt(variance)
-    largest = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in FEATURES))
+    largest = F.greatest(*map(_as_cause, FEATURES))
     return surprises.select(
         *TICK,
         used.alias("features_used"),
@@ -65,12 +66,13 @@ def tick_features(vehicle: DataFrame, gps: DataFrame, weather: DataFrame) -> Dat
         "weather": weather.select(*TICK, "seq", *_MEASURES),
     }
     ticks = having(align_ticks(parts), "vehicle").select(
-        *TICK, "vehicle.*", F.col("gps.speed").alias("gps_speed"), *(f"weather.{name}" for name in _MEASURES)
+        *TICK, "vehicle.*", "gps", *(f"weather.{name}" for name in _MEASURES)
     )
     speed_before = F.when(~pause_exceeds(3 * MINUTE), plausible("previous.speed"))
     derived = {
-        "speed_change": F.col("speed") - speed_before,
-        "gps_gap": F.col("gps_speed") - plausible("speed"),
+        **{name: _infinite_if_faulty(name, F.col(name)) for name in ("speed", *_MEASURES)},
+        "speed_change": plausible("speed") - speed_before,
+        "gps_gap": _infinite_if_faulty("gps.speed", F.col("gps.speed") - plausible("speed")),
         "movement_gap": hop_speed() - (plausible("speed") + speed_before) / 2,
         "temperature_gap": plausible("temperature") - F.col("fleet_temperature"),
     }
@@ -79,6 +81,16 @@ def tick_features(vehicle: DataFrame, gps: DataFrame, weather: DataFrame) -> Dat
     return features.select(*TICK, *(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in FEATURES))
 
 
+def _as_cause(name: str) -> Column:
+    """A feature's surprise as a value to take the greatest of. Of several fault codes, the earliest feature wins."""
+    size = _clipped(F.abs(name), _LARGEST_DEVIATION / 1000)
+    return F.struct(size.alias("size"), F.lit(-FEATURES.index(name)).alias("rank"), F.lit(name).alias("name"))
+
+
+def _infinite_if_faulty(measure: str, feature: Column) -> Column:
+    return F.when(~is_plausible(measure), math.inf).otherwise(feature)
+
+
 def _fleet_temperature(weather: DataFrame, min_devices: int = 3) -> DataFrame:
     """Each hour's median over devices, where enough of them reported."""
     readings = having(weather, *TICK).where(is_plausible("temperature"))
@@ -94,10 +106,11 @@ def _robustly_scaled(ticks: DataFrame) -> DataFrame:
 
     The unit is the standard deviation of the narrowest normal distribution that covers all the anchors.
     """
-    percentiles = ticks.agg(*(F.percentile_approx(name, _ANCHORS, 1000) for name in FEATURES)).first()
+    finite = (F.when(F.abs(name) < math.inf, F.col(name)) for name in FEATURES)
+    percentiles = ticks.agg(*(F.percentile_approx(values, _ANCHORS, 1000) for values in finite)).first()
     scaled = {}
     for name, found in zip(FEATURES, percentiles):
-        anchors = {share: value for share, value in zip(_ANCHORS, found or ()) if math.isfinite(value)}
+        anchors = dict(zip(_ANCHORS, found or ()))
         median = anchors.pop(0.5, 0.0)
         spread = max(((value - median) / NormalDist().inv_cdf(share) for share, value in anchors.items()), default=0)
         scaled[name] = _clipped((F.col(name) - median) / (spread or 1.0), _LARGEST_DEVIATION)

@@ -13,6 +13,7 @@ from kerbflow.analytics.trips import trip_summaries
 from kerbflow.functions.clock import DAY
 from kerbflow.learning import anomalies, camera_volume, conditions, driving, styles
 from kerbflow.learning.factors import FactorModel
+from kerbflow.operators.dedupe import first_per_tick
 from kerbflow.plans import models
 from kerbflow.plans.index import with_shared_tables
 from kerbflow.schemas import GPS, TICK, VEHICLE, WEATHER
@@ -177,6 +178,9 @@ def test_planted_faults_get_the_highest_scores_and_the_right_cause(spark):
     streams[WEATHER]["b", at(60)] |= {"temperature": 22.0, "humidity": 78}
     streams[WEATHER]["c", at(70)]["temperature"] = -999.0
     streams[VEHICLE]["d", at(199)]["location"] = "(40.0, 0.5)"
+    streams[VEHICLE]["e", at(20)]["speed"] = -1.0
+    streams[VEHICLE]["e", at(40)]["speed"] = float("nan")
+    streams[GPS]["e", at(60)]["speed"] = -1.0
     streams[VEHICLE]["blank", at(0)] = record("blank", at(0))
 
     scores = anomalies.score_ticks(*(frame(spark, stream, rows.values()) for stream, rows in streams.items()))
@@ -187,4 +191,14 @@ def test_planted_faults_get_the_highest_scores_and_the_right_cause(spark):
         ("b", at(60), "humidity"),
         ("c", at(70), "temperature"),
         ("d", at(199), "movement_gap"),
+        ("e", at(20), "speed"),
+        ("e", at(40), "speed"),
+        ("e", at(60), "gps_gap"),
     }
+
+
+def test_every_stored_tick_with_an_impossible_speed_is_flagged_for_it(spark, large_tables):
+    tables = Tables(spark, large_tables)
+    faulty = first_per_tick(tables.vehicle, "speed").where("speed < 0 OR speed > 250")
+    scores = anomalies.score_ticks(tables.vehicle, tables.gps, tables.weather).join(faulty, TICK)
+    assert rows_of(scores.groupBy("is_anomaly", "main_cause").count()) == [(True, "speed", faulty.count())]

@@ -1,77 +1,34 @@
 """Compacting an append-only stream table into day partitions without resent records."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import utc_date
 from kerbflow.schemas import Stream
-from kerbflow.sources import files
-from kerbflow.sources.catalog import location_clause
-from kerbflow.sources.versions import VersionedFolder, read_folders
-
-# How Spark names the partition of a null value.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+from kerbflow.sources.partitioned_table import PartitionedTable, partition_names
 
 
 class DailyDataset:
     """A compacted copy of a stream table, registered in the catalog as ``table``.
 
-    Each record is stored once, with the number of its ``copies`` and its ``first_received_at``. A run
-    writes the days that it touches to new folders and then points the catalog's partitions at them, so
-    readers never see a half-written day and a failed run loses nothing.
+    Each record is stored once, with the number of its ``copies`` and its ``first_received_at``.
     """
 
     def __init__(self, stream: Stream, path: str, table: str):
-        self.fields = list(stream.table_types)
+        self.fields, self.table = list(stream.table_types), table
         columns = ", ".join(f"{name} {kind}" for name, kind in stream.table_types.items())
-        self.runs = VersionedFolder(path, f"{columns}, copies bigint, first_received_at timestamp")
-        self.table = table
+        schema = f"{columns}, copies bigint, first_received_at timestamp"
+        self.days = PartitionedTable(path, table, schema, "event_date", "date")
 
     def compact(self, new_rows: DataFrame, run_no: int) -> None:
         """Fold ``new_rows`` into the days of their event times. Repeating a ``run_no`` changes nothing."""
-        spark = new_rows.sparkSession
         records = new_rows.select(
             *self.fields, F.lit(1).cast("bigint").alias("copies"), F.col("received_at").alias("first_received_at")
         )
-        if stored_days := self.day_folders(spark, before=run_no):
-            touched = [stored_days[day] for day in _days_of(new_rows) if day in stored_days]
-            records = records.unionByName(read_folders(spark, touched, self.runs.schema))
-        merged = records.groupBy(*self.fields).agg(
-            F.sum("copies").alias("copies"), F.min("first_received_at").alias("first_received_at")
-        )
-        # Rebalancing gives a small day one file, and splits a large day over as many tasks as it needs.
-        by_day = merged.withColumn("event_date", utc_date("event_time")).hint("rebalance", "event_date")
-        self.runs.write(by_day, run_no, partition_by=["event_date"])
-        self.register(spark, known_folders=set(stored_days.values()))
-
-    def day_folders(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
-        """The folder that holds each day now, or held it ``before`` a run."""
-        folders = {}
-        for run in self.runs.history(spark, before):
-            for name in files.subfolders(spark, run.path):
-                folders.setdefault(name.removeprefix("event_date="), f"{run.path}/{name}")
-        return folders
-
-    def register(self, spark: SparkSession, known_folders: Collection[str] = ()) -> None:
-        """Point the catalog at each day's current folder. An existing table is spared the ``known_folders``."""
-        if not spark.catalog.tableExists(self.table):
-            known_folders = ()
-            spark.sql(
-                f"CREATE TABLE {self.table} ({self.runs.schema}, event_date date) USING parquet "
-                f"PARTITIONED BY (event_date) {location_clause(spark, self.runs.path)}"
-            )
-        moved = {
-            _partition_clause(day): location_clause(spark, folder)
-            for day, folder in self.day_folders(spark).items()
-            if folder not in known_folders
-        }
-        if moved:
-            additions = " ".join(f"{partition} {location}" for partition, location in moved.items())
-            spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {additions}")
-        for partition, location in moved.items():
-            spark.sql(f"ALTER TABLE {self.table} {partition} SET {location}")
+        stored = self.days.read(new_rows.sparkSession, partition_names(new_rows, utc_date("event_time")), before=run_no)
+        merged = records.unionByName(stored).groupBy(*self.fields)
+        merged = merged.agg(F.sum("copies").alias("copies"), F.min("first_received_at").alias("first_received_at"))
+        self.days.replace(merged.withColumn("event_date", utc_date("event_time")), run_no)
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """For each day: its records, the rows behind them, its devices and the records that came on a later day."""
@@ -85,13 +42,3 @@ class DailyDataset:
                 F.count_if(utc_date("first_received_at") > F.col("event_date")).alias("late_records"),
             )
         )
-
-
-def _partition_clause(day: str) -> str:
-    return "PARTITION (event_date = NULL)" if day == _NO_DAY else f"PARTITION (event_date = '{day}')"
-
-
-def _days_of(rows: DataFrame) -> list[str]:
-    """Partition names of the days in ``rows``; at most one value for each day of the calendar."""
-    days = rows.select(utc_date("event_time").alias("day")).distinct()
-    return [day or _NO_DAY for (day,) in days.select(F.col("day").cast("string")).collect()]

@@ -38,7 +38,7 @@ class DeviceState:
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Apply one batch of :func:`state_updates`."""
         newest = updates.groupBy("device_id").agg(*(F.max(name).alias(name) for name in _PARTS))
-        stored = self.table.read(updates.sparkSession, before=batch_id)
+        stored = self.table.lookup(updates.select("device_id"), before=batch_id)
         both = newest.alias("new").join(stored.alias("old"), "device_id", "left")
         merged = both.select("device_id", *(F.greatest(f"new.{name}", f"old.{name}").alias(name) for name in _PARTS))
         self.table.upsert(merged, batch_id)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.operators.dedupe import having
 from kerbflow.operators.wire import stored_records
 from kerbflow.schemas import VEHICLE
+from kerbflow.scratch import materialize
 from kerbflow.sources.keyed_table import KeyedTable
 
 _VALUES = ["device_id", "event_time", "location", "speed"]
@@ -36,13 +37,11 @@ class VehicleHistory:
     def merge(self, messages: DataFrame) -> None:
         """Merge messages of the vehicle topic. Merging any of them again changes nothing."""
         spark = messages.sparkSession
-        records = stored_records(messages, VEHICLE)
-        stored = self.table.read(spark).select("id", F.struct("*").alias("stored"))
-        unseen = (
-            having(records, "id")
-            .join(stored, "id", "left")
-            .where(F.col("stored.merged_seq").isNull() | (F.col("seq") > F.col("stored.merged_seq")))
-        )
+        records = having(stored_records(messages, VEHICLE), "id").select("id", *_VALUES, "seq", "received_at")
+        records = materialize(records, "delta")
+        stored = self.table.lookup(records.select("id")).select("id", F.struct("*").alias("stored"))
+        is_unseen = F.col("stored.merged_seq").isNull() | (F.col("seq") > F.col("stored.merged_seq"))
+        unseen = records.join(stored, "id", "left").where(is_unseen)
         events = _first_of_each_event(unseen, "topic", carry=["stored"])
         is_new = F.col("stored").isNull()
         changes = events.select(

@@ -32,7 +32,6 @@ class IncidentRegister:
 
     def upsert(self, emergency: DataFrame, delivery_no: int) -> None:
         """Apply a delivery of emergency records. Also fits ``foreachBatch``."""
-        spark = emergency.sparkSession
         reports = having(emergency, *_REPORT_KEY).where(
             F.col("incident_type").isin(*INCIDENT_TYPES) & F.col("status").isin(ACTIVE, RESOLVED)
         )
@@ -44,10 +43,9 @@ class IncidentRegister:
             F.struct("event_time", "seq", "status", "description").alias("last"),
             F.when(F.col("status") == ACTIVE, F.col("event_time")).alias("opened_at"),
         )
-        stored = union_all([self.incidents.read(spark, before=delivery_no), self.report_times.read(spark)])
-        touched = stored.join(reports.select("incident_id").distinct(), "incident_id", "left_semi")
+        ids = reports.select("incident_id")
         merged = (
-            union_all([news, touched])
+            union_all([news, self.incidents.lookup(ids, before=delivery_no), self.report_times.lookup(ids)])
             .groupBy("incident_id")
             .agg(
                 F.min("first").alias("first"),

@@ -1,4 +1,7 @@
-"""Read-only questions about paths on any Hadoop file system."""
+"""Paths and small files on any Hadoop file system."""
+
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -43,6 +46,23 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, hadoop_path = resolve(spark, path)
+    with closing(system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file at a new ``path``. It is written under a hidden name first, so it appears whole."""
+    system, hadoop_path = resolve(spark, path)
+    _, unfinished = resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    with closing(system.create(unfinished, False)) as stream:
+        stream.write(text.encode())
+    if system.exists(hadoop_path) or not system.rename(unfinished, hadoop_path):
+        raise FileExistsError(path)
+
+
 def streamable(spark: SparkSession, path: str) -> str:
     """``path`` as a file stream accepts it. Streams take folders and patterns, but no single file."""
     system, hadoop_path = resolve(spark, path)

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.dedupe import keep_first
 from kerbflow.operators.frames import union_all
-from kerbflow.sources.versions import Version, VersionedFolder
+from kerbflow.operators.membership import join_keys
+from kerbflow.sources import files
+from kerbflow.sources.versions import VersionedFolder
 
 
 class KeyedTable:
-    """A stored table with one row for each value of a non-null key.
+    """A stored table with one row for each value of a non-null key, kept as layers of which the newest counts.
 
-    An upsert writes only the rows it changes. After ``max_changes`` of them, the next one writes a full
-    snapshot, which bounds the work of a reader. Versions before the last two snapshots may be expired.
+    An upsert writes only the rows it changes. Once there are more than ``max_changes`` layers, it also takes in the
+    newest ones, up to the first that is over twice as large as those together. A reader's work is thus bounded, and
+    a large table is rewritten only after changes of half its size.
     """
 
     def __init__(self, path: str, schema: str, key: Sequence[str], max_changes: int = 15):
@@ -24,9 +27,19 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a version."""
-        versions = self._since_snapshot(spark, before)
-        layers = [self.folder.read(spark, [version]) for version in versions]
-        return self._overlay(layers or [self.folder.read(spark, [])])
+        return self._overlay(self._scans(spark, self._layers(spark, before)) or [self.folder.read(spark, [])])
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the rows that match one of ``wanted``, which has some or all of the key columns.
+
+        The layers are filtered by a hash of those columns as they are scanned, so only the matches are shuffled.
+        """
+        spark, digest = wanted.sparkSession, F.xxhash64(*wanted.columns)
+        layers = self._scans(spark, self._layers(spark, before))
+        if not layers:
+            return self.folder.read(spark, [])
+        matches = join_keys(_stacked(layers), digest, wanted.select(digest).distinct(), "semi")
+        return (keep_first(matches, self.key, order="_age") if len(layers) > 1 else matches).select(layers[0].columns)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert ``rows``, whose keys are distinct, over any stored rows with the same key.
@@ -34,29 +47,36 @@ class KeyedTable:
         ``version`` rises from one upsert to the next, like a batch id. Repeating one changes nothing.
         """
         spark = rows.sparkSession
-        earlier = self._since_snapshot(spark, version)
-        if 0 < len(earlier) <= self.max_changes:
-            self.folder.write(rows, version, "changes")
-        else:
-            layers = [rows, *(self.folder.read(spark, [layer]) for layer in earlier)]
-            self.folder.write(self._overlay(layers), version, "snapshot")
+        layers = self._layers(spark, version)
+        sizes, taken = [size for _, size in layers], int(len(layers) > self.max_changes)
+        while 0 < taken < len(layers) and sizes[taken] <= 2 * sum(sizes[:taken]):
+            taken += 1
+
+        def manifest(name: str) -> list:
+            return [(name, files.size_in_bytes(spark, f"{self.folder.path}/{name}")), *layers[taken:]]
+
+        self.folder.write(self._overlay([rows, *self._scans(spark, layers[:taken])]), version, manifest=manifest)
 
     def next_version(self, spark: SparkSession) -> int:
         """The version to give an upsert that has no batch id of its own."""
         return self.folder.next_number(spark)
 
-    def _since_snapshot(self, spark: SparkSession, before: int | None) -> list[Version]:
-        versions = []
-        for version in self.folder.history(spark, before):
-            versions.append(version)
-            if version.kind == "snapshot":
-                break
-        return versions
+    def _layers(self, spark: SparkSession, before: int | None) -> list[tuple[str, int]]:
+        """The name and size of each current layer, newest first."""
+        version = self.folder.newest(spark, before)
+        return version.manifest if version else []
+
+    def _scans(self, spark: SparkSession, layers: Sequence[tuple[str, int]]) -> list[DataFrame]:
+        return [self.folder.read(spark, [name]) for name, _ in layers]
 
     def _overlay(self, newest_first: Sequence[DataFrame]) -> DataFrame:
-        *changes, snapshot = newest_first
+        *changes, oldest = newest_first
         if not changes:
-            return snapshot
-        changed = union_all(layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(changes))
+            return oldest
+        changed = _stacked(changes)
         current = changes[0] if len(changes) == 1 else keep_first(changed, self.key, order="_age")
-        return snapshot.join(changed, self.key, "left_anti").unionByName(current.select(snapshot.columns))
+        return oldest.join(changed, self.key, "left_anti").unionByName(current.select(oldest.columns))
+
+
+def _stacked(newest_first: Sequence[DataFrame]) -> DataFrame:
+    return union_all(layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(newest_first))

@@ -1,13 +1,13 @@
 """Write-once, numbered Parquet folders: what makes a ``foreachBatch`` sink or a rerun harmless.
 
-Nothing is overwritten, renamed or deleted, so this works on object stores and never disturbs a reader.
-One job at a time may write to a folder.
+Nothing is overwritten or deleted, so this works on object stores and never disturbs a reader. One job at a time may
+write to a folder.
 """
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,57 +17,79 @@ from kerbflow.sources import files
 
 
 class Version(NamedTuple):
-    """A finished write."""
+    """A finished write: its number, its folder's ``name`` below the root, and what its writer noted as current."""
 
     number: int
-    kind: str
-    path: str
+    name: str
+    manifest: Any
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
-    """Files at ``<path>/version=<number>/attempt=<kind>-<token>``.
+    """Files at ``<path>/version=<number>/attempt=<token>``, and one small entry per version in ``<path>/_log``.
 
-    Every attempt at a version writes a folder of its own, which counts once it has a ``_SUCCESS`` mark.
+    Every attempt at a version writes a folder of its own. Entries are numbered without gaps, so the newest is found
+    by probing for names, and its manifest tells which folders are current. No step lists all versions.
     """
 
-    path: str
-    schema: str
-
-    def write(self, rows: DataFrame, number: int, kind: str = "rows", partition_by: Sequence[str] = ()) -> Version:
-        """Store ``rows`` as version ``number``, unless that version is already there."""
-        finished = self._finished(rows.sparkSession, number)
-        if finished is not None:
-            return finished
-        path = f"{self.path}/version={number}/attempt={kind}-{uuid.uuid4().hex}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(path)
-        return Version(number, kind, path)
-
-    def history(self, spark: SparkSession, before: int | None = None) -> Iterator[Version]:
-        """The finished versions, newest first; with ``before``, only those with a lower number."""
-        numbers = (int(name.removeprefix("version=")) for name in files.subfolders(spark, self.path))
-        for number in sorted(numbers, reverse=True):
-            if (before is None or number < before) and (version := self._finished(spark, number)):
-                yield version
+    def __init__(self, path: str, schema: str):
+        self.path, self.schema = path, schema
+        self._known_entries = 0
+
+    def write(
+        self,
+        rows: DataFrame,
+        number: int,
+        partition_by: Sequence[str] = (),
+        manifest: Callable[[str], Any] = lambda name: None,
+    ) -> Version:
+        """Store ``rows`` as version ``number``, unless that or a later one is there. ``manifest`` gets the new name."""
+        spark = rows.sparkSession
+        if number < self.next_number(spark):
+            return self.newest(spark, before=number + 1)
+        name = self._finished_attempt(spark, number)
+        if name is None:
+            name = f"version={number}/attempt={uuid.uuid4().hex}"
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+        version = Version(number, name, manifest(name))
+        files.create_text(spark, self._entry(self._count_entries(spark)), json.dumps(version._asdict()))
+        return version
+
+    def newest(self, spark: SparkSession, before: int | None = None) -> Version | None:
+        """The newest version; with ``before``, the newest one with a lower number."""
+        for place in reversed(range(self._count_entries(spark))):
+            version = Version(**json.loads(files.read_text(spark, self._entry(place))))
+            if before is None or version.number < before:
+                return version
+        return None
 
     def next_number(self, spark: SparkSession) -> int:
-        """The number after that of the newest finished version."""
-        newest = next(self.history(spark), None)
+        """The number after that of the newest version."""
+        newest = self.newest(spark)
         return 0 if newest is None else newest.number + 1
 
-    def read(self, spark: SparkSession, versions: Sequence[Version] | None = None) -> DataFrame:
-        """The rows of ``versions`` together; by default those of all finished versions."""
-        paths = [version.path for version in (self.history(spark) if versions is None else versions)]
-        return read_folders(spark, paths, self.schema)
-
-    def _finished(self, spark: SparkSession, number: int) -> Version | None:
-        folder = f"{self.path}/version={number}"
-        for attempt in files.subfolders(spark, folder):
-            if files.exists(spark, f"{folder}/{attempt}/_SUCCESS"):
-                kind = attempt.removeprefix("attempt=").rpartition("-")[0]
-                return Version(number, kind, f"{folder}/{attempt}")
-        return None
+    def read(self, spark: SparkSession, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the named folders together; by default those of all versions."""
+        if names is None and self._count_entries(spark):
+            names = [name for (name,) in spark.read.schema("name string").json(f"{self.path}/_log/entries").collect()]
+        return read_folders(spark, [f"{self.path}/{name}" for name in names or ()], self.schema)
+
+    def _entry(self, place: int) -> str:
+        return f"{self.path}/_log/entries/{place}.json"
+
+    def _count_entries(self, spark: SparkSession) -> int:
+        """Gallop on from the entries known so far: one probe if nothing is new, and about 2 log n after a restart."""
+        step = 1
+        while files.exists(spark, self._entry(self._known_entries + step - 1)):
+            self._known_entries, step = self._known_entries + step, 2 * step
+        while step := step // 2:
+            self._known_entries += step * files.exists(spark, self._entry(self._known_entries + step - 1))
+        return self._known_entries
+
+    def _finished_attempt(self, spark: SparkSession, number: int) -> str | None:
+        """An attempt that wrote all its rows, but failed before its entry was logged."""
+        attempts = (f"version={number}/{name}" for name in files.subfolders(spark, f"{self.path}/version={number}"))
+        return next((name for name in attempts if files.exists(spark, f"{self.path}/{name}/_SUCCESS")), None)
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:

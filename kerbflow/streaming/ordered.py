@@ -31,41 +31,55 @@ from kerbflow.sources.versions import VersionedFolder
 from kerbflow.streaming.runs import StreamRun
 
 
-class OrderedJob(ABC):
-    """The bookkeeping that these jobs share. A subclass says what to emit and what to remember."""
+class ReleasingJob(ABC):
+    """A job that turns each batch of released rows into one version of its output."""
 
     output_schema: str
-    memory_schema: str
-    memory_key: str
 
     def __init__(self, run: StreamRun):
         self.run = run
         self.output = VersionedFolder(run.layout.data, self.output_schema)
-        self.memory = KeyedTable(f"{run.layout.checkpoint}/memory", self.memory_schema, [self.memory_key])
 
     @abstractmethod
-    def emit(self, released: DataFrame, memory: DataFrame) -> DataFrame:
-        """The output for a batch of released rows, given the memory from before them."""
-
-    @abstractmethod
-    def remember(self, released: DataFrame, emitted: DataFrame) -> DataFrame:
-        """The rows of the memory that the batch adds or replaces."""
+    def absorb(self, released: DataFrame, batch_id: int) -> None:
+        """Write what follows from a stored, non-empty batch."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch's output, then its memory."""
-        spark = batch.sparkSession
+        """Handle one batch of the stream."""
         # Every use of the batch itself would run the stateful step again.
         with materialized(batch, "released") as released:
             if not released.isEmpty():
-                emitted = self.emit(released, self.memory.read(spark, before=batch_id))
-                written = self.output.read(spark, [self.output.write(emitted, batch_id)])
-                self.memory.upsert(self.remember(released, written), batch_id)
+                self.absorb(released, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All that the job has emitted."""
         return self.output.read(spark)
 
 
+class OrderedJob(ReleasingJob):
+    """A job that also keeps a memory. A subclass says what to emit and what to remember."""
+
+    memory_schema: str
+    memory_key: str
+
+    def __init__(self, run: StreamRun):
+        super().__init__(run)
+        self.memory = KeyedTable(f"{run.layout.checkpoint}/memory", self.memory_schema, [self.memory_key])
+
+    @abstractmethod
+    def emit(self, released: DataFrame, memory: DataFrame) -> DataFrame:
+        """The output for a batch of released rows, given what was remembered of their keys before them."""
+
+    @abstractmethod
+    def remember(self, released: DataFrame, emitted: DataFrame) -> DataFrame:
+        """The rows of the memory that the batch adds or replaces."""
+
+    def absorb(self, released: DataFrame, batch_id: int) -> None:
+        memory = self.memory.lookup(released.select(self.memory_key), before=batch_id)
+        version = self.output.write(self.emit(released, memory), batch_id)
+        self.memory.upsert(self.remember(released, self.output.read(released.sparkSession, [version.name])), batch_id)
+
+
 class LatestWeather(OrderedJob):
     """Attach to each vehicle record the latest weather of its device, however old: a live as-of join."""
 

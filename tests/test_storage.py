@@ -1,5 +1,6 @@
 """The catalog, the warehouse loads and the stored tables, above all under repeats and failures."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,6 +18,7 @@ from kerbflow.reporting import WAREHOUSE_TABLE, export_enriched, load_enriched,
 from kerbflow.schemas import EMERGENCY, ENRICHED_DATASET, MESSAGE_SCHEMA, VEHICLE, WEATHER
 from kerbflow.scratch import materialized, shared_folder
 from kerbflow.session import sql_options
+from kerbflow.sources import files
 from kerbflow.sources.catalog import create_database, describe_tables, query_lake, register_dataset, register_lake
 from kerbflow.sources.keyed_table import KeyedTable
 from kerbflow.sources.lake import append_lake, read_lake
@@ -130,19 +132,52 @@ def test_keyed_table_follows_a_dictionary_through_snapshots_replays_and_failed_w
     assert {Path(name).parts[-3] for name in table.read(spark).inputFiles()} == {"version=3", "version=4"}
 
 
+def test_small_upserts_neither_shuffle_nor_rewrite_a_large_table(spark, tmp_path, capsys):
+    table = KeyedTable(str(tmp_path), "id bigint, value bigint", ["id"], max_changes=2)
+    table.upsert(spark.range(100_000).withColumn("value", F.xxhash64("id")), 0)
+    for version in range(1, 7):
+        table.upsert(spark.range(version, numPartitions=1).withColumn("value", F.lit(version).cast("bigint")), version)
+    assert "version=0" in {Path(name).parts[-3] for name in table.read(spark).inputFiles()}
+    with sql_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.lookup(spark.range(2))
+        assert_same_rows(found, [(0, 6), (1, 6)])
+        found.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert plan.count("- Exchange") == 1
+    assert plan.index("- Exchange") < plan.index("BroadcastHashJoin") < plan.index("Scan")
+
+
+def test_a_batch_asks_the_file_system_no_more_often_as_versions_pile_up(spark, tmp_path, monkeypatch):
+    asked, resolve, calls = [], files.resolve, {}
+    monkeypatch.setattr(files, "resolve", lambda *arguments: asked.append(arguments) or resolve(*arguments))
+    for count in (3, 2_000):
+        entries = tmp_path / f"{count}/_log/entries"
+        entries.mkdir(parents=True)
+        for number in range(count):
+            (entries / f"{number}.json").write_text(json.dumps({"number": number, "name": "made up", "manifest": []}))
+        table = KeyedTable(str(tmp_path / str(count)), "n int", ["n"])
+        asked.clear()
+        assert table.next_version(spark) == count and len(asked) < 25
+        asked.clear()
+        table.upsert(numbers(spark, 1), count)
+        assert rows_of(table.read(spark)) == [(1,)]
+        calls[count] = len(asked)
+    assert calls[3] == calls[2_000]
+
+
 def test_compaction_rewrites_only_the_days_it_touches(spark, tmp_path, database):
     create_database(spark, database, str(tmp_path))
     daily = DailyDataset(VEHICLE, str(tmp_path / "daily"), f"{database}.daily")
     sunday, monday, untimed = record("a", at()), record("a", at(1440)), record("a", None)
     daily.compact(frame(spark, VEHICLE, [sunday, sunday, monday, untimed]), run_no=0)
-    folders = daily.day_folders(spark)
+    folders = daily.days.folders(spark)
 
     late = [row | {"received_at": at(3000)} for row in (sunday, untimed, record("b", at(1)))]
     for _ in range(2):
         daily.compact(frame(spark, VEHICLE, late), run_no=1)
         expected = [(date(2025, 5, 4), 2, 4, 2, 1), (date(2025, 5, 5), 1, 1, 1, 0), (None, 1, 2, 1, 0)]
         assert_same_rows(daily.summary(spark), expected)
-    assert [day for day, folder in daily.day_folders(spark).items() if folder == folders[day]] == ["2025-05-05"]
+    assert [day for day, folder in daily.days.folders(spark).items() if folder == folders[day]] == ["2025-05-05"]
 
     # Reading one day must not open the files of another, so spoiling those does no harm.
     (monday_file,) = Path(folders["2025-05-05"]).glob("*.parquet")

@@ -34,7 +34,12 @@ def position(owner: Column | str | None = None) -> Position:
 def coordinates(location: Column | str) -> Position:
     """Read ``"(latitude, longitude)"``. A piece that is absent or no number is null; NaN stays NaN."""
     pieces = F.split(F.replace(F.replace(location, F.lit("(")), F.lit(")")), ",")
-    return Position(F.get(pieces, 0).try_cast("double"), F.get(pieces, 1).try_cast("double"))
+    return Position(_decimal_number(F.get(pieces, 0)), _decimal_number(F.get(pieces, 1)))
+
+
+def _decimal_number(text: Column) -> Column:
+    """A cast alone would also take Java's literals, such as 52.5d, 1f and 0x1p3."""
+    return F.when(~text.rlike(r"^[\s\d.eE+-]*+[dDfFxX]"), text.try_cast("double"))
 
 
 def is_on_globe(point: Position) -> Column:

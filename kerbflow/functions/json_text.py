@@ -5,14 +5,7 @@ import secrets
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_READ_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "timeZone": "UTC",
-    # Spelt out because the lenient default completes a bare time of day with today's date.
-    "timestampFormat": "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
-    "enableDateTimeParsingFallback": "false",
-}
+_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -23,6 +16,11 @@ _WRITE_OPTIONS = {
 END_FIELD = "_end"
 _END_MARK = secrets.token_hex(8)
 
+_USUAL_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?\z"
+_ISO_TIME = r"^(?!0000)(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d{1,9})?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+# The epoch seconds of the years 1 to 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def parse_values(message: Column | str, object_type: str) -> Column:
     """Parse a message as a list of JSON objects that is closed by an end mark.
@@ -41,6 +39,40 @@ def sole_object(values: Column) -> Column:
     return F.when(F.get(values, 1)[END_FIELD] == _END_MARK, F.get(values, 0))
 
 
+def strict_time(text: str, message: str, field: str) -> Column:
+    """The time in ``field`` of a message, which was parsed into the column ``text`` as a string.
+
+    It is ISO-8601, in UTC unless it has an offset, or an unquoted integer of epoch seconds. Anything else is null.
+    """
+
+    def part(group: int, default: str) -> str:
+        return f"coalesce(nullif(regexp_extract({text}, r'{_ISO_TIME}', {group}), ''), '{default}')"
+
+    spelt_out = f"concat({part(1, '')}, 'T', {part(2, '00:00')}, {part(3, ':00')}, {part(4, 'Z')})"
+    return F.expr(f"""
+        CASE
+            WHEN {text} RLIKE r'{_USUAL_TIME}' THEN try_cast({text} || 'Z' AS timestamp)
+            WHEN {text} RLIKE r'{_ISO_TIME}' THEN try_cast({spelt_out} AS timestamp)
+            WHEN {text} = {_number_in(message, field)}
+                AND try_cast({text} AS bigint) BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}
+                THEN timestamp_seconds(try_cast({text} AS bigint))
+        END
+    """)
+
+
+def text_as_sent(text: str, message: str, field: str) -> Column:
+    """The string ``field`` of a message, parsed into the column ``text``. The parser would turn 1.50 into 1.5."""
+    sent = _number_in(message, field)
+    respelt = rf"{text} BETWEEN '-' AND ':' AND contains({text}, '.') AND {text} RLIKE r'^-?\d+\.[\dE-]+\z'"
+    return F.expr(f"if({respelt} AND try_cast({sent} AS double) = try_cast({text} AS double), {sent}, {text})")
+
+
+def _number_in(message: str, field: str) -> str:
+    """SQL for the spelling of the last unquoted number that a message gives for ``field``."""
+    numbers = rf"""regexp_extract_all(CAST({message} AS string), r'"\Q{field}\E"\s*:\s*(-?\d[\d.eE+-]*)')"""
+    return f"try_element_at({numbers}, -1)"
+
+
 def encode_object(record: Column) -> Column:
     """A struct as UTF-8 JSON, with null fields written out and times to the microsecond, in UTC."""
     return F.to_json(record, _WRITE_OPTIONS).cast("binary")

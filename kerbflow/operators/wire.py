@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from kerbflow.functions.json_text import END_FIELD, encode_object, parse_values, sole_object
+from kerbflow.functions.json_text import END_FIELD, encode_object, parse_values, sole_object, strict_time, text_as_sent
 from kerbflow.operators.frames import union_all, with_pinned_columns
 from kerbflow.operators.telemetry import DEFAULT_WATERMARK, parse_location, with_event_time
 from kerbflow.schemas import DEFAULT_TOPICS, STREAMS, Stream, with_table_names, with_wire_names
@@ -16,9 +17,24 @@ def with_object(messages: DataFrame, schema: str | None = None, column: str = "m
 
     It is a struct with the fields of ``schema``, or without a schema a map of all fields as text.
     """
-    object_type = "map<string, string>" if schema is None else f"struct<{schema}, {END_FIELD} string>"
+    fields = StructType.fromDDL(schema).fields if schema else []
+    as_parsed = ", ".join(f"{field.name} {_parsed_type(field)}" for field in fields)
+    object_type = f"struct<{as_parsed}, {END_FIELD} string>" if schema else "map<string, string>"
     parsed = with_pinned_columns(messages, {"record": parse_values(column, object_type)})
-    return parsed.withColumn("record", sole_object(F.col("record")))
+    parsed = parsed.withColumn("record", sole_object(F.col("record")))
+    if not schema:
+        return parsed
+    finished = F.struct(*(_finished(field, column).alias(field.name) for field in fields))
+    return with_pinned_columns(parsed, {"record": F.when(F.col("record").isNotNull(), finished)})
+
+
+def _parsed_type(field: StructField) -> str:
+    return "string" if field.dataType == TimestampType() else field.dataType.simpleString()
+
+
+def _finished(field: StructField, message: str) -> Column:
+    finish = {TimestampType(): strict_time, StringType(): text_as_sent}.get(field.dataType)
+    return finish(f"record.{field.name}", message, field.name) if finish else F.col(f"record.{field.name}")
 
 
 def decode_json(messages: DataFrame, schema: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -27,20 +43,20 @@ def decode_json(messages: DataFrame, schema: str, keep: Sequence[str] = ()) -> D
     No message is lost. A missing or mistyped field is null and spares the others, and anything but a
     whole UTF-8 JSON object gives a record of nulls.
     """
-    return with_object(messages, schema).select(*keep, "record.*").drop(END_FIELD)
+    return with_object(messages, schema).select(*keep, "record.*")
+
+
+def typed_records(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Decode the fields that ``types`` names as the lake stores them, with coordinates in place of a location."""
+    records = decode_json(messages, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+    return parse_location(records) if "location" in types else records
 
 
 def typed_stream(
-    messages: DataFrame, stream: Stream, delay: str = DEFAULT_WATERMARK, fields: Sequence[str] | None = None
+    messages: DataFrame, stream: Stream, delay: str = DEFAULT_WATERMARK, added_fields: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Decode the messages of one topic as the lake stores them: typed, watermarked, with coordinates.
-
-    With ``fields``, only those are read out of the JSON.
-    """
-    types = stream.wire_types
-    schema = ", ".join(f"{name} {types[name]}" for name in fields or types)
-    records = with_event_time(decode_json(messages, schema), delay, "timestamp")
-    return parse_location(records) if "location" in records.columns else records
+    """All :func:`typed_records` of one topic, with any ``added_fields`` and a watermark."""
+    return with_event_time(typed_records(messages, stream.wire_types | dict(added_fields or {})), delay, "timestamp")
 
 
 def stored_records(messages: DataFrame, stream: Stream) -> DataFrame:

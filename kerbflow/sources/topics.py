@@ -4,25 +4,39 @@ Both transports give messages the columns of :data:`kerbflow.schemas.MESSAGE_SCH
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbflow.operators.wire import encode_messages
-from kerbflow.schemas import MESSAGE_SCHEMA, Stream
+from kerbflow.operators.wire import encode_messages, route_topics
+from kerbflow.schemas import DEFAULT_TOPICS, MESSAGE_SCHEMA, Stream
 from kerbflow.sources import files
+from kerbflow.streaming.control import DEFAULT_TRIGGER, start_stream
+
+# Room for the partitions of a Kafka topic within ``seq``, which leaves 47 bits for the offset.
+MAX_PARTITIONS = 2**16
 
 
 @dataclass(frozen=True)
 class MessageFolder:
-    """A message log in Parquet: an export of the broker's log, or a stand-in where there is no broker."""
+    """A message log in Parquet: an export of the broker's log, or a stand-in where there is no broker.
+
+    With ``max_batch_bytes``, a stream takes about so many bytes of files per batch instead of all that are there.
+    """
 
     path: str
+    max_batch_bytes: int | None = None
+
+    def bounded(self, max_batch_bytes: int) -> "MessageFolder":
+        """This log for a job without state, which can work through a backlog in many batches."""
+        return replace(self, max_batch_bytes=max_batch_bytes)
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         """Stream the messages of ``topics``, or of all topics, from the earliest on."""
-        messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(files.streamable(spark, self.path))
+        bound = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+        messages = spark.readStream.options(**bound).schema(MESSAGE_SCHEMA).parquet(files.streamable(spark, self.path))
         return messages if topics is None else messages.where(F.col("topic").isin(*topics))
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -33,6 +47,10 @@ class MessageFolder:
         """Append ``messages`` to the log."""
         messages.write.mode("append").parquet(self.path)
 
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream of messages exactly once. It must be the log's only writer."""
+        return messages.writeStream.format("parquet").option("path", self.path)
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
@@ -44,6 +62,10 @@ class KafkaBroker:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def bounded(self, max_batch_bytes: int) -> "KafkaBroker":
+        """This cluster for a job without state. Kafka counts messages, which are taken to have a kilobyte each."""
+        return replace(self, options={"maxOffsetsPerTrigger": str(max(max_batch_bytes // 1024, 1)), **self.options})
+
     def subscription(self, topics: Sequence[str] | None = None) -> dict[str, str]:
         """Connector options that read ``topics``, or all but Kafka's own, from the earliest offset."""
         choice = {"subscribePattern": "[^_].*"} if topics is None else {"subscribe": ",".join(topics)}
@@ -61,6 +83,10 @@ class KafkaBroker:
         """Send each message to the topic that it names. Kafka delivery is at least once."""
         to_kafka_records(messages).write.save(format="kafka", **self._connection())
 
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that sends a stream of messages, at least once."""
+        return to_kafka_records(messages).writeStream.format("kafka").options(**self._connection())
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -69,10 +95,10 @@ Transport = MessageFolder | KafkaBroker
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Connector rows as messages. ``seq`` is the offset, so it orders the messages of one partition."""
-    return records.select("offset", "topic", "key", "value", "timestamp").toDF(
-        "seq", "topic", "msg_key", "msg_value", "received_at"
-    )
+    """Connector rows as messages. ``seq`` is unique within a topic, and orders the messages of each partition."""
+    seq = F.col("offset") * MAX_PARTITIONS + F.col("partition")
+    messages = records.select(seq, "topic", "key", "value", "timestamp")
+    return messages.toDF("seq", "topic", "msg_key", "msg_value", "received_at")
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -88,3 +114,15 @@ def read_topic(spark: SparkSession, source: Transport, topic: str) -> DataFrame:
 def publish_topic(records: DataFrame, sink: Transport, stream: Stream, topic: str | None = None) -> None:
     """Send stored records of ``stream`` as JSON messages keyed by event id."""
     sink.publish(encode_messages(records, stream, topic))
+
+
+def start_publishing(
+    streams: Mapping[str, DataFrame],
+    sink: Transport,
+    checkpoint: str,
+    topics: Mapping[str, str] = DEFAULT_TOPICS,
+    trigger: str | None = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Start sending streams of records, given by dataset, to their topics. A failed delivery fails the query."""
+    messages = route_topics(streams, topics)
+    return start_stream(messages.sparkSession, sink.stream_writer(messages), checkpoint, trigger)

@@ -6,11 +6,20 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.operators.wire import decode_json, route_topics, typed_stream
-from kerbflow.plans.ingest import publish_vehicle_topic
+from kerbflow.operators.dedupe import drop_resent, latest_row
+from kerbflow.operators.wire import decode_json, route_topics, stored_records, typed_stream
+from kerbflow.plans.ingest import publish_vehicle_topic, stream_publish_topics
+from kerbflow.plans.replay import TABLE_CUT_OFF
 from kerbflow.schemas import GPS, MESSAGE_SCHEMA, STREAMS, VEHICLE
 from kerbflow.sources.tables import Tables
-from kerbflow.sources.topics import KafkaBroker, MessageFolder, from_kafka_records, publish_topic, to_kafka_records
+from kerbflow.sources.topics import (
+    MAX_PARTITIONS,
+    KafkaBroker,
+    MessageFolder,
+    from_kafka_records,
+    publish_topic,
+    to_kafka_records,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.records import at, frame, message, record
 
@@ -41,6 +50,9 @@ def test_a_bad_field_spares_the_others(spark):
         b'{"n": 3000000000, "x": {"deep": [1]}, "id": true}': ("true", None, None, None),
         b'{"id": [1,2], "time": "soon"}': ("[1,2]", None, None, None),
         b'{"ID": "a", "unknown": 1}': NOTHING,
+        b'{"id": 1.50, "x": 1.50}': ("1.50", None, 1.5, None),
+        b'{"id" : 1e3}': ("1e3", None, None, None),
+        b'{"id": "1.5", "deep": {"id": 2.50}}': ("1.5", None, None, None),
     }
     assert decoded(spark, cases) == list(cases.values())
 
@@ -57,6 +69,11 @@ def test_times_are_iso_or_epoch_seconds_and_default_to_utc(spark):
         1746439200.5: None,
         "10:00:00": None,
         "2025-02-30T10:00:00": None,
+        "2025-05-05": datetime(2025, 5, 5),
+        -1: datetime(1969, 12, 31, 23, 59, 59),
+        "2025-05-0510:00:00": None,
+        "2025-05-05T10:00:00ZZ": None,
+        1746439200000000: None,
     }
     assert [row[3] for row in decoded(spark, [{"time": text} for text in cases])] == list(cases.values())
 
@@ -108,5 +125,29 @@ def test_kafka_rows_map_to_messages_and_back(spark):
     connector_schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = from_kafka_records(frame(spark, connector_schema, [(b"k", b"{}", "t", 0, 41, at())]))
     assert messages.dtypes == frame(spark, MESSAGE_SCHEMA, []).dtypes
-    assert rows_of(messages) == [(41, "t", b"k", b"{}", at())]
+    assert rows_of(messages) == [(41 * MAX_PARTITIONS, "t", b"k", b"{}", at())]
     assert to_kafka_records(messages).first().asDict() == {"topic": "t", "key": b"k", "value": b"{}"}
+
+
+def test_equal_offsets_in_several_partitions_stay_different_messages(spark):
+    connector_schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    places = [(0, 8), (0, 7), (1, 7), (2, 7)]
+    rows = [(None, b'{"speed": %d}' % offset, "t", partition, offset, at()) for partition, offset in places]
+    records = stored_records(from_kafka_records(frame(spark, connector_schema, rows)), VEHICLE)
+    assert records.select("seq").distinct().count() == drop_resent(records, "speed").count() == 4
+    assert latest_row(records).first().speed == 8
+
+
+def test_java_literals_are_no_coordinates(spark):
+    texts = ["(52.5d, 1f)", "(0x1p3, 1e1D)", "(1e1, -Infinity)"]
+    messages = frame(spark, MESSAGE_SCHEMA, [message("t", {"location": text}) for text in texts])
+    expected = [(None, None), (None, None), (10.0, float("-inf"))]
+    assert rows_of(typed_stream(messages, VEHICLE).select("latitude", "longitude")) == expected
+
+
+def test_a_restarted_publisher_sends_what_a_batch_would_send(spark, awkward_tables):
+    expected = route_topics(Tables(spark, awkward_tables).by_dataset()).withColumn(
+        "run_no", 1 + (F.col("received_at") >= TABLE_CUT_OFF).cast("int")
+    )
+    columns = "topic", "seq", "run_no", "CAST(msg_key AS string)", "CAST(msg_value AS string)"
+    assert_same_rows(stream_publish_topics(spark, awkward_tables).selectExpr(*columns), expected.selectExpr(*columns))

@@ -1,14 +1,13 @@
 """The stateful streaming jobs, each run over the stored tables as one backlog until it has drained."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbflow.operators.dedupe import having
 from kerbflow.plans.replay import backlog_run
-from kerbflow.schemas import TICK
-from kerbflow.sources.tables import Tables
+from kerbflow.sources.tables import MESSAGE_LOG, Tables
+from kerbflow.sources.topics import MessageFolder
 from kerbflow.streaming.control import supervise
 from kerbflow.streaming.live_jobs import LIVE_JOBS
+from kerbflow.streaming.monitoring import TopicHealth
 
 
 def stream_drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +27,15 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a device's emergency heartbeat stops for more than five minutes."""
+    return _drain(Tables(spark, data_dir), "silences")
+
+
+def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor each topic's throughput, unreadable and late messages and lag, every two minutes of arrivals."""
     tables = Tables(spark, data_dir)
-    input_end = having(tables.emergency, *TICK).agg(F.unix_micros(F.max("event_time"))).first()[0]
-    return _drain(tables, "silences", input_end_micros=input_end)
+    monitor = TopicHealth(backlog_run(tables, "topic_health", [MESSAGE_LOG]))
+    supervise([monitor.start(MessageFolder(tables.path(MESSAGE_LOG)).subscribe(spark))])
+    return monitor.read(spark)
 
 
 def stream_enrich_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +68,8 @@ def stream_destination_crossings(spark: SparkSession, data_dir: str) -> DataFram
     return _drain(Tables(spark, data_dir), "crossings")
 
 
-def _drain(tables: Tables, dataset: str, **options) -> DataFrame:
+def _drain(tables: Tables, dataset: str) -> DataFrame:
     job = LIVE_JOBS[dataset]
-    run = backlog_run(tables, dataset, job.inputs)
-    supervise([job.start(tables.read_stream, run, **options)])
+    run = backlog_run(tables, dataset, [stream.dataset for stream in job.inputs])
+    supervise([job.start(tables.read_stream, run)])
     return job.output(tables.spark, run)

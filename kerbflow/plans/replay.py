@@ -2,21 +2,24 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.skew import Lanes
-from kerbflow.schemas import Stream
 from kerbflow.scratch import scratch_folder
 from kerbflow.session import run_together
 from kerbflow.sources.catalog import create_database
 from kerbflow.sources.lake import lake_layout
 from kerbflow.sources.tables import MESSAGE_LOG, Tables
 from kerbflow.sources.topics import MessageFolder
-from kerbflow.streaming.ingest import IngestSettings, sized_for_backlog
+from kerbflow.streaming.clock_shift import shift_forward
+from kerbflow.streaming.control import supervise
+from kerbflow.streaming.ingest import IngestSettings, sized_for_backlog, start_ingest
 from kerbflow.streaming.runs import StreamRun
 
 # Arrival times at which a replay is interrupted by default: in the last evening rush of the stream
@@ -24,10 +27,14 @@ from kerbflow.streaming.runs import StreamRun
 TABLE_CUT_OFF = datetime(2025, 5, 4, 17, 30, tzinfo=UTC)
 LOG_CUT_OFF = datetime(2025, 5, 6, 17, 30, tzinfo=UTC)
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-def deliveries(cut_off: datetime) -> list[Column]:
-    """Conditions that split rows into those that arrived before ``cut_off`` and the rest."""
-    return [F.col("received_at") < cut_off, F.col("received_at") >= cut_off]
+
+def deliveries(*cut_offs: datetime) -> list[Column]:
+    """Conditions that split rows by their arrival: before the first of the rising ``cut_offs``, and from each on."""
+    arrival = F.col("received_at")
+    between = [(arrival >= start) & (arrival < end) for start, end in pairwise(cut_offs)]
+    return [arrival < cut_offs[0], *between, arrival >= cut_offs[-1]]
 
 
 def deliver(tables: Tables, inbox: Tables, names: Sequence[str], cut_off: datetime) -> Iterator[int]:
@@ -38,11 +45,10 @@ def deliver(tables: Tables, inbox: Tables, names: Sequence[str], cut_off: dateti
         yield number
 
 
-def backlog_run(tables: Tables, dataset: str, streams: Sequence[Stream]) -> StreamRun:
-    """Settings for a job that takes the stored ``streams`` as one backlog, drains its state and stops."""
-    spark, names = tables.spark, [stream.dataset for stream in streams]
-    size = tables.size_in_bytes(*names)
-    lanes = Lanes(backlog=[tables.read(name) for name in names])
+def backlog_run(tables: Tables, dataset: str, names: Sequence[str]) -> StreamRun:
+    """Settings for a job that takes the named tables as one backlog, drains its state and stops."""
+    spark, size = tables.spark, tables.size_in_bytes(*names)
+    lanes = Lanes(backlog=[shift_forward(tables.read(name)) for name in names])
     run = StreamRun(lake_layout(scratch_folder(spark, "lake"), dataset), trigger=None, backlog_bytes=size, lanes=lanes)
     run.close_input(spark)
     return run
@@ -55,6 +61,21 @@ def backlog_ingest(tables: Tables, inbox: Tables | None = None, **options) -> In
     return sized_for_backlog(tables.spark, settings, MessageFolder(tables.path(MESSAGE_LOG)))
 
 
+def enrich_in_two_runs(tables: Tables, cut_off: datetime, **options) -> Iterator[IngestSettings]:
+    """Ingest the message log up to ``cut_off`` and, after a restart, the rest. Yields the settings after each run.
+
+    If a silent topic kept the first run from setting a watermark, the second one resumes from the epoch.
+    """
+    inbox = new_inbox(tables.spark)
+    settings = backlog_ingest(tables, inbox, **options)
+    for _ in deliver(tables, inbox, [MESSAGE_LOG], cut_off):
+        enrichment, *others = start_ingest(tables.spark, settings)
+        supervise([enrichment, *others])
+        yield settings
+        if enrichment.lastProgress.eventTime.get("watermark", "").startswith(_EPOCH.date().isoformat()):
+            settings = replace(settings, joins_after=_EPOCH)
+
+
 def new_inbox(spark: SparkSession) -> Tables:
     """An empty folder of tables to :func:`deliver` to."""
     return Tables(spark, scratch_folder(spark, "inbox"))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kerbflow.sources import files
 from kerbflow.streaming.control import DEFAULT_TRIGGER, start_stream
@@ -53,7 +54,7 @@ def append_lake(rows: DataFrame, root: str, name: str, partition_by: Sequence[st
     rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def read_lake(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+def read_lake(spark: SparkSession, root: str, name: str, schema: StructType | str | None = None) -> DataFrame:
     """Scan a dataset. Of one that a stream writes, only the files committed by now are read.
 
     A ``schema`` saves inferring one. A column of it that the files lack is null.

@@ -102,3 +102,10 @@ def supervise(queries: Sequence[StreamingQuery]) -> None:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all the input that is there now."""
+    # The first wait may end on a look at the source that began before the input was complete.
+    query.processAllAvailable()
+    query.processAllAvailable()

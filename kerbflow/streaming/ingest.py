@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from kerbflow.functions.clock import utc_date
 from kerbflow.operators import skew
 from kerbflow.operators.joins import enrich_exact
 from kerbflow.operators.skew import ONE_LANE, Lanes
-from kerbflow.operators.telemetry import DEFAULT_WATERMARK
-from kerbflow.operators.wire import stored_records, typed_stream
+from kerbflow.operators.telemetry import DEFAULT_WATERMARK, with_event_time
+from kerbflow.operators.wire import stored_records, typed_records, typed_stream
 from kerbflow.schemas import (
     EMERGENCY,
     ENRICHED_DATASET,
@@ -26,9 +27,10 @@ from kerbflow.schemas import (
 )
 from kerbflow.session import run_together, sql_options
 from kerbflow.sources import files
-from kerbflow.sources.lake import Layout, append_lake, lake_layout, write_lake
+from kerbflow.sources.lake import Layout, append_lake, lake_layout, list_datasets, read_lake, write_lake
 from kerbflow.sources.tables import Tables
 from kerbflow.sources.topics import MessageFolder, Transport, read_topic
+from kerbflow.streaming.clock_shift import shift_back, shift_forward
 from kerbflow.streaming.control import DEFAULT_TRIGGER, start_together, state_options, supervise
 
 TOPIC_DATASETS = tuple(stream.dataset for stream in STREAMS)
@@ -57,6 +59,10 @@ class IngestSettings:
         lanes: How the enrichment splits an instant that holds a large part of the messages.
         partition_by_day: Whether to add an ``event_date`` partition to every dataset.
         backlog_bytes: Size of the input if it is a finite backlog; sizes the join state.
+        max_batch_bytes: How much input a per-topic stream takes in one batch, and so the most that a failure
+            repeats. The enrichment has no such bound, as it would make the rest of a backlog late.
+        added_fields: Further fields of every topic and their types. They may be added between two runs.
+        joins_after: If given, the enrichment leaves out event times up to this one.
     """
 
     source: Transport
@@ -69,6 +75,9 @@ class IngestSettings:
     lanes: Lanes = ONE_LANE
     partition_by_day: bool = False
     backlog_bytes: int | None = None
+    max_batch_bytes: int = 256 * 2**30
+    added_fields: Mapping[str, str] = field(default_factory=dict)
+    joins_after: datetime | None = None
 
     def __post_init__(self):
         unknown = (set(self.datasets) - set(ALL_DATASETS)) | (set(self.topics) - set(TOPIC_DATASETS))
@@ -82,10 +91,19 @@ class IngestSettings:
     def partition_by(self) -> list[str]:
         return ["event_date"] if self.partition_by_day else []
 
+    @property
+    def join_keys(self) -> list[str]:
+        return ["device_id"] if self.match_devices else []
+
+    @property
+    def bounded_source(self) -> Transport:
+        return self.source.bounded(self.max_batch_bytes)
+
 
 def start_ingest(spark: SparkSession, settings: IngestSettings) -> list[StreamingQuery]:
     """Start one query for each dataset. Each resumes from its own checkpoint."""
-    datasets = _datasets(settings, partial(read_topic, spark, settings.source))
+    datasets = {ENRICHED_DATASET: enriched_stream(spark, settings)} if ENRICHED_DATASET in settings.datasets else {}
+    datasets |= _topic_datasets(settings, partial(read_topic, spark, settings.bounded_source))
     with sql_options(spark, state_options(spark, settings.backlog_bytes)):
         return start_together(
             write_lake(rows, lake_layout(settings.lake_root, name), settings.trigger, settings.partition_by)
@@ -99,9 +117,10 @@ def run_ingest(spark: SparkSession, settings: IngestSettings) -> None:
 
 
 def enriched_stream(spark: SparkSession, settings: IngestSettings) -> DataFrame:
-    """The enriched records as a stream, for sinks other than the lake."""
-    only_enriched = replace(settings, datasets=[ENRICHED_DATASET])
-    return _datasets(only_enriched, partial(read_topic, spark, settings.source))[ENRICHED_DATASET]
+    """The enriched records as a stream, for the lake or any other sink."""
+    sides = _enrichment_sides(settings, partial(read_topic, spark, settings.source))
+    watched = [with_event_time(shift_forward(side), settings.watermark) for side in sides]
+    return _as_enriched_dataset(shift_back(enrich_exact(*watched, settings.join_keys, settings.lanes)), settings)
 
 
 def record_stream(spark: SparkSession, settings: IngestSettings, stream: Stream) -> DataFrame:
@@ -115,7 +134,8 @@ def start_archive(spark: SparkSession, settings: IngestSettings, tables: Tables)
     def start(stream: Stream) -> StreamingQuery:
         checkpoint = lake_layout(settings.lake_root, f"archive_{stream.dataset}").checkpoint
         layout = Layout(tables.path(stream.dataset), checkpoint)
-        return write_lake(record_stream(spark, settings, stream), layout, settings.trigger)
+        records = record_stream(spark, replace(settings, source=settings.bounded_source), stream)
+        return write_lake(records, layout, settings.trigger)
 
     return start_together(map(start, STREAMS))
 
@@ -126,9 +146,19 @@ def backfill(spark: SparkSession, settings: IngestSettings) -> None:
     For a large archive this is much cheaper than streaming, because the join needs no state store. It
     keeps no checkpoint, so it belongs in a lake root of its own and is run once for each archive.
     """
-    datasets = _datasets(settings, partial(_of_topic, settings.source.read(spark)))
-    append = partial(append_lake, root=settings.lake_root, partition_by=settings.partition_by)
-    run_together(spark, [partial(append, rows, name=name) for name, rows in datasets.items()])
+    messages_of, root = partial(_of_topic, settings.source.read(spark)), settings.lake_root
+    typed, earlier = _topic_datasets(settings, messages_of), list_datasets(spark, root)
+    append = partial(append_lake, root=root, partition_by=settings.partition_by)
+    run_together(spark, [partial(append, rows, name=name) for name, rows in typed.items()])
+    if ENRICHED_DATASET not in settings.datasets:
+        return
+    inputs = [stream.dataset for stream in _ENRICHMENT_FIELDS]
+    if all(name in typed and name not in earlier for name in inputs):
+        # The new datasets hold exactly this archive, so it need not be decoded a second time.
+        sides = [with_table_names(read_lake(spark, root, name, typed[name].schema)) for name in inputs]
+    else:
+        sides = _enrichment_sides(settings, messages_of)
+    append(_as_enriched_dataset(enrich_exact(*sides, settings.join_keys), settings), name=ENRICHED_DATASET)
 
 
 def sized_for_backlog(spark: SparkSession, settings: IngestSettings, backlog: MessageFolder) -> IngestSettings:
@@ -137,29 +167,33 @@ def sized_for_backlog(spark: SparkSession, settings: IngestSettings, backlog: Me
     if ENRICHED_DATASET not in settings.datasets or settings.backlog_bytes < skew.MIN_BYTES_TO_SEARCH:
         return settings
     sides = _enrichment_sides(settings, partial(_of_topic, backlog.read(spark)))
-    return replace(settings, lanes=Lanes(backlog=sides))
+    return replace(settings, lanes=Lanes(backlog=list(map(shift_forward, sides))))
 
 
 def _of_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic)
 
 
-def _datasets(settings: IngestSettings, messages_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    datasets = {}
-    if ENRICHED_DATASET in settings.datasets:
-        by = ["device_id"] if settings.match_devices else []
-        enriched = enrich_exact(*_enrichment_sides(settings, messages_of), by, settings.lanes)
-        datasets[ENRICHED_DATASET] = with_wire_names(enriched)
-    for stream in STREAMS:
-        if stream.dataset in settings.datasets:
-            datasets[stream.dataset] = typed_stream(messages_of(settings.topic(stream)), stream, settings.watermark)
-    if settings.partition_by_day:
-        return {name: rows.withColumn("event_date", utc_date("timestamp")) for name, rows in datasets.items()}
-    return datasets
+def _topic_datasets(settings: IngestSettings, messages_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    def typed(stream: Stream) -> DataFrame:
+        return typed_stream(messages_of(settings.topic(stream)), stream, settings.watermark, settings.added_fields)
+
+    wanted = (stream for stream in STREAMS if stream.dataset in settings.datasets)
+    return {stream.dataset: _dated(typed(stream), settings) for stream in wanted}
 
 
 def _enrichment_sides(settings: IngestSettings, messages_of: Callable[[str], DataFrame]) -> list[DataFrame]:
-    return [
-        with_table_names(typed_stream(messages_of(settings.topic(stream)), stream, settings.watermark, fields))
-        for stream, fields in _ENRICHMENT_FIELDS.items()
-    ]
+    def side(stream: Stream, fields: Sequence[str]) -> DataFrame:
+        return typed_records(messages_of(settings.topic(stream)), {name: stream.wire_types[name] for name in fields})
+
+    return [with_table_names(side(*entry)) for entry in _ENRICHMENT_FIELDS.items()]
+
+
+def _as_enriched_dataset(joined: DataFrame, settings: IngestSettings) -> DataFrame:
+    if settings.joins_after is not None:
+        joined = joined.where(F.col("event_time") > settings.joins_after)
+    return _dated(with_wire_names(joined), settings)
+
+
+def _dated(rows: DataFrame, settings: IngestSettings) -> DataFrame:
+    return rows.withColumn("event_date", utc_date("timestamp")) if settings.partition_by_day else rows

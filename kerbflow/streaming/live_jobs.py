@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.schemas import EMERGENCY, GPS, VEHICLE, WEATHER, Stream
-from kerbflow.streaming import enrichment, ordered, windows
+from kerbflow.streaming import enrichment, monitoring, ordered, windows
 from kerbflow.streaming.runs import StreamRun
 
 
@@ -28,10 +28,10 @@ class AppendingJob:
 
 
 @dataclass(frozen=True)
-class RememberingJob:
-    """The same interface for one of the jobs in :mod:`kerbflow.streaming.ordered`."""
+class BatchingJob:
+    """The same interface for a job that writes each batch itself."""
 
-    kind: type[ordered.OrderedJob]
+    kind: type[ordered.ReleasingJob]
     inputs: Sequence[Stream]
 
     def start(self, read: Callable[[Stream], DataFrame], run: StreamRun, **options) -> StreamingQuery:
@@ -47,11 +47,11 @@ LIVE_JOBS = {
     "gps_events": AppendingJob(windows.start_resent_filter, [GPS]),
     "cell_speeds": AppendingJob(windows.start_cell_speeds, [VEHICLE]),
     "device_sessions": AppendingJob(windows.start_device_sessions, [GPS]),
-    "silences": AppendingJob(windows.start_silence_alerts, [EMERGENCY]),
+    "silences": BatchingJob(monitoring.SilenceAlerts, [EMERGENCY]),
     "enriched_outer": AppendingJob(enrichment.start_outer_enrichment, [VEHICLE, WEATHER, EMERGENCY]),
     "enriched_interval": AppendingJob(enrichment.start_interval_enrichment, [VEHICLE, WEATHER]),
     "enriched_window": AppendingJob(enrichment.start_window_enrichment, [VEHICLE, WEATHER, EMERGENCY]),
-    "enriched_latest": RememberingJob(ordered.LatestWeather, [VEHICLE, WEATHER]),
-    "incident_alerts": RememberingJob(ordered.IncidentAlerts, [EMERGENCY, VEHICLE]),
-    "crossings": RememberingJob(ordered.DestinationCrossings, [VEHICLE]),
+    "enriched_latest": BatchingJob(ordered.LatestWeather, [VEHICLE, WEATHER]),
+    "incident_alerts": BatchingJob(ordered.IncidentAlerts, [EMERGENCY, VEHICLE]),
+    "crossings": BatchingJob(ordered.DestinationCrossings, [VEHICLE]),
 }

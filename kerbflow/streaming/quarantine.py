@@ -42,10 +42,10 @@ def start_validated_ingest(spark: SparkSession, settings: IngestSettings) -> lis
     """Start one query for each topic dataset and one for the quarantine. Each message lands in one of them."""
     topics = {settings.topic(stream): stream for stream in STREAMS}
     datasets = {
-        stream.dataset: accepted_records(read_topic(spark, settings.source, topic), stream, topics)
+        stream.dataset: accepted_records(read_topic(spark, settings.bounded_source, topic), stream, topics)
         for topic, stream in topics.items()
     }
-    datasets[QUARANTINE_DATASET] = rejected_messages(settings.source.subscribe(spark), topics)
+    datasets[QUARANTINE_DATASET] = rejected_messages(settings.bounded_source.subscribe(spark), topics)
     return start_together(
         write_lake(rows, lake_layout(settings.lake_root, name), settings.trigger) for name, rows in datasets.items()
     )

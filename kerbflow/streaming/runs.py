@@ -12,10 +12,12 @@ from kerbflow.operators.skew import ONE_LANE, Lanes
 from kerbflow.operators.telemetry import DEFAULT_WATERMARK, with_event_time
 from kerbflow.session import sql_options
 from kerbflow.sources.lake import Layout, write_lake
+from kerbflow.streaming.clock_shift import shift_back, shift_forward
 from kerbflow.streaming.control import DEFAULT_TRIGGER, start_stream, state_options
 
 # Some 70,000 years from now, in microseconds: later than any time that a clock can plausibly show.
 _END_OF_TIME = 2**61
+_LAST_CALL = _END_OF_TIME - 2**50
 
 
 @dataclass(frozen=True)
@@ -40,21 +42,25 @@ class StreamRun:
     backlog_bytes: int | None = None
     lanes: Lanes = ONE_LANE
 
-    def watch(self, rows: DataFrame) -> DataFrame:
-        """Put the watermark on an input. The closing signal moves it too, and goes no further."""
+    def watch(self, rows: DataFrame, last_call: bool = False) -> DataFrame:
+        """Put the watermark on an input, whose times run on a shifted clock from here to the job's sink.
+
+        The closing signal moves the watermark too, and goes no further. With ``last_call``, it is announced by one
+        row of nulls whose event time is later than any other.
+        """
         signals = rows.sparkSession.readStream.schema("event_time timestamp").parquet(f"{self._signals}/part-*")
-        watched = with_event_time(rows.unionByName(signals, allowMissingColumns=True), self.watermark)
-        return watched.where(F.unix_micros("event_time") != _END_OF_TIME)
+        watched = with_event_time(shift_forward(rows).unionByName(signals, allowMissingColumns=True), self.watermark)
+        return watched.where(F.unix_micros("event_time") < (_END_OF_TIME if last_call else _LAST_CALL))
 
     def close_input(self, spark: SparkSession) -> None:
         """Declare that the job's next batch is its last. Rows of any later batch will count as late."""
-        signal = single_row(spark).withColumn("event_time", F.timestamp_micros(F.lit(_END_OF_TIME)))
-        signal.write.mode("append").parquet(self._signals)
+        instants = single_row(spark).select(F.explode(F.lit([_LAST_CALL, _END_OF_TIME])).alias("instant"))
+        instants.select(F.timestamp_micros("instant").alias("event_time")).write.mode("append").parquet(self._signals)
 
     def append(self, rows: DataFrame) -> StreamingQuery:
-        """Start appending ``rows`` to the job's dataset."""
+        """Start appending ``rows``, which come from watched inputs, to the job's dataset."""
         with sql_options(rows.sparkSession, state_options(rows.sparkSession, self.backlog_bytes)):
-            return write_lake(rows, self.layout, self.trigger)
+            return write_lake(shift_back(rows), self.layout, self.trigger)
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start calling ``handle`` with each batch of ``rows`` and its id."""
@@ -65,7 +71,7 @@ class StreamRun:
             with sql_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 handle(batch, batch_id)
 
-        writer = rows.writeStream.foreachBatch(handle_adaptively)
+        writer = shift_back(rows).writeStream.foreachBatch(handle_adaptively)
         with sql_options(rows.sparkSession, state_options(rows.sparkSession, self.backlog_bytes)):
             return start_stream(rows.sparkSession, writer, self.layout.checkpoint, self.trigger)
 

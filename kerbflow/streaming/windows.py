@@ -64,30 +64,3 @@ def start_device_sessions(gps: DataFrame, run: StreamRun, gap: timedelta = 10 *
         )
     )
     return run.append(sessions.drop("session_window"))
-
-
-def start_silence_alerts(
-    emergency: DataFrame, run: StreamRun, patience: timedelta = 5 * MINUTE, input_end_micros: int | None = None
-) -> StreamingQuery:
-    """Store an alert whenever a device sends no emergency record for more than ``patience``.
-
-    A device's heartbeats form a session, which closes as soon as the watermark shows that the next beat
-    is overdue. Closing a finite input closes all sessions; ``input_end_micros``, its last event time,
-    then spares the devices that had not been silent long enough by that time.
-    """
-    beats = having(emergency, *TICK).select(*TICK, "seq", "status", "location")
-    spells = (
-        run.watch(beats)
-        .groupBy("device_id", F.session_window("event_time", interval_text(patience)))
-        .agg(F.max(F.struct("event_time", "seq", "status", "location")).alias("last"))
-    )
-    alerts = spells.select(
-        "device_id",
-        F.col("last.event_time").alias("last_seen"),
-        (F.col("last.event_time") + patience).alias("alert_time"),
-        F.col("last.status").alias("last_status"),
-        F.col("last.location").alias("last_location"),
-    )
-    if input_end_micros is not None:
-        alerts = alerts.where(F.unix_micros("alert_time") < input_end_micros)
-    return run.append(alerts)

@@ -1,7 +1,8 @@
 """A small, made-up set of tables in which nearly every row is an edge case.
 
 Pauses are exactly as long as the jobs' limits or a microsecond off, devices share instants and places,
-and tracks cross midnight, the antimeridian and a pole. Text and messages are corrupted on purpose.
+tracks cross midnight, the antimeridian and a pole, and clocks are reset to the epoch. Text and messages
+are corrupted on purpose.
 """
 
 import random
@@ -12,6 +13,7 @@ from kerbflow.schemas import STREAMS, TABLE_NAMES
 from tests.records import message, record, route, write_tables
 
 NAN, INFINITY = float("nan"), float("inf")
+_EPOCH = datetime(1970, 1, 1)
 
 _TOWN, _DATE_LINE, _POLE = (52.4862, -1.8904), (-16.8, 179.9995), (89.9992, 10.0)
 _HOMES = {"a": _TOWN, "A": _TOWN, "a ": _TOWN, "": _TOWN, "é": _TOWN, "😀": _TOWN, None: _TOWN}
@@ -53,6 +55,9 @@ _MISTYPED_FIELDS = [
     {"id": 17, "extra": {"nested": True}, "DeviceID": "other", "tags": ["t"], "flag": False},
     {"timestamp": "clock not set"},
     {"timestamp": 1746552600},
+    {"timestamp": 0, "battery": 80, "roaming": True, "tags": [1, "a", None], "link": {"bars": 3}, "firmware": "2.10"},
+    {"timestamp": -1, "link": [{"bars": 1}], "tags": {"a": [1]}, "roaming": "true", "battery": 1.5, "firmware": 7},
+    {"link": {"bars": "3", "other": {}}, "tags": [], "roaming": False, "battery": "80"},
     {"timestamp": "2025-05-06T18:30:00+01:00"},
 ]
 
@@ -74,6 +79,7 @@ def _ticks(chance: random.Random, start: datetime) -> list[tuple]:
         clock.append(clock[-1] + timedelta(seconds=chance.choice(_PAUSE_SECONDS)))
     ticks = []
     for device, (latitude, longitude) in _HOMES.items():
+        ticks += [(device, _EPOCH - timedelta(seconds=back), str(_TOWN)) for back in (0, 1)]
         for step, time in enumerate(clock):
             stride = 0.0003 if step % 3 else 0.004
             north = min(latitude + stride * chance.randint(-2, 2), 90)
@@ -93,14 +99,14 @@ def _ticks(chance: random.Random, start: datetime) -> list[tuple]:
 
 
 def _records(chance: random.Random, columns: dict[str, str], ticks: list[tuple]) -> list[dict]:
-    rows = []
+    rows, recent = [], [time for _, time, _ in ticks if time and time.year > 2000]
     for device, time, location in ticks:
         for _ in range(chance.choice([0, 1, 1, 1, 1, 1, 1, 2])):
             values = {name: chance.choice(_VALUES[name]) for name in columns if name in _VALUES}
             row = record(device, time, location=location, **values)
             row["id"] = chance.choice([row["id"]] * 20 + [None, "", "shared"])
             for _ in range(chance.choice([1] * 9 + [2])):
-                sent = time if time and time.year > 2000 else ticks[0][1] or datetime(2025, 5, 4)
+                sent = time if time and time.year > 2000 else chance.choice(recent)
                 rows.append(row | {"received_at": sent + timedelta(seconds=chance.choice(_DELAY_SECONDS))})
     rows.sort(key=lambda row: row["received_at"])
     return [row | {"seq": 3 * place} for place, row in enumerate(rows)]

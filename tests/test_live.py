@@ -11,11 +11,12 @@ from kerbflow.functions.clock import MINUTE
 from kerbflow.schemas import EMERGENCY, GPS, VEHICLE, WEATHER
 from kerbflow.sources.lake import lake_layout
 from kerbflow.sources.tables import Tables
-from kerbflow.streaming import enrichment, ordered, windows
+from kerbflow.sources.topics import MessageFolder
+from kerbflow.streaming import enrichment, monitoring, ordered, windows
 from kerbflow.streaming.control import supervise
 from kerbflow.streaming.runs import StreamRun
 from tests.comparing import assert_meets_specification, assert_same_rows
-from tests.records import at, deliver, record, write_tables
+from tests.records import at, deliver, message, record, write_tables
 
 INSIDE, OUTSIDE = "(52.5, -1.9)", "(52.4, -1.9)"
 
@@ -23,6 +24,7 @@ JOBS = {
     "stream_drop_resent_events": (windows.start_resent_filter, GPS),
     "stream_sliding_cell_speed": (windows.start_cell_speeds, VEHICLE),
     "stream_device_sessions": (windows.start_device_sessions, GPS),
+    "stream_silent_devices": (monitoring.SilenceAlerts, EMERGENCY),
     "stream_enrich_keep_unmatched": (enrichment.start_outer_enrichment, VEHICLE, WEATHER, EMERGENCY),
     "stream_enrich_interval": (enrichment.start_interval_enrichment, VEHICLE, WEATHER),
     "stream_enrich_window": (enrichment.start_window_enrichment, VEHICLE, WEATHER, EMERGENCY),
@@ -46,7 +48,7 @@ class Rehearsal:
         if close:
             self.run.close_input(self.spark)
         inputs = [self.inbox.read_stream(stream) for stream in self.streams]
-        in_order = isinstance(self.job, ordered.OrderedJob)
+        in_order = isinstance(self.job, ordered.ReleasingJob)
         self.query = self.job.start(*inputs) if in_order else self.job(*inputs, self.run)
         supervise([self.query])
         return self.job.read(self.spark) if in_order else self.spark.read.parquet(self.run.layout.data)
@@ -83,13 +85,39 @@ def test_resent_events_are_dropped_across_batches_and_then_forgotten(spark, tmp_
 
 
 def test_silence_is_noticed_before_the_device_returns(spark, tmp_path):
-    rehearsal = Rehearsal(spark, tmp_path, windows.start_silence_alerts, EMERGENCY)
+    rehearsal = Rehearsal(spark, tmp_path, monitoring.SilenceAlerts, EMERGENCY)
     assert rehearsal.step(emergency_data=[record("quiet", at(0)), record("other", at(6))]).isEmpty()
     beats = [record("quiet", at(5), status="first"), record("quiet", at(5), status="second")]
     alerts = rehearsal.step(emergency_data=[*beats, record("other", at(11)), record("other", at(13))])
     assert_same_rows(alerts, [("quiet", at(5), at(10), "second", None)])
 
 
+def test_draining_raises_no_alert_for_devices_that_were_still_sending(spark, tmp_path):
+    rehearsal = Rehearsal(spark, tmp_path, *JOBS["stream_silent_devices"])
+    beats = [record("gone", at(0)), record("punctual", at(0, microseconds=1)), record("last", at(5, microseconds=1))]
+    assert rehearsal.step(emergency_data=beats).isEmpty()
+    assert_same_rows(rehearsal.step(close=True).select("device_id"), [("gone",)])
+
+
+def test_topic_health_keeps_the_newest_time_through_a_restart(spark, tmp_path):
+    run = StreamRun(lake_layout(str(tmp_path), "health"), trigger=None, backlog_bytes=0)
+    monitor, log = monitoring.TopicHealth(run, ["a", "b"]), MessageFolder(str(tmp_path / "topic_messages.parquet"))
+    deliver(tmp_path, topic_messages=[message("a", {"timestamp": at(-3)}, at(0)), message("b", b"cut", at(9))])
+    supervise([monitor.start(log.subscribe(spark))])
+    deliver(tmp_path, topic_messages=[message("b", {"timestamp": at(8)}, at(9)), message("other", None, at(20))])
+    run.close_input(spark)
+    supervise([monitor.start(log.subscribe(spark))])
+    assert_same_rows(
+        monitor.read(spark).select("window_start", "topic", "messages", "newest_time", "lag_seconds", "alert"),
+        [
+            (at(0), "a", 1, at(-3), 300.0, "behind"),
+            (at(0), "b", 0, None, None, "silent"),
+            (at(8), "a", 0, at(-3), 780.0, "silent"),
+            (at(8), "b", 2, at(8), 120.0, None),
+        ],
+    )
+
+
 def test_an_unmatched_vehicle_record_waits_until_its_partner_cannot_come(spark, tmp_path):
     rehearsal = Rehearsal(spark, tmp_path, *JOBS["stream_enrich_keep_unmatched"])
     lone, other = record("a", at(0)), record("b", at(1))

@@ -9,7 +9,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import MINUTE
+from kerbflow.functions.clock import MINUTE, utc_date
+from kerbflow.functions.values import plausible
 from kerbflow.operators.asof import enrich_latest
 from kerbflow.operators.dedupe import align_ticks, having
 from kerbflow.operators.frames import stack_datasets
@@ -23,7 +24,7 @@ from kerbflow.operators.joins import (
     project_enriched,
 )
 from kerbflow.operators.skew import ONE_LANE, Lanes
-from kerbflow.operators.telemetry import parse_location
+from kerbflow.operators.telemetry import ACTIVE, parse_location
 from kerbflow.schemas import TICK
 
 TOLERANCE = 2 * MINUTE
@@ -47,6 +48,17 @@ def exact_with_arrival(vehicle: DataFrame, weather: DataFrame, emergency: DataFr
     return project_enriched(joined.withColumn("received_at", completed_at), "received_at")
 
 
+def daily_figures(enriched: DataFrame) -> DataFrame:
+    """For each event date: the enriched rows, their devices, mean speed, active emergencies and latest time."""
+    return enriched.groupBy(utc_date("event_time").alias("event_date")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("device_id").alias("devices"),
+        F.avg(plausible("speed")).alias("mean_speed"),
+        F.count_if(F.col("emergency_status") == ACTIVE).alias("active_rows"),
+        F.max("event_time").alias("last_time"),
+    )
+
+
 def within_tolerance(
     vehicle: DataFrame,
     weather: DataFrame,

@@ -11,15 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow import reporting
+from kerbflow.maintenance.upkeep import EnrichedUpkeep
 from kerbflow.operators.skew import ONE_LANE, Lanes
 from kerbflow.operators.telemetry import DEFAULT_WATERMARK
 from kerbflow.operators.wire import route_topics
 from kerbflow.plans.index import jobs
+from kerbflow.schemas import STREAMS
 from kerbflow.session import build_session
 from kerbflow.sources.catalog import describe_tables, query_lake
 from kerbflow.sources.lake import lake_layout
 from kerbflow.sources.tables import Tables
-from kerbflow.sources.topics import KafkaBroker, MessageFolder, Transport
+from kerbflow.sources.topics import KafkaBroker, MessageFolder, Transport, start_publishing
 from kerbflow.sources.warehouse import ExternalTable
 from kerbflow.streaming.control import DEFAULT_TRIGGER, supervise
 from kerbflow.streaming.ingest import (
@@ -32,6 +34,7 @@ from kerbflow.streaming.ingest import (
     start_archive,
 )
 from kerbflow.streaming.live_jobs import LIVE_JOBS
+from kerbflow.streaming.monitoring import TopicHealth
 from kerbflow.streaming.quarantine import start_validated_ingest
 from kerbflow.streaming.runs import StreamRun
 from kerbflow.streaming.status import latest_status
@@ -54,12 +57,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream the topics into five typed datasets and the enriched one."""
-    run_ingest(spark, _settings(args, datasets=args.dataset or ALL_DATASETS))
+    run_ingest(spark, _settings(args, datasets=args.dataset or ALL_DATASETS, added_fields=dict(args.field)))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Write the same datasets from an archive of messages, as batch jobs."""
-    backfill(spark, _settings(args, datasets=args.dataset or ALL_DATASETS))
+    backfill(spark, _settings(args, datasets=args.dataset or ALL_DATASETS, added_fields=dict(args.field)))
 
 
 def _validate(spark: SparkSession, args: Arguments) -> None:
@@ -96,6 +99,25 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     _transport(args).publish(route_topics(Tables(spark, args.tables).by_dataset(), dict(args.topic)))
 
 
+def _relay(spark: SparkSession, args: Arguments) -> None:
+    """Keep publishing the five stream tables to their topics as records are added to them."""
+    streams = {stream.dataset: Tables(spark, args.tables).read_stream(stream) for stream in STREAMS}
+    checkpoint = lake_layout(args.lake, "relay").checkpoint
+    supervise([start_publishing(streams, _transport(args), checkpoint, dict(args.topic), args.trigger)])
+
+
+def _health(spark: SparkSession, args: Arguments) -> None:
+    """Record each topic's throughput and lag, with an alert when it falls silent or behind."""
+    topics = list(map(_settings(args).topic, STREAMS))
+    monitor = TopicHealth(StreamRun(lake_layout(args.lake, "topic_health"), args.trigger), topics)
+    supervise([monitor.start(_transport(args).subscribe(spark, topics))])
+
+
+def _upkeep(spark: SparkSession, args: Arguments) -> None:
+    """Recover the enriched rows that the ingest dropped as late, compact by day, and load each row once."""
+    EnrichedUpkeep(args.lake, args.database, args.match_devices).run(spark)
+
+
 def _crawl(spark: SparkSession, args: Arguments) -> DataFrame:
     """Register the lake's datasets in the catalog and list their columns."""
     return describe_tables(spark, args.database, reporting.register_all(spark, args.lake, args.database))
@@ -112,9 +134,10 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     """Load newly landed enriched files into the warehouse."""
     if args.jdbc:
         target = ExternalTable("jdbc", dict(args.jdbc))
-        reporting.export_enriched(spark, args.lake, args.database, target, f"jdbc_{target.options.get('dbtable')}")
+        load_name = f"jdbc_{target.options.get('dbtable')}"
     else:
-        reporting.load_enriched(spark, args.lake, args.database)
+        target, load_name = reporting.warehouse_table(args.lake, args.database), reporting.WAREHOUSE_TABLE
+    supervise([reporting.start_export(spark, args.lake, args.database, target, load_name, args.trigger)])
 
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -168,10 +191,15 @@ def _parser() -> Parser:
     live.add_argument("job", choices=LIVE_JOBS, metavar="DATASET", help=f"what to write: {', '.join(LIVE_JOBS)}")
     live.add_argument("--drain", action="store_true", help="catch up, flush the state and end the job for good")
     command(_status, _topic_options, _lake_option, _trigger_options, _join_options)
+    command(_health, _topic_options, _lake_option, _trigger_options)
     command(_publish, _topic_options, _tables_option)
+    command(_relay, _topic_options, _tables_option, _lake_option, _trigger_options)
     command(_crawl, _catalog_options, _output_options)
     command(_sql, _catalog_options, _output_options).add_argument("statement")
-    _add_pairs(command(_load, _catalog_options), "--jdbc", "load over JDBC instead; needs url=... and dbtable=...")
+    load = command(_load, _catalog_options)
+    load.add_argument("--trigger", help="keep running, and look for new files at this interval")
+    _add_pairs(load, "--jdbc", "load over JDBC instead; needs url=... and dbtable=...")
+    command(_upkeep, _catalog_options, _device_option)
     command(_report, _topic_options, _catalog_options, _join_options, _output_options)
     run = command(_run, _tables_option, _output_options)
     run.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs below")
@@ -222,12 +250,17 @@ def _state_options(parser: Parser) -> None:
 
 def _join_options(parser: Parser) -> None:
     _state_options(parser)
+    _device_option(parser)
+
+
+def _device_option(parser: Parser) -> None:
     parser.add_argument("--any-device", dest="match_devices", action="store_false", help="join on event time alone")
 
 
 def _dataset_options(parser: Parser) -> None:
     parser.add_argument("--dataset", action="append", choices=ALL_DATASETS, help="write only these (repeatable)")
     parser.add_argument("--partition-by-day", action="store_true", help="partition the datasets by event date")
+    _add_pairs(parser, "--field", "a further field of every topic, such as battery=int", "NAME=TYPE")
 
 
 def _tables_option(parser: Parser) -> None:

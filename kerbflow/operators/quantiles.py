@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 _BANDS_PER_LOG_UNIT = 512
 
 
-def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction: float, name: str) -> DataFrame:
-    """One row for each group, with the percentile of ``value`` as column ``name``.
+def exact_percentile(
+    rows: DataFrame, keys: Sequence[str], value: str, fraction: float, name: str, lower: bool = False
+) -> DataFrame:
+    """One row for each group, with the percentile of ``value`` as column ``name``; with ``lower``, not interpolated.
 
     A histogram finds the one or two bands of values in which the percentile lies. The rest of the group
     takes part only through the band counts.
@@ -39,6 +41,8 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction:
     slivers = counts.join(wanted, [*keys, "_band"])
     running = Window.partitionBy(*keys).orderBy(value)
     ranked = slivers.withColumn("_through", F.min("_below").over(running) + F.sum("_copies").over(running))
+    if lower:
+        return ranked.where(F.col("_through") > F.floor(place)).groupBy(*keys).agg(F.min(value).alias(name))
     return _interpolate(ranked, keys, value, fraction, name).drop("row_count")
 
 

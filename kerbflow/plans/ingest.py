@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.frames import single_row, stack_datasets, union_all
 from kerbflow.operators.wire import decode_json, route_topics
-from kerbflow.plans.replay import LOG_CUT_OFF, backlog_ingest, deliver, new_inbox
-from kerbflow.schemas import DEFAULT_TOPICS, EMERGENCY, ENRICHED_DATASET, GPS, TICK, TRAFFIC, VEHICLE, WEATHER
+from kerbflow.plans.replay import LOG_CUT_OFF, TABLE_CUT_OFF, backlog_ingest, deliver, enrich_in_two_runs, new_inbox
+from kerbflow.schemas import DEFAULT_TOPICS, EMERGENCY, ENRICHED_DATASET, GPS, STREAMS, TICK, TRAFFIC, VEHICLE, WEATHER
 from kerbflow.scratch import scratch_folder
 from kerbflow.sources.lake import read_lake
 from kerbflow.sources.tables import MESSAGE_LOG, Tables
-from kerbflow.sources.topics import MessageFolder, publish_topic
+from kerbflow.sources.topics import MessageFolder, publish_topic, start_publishing
 from kerbflow.streaming.control import supervise
 from kerbflow.streaming.ingest import TOPIC_DATASETS, run_ingest, start_archive
 from kerbflow.streaming.quarantine import QUARANTINE_DATASET, start_validated_ingest
@@ -101,10 +101,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, cut_off: dateti
 
 def enrich_resume_with_late_data(spark: SparkSession, data_dir: str, cut_off: datetime = LOG_CUT_OFF) -> DataFrame:
     """Restart the per-device enrichment from its saved state; messages behind the watermark no longer join."""
-    tables, inbox = Tables(spark, data_dir), new_inbox(spark)
-    settings = backlog_ingest(tables, inbox, datasets=[ENRICHED_DATASET])
-    for _ in deliver(tables, inbox, [MESSAGE_LOG], cut_off):
-        run_ingest(spark, settings)
+    *_, settings = enrich_in_two_runs(Tables(spark, data_dir), cut_off, datasets=[ENRICHED_DATASET])
     return read_lake(spark, settings.lake_root, ENRICHED_DATASET)
 
 
@@ -142,6 +139,24 @@ def route_five_topics(spark: SparkSession, data_dir: str, topics: Mapping[str, s
     )
 
 
+def stream_publish_topics(
+    spark: SparkSession, data_dir: str, cut_off: datetime = TABLE_CUT_OFF, topics: Mapping[str, str] = DEFAULT_TOPICS
+) -> DataFrame:
+    """Publish five record streams to their topics, with a restart in between, and list the messages by run."""
+    inbox, root = new_inbox(spark), scratch_folder(spark, "publisher")
+    sink, files_by_run = MessageFolder(f"{root}/messages"), []
+    for run_no in deliver(Tables(spark, data_dir), inbox, TOPIC_DATASETS, cut_off):
+        streams = {stream.dataset: inbox.read_stream(stream) for stream in STREAMS}
+        supervise([start_publishing(streams, sink, f"{root}/checkpoint", topics, trigger=None)])
+        published = sink.read(spark).withColumn("file", F.col("_metadata.file_name"))
+        files_by_run.append(published.select("file", F.lit(run_no).alias("run_no")))
+
+    runs = union_all(files_by_run).groupBy("file").agg(F.min("run_no").alias("run_no"))
+    envelope = ["topic", "seq", "run_no", "msg_key", "msg_value"]
+    decoded = decode_json(published.join(runs, "file"), "deviceId string, timestamp timestamp", keep=envelope)
+    return decoded.withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
+
+
 def _ingest_one(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     settings = backlog_ingest(Tables(spark, data_dir), datasets=[dataset], match_devices=False)
     run_ingest(spark, settings)

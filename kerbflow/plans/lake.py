@@ -1,27 +1,47 @@
 """The catalog, the warehouse and the upkeep of stored tables."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.analytics.enrichment import exact_with_arrival
+from kerbflow.analytics.enrichment import daily_figures, exact_with_arrival
 from kerbflow.analytics.fleet import attribute_history
 from kerbflow.maintenance.compaction import DailyDataset
 from kerbflow.maintenance.device_state import DeviceState, state_updates
 from kerbflow.maintenance.history import VehicleHistory
 from kerbflow.maintenance.incident_register import IncidentRegister
 from kerbflow.maintenance.repair import enriched_ticks, repair, write_punctual
-from kerbflow.plans.replay import TABLE_CUT_OFF, backlog_ingest, deliver, deliveries, new_database, new_inbox
-from kerbflow.reporting import DAILY_DEVICE_RECORDS, load_enriched, refresh_hourly_report
-from kerbflow.schemas import EMERGENCY, ENRICHED_DATASET, VEHICLE, WEATHER
+from kerbflow.maintenance.upkeep import INPUT_SCHEMAS, EnrichedUpkeep
+from kerbflow.operators.frames import union_all
+from kerbflow.plans.replay import (
+    LOG_CUT_OFF,
+    TABLE_CUT_OFF,
+    backlog_ingest,
+    deliver,
+    deliveries,
+    enrich_in_two_runs,
+    new_database,
+    new_inbox,
+)
+from kerbflow.reporting import (
+    DAILY_DEVICE_RECORDS,
+    DEVICE_HEALTH,
+    WAREHOUSE_TABLE,
+    load_enriched,
+    refresh_hourly_report,
+    start_export,
+    warehouse_table,
+)
+from kerbflow.schemas import DEVICE_HEALTH_FIELDS, EMERGENCY, ENRICHED_DATASET, VEHICLE, WEATHER
 from kerbflow.scratch import materialize, scratch_folder
 from kerbflow.sources.catalog import describe_tables, query_lake, quoted, register_dataset, register_lake
 from kerbflow.sources.lake import append_lake, lake_layout, read_lake
 from kerbflow.sources.tables import MESSAGE_LOG, Tables
 from kerbflow.sources.topics import MessageFolder
-from kerbflow.streaming.control import supervise
-from kerbflow.streaming.ingest import IngestSettings, backfill
+from kerbflow.streaming.control import catch_up, supervise
+from kerbflow.streaming.ingest import TOPIC_DATASETS, IngestSettings, backfill, run_ingest
 
 
 def catalog_lake_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +66,62 @@ def load_warehouse_incrementally(spark: SparkSession, data_dir: str, cut_off: da
     """Land enriched rows in two deliveries, trigger three loads, and return the warehouse table."""
     tables, root = Tables(spark, data_dir), scratch_folder(spark, "lake")
     database = new_database(spark, root)
-    enriched = exact_with_arrival(tables.vehicle, tables.weather, tables.emergency)
+    enriched = materialize(exact_with_arrival(tables.vehicle, tables.weather, tables.emergency), "enriched")
     for arrived in deliveries(cut_off):
         append_lake(enriched.where(arrived).drop("received_at"), root, ENRICHED_DATASET)
         load_enriched(spark, root, database)
     return load_enriched(spark, root, database)
 
 
+def stream_load_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    first_cut_off: datetime = datetime(2025, 4, 28, tzinfo=UTC),
+    cut_off: datetime = TABLE_CUT_OFF,
+    trigger: str = "200 milliseconds",
+) -> DataFrame:
+    """Keep one warehouse load running while three deliveries land, and describe the table's days after each."""
+    tables, root = Tables(spark, data_dir), scratch_folder(spark, "lake")
+    database, snapshots = new_database(spark, root), []
+    warehouse = warehouse_table(root, database)
+    enriched = materialize(exact_with_arrival(tables.vehicle, tables.weather, tables.emergency), "enriched")
+    append_lake(enriched.limit(0).drop("received_at"), root, ENRICHED_DATASET)
+    load = start_export(spark, root, database, warehouse, WAREHOUSE_TABLE, trigger)
+    try:
+        for delivery_no, arrived in enumerate(deliveries(first_cut_off, cut_off), start=1):
+            append_lake(enriched.where(arrived).drop("received_at"), root, ENRICHED_DATASET)
+            catch_up(load)
+            days = daily_figures(warehouse.read(spark)).withColumn("delivery_no", F.lit(delivery_no))
+            snapshots.append(materialize(days, "warehouse-days"))
+    finally:
+        load.stop()
+
+    rows_before = F.lag("row_count", default=0).over(Window.partitionBy("event_date").orderBy("delivery_no"))
+    leading = "delivery_no", "event_date", "row_count", (F.col("row_count") - rows_before).alias("rows_added")
+    return union_all(snapshots).select(*leading, "devices", "mean_speed", "active_rows", "last_time")
+
+
+def maintain_ingested_lake(spark: SparkSession, data_dir: str, cut_off: datetime = LOG_CUT_OFF) -> DataFrame:
+    """Ingest two batches, repair, compact and load the enriched rows after each, and return the warehouse table."""
+    database = new_database(spark, scratch_folder(spark, "catalog"))
+    runs = enrich_in_two_runs(Tables(spark, data_dir), cut_off, datasets=list(INPUT_SCHEMAS), partition_by_day=True)
+    for load_no, settings in enumerate(runs, start=1):
+        upkeep = EnrichedUpkeep(settings.lake_root, database)
+        upkeep.run(spark, load_no)
+    return upkeep.read(spark)
+
+
+def evolve_lake_schema(spark: SparkSession, data_dir: str, cut_off: datetime = LOG_CUT_OFF) -> DataFrame:
+    """Add the device health fields to all topics between two ingest runs, crawl again, and query old and new rows."""
+    tables, inbox = Tables(spark, data_dir), new_inbox(spark)
+    settings = backlog_ingest(tables, inbox, datasets=TOPIC_DATASETS)
+    database = new_database(spark, settings.lake_root)
+    for _, added_fields in zip(deliver(tables, inbox, [MESSAGE_LOG], cut_off), ({}, DEVICE_HEALTH_FIELDS)):
+        run_ingest(spark, replace(settings, added_fields=added_fields))
+        register_lake(spark, settings.lake_root, database)
+    return query_lake(spark, DEVICE_HEALTH, database)
+
+
 def topics_to_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw topics through lake, catalog and warehouse to an hourly traffic and weather report."""
     settings = backlog_ingest(Tables(spark, data_dir))

@@ -1,8 +1,13 @@
 """Checks on what the streams deliver."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.analytics import quality, sketches
+from kerbflow.analytics import clocks, quality, sketches
+from kerbflow.scratch import materialize, scratch_folder
+from kerbflow.session import run_together
+from kerbflow.sources.lake import append_lake
 from kerbflow.sources.tables import Tables
 
 
@@ -30,3 +35,12 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the few devices that flood a stream, with estimates of their rows."""
     return sketches.heavy_senders(Tables(spark, data_dir).by_dataset())
+
+
+def correct_device_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each device's clock error, store the five streams with corrected times, and list the ticks."""
+    tables, root = Tables(spark, data_dir).by_dataset(), scratch_folder(spark, "lake")
+    ticks = materialize(clocks.corrected_ticks(tables), "corrected-ticks")
+    corrected = {name: clocks.with_corrected_time(records, ticks) for name, records in tables.items()}
+    run_together(spark, [partial(append_lake, rows, root, name) for name, rows in corrected.items()])
+    return ticks

@@ -1,12 +1,4 @@
--- uses: messages, topics, enriched_messages
-WITH first_run AS (
-    SELECT coalesce(date_trunc('millisecond', max("timestamp")) - INTERVAL 2 MINUTE, '1970-01-01') AS watermark
-    FROM topics
-    LEFT JOIN messages m ON m.topic = topics.topic AND received_at < '2025-05-06 17:30:00'
-    WHERE topics.topic IN ('vehicle_data', 'weather_data', 'emergency_data')
-    GROUP BY topics.topic
-)
+-- uses: messages, topics, enriched_messages, resumed_watermark
 SELECT * EXCLUDE (same_device, completed_at)
 FROM enriched_messages
-WHERE same_device
-    AND (completed_at < '2025-05-06 17:30:00' OR "timestamp" > (SELECT min(watermark) FROM first_run))
+WHERE same_device AND (completed_at < '2025-05-06 17:30:00' OR "timestamp" > (SELECT watermark FROM resumed_watermark))

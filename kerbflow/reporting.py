@@ -3,13 +3,15 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.schemas import ENRICHED_DATASET
 from kerbflow.sources import files
 from kerbflow.sources.catalog import create_database, query_lake, quoted, register_dataset, register_lake
 from kerbflow.sources.lake import lake_layout
 from kerbflow.sources.warehouse import ExternalTable, WarehouseTable, load_warehouse
-from kerbflow.streaming.ingest import IngestSettings, run_ingest
+from kerbflow.streaming.control import supervise
+from kerbflow.streaming.ingest import TOPIC_DATASETS, IngestSettings, run_ingest
 
 WAREHOUSE_TABLE = "enriched_warehouse"
 
@@ -51,6 +53,16 @@ HOURLY_TRAFFIC_AND_WEATHER = f"""
     GROUP BY ALL
 """
 
+# The device health fields of every message. They are null in files from before the fields were added.
+DEVICE_HEALTH = " UNION ALL ".join(
+    f"""
+    SELECT '{dataset}' AS dataset, id, deviceId, timestamp, firmware, battery, roaming,
+        array_size(tags) AS tag_count, link.bars AS link_bars
+    FROM {dataset}
+    """
+    for dataset in TOPIC_DATASETS
+)
+
 
 def warehouse_table(root: str, database: str) -> WarehouseTable:
     """The warehouse table that belongs to a lake."""
@@ -70,19 +82,31 @@ def load_enriched(spark: SparkSession, root: str, database: str) -> DataFrame:
     """Register a lake's enriched dataset, load its new files into the warehouse, and return that table."""
     target = warehouse_table(root, database)
     export_enriched(spark, root, database, target, WAREHOUSE_TABLE)
-    return spark.table(target.name)
+    return target.read(spark)
 
 
 def export_enriched(
     spark: SparkSession, root: str, database: str, target: WarehouseTable | ExternalTable, load_name: str
 ) -> None:
     """Load the new files of a lake's enriched dataset into any ``target``, keeping track under ``load_name``."""
+    supervise([start_export(spark, root, database, target, load_name)])
+
+
+def start_export(
+    spark: SparkSession,
+    root: str,
+    database: str,
+    target: WarehouseTable | ExternalTable,
+    load_name: str,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Start what :func:`export_enriched` does. With a ``trigger``, it keeps taking up files as they land."""
     dataset = quoted(database, ENRICHED_DATASET)
     create_database(spark, database, root)
     # Inferring the schema opens every file, so that is left to the crawl once the table is known.
     if not spark.catalog.tableExists(dataset):
         register_dataset(spark, lake_layout(root, ENRICHED_DATASET).data, dataset)
-    load_warehouse(spark, dataset, target, lake_layout(root, load_name).checkpoint)
+    return load_warehouse(spark, dataset, target, lake_layout(root, load_name).checkpoint, trigger)
 
 
 def refresh_hourly_report(spark: SparkSession, settings: IngestSettings, database: str) -> DataFrame:

@@ -100,6 +100,15 @@ EMERGENCY = Stream(
 STREAMS = (VEHICLE, GPS, TRAFFIC, WEATHER, EMERGENCY)
 DEFAULT_TOPICS = {stream.dataset: stream.topic for stream in STREAMS}
 
+# Fields that newer devices add to their messages on any topic.
+DEVICE_HEALTH_FIELDS = {
+    "firmware": "string",
+    "battery": "int",
+    "roaming": "boolean",
+    "tags": "array<string>",
+    "link": "struct<bars: int>",
+}
+
 
 def with_table_names(records: DataFrame) -> DataFrame:
     """Rename wire-named columns to their table names."""

@@ -1,7 +1,7 @@
 """Incremental, exactly-once loads from a catalogued lake dataset into a warehouse table.
 
-A load takes the dataset's schema from the catalog, reads the files that its checkpoint has not seen and
-stops. It can be triggered as often as wanted, and repeated after any failure.
+A load takes the dataset's schema from the catalog, and reads the files that its checkpoint has not seen: once,
+or at an interval for as long as it runs. It can be started as often as wanted, and repeated after any failure.
 """
 
 from collections.abc import Mapping
@@ -9,27 +9,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.sources import files
-from kerbflow.streaming.control import start_stream, supervise
+from kerbflow.streaming.control import start_stream
 
 
 @dataclass(frozen=True)
 class WarehouseTable:
-    """A Parquet table in Spark's catalog, stored at ``path`` with one partition for each load."""
+    """A Parquet table in Spark's catalog, stored at ``path`` with one partition for each start of a load."""
 
     name: str
     path: str
 
-    def load(self, landed: DataFrame, checkpoint: str) -> None:
-        """Append the stream ``landed``. The sink's commit log hides what a failed attempt left behind."""
+    def start(self, landed: DataFrame, checkpoint: str, trigger: str | None) -> StreamingQuery:
+        """Start appending the stream ``landed``. The sink's commit log hides what a failed attempt left behind."""
         spark = landed.sparkSession
         earlier = [int(name.removeprefix("load_no=")) for name in files.subfolders(spark, self.path)]
         numbered = landed.withColumn("load_no", F.lit(max(earlier, default=0) + 1))
         writer = numbered.writeStream.format("parquet").partitionBy("load_no")
         writer = writer.option("path", files.qualified(spark, self.path))
-        supervise([start_stream(spark, writer, checkpoint, trigger=None, table=self.name)])
+        return start_stream(spark, writer, checkpoint, trigger, table=self.name)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows that are committed by now, also while a load is running."""
         spark.catalog.refreshTable(self.name)
+        return spark.table(self.name)
 
 
 @dataclass(frozen=True)
@@ -44,15 +49,15 @@ class ExternalTable:
     format: str
     options: Mapping[str, str]
 
-    def load(self, landed: DataFrame, checkpoint: str) -> None:
-        """Append the stream ``landed``."""
+    def start(self, landed: DataFrame, checkpoint: str, trigger: str | None) -> StreamingQuery:
+        """Start appending the stream ``landed``."""
         traced = landed.select(
             "*",
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.row_index").alias("source_row"),
         )
         writer = traced.writeStream.foreachBatch(self.append_missing)
-        supervise([start_stream(landed.sparkSession, writer, checkpoint, trigger=None)])
+        return start_stream(landed.sparkSession, writer, checkpoint, trigger)
 
     def append_missing(self, batch: DataFrame, batch_id: int) -> None:
         """Append those rows of ``batch`` that no earlier attempt has delivered."""
@@ -68,7 +73,14 @@ class ExternalTable:
 
 
 def load_warehouse(
-    spark: SparkSession, dataset: str, target: WarehouseTable | ExternalTable, checkpoint: str
-) -> None:
-    """Load the new files of the catalog table ``dataset`` into ``target``, marked with a ``load_no``."""
-    target.load(spark.readStream.table(dataset), checkpoint)
+    spark: SparkSession,
+    dataset: str,
+    target: WarehouseTable | ExternalTable,
+    checkpoint: str,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Start loading the new files of the catalog table ``dataset`` into ``target``, marked with a ``load_no``.
+
+    With a ``trigger`` the load looks for files at that interval until it is stopped; else it catches up and ends.
+    """
+    return target.start(spark.readStream.table(dataset), checkpoint, trigger)

@@ -2,12 +2,15 @@
 
 import time
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbflow.maintenance.upkeep import INPUT_SCHEMAS, EnrichedUpkeep
 from kerbflow.operators.skew import Lanes
+from kerbflow.plans.ingest import enrich_resume_with_late_data
 from kerbflow.schemas import ENRICHED_DATASET
 from kerbflow.sources.lake import append_lake, read_lake
 from kerbflow.sources.topics import MessageFolder
@@ -24,7 +27,7 @@ from kerbflow.streaming.ingest import (
 from kerbflow.streaming.quarantine import QUARANTINE_DATASET, start_validated_ingest
 from kerbflow.streaming.status import latest_status
 from tests.comparing import assert_same_rows, rows_of
-from tests.records import at, deliver, tick_messages
+from tests.records import at, deliver, tick_messages, write_tables
 
 
 @pytest.fixture
@@ -170,6 +173,50 @@ def test_running_the_ingest_leaves_the_session_settings_alone(spark, send, setti
     assert session.conf.getAll == before
 
 
+def test_only_the_stateless_sinks_take_a_backlog_in_bounded_batches(spark, send, settings):
+    for minute in (30, 20, 10):
+        send(*tick_messages("a", at(minute)))
+    queries = start_ingest(spark, replace(settings, datasets=[ENRICHED_DATASET, "vehicle_data"], max_batch_bytes=1))
+    supervise(queries)
+    assert [sum(batch.numInputRows > 0 for batch in query.recentProgress) for query in queries] == [1, 3]
+    assert stored_times(spark, settings, ENRICHED_DATASET) == stored_times(spark, settings, "vehicle_data")
+
+
+def test_times_up_to_the_epoch_are_late_only_after_a_run_with_a_silent_topic(spark, tmp_path):
+    def tick(device, event_time, arrival):
+        return [message | {"received_at": arrival} for message in tick_messages(device, event_time)]
+
+    epoch, cut_off = datetime(1970, 1, 1), at(1).replace(tzinfo=UTC)
+    second_run = [*tick("b", epoch, at(2)), *tick("b", at(), at(2))]
+    for name, first_run, joined in [("whole", tick("a", epoch, at()), ["a", "b", "b"]), ("silent", [], ["b"])]:
+        tables = write_tables(tmp_path / name, topic_messages=first_run + second_run)
+        assert_same_rows(enrich_resume_with_late_data(spark, tables, cut_off).select("deviceId"), zip(joined))
+
+
+@pytest.mark.parametrize("partition_by_day", [False, True])
+def test_upkeep_loads_a_late_tick_exactly_once(spark, send, settings, database, partition_by_day):
+    settings = replace(settings, datasets=list(INPUT_SCHEMAS), partition_by_day=partition_by_day)
+    upkeep = EnrichedUpkeep(settings.lake_root, database)
+    late, *punctual = tick_messages("a", at(5))
+    send(*punctual, *tick_messages("a", at(-2000)), *tick_messages("a", at(30)))
+    run_ingest(spark, settings)
+    upkeep.run(spark)
+    folders = upkeep.compacted.folders(spark)
+
+    send(late, late, *tick_messages("a", at(-2000)), *tick_messages("a", at(31)))
+    run_ingest(spark, settings)
+    upkeep.run(spark)
+    # As if the upkeep had died after all its writes.
+    Path(settings.lake_root, "checkpoints/upkeep/commits/1").unlink()
+    upkeep.run(spark)
+
+    assert stored_times(spark, settings, ENRICHED_DATASET) == [at(-2000), at(30), at(31)]
+    expected = [(at(-2000), 1, False), (at(5), 2, True), (at(30), 1, False), (at(31), 2, False)]
+    for table in (upkeep.read(spark), spark.table(upkeep.compacted.name)):
+        assert_same_rows(table.select("timestamp", "load_no", "repaired"), expected)
+    assert [day for day, folder in upkeep.compacted.folders(spark).items() if folder != folders[day]] == ["2025-05-04"]
+
+
 def test_unknown_datasets_are_refused(settings):
     with pytest.raises(ValueError, match="gsp_data"):
         replace(settings, topics={"gsp_data": "gps"})

@@ -33,19 +33,19 @@ from kerbflow.scratch import materialized
 # The bound on the labelled texts of each class that training collects.
 TRAINING_SAMPLE = SampleBound(max_texts=3_000, max_bytes=12 * 2**20)
 
-WINDOW_WORDS = 16
-GAIN_THRESHOLDS = (1, 2, 4, 8)
+# Windows this short are not entropy coded, so every further byte that matches is worth a whole byte.
+WINDOW_WORDS = 6
+GAIN_THRESHOLDS = (1, 2, 3, 5)
 
 # A fragment is toxic if it is this many times commoner in toxic text, with this log-likelihood ratio.
 _MIN_RATE_RATIO, _MIN_EVIDENCE = 8, 9
 _MAX_FRAGMENTS = 2_000
 _FRAGMENT_LENGTHS = range(4, 21)
 
-# Two bytes a character lift the worth of one more matching character above the rounding of a frame's length.
-_ENCODING = "utf-16-be"
-# Bytes that no word has. They part the fragments, and end each window, which zstandard would else store as it is.
-_FILLER = b"\xff\xff"
-_PADDING = _FILLER * 16
+# Bytes that no text has. One parts the entries of a dictionary. The other makes every window worth compressing,
+# as zstandard would else store a window with few matches as it is, and so hide them.
+_SEPARATOR = b"\xff"
+_PADDING = b"\xfe" * 32
 
 
 @dataclass(frozen=True)
@@ -111,8 +111,8 @@ def _gain_meter(toxic_dictionary: bytes, ordinary_dictionary: bytes) -> Callable
     def measure(text: str) -> np.ndarray:
         words = plain_words(text)
         # A window counts once, so that one chance match in a repeated line stays one.
-        phrases = {" ".join(words[start : start + WINDOW_WORDS]) for start in range(0, len(words), WINDOW_WORDS)}
-        windows = [_FILLER + f" {phrase} ".encode(_ENCODING) + _PADDING for phrase in phrases]
+        phrases = {"  ".join(words[start : start + WINDOW_WORDS]) for start in range(0, len(words), WINDOW_WORDS)}
+        windows = [f"  {phrase} ".encode() + _PADDING for phrase in phrases]
         gains = np.array([len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows])
         reached = (gains[:, None] >= GAIN_THRESHOLDS).sum(axis=0)
         per_hundred_words = 100 * reached / (WINDOW_WORDS * len(windows) + 50)
@@ -123,7 +123,7 @@ def _gain_meter(toxic_dictionary: bytes, ordinary_dictionary: bytes) -> Callable
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, window_log=20, hash_log=14, chain_log=14, search_log=5, min_match=6
+        strategy=zstandard.STRATEGY_GREEDY, window_log=20, hash_log=14, chain_log=14, search_log=5, min_match=4
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -147,9 +147,9 @@ def _train_dictionaries(examples: Sequence[tuple[str, int]]) -> tuple[bytes, byt
         (toxic_words if label else ordinary_words).update(set(plain_words(text)))
     fragments = _toxic_fragments(toxic_words, ordinary_words)
     innocent = "".join(spaced for word in ordinary_words if not (spaced := f" {word} ").startswith(fragments))
-    parts = dict.fromkeys(part for fragment in fragments for part in _longest_parts(fragment, innocent))
-    toxic, ordinary = (_FILLER.join(piece.encode(_ENCODING) for piece in pieces) for pieces in (fragments, parts))
-    return _PADDING + toxic + _PADDING + ordinary + _PADDING, _PADDING + ordinary + _PADDING
+    toxic, innocent = [fragment.encode() for fragment in fragments], innocent.encode()
+    ordinary = list(dict.fromkeys(part for fragment in toxic for part in _longest_parts(fragment, innocent)))
+    return tuple(_SEPARATOR.join([b"", *entries, 8 * _SEPARATOR]) for entries in (toxic + ordinary, ordinary))
 
 
 def _toxic_fragments(toxic_words: Counter, ordinary_words: Counter) -> tuple[str, ...]:
@@ -188,7 +188,7 @@ def _fragments(word: str) -> Iterator[str]:
     return (spaced[:length] for length in _FRAGMENT_LENGTHS if length <= len(spaced))
 
 
-def _longest_parts(fragment: str, text: str) -> list[str]:
+def _longest_parts(fragment: bytes, text: bytes) -> list[bytes]:
     """The parts of ``fragment`` that occur in ``text`` and lie in no longer part that does."""
     parts = []
     for length in range(len(fragment) - 1, 1, -1):

@@ -39,7 +39,8 @@ def model(training):
 
 
 def test_unseen_texts_are_told_apart_whatever_their_case(spark, model):
-    rows = [(number, sample_text(number).upper() if number % 3 else sample_text(number)) for number in range(1000, 1200)]
+    texts = {number: sample_text(number) for number in range(1000, 1200)}
+    rows = [(number, text.upper() if number % 3 else text) for number, text in texts.items()]
     scored = score_toxicity(documents(spark, rows), model).collect()
     assert {row.doc_id for row in scored if row.predicted} == set(range(1000, 1200, 4))
 
@@ -73,12 +74,12 @@ def test_without_toxic_examples_nothing_is_dropped(spark, training, marks):
 def test_a_sample_keeps_to_both_bounds(training):
     docs, _ = training
     assert len(SampleBound(max_texts=10, max_bytes=10**6).texts(docs)) == 10
-    assert 10_000 < sum(len(text.encode()) for text in SampleBound(max_texts=999, max_bytes=16_000).texts(docs)) <= 16_000
+    assert 10_000 < len("".join(SampleBound(max_texts=999, max_bytes=16_000).texts(docs)).encode()) <= 16_000
 
 
 def test_held_out_documents_are_classified_well(spark, large_tables):
     scored = toxicity_scores(spark, large_tables).join(read_table(spark, large_tables, "labels"), "doc_id")
     score, predicted, toxic = np.array(scored.where("held_out").select("score", "predicted", "toxic").collect()).T
-    area_under_curve = np.mean(score[toxic == 1, None] > score[toxic == 0])
+    area_under_curve = np.mean(np.heaviside(score[toxic == 1, None] - score[toxic == 0], 0.5))
     precision, recall = toxic[predicted == 1].mean(), predicted[toxic == 1].mean()
     assert area_under_curve > 0.95 and precision > 0.95 and recall > 0.9

@@ -109,5 +109,6 @@ CUES = r"licen[cs]|copyright|rights|warrant|permission|redistribut|commons|publi
 
 # Words that change what a licence allows, so that a difference in one of them needs a person's review.
 DECISIVE_WORDS = frozenset(
-    "affero commercial except lesser nc nd never no noderivatives non noncommercial not only sa sharealike unless without".split()
+    """affero commercial except lesser nc nd never no noderivatives non noncommercial not only sa sharealike unless
+    without""".split()
 )

@@ -54,7 +54,8 @@ def scan_licenses(
             yield [piece["doc_id"], [scanner.scan(text) if text else [] for text in piece["text"].to_pylist()]]
 
     # Only texts with a cue leave the JVM.
-    rows = docs.select(F.col("doc_id").cast("long"), F.when(whole_text().rlike(f"(?i){cues}"), whole_text()).alias("text"))
+    worth_a_look = F.when(whole_text().rlike(f"(?i){cues}"), whole_text())
+    rows = docs.select(F.col("doc_id").cast("long"), worth_a_look.alias("text"))
     scanned = map_slices(rows, kernel, f"doc_id long, findings array<{_FINDING}>")
     return scanned.select("doc_id", F.sort_array(F.array_distinct("findings.license")).alias("licenses"), "findings")
 
@@ -126,7 +127,7 @@ class LicenseScanner:
         savings = self._savings(words)
         # Savings are ranked as they are, which favours long templates, and against what each saves on its own text.
         shares = [saved / max(own, 1) for saved, own in zip(savings, self._own_savings)]
-        plausible = [number for number, share in enumerate(shares) if share >= 0.5]
+        plausible = [number for number, share in enumerate(shares) if share >= 0.4]
         winners = {number for key in (savings, shares) for number in nlargest(_WINNERS, plausible, key.__getitem__)}
         confirmed = []
         for number in sorted(winners):
@@ -150,8 +151,9 @@ def _spaced(words: list[str]) -> bytes:
 
 
 def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
+    # These settings leave literals uncoded, so that a saving does not depend on how cheap the other letters are.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, window_log=17, hash_log=12, chain_log=12, search_log=3, min_match=5
+        strategy=zstandard.STRATEGY_FAST, target_length=1, window_log=17, hash_log=12, min_match=5
     )
     dictionary = zstandard.ZstdCompressionDict(_spaced(words) + _PADDING, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -171,6 +173,9 @@ def _align(wording: list[str], words: list[str]) -> _Alignment | None:
     first = max(runs[0].b - runs[0].a, 0)
     last = min(runs[-1].b + len(wording) - runs[-1].a, len(nearby))
     bounds = [(0, first, 0), *runs, (len(wording), last, 0)]
-    gaps = ((wording[a + size : next_a], nearby[b + size : next_b]) for (a, b, size), (next_a, next_b, _) in pairwise(bounds))
+    gaps = (
+        (wording[in_wording + size : following[0]], nearby[in_text + size : following[1]])
+        for (in_wording, in_text, size), following in pairwise(bounds)
+    )
     differences = [(expected, found) for expected, found in gaps if expected or found]
     return _Alignment(offset + first, offset + last, sum(max(map(len, pair)) for pair in differences), differences)

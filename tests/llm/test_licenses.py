@@ -33,19 +33,22 @@ def test_every_template_is_recognised_as_a_comment_amid_prose(scanner):
 def test_differences_are_listed_and_decisive_ones_are_flagged(spark):
     # These wordings are deliberately corrupted.
     texts = [MIT.replace("sell copies", "rent out copies"), MIT.replace("is hereby granted", "is not hereby granted")]
-    first, second = (row.findings[0] for row in scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect())
+    scanned = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id")
+    first, second = (row.findings[0] for row in scanned.collect())
     assert (first.license, first.verdict, first.differences) == ("MIT", "variant", [("sell", "rent out")])
     assert (second.license, second.verdict, second.differences) == ("MIT", "altered", [("", "not")])
     assert texts[0][first.start : first.end] == texts[0].strip(" .\n") and first.saved_bytes > 300
 
 
 def test_talk_about_licences_is_no_licence(scanner):
-    talk = "The MIT campus needs a driving license. Human rights are not reserved to a few. See CC BY-NC 9.0 or the Commons."
+    talk = "The MIT campus needs a driving license. Human rights are not reserved to a few."
+    talk += " See CC BY-NC 9.0 or the Commons."
     assert scanner.scan(talk) == []
 
 
 def test_neighbouring_notices_and_odd_rows(spark):
-    rows = with_odd_rows([" ".join(NOTICES), prose("long", 50_000) + MIT, "All rights reserved. " * 700, "license " * 5_000])
+    repeats = "All rights reserved. " * 700, "license " * 5_000
+    rows = with_odd_rows([" ".join(NOTICES), prose("long", 50_000) + MIT, *repeats])
     scanned = scan_licenses(documents(spark, rows)).collect()
     expected = {0: list(NOTICES.values()), 1: ["MIT"], 2: ["LicenseRef-All-Rights-Reserved"] * 700}
     actual = [(row.doc_id, [finding.license for finding in row.findings]) for row in scanned]

@@ -1,5 +1,6 @@
 """What the content model sees of each node of a page."""
 
+import math
 import re
 from collections import Counter
 
@@ -19,81 +20,128 @@ NAMES = {
 }
 _PART_OF_NAME = {word: part for part, words in NAMES.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-sidebar" tells what is beside an element, not what it is.
+_LAYOUT_NOTE = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 # Stock phrases of notices, footers, adverts and comment sections.
 _STOCK_PHRASE = re.compile(
     r"©|cookie|rights reserved|privacy policy|subscribe|newsletter|sign in|sign up|log in|advertisement|sponsored"
     r"|read more|share this|comments?\b|reply|says:|wrote:"
 )
 _WRAPPED_TEXT = frozenset({"p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"})
+_PART_OF_TAG = {"nav": "menu", "menu": "menu", "aside": "sidebar", "dialog": "notice", "main": "article"}
+_PART_OF_TAG |= {tag: tag for tag in ("header", "footer", "form", "article")}
 
 
 def node_features(nodes: list[Node]) -> list[list[tuple]]:
     """The names of the features of each node: its markup, the text below it and its place in the page."""
-    chars = [len(node.text) for node in nodes]
-    links = [node.link_chars for node in nodes]
-    blocks = [int(node.tag == TEXT) for node in nodes]
-    controls = [node.controls for node in nodes]
-    own_prose = [0] * len(nodes)
-    for place in range(len(nodes) - 1, 0, -1):
-        parent = nodes[place].parent
-        chars[parent] += chars[place]
-        links[parent] += links[place]
-        blocks[parent] += blocks[place]
-        controls[parent] += controls[place]
-        if nodes[place].tag == TEXT or nodes[place].tag in _WRAPPED_TEXT:
-            own_prose[parent] += chars[place] - links[place]
-
-    densest = own_prose.index(max(own_prose))
-    titles = [place for place, node in enumerate(nodes) if node.tag == "h1" and chars[place] > links[place]]
-    title = max((place for place in titles if place <= densest + 2), default=titles[0] if titles else None)
-    above_densest, above_title = _ancestors(nodes, densest), _ancestors(nodes, title)
-    forms = [(node.parent, node.tag, node.attributes.get("class"), blocks[place]) for place, node in enumerate(nodes)]
-    lookalikes, page_prose = Counter(forms), max(chars[0] - links[0], 1)
-
-    described = []
-    for place, node in enumerate(nodes):
-        linked = -(-4 * links[place] // max(chars[place], 1))
-        side = "none" if title is None else "around" if place in above_title else "before" if place < title else "after"
-        if node.tag == TEXT:
-            features = [
-                ("text in", nodes[node.parent].tag),
-                ("text length", min(chars[place].bit_length(), 9)),
-                ("text links", linked),
-                ("text side", side),
-            ]
-            if chars[place] < 300 and _STOCK_PHRASE.search(node.text.lower()):
-                features.append(("stock phrase",))
-        elif node.tag in _WRAPPED_TEXT:
-            features = [("tag", node.tag), ("styled", bool(node.attributes))]
-        else:
-            features = [
-                ("tag", node.tag),
-                ("links", linked),
-                ("side", side),
-                ("share of prose", (32 * (chars[place] - links[place]) // page_prose).bit_length()),
-                ("block length", min((chars[place] // max(blocks[place], 1)).bit_length(), 9)),
-                ("densest", place == densest, place in above_densest, node.parent == densest),
-                ("lookalikes", min(lookalikes[forms[place]], 3), min(blocks[place], 4)),
-                ("controls", controls[place] > 0, blocks[place] < 4),
-            ]
-        if node.attributes:
-            features += _named_parts(node)
-        described.append(features)
-    return described
-
-
-def _ancestors(nodes: list[Node], place: int | None) -> set[int]:
-    found = set()
-    while place is not None and place >= 0:
-        found.add(place)
-        place = nodes[place].parent
-    return found
-
-
-def _named_parts(node: Node) -> list[tuple]:
-    """The parts of a page that the node's names allude to. A "comment-body" is a comment, not an article's body."""
-    names = " ".join(node.attributes.get(name, "") for name in ("class", "id", "role"))
-    parts = {_PART_OF_NAME.get(word.lower()) for word in _NAME_WORD.findall(names)} - {None}
-    if others := sorted(parts - {"article"}):
-        return [("named", part) for part in others] + [("named other than the article",)]
-    return [("named", part) for part in parts]
+    page = _Page(nodes)
+    return [page.text_features(at) if node.tag == TEXT else page.element_features(at) for at, node in enumerate(nodes)]
+
+
+class _Page:
+    """Totals for the subtree of each node, and the page's landmarks.
+
+    The *densest* element has most prose directly in it, and the *title* is the main heading nearest before that.
+    The *core* is the article element around the title or else the smallest element that holds both landmarks.
+    """
+
+    def __init__(self, nodes: list[Node]):
+        self.nodes = nodes
+        self.chars = [len(node.text) for node in nodes]
+        self.links = [node.link_chars for node in nodes]
+        self.blocks = [int(node.tag == TEXT) for node in nodes]
+        self.controls = [node.controls for node in nodes]
+        own_prose = [0] * len(nodes)
+        for at in range(len(nodes) - 1, 0, -1):
+            for totals in (self.chars, self.links, self.blocks, self.controls):
+                totals[nodes[at].parent] += totals[at]
+            if nodes[at].tag == TEXT or nodes[at].tag in _WRAPPED_TEXT:
+                own_prose[nodes[at].parent] += self._prose(at)
+
+        self.parts, aside = [_parts_named(node) for node in nodes], [False]
+        for node, parts in zip(nodes[1:], self.parts[1:]):
+            aside.append(aside[node.parent] or bool(parts - {"article"}))
+        self.densest = max(range(len(nodes)), key=lambda at: own_prose[at] / (8 if aside[at] else 1))
+        titles = [at for at, node in enumerate(nodes) if node.tag == "h1" and self._prose(at)]
+        self.title = max((at for at in titles if at <= self.densest + 2), default=titles[0] if titles else None)
+        self.above_densest, self.above_title = self._ancestors(self.densest), self._ancestors(self.title)
+        articles = [at for at in self.above_title if nodes[at].tag == "article"]
+        articles = articles or [at for at in self.above_densest if nodes[at].tag == "article"]
+        core = max(articles or self.above_densest & self.above_title, default=self.densest)
+        self.core_basis = "markup" if articles else "prose" if self.title is None else "title"
+
+        self.zones, above_core = [], self._ancestors(core)
+        for at, node in enumerate(nodes):
+            within = at > core and self.zones[node.parent] in ("core", "within")
+            outside = "above" if at in above_core else "beside"
+            self.zones.append("core" if at == core else "within" if within else outside)
+        # A part's name is repeated for all below it, or else many long comments would outvote their section.
+        self.sidelined = [False]
+        for at, node in enumerate(nodes[1:], start=1):
+            named_other = bool(self.parts[at] - {"article"}) and at not in above_core and at not in self.above_title
+            self.sidelined.append(self.sidelined[node.parent] or named_other)
+        self.forms = [(node.parent, node.tag, node.attributes.get("class"), n) for node, n in zip(nodes, self.blocks)]
+        self.lookalikes = Counter(self.forms)
+        self.threads = {parent for (parent, _, name, n), times in self.lookalikes.items() if name and min(n, times) > 1}
+
+    def text_features(self, at: int) -> list[tuple]:
+        node = self.nodes[at]
+        return [
+            ("text in", self.nodes[node.parent].tag),
+            ("text length", min(len(node.text).bit_length(), 9)),
+            ("text links", self._link_quarters(at)),
+            ("text side", self._side(at)),
+            ("text zone", self.zones[at], self.core_basis, self.sidelined[at]),
+            ("stock phrase", len(node.text) < 300 and bool(_STOCK_PHRASE.search(node.text.lower()))),
+        ]
+
+    def element_features(self, at: int) -> list[tuple]:
+        """Where the markup names a part other than the article, the structure is weighed separately."""
+        node, zone, others = self.nodes[at], self.zones[at], sorted(self.parts[at] - {"article"})
+        holds = at in self.above_title, at in self.above_densest
+        if others:
+            named = [("named", part) for part in others] + [("named", part, zone) for part in others]
+            return [*named, ("other part", zone), ("other part", *holds), ("other part", node.tag in _PART_OF_TAG)]
+        if node.tag in _WRAPPED_TEXT:
+            return [("tag", node.tag), ("styled", bool(node.attributes))]
+        return [
+            ("tag", node.tag, self.sidelined[at]),
+            ("named article", bool(self.parts[at]), bool(node.attributes), zone),
+            ("zone", zone, self.core_basis),
+            ("links", self._link_quarters(at)),
+            ("side", self._side(at)),
+            ("densest", at == self.densest, node.parent == self.densest, *holds),
+            ("share of prose", (32 * self._prose(at) // max(self._prose(0), 1)).bit_length()),
+            ("block length", min((self.chars[at] // max(self.blocks[at], 1)).bit_length(), 9)),
+            ("opens with", self.nodes[at + 1].tag if self.blocks[at] else None),
+            ("lookalikes", min(self.lookalikes[self.forms[at]], 3), min(self.blocks[at], 4)),
+            ("thread", at in self.threads),
+            ("controls", self.controls[at] > 0, self.blocks[at] < 4),
+        ]
+
+    def _prose(self, at: int) -> int:
+        return self.chars[at] - self.links[at]
+
+    def _link_quarters(self, at: int) -> int:
+        return math.ceil(4 * self.links[at] / max(self.chars[at], 1))
+
+    def _side(self, at: int) -> str:
+        if self.title is None:
+            return "no title"
+        return "around" if at in self.above_title else "before" if at < self.title else "after"
+
+    def _ancestors(self, at: int | None) -> set[int]:
+        found = set()
+        while at is not None and at >= 0:
+            found.add(at)
+            at = self.nodes[at].parent
+        return found
+
+
+def _parts_named(node: Node) -> set[str]:
+    """The parts of a page that the node's tag, class, id and role allude to."""
+    parts = {_PART_OF_TAG.get(node.tag)}
+    if node.attributes:
+        names = " ".join(node.attributes.get(name, "") for name in ("class", "id", "role"))
+        parts.update(_PART_OF_NAME.get(word.lower()) for word in _NAME_WORD.findall(_LAYOUT_NOTE.sub("", names)))
+    return parts - {None}

@@ -40,7 +40,7 @@ def extract_main_text(pages: DataFrame, model: TreeCrf, threshold: float = 0.5)
     """``page_id``, ``url``, ``text`` and its ``n_chars``, for pages with an ``html`` column.
 
     The text consists of the blocks that are content with a probability of at least ``threshold``, in page order and
-    parted by blank lines. It is empty if there are none, or if the page is null. Broken markup is read as far as it goes.
+    parted by blank lines. It is empty if there are none or the page is null. Broken markup is read as far as it goes.
     """
 
     def kernel(pieces: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -16,7 +16,7 @@ from kerbflow.llm.dom_features import NAMES
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "article": "article"}
 
 
-def starter_pages(spark: SparkSession, count: int = 400, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
     """``count`` labelled pages in the column ``html``."""
     return spark.createDataFrame(pa.table({"html": [compose_page(f"{seed}/{number}") for number in range(count)]}))
 
@@ -26,6 +26,10 @@ def compose_page(seed: str) -> str:
     return _Composer(random.Random(seed)).page()
 
 
+def _class(name: str) -> str:
+    return f' class="{name}"' if name else ""
+
+
 class _Composer:
     def __init__(self, chance: random.Random):
         self.chance = chance
@@ -38,14 +42,16 @@ class _Composer:
             middle = ["<table><tr>", *(f"<td>{cell}</td>" for cell in middle), "</tr></table>"]
         top = self.maybe(0.3, self.notice) + self.maybe(0.6, self.header) + self.maybe(0.7, self.menu)
         bottom = self.maybe(0.2, self.form) + self.maybe(0.85, self.footer) + self.maybe(0.15, self.notice)
-        body = self.wrapped(self.maybe(0.4, self.advert) + "".join(middle), "main" if self.manner == "semantic" else "div")
+        around = "main" if self.manner == "semantic" else "div"
+        body = self.wrapped(self.maybe(0.4, self.advert) + "".join(middle), around)
         if self.chance.random() < 0.06:
             return f'<html><body><div data-label="main">{self.many(1, 3, self.paragraph)}</div></body></html>'
         return f"<html><body>{self.wrapped(top + body + bottom)}</body></html>"
 
     def article(self) -> str:
         makers = [self.paragraph] * 14 + [self.subheading, self.subheading, self.listing, self.quotation, self.table]
-        blocks = [self.paragraph()] + [self.chance.choice(makers)() for _ in range(self.chance.choice((0, 1, 3, 6, 12)))]
+        further = self.chance.choices(makers, k=self.chance.choice((0, 1, 3, 6, 12)))
+        blocks = [make() for make in (self.paragraph, *further)]
         if self.chance.random() < 0.1:
             blocks = [f"<div>{self.prose(8, 70)}</div>" for _ in blocks]
         elif self.chance.random() < 0.08:
@@ -74,7 +80,8 @@ class _Composer:
         return f"<{tag}>{self.many(2, 5, lambda: f'<li>{self.prose(1, 18)}</li>')}</{tag}>"
 
     def quotation(self) -> str:
-        return self.chance.choice(("<blockquote>{}</blockquote>", "<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>")).format(self.prose(4, 40))
+        forms = "<blockquote>{}</blockquote>", "<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>"
+        return self.chance.choice(forms).format(self.prose(4, 40))
 
     def table(self) -> str:
         def row() -> str:
@@ -115,15 +122,15 @@ class _Composer:
 
     def comments(self) -> str:
         tag, by = self.chance.choice(("div", "div", "li", "article")), self.chance.choice(("div", "p", "h4", "span"))
-        name = self.nonsense() if self.manner == "anonymous" or self.chance.random() < 0.3 else "comment"
+        name = self.nonsense() if self.manner == "anonymous" else self.chance.choice(("comment", "", self.nonsense()))
         author = self.chance.choice(("{}", '<a href="/u">{}</a>', "{} says:", ""))
         answer = self.maybe(0.3, lambda: '<a href="#">Reply</a>')
 
         def comment() -> str:
             said = f"<{by}>{author.format(self.words(1, 3))}</{by}><p>{self.prose(4, 70)}</p>{answer}"
-            return f'<{tag} class="{name}">{said}</{tag}>'
+            return f"<{tag}{_class(name)}>{said}</{tag}>"
 
-        thread = self.many(1, 7, comment)
+        thread = self.many(1, self.chance.choice((2, 5, 15)), comment)
         thread = f"<ol>{thread}</ol>" if tag == "li" else thread
         return self.part("comments", self.maybe(0.6, self.subheading) + thread + self.maybe(0.3, self.form))
 
@@ -137,7 +144,7 @@ class _Composer:
             known_as = self.nonsense()
         elif name in ("advert", "notice", "footer") and "<p" not in content and "<ul" not in content:
             tag = self.chance.choice((tag, tag, "p"))
-        return f'<{tag} class="{known_as}" data-label="{"main" if name == "article" else "skip"}">{content}</{tag}>'
+        return f'<{tag}{_class(known_as)} data-label="{"main" if name == "article" else "skip"}">{content}</{tag}>'
 
     def wrapped(self, content: str, tag: str = "div") -> str:
         name = self.nonsense() if self.manner == "anonymous" else self.chance.choice(("wrap", "content", "main", "row"))

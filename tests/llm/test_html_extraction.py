@@ -25,12 +25,13 @@ LAYOUTS = {
     "named": f"""<div class="cookieBanner"><p>{X}</p><button>OK</button></div><div id="top-menu">{MENU}</div>
         <div id="page"><div class="entry-content"><h1>Title</h1><p>{A}<h2>Part</h2><p>{B}<p>Yes.<p>{C}
         <form><p>Get our letter</p><input name=a></form></div><div class="comment-list"><div class="comment-body">
-        <p>{X} {Y}</p><p>{Z} {X}</p></div></div><div class="sidebar"><p>{Y}</p></div></div><div id="footer">{Z}</div>""",
+        <p>{X} {Y}</p><p>{Z} {X}</p></div></div><div class="sidebar"><p>{Y}</p></div></div>
+        <div id="footer">{Z}</div>""",
     "anonymous": f"""<div class="q1">{MENU}</div><div class="q2"><div class="q3"><h1>Title</h1><p>{A}</p><h2>Part</h2>
         <p>{B}</p><p>Yes.</p><p>{C}</p></div><div class="q4"><div class="q5"><b>bo</b><p>{X}</p></div>
         <div class="q5"><b>al</b><p>{Y}</p></div></div></div><div class="q6">&copy; Site. {MENU}</div>""",
-    "table": f"""<TABLE><TR><TD COLSPAN=2>{MENU}<TR><TD>{MENU}<TD><H1>Title</H1>{A}<H2>Part</H2>{B}<BR><BR>Yes.<BR> <BR>{C}
-        <TR><TD>All rights reserved</TABLE>""",
+    "table": f"""<TABLE><TR><TD COLSPAN=2>{MENU}<TR><TD>{MENU}<TD><H1>Title</H1>{A}<H2>Part</H2>
+        {B}<BR><BR>Yes.<BR> <BR>{C}<TR><TD>All rights reserved</TABLE>""",
 }
 
 
@@ -56,11 +57,12 @@ def test_message_passing_equals_summing_over_all_labellings():
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ('<script>a="</p>"</script><style>p{}</style><!-- <p>no</p> --><p>a &amp;amp; &#x42;&lt;p&gt;', ["a &amp; B<p>"]),
+        ('<script>a="</p>"</script><style>p{}</style><!-- <p>no</p> --><p>yes', ["yes"]),
+        ("<p>a &amp;amp; &#x42;&lt;p&gt;", ["a &amp; B<p>"]),
         ("<p> one\n\t<b>tw</b>o<br>three <p>1 < 2<ul><li>a<li>b</ul>", ["one two three", "1 < 2", "a", "b"]),
         ('<p title="a > b">x<span hidden>no<span>no</span>no</span><svg><title/><text>no</text></svg>y', ["xy"]),
         ('<div style="display: none"><div>no</div>no</div><p hidden>no<p>yes<script>never closed', ["yes"]),
-        ("<div><button>never closed</div>yes &#" + "9" * 5_000 + ";", ["yes �"]),
+        ("<div><button>never closed</div>yes &#" + "9" * 5_000 + ";", ["yes \ufffd"]),
     ],
 )
 def test_blocks_are_read_from_untidy_markup(page, blocks):
@@ -85,7 +87,8 @@ def test_held_out_pages_are_mostly_exactly_right(model):
 def test_odd_pages_have_defined_results(spark, model):
     long_page = "<article>" + f"<p>{A}</p>" * 5_000
     deep_page = "<div>" * 5_000 + f"<article><h1>Title</h1><p>{A}"
-    rows = [(1, None), (2, ""), (3, "<" * 50_000 + "<a " * 50_000), (4, long_page), (None, deep_page), (None, deep_page)]
+    broken_page = "<" * 50_000 + "<a " * 50_000
+    rows = [(1, None), (2, ""), (3, broken_page), (4, long_page), (None, deep_page), (None, deep_page)]
     pages = documents(spark, rows, ("page_id", "html")).withColumns({"url": F.lit(None), "text": F.lit(1)})
     result = extract_main_text(pages, model).where("page_id IS DISTINCT FROM 3 OR n_chars > 50000")
     texts = [(1, ""), (2, ""), (4, "\n\n".join([A] * 5_000)), (None, f"Title\n\n{A}"), (None, f"Title\n\n{A}")]

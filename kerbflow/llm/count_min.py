@@ -43,7 +43,8 @@ def estimated_repeats(rows: DataFrame, size: SketchSize = SketchSize()) -> DataF
     ``rows`` has a ``doc_id`` and, in the binary ``keys``, distinct 64-bit hashes. Neither may be null.
     """
     total = rows.agg(F.sum(F.length("keys") / 8)).first()[0] or 1
-    shards = max(math.ceil(total / size.max_shard_keys), 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(math.ceil(total / size.max_shard_keys), 4 * tasks)
     width = math.ceil(total / shards * size.counters_per_key)
     shard_cells = size.depth * width
 

@@ -62,7 +62,8 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the binary ``fingerprint``."""
-    return update_fingerprints(id_and_text(docs).selectExpr("doc_id", "NULL fingerprint", "text inserted", "'' deleted"))
+    from_nothing = "doc_id", "NULL AS fingerprint", "text AS inserted", "NULL AS deleted"
+    return update_fingerprints(id_and_text(docs).selectExpr(*from_nothing))
 
 
 def update_fingerprints(changes: DataFrame) -> DataFrame:

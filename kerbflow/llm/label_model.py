@@ -27,7 +27,7 @@ def posterior(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each labeler's chance of being right, by expectation-maximisation. A row of ``votes`` was cast ``counts`` times."""
+    """Each labeler's chance of being right, by expectation-maximisation. Rows of ``votes`` occur ``counts`` times."""
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     cast = counts @ np.abs(votes) + _PRIOR_VOTES
     for _ in range(500):

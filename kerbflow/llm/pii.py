@@ -1,13 +1,15 @@
 """Finding and masking personal data by weak supervision, with Spark's own functions only.
 
 Patterns propose candidate spans, and regex, gazetteer and context labelers vote on each. Fitting counts every
-combination of votes and traits in the whole corpus. That table has a few thousand rows at most, however large the
+combination of votes and traits in the whole corpus. That table has fewer than 20,000 rows, however large the
 corpus is. From it, expectation-maximisation estimates how reliable each labeler is, and the resulting soft labels
 train a logistic span classifier, which is applied as a column expression. No text is shuffled or leaves the JVM.
 
 Offsets count code points from 0, and ends are exclusive.
 """
 
+import codecs
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm.arrays import bind, running
 from kerbflow.llm.label_model import BASE_RATE, estimate_reliabilities, log_odds, posterior
 from kerbflow.llm.logistic import fit_logistic
-from kerbflow.llm.pii_kinds import IMPERSONAL_CUES, KINDS, PLACEHOLDERS
+from kerbflow.llm.pii_kinds import IMPERSONAL_CUES, KINDS, PLACEHOLDERS, Kind
 from kerbflow.llm.tasks import whole_text
 
 LABELERS = ("check", "usual_format", "gazetteer", "placeholder", "cue", "impersonal_cue", "inside_word")
@@ -28,7 +30,7 @@ _CONTEXT_CHARS = 32
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The labelers' estimated ``reliabilities`` by name, and the classifier that was trained on their joint verdicts."""
+    """The labelers' estimated ``reliabilities`` by name, and the classifier trained on their joint verdicts."""
 
     reliabilities: dict[str, float]
     signal_weights: tuple[float, ...]
@@ -80,33 +82,36 @@ def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Overlapping spans become one mask, named after the first. A null text stays null.
     """
 
-    def masked(text: Column, spans: Column) -> Column:
+    def masked(spans: Column) -> Column:
         # At four bytes each, code points can be cut out without counting from the start of the text every time.
-        reached = running(F.transform(spans, lambda span: span.end), F.greatest)
-        return bind(F.struct(F.encode(text, "UTF-32").alias("wide"), reached.alias("reached")), lambda at: join(at, spans))
+        wide, reached = F.encode(whole_text(), "UTF-32"), _furthest_ends(spans)
+        replaced = bind(wide, lambda text: bind(reached, lambda ends: _replace_spans(text, spans, ends)))
+        return F.when(F.size(spans) > 0, replaced).otherwise(F.col("text"))
 
-    def join(at: Column, spans: Column) -> Column:
-        def stretch(start: Column, end: Column) -> Column:
-            return F.substring(at.wide, 4 * start + 1, 4 * (end - start))
+    return docs.withColumn("text", bind(model.spans(), masked))
 
-        def up_to(span: Column, index: Column) -> Column:
-            mask = F.encode(F.concat(F.lit("["), F.upper(span.kind), F.lit("]")), "UTF-32")
-            return F.when(span.start >= at.reached[index], _narrow(F.concat(stretch(at.reached[index], span.start), mask)))
 
-        rest = stretch(F.element_at(at.reached, -1), (F.length(at.wide) / 4).cast("int"))
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), _narrow(rest))
+def _furthest_ends(spans: Column) -> Column:
+    """For each of ``spans``, the furthest end of those before it; and last, that of all."""
+    return bind(spans["end"], lambda ends: running(ends, F.greatest))
 
-    text = bind(model.spans(), lambda spans: F.when(F.size(spans) > 0, masked(whole_text(), spans)).otherwise(F.col("text")))
-    return docs.withColumn("text", text)
 
+def _replace_spans(wide_text: Column, spans: Column, reached: Column) -> Column:
+    def stretch(start: Column, end: Column) -> Column:
+        # The decoder would swallow a leading U+FEFF, so it is given one of its own.
+        piece = F.substring(wide_text, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
-def _narrow(wide: Column) -> Column:
-    """Text from UTF-32. The decoder would swallow a leading U+FEFF, so it is given one of its own."""
-    return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), wide), "UTF-32")
+    def up_to(span: Column, index: Column) -> Column:
+        mask = F.format_string("[%s]", F.upper(span.kind))
+        return F.when(span.start >= reached[index], F.concat(stretch(reached[index], span.start), mask))
+
+    rest = stretch(F.element_at(reached, -1), (F.length(wide_text) / 4).cast("int"))
+    return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
 
 def _voted_candidates(text: Column) -> Column:
-    """An array of ``rank`` (the place in ``KINDS``), ``start``, ``end``, ``base`` and ``signals``: votes, then traits."""
+    """An array of ``rank`` (the place in ``KINDS``), ``start``, ``end``, ``base`` and ``signals`` (votes, traits)."""
     return F.transform(F.flatten(F.transform(bind(text, _matches_by_kind), _locate)), _vote)
 
 
@@ -172,7 +177,7 @@ def _vote(candidate: Column) -> Column:
     )
 
 
-def _by_kind(rank: Column, rule) -> Column:
+def _by_kind(rank: Column, rule: Callable[[Kind], Column]) -> Column:
     """``rule(kind)`` for the kind at place ``rank``."""
     return reduce(lambda cases, at: cases.when(rank == at, rule(KINDS[at])), range(len(KINDS)), F)
 
@@ -180,14 +185,17 @@ def _by_kind(rank: Column, rule) -> Column:
 def _outermost(spans: Column) -> Column:
     """Leave out added spans that lie within another span, sort the rest and name their kinds."""
 
+    def sort_key(span: Column) -> Column:
+        order = span.start.alias("start"), (-span.end).alias("back"), (~span.base).alias("added")
+        return F.struct(*order, span.alias("span"))
+
     def unnested(widest_first: Column) -> Column:
-        reached = bind(widest_first["span"]["end"], lambda ends: running(ends, F.greatest))
-        return bind(reached, lambda ends: F.filter(widest_first["span"], lambda span, at: span.base | (span.end > ends[at])))
+        def sticking_out(reached: Column) -> Column:
+            return F.filter(widest_first, lambda span, index: span.base | (span.end > reached[index]))
 
-    def sort_key(span: Column) -> Column:
-        return F.struct(span.start.alias("start"), (-span.end).alias("back"), (~span.base).alias("added"), span.alias("span"))
+        return bind(_furthest_ends(widest_first), sticking_out)
 
     def named(span: Column) -> Column:
         return span.withField("kind", F.lit([kind.name for kind in KINDS])[span.rank]).dropFields("rank")
 
-    return F.transform(F.sort_array(bind(F.sort_array(F.transform(spans, sort_key)), unnested)), named)
+    return F.transform(F.sort_array(bind(F.sort_array(F.transform(spans, sort_key))["span"], unnested)), named)

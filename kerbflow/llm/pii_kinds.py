@@ -32,7 +32,9 @@ SURNAMES = _one_of("""
 """)
 TITLES = _one_of("Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sra")
 STREET_TYPES = _one_of("Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square Street Terrace Way")
-TOP_DOMAINS = _one_of("at au be biz br ca ch cn co com de edu es eu fr gov in info io it jp mx net nl org pl ru se uk us")
+TOP_DOMAINS = _one_of(
+    "at au be biz br ca ch cn co com de edu es eu fr gov in info io it jp mx net nl org pl ru se uk us"
+)
 CALLING_CODES = _one_of("1 7 20 27 30 31 32 33 34 35 36 39 41 42 43 44 45 46 47 48 49 52 54 55 61 64 65 81 82 86 90 91")
 CARD_PREFIXES = _one_of("22 23 24 25 26 27 30 34 35 36 37 38 4 51 52 53 54 55 6011 62 65")
 IBAN_COUNTRIES = _one_of("AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE")
@@ -46,6 +48,8 @@ IMPERSONAL_CUES = _one_of("""
 # Values that stand in for real ones.
 PLACEHOLDERS = r"^(?:127\.0\.0\.1|255\.255\.255\.\d+|\W*+(\w)(?:\1|\W)*+)$"
 
+_PHONE_CUES = _one_of("call cell fax mobile phone tel telefon telephone teléfono téléphone")
+_EMAIL_CUES = _one_of("contact correo courriel email mail mailto write")
 _NEVER = "(?!)"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -95,7 +99,7 @@ KINDS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         needs="@",
-        cues=_one_of("contact correo courriel email mail mailto write"),
+        cues=_EMAIL_CUES,
         usual=r"^\w[^@]{0,63}@.{1,200}\.[A-Za-z]{2,24}$",
         known=rf"(?i)\.{TOP_DOMAINS}$",
         check=lambda value: F.lit(True),
@@ -124,7 +128,7 @@ KINDS = (
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         needs="0-9",
-        cues=(_PHONE_CUES := _one_of("call cell fax mobile phone tel telefon telephone teléfono téléphone")),
+        cues=_PHONE_CUES,
         usual=r"^\+\d{1,3}(?:[ .-]\(?\d{1,8}\)?){2,5}$",
         known=rf"^\+{CALLING_CODES}(?:\D{{0,2}}\d){{7,14}}$",
         check=lambda value: F.length(_digits(value)).between(9, 15),
@@ -132,7 +136,8 @@ KINDS = (
     ),
     Kind(
         "phone",
-        r"(?<![\w+.-])(?<!\d )(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d{1,4}(?:[ /.-]\d{2,8}){1,4})(?!\w|[.-]\d)",
+        r"(?<![\w+.-])(?<!\d )"
+        r"(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d{1,4}(?:[ /.-]\d{2,8}){1,4})(?!\w|[.-]\d)",
         needs="0-9",
         cues=_PHONE_CUES,
         usual=r"^(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}$",
@@ -141,7 +146,7 @@ KINDS = (
         "email",
         r"(?<![\w.+-])[\w.+-]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,63}+(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,63}+){1,8}",
         needs=r"\[(",
-        cues=_one_of("contact correo courriel email mail write"),
+        cues=_EMAIL_CUES,
         usual=r"[\[(]dot[\])]",
         known=rf"(?i)\W{TOP_DOMAINS}$",
     ),

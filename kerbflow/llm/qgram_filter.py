@@ -19,7 +19,7 @@ _BANDS_AT_ONCE = 2**13
 
 
 class Folder:
-    """Turns texts into code points that ignore case, with one space for each run of other signs than letters and digits."""
+    """Turns texts into lower-case code points, with one space for each run of anything but letters and digits."""
 
     def __init__(self):
         points = np.arange(sys.maxunicode + 1, dtype=np.uint32)

@@ -37,7 +37,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = find_personal_data(docs, fit_span_model(docs)).withColumn("base", F.filter("spans", lambda span: span.base))
     counts = map(count, ("email", "ip", "card", "phone"))
-    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    digest = F.sha2(listed("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,10 +62,12 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def token_store_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None, end_id: int = 2) -> DataFrame:
+def token_store_round_trip(
+    spark: SparkSession, folder: str, tokenizers: str | None = None, end_id: int = 2
+) -> DataFrame:
     """Write all documents to a token store in the shared scratch folder, and list what reading it back gives."""
-    store = scratch_folder(spark, "tokens")
-    write_token_store(read_table(spark, folder, "documents"), store, vocabulary_path(WORD_TOKENIZER, tokenizers), end_id)
+    store, tokenizer = scratch_folder(spark, "tokens"), vocabulary_path(WORD_TOKENIZER, tokenizers)
+    write_token_store(read_table(spark, folder, "documents"), store, tokenizer, end_id)
     return read_token_store(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

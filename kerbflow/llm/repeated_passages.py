@@ -59,14 +59,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, sketch: SketchSi
     originals = outlines.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
     originals = materialize(originals, "originals")
     findings = estimated_repeats(originals, sketch).unionByName(originals.drop("keys"), allowMissingColumns=True)
-    notes = findings.groupBy("doc_id").agg(F.collect_list("digest").alias("originals"), F.collect_list("key").alias("keys"))
+    lists = F.collect_list("digest").alias("originals"), F.collect_list("key").alias("keys")
+    notes = findings.groupBy("doc_id").agg(*lists)
 
     # Both uses of this frame read the same shuffle of the texts.
     noted = texts.join(notes, "doc_id", "left")
     suspects = map_slices(noted, list_suspects, "doc_id long, high long, low long")
     owners = suspects.groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"))
     owned = owners.groupBy("doc_id").agg(F.collect_list("low").alias("owned"))
-    return map_slices(noted.join(owned, "doc_id", "left"), cut, "doc_id long, n_words long, n_removed long, text string")
+    judged = noted.join(owned, "doc_id", "left")
+    return map_slices(judged, cut, "doc_id long, n_words long, n_removed long, text string")
 
 
 def _anchors(words: list[bytes], window: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Picking rows out of a corpus without shuffling its texts."""
+"""Bounded samples of texts for fitting models, drawn without shuffling the corpus."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -8,22 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.tasks import whole_text
-from kerbflow.scratch import materialize
-
-# The hash table of this many 64-bit keys takes about 128 MB.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def join_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The ``rows`` whose ``key`` is (``how="semi"``) or is not (``"anti"``) in the one integer column of ``keys``.
-
-    The keys are counted first. Up to ``max_keys`` are broadcast; beyond that, both sides are shuffled.
-    """
-    stored = materialize(keys.toDF("key"), "keys")
-    side = F.broadcast(stored) if stored.count() <= max_keys else stored
-    # Inside a struct, no column of the caller's can clash with a key or be moved by the join.
-    packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
-    return packed.join(side, "key", how).select("row.*")
 
 
 @dataclass(frozen=True)

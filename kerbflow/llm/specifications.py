@@ -17,7 +17,8 @@ common AS (
     FROM shingles AS one JOIN shingles AS other USING (shingle) GROUP BY ALL
 ),
 links AS (
-    SELECT source, target FROM common JOIN sizes AS one ON one.doc_id = source JOIN sizes AS other ON other.doc_id = target
+    SELECT source, target
+    FROM common JOIN sizes AS one ON one.doc_id = source JOIN sizes AS other ON other.doc_id = target
     WHERE 100 * shared >= 80 * (one.n_shingles + other.n_shingles - shared)
 ),
 reach (doc_id, reached) AS (
@@ -31,11 +32,13 @@ REPEATED_PASSAGE_REMOVAL_SQL = r"""
 WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
 placed AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 runs AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS run
-    FROM placed
+    SELECT *, string_agg(word, ' ') OVER ahead AS run
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ),
 judged AS (SELECT *, place + 50 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeated FROM runs),
-covered AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM judged)
+covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM judged
+)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id

@@ -29,20 +29,22 @@ def test_any_ranks_and_any_bracketing_give_the_librarys_tokens(seed):
         parts = [bytes(chance.choices(b"aabc", k=chance.randint(0, 40))) for _ in range(3)]
         first, second, third = map(codec.reduce, parts)
         whole = b"".join(parts)
-        assert codec.join(codec.join(first, second), third) == codec.join(first, codec.join(second, third)) == codec.merge(whole)
+        assert codec.join(codec.join(first, second), third) == codec.merge(whole)
+        assert codec.join(first, codec.join(second, third)) == codec.merge(whole)
         assert codec.encode(whole.decode()).tolist() == expected(whole.decode())
 
 
 def test_random_unicode_is_encoded_like_the_library(ranks):
     codec, expected, chance = TreeCodec(ranks), library_encoder(ranks), random.Random(0)
-    alphabet = [*map(chr, range(0x250)), *"    \n\n\t''stdml", " ", "　", "漢", "字", "٣", "Ⅷ", "\U0001f600", "́"]
+    alphabet = [*map(chr, range(0x250)), *"    \n\n\t''stdml", *"\u2028\u3000漢字٣Ⅷ\U0001f600\u0301"]
     for _ in range(2_000):
         text = "".join(chance.choices(alphabet, k=chance.randint(0, 30)))
         assert codec.encode(text).tolist() == expected(text)
 
 
 def test_odd_and_very_long_texts_survive_the_round_trip(spark, ranks):
-    rows = with_odd_rows([prose("long", 30_000), prose("unbroken", 10_000).replace(" ", ""), "ab" * 20_001, " " * 9_999])
+    unbroken = prose("unbroken", 10_000).replace(" ", "")
+    rows = with_odd_rows([prose("long", 30_000), unbroken, "ab" * 20_001, " " * 9_999])
     encoded, expected = encode_documents(documents(spark, rows), ranks), library_encoder(ranks)
     assert unordered(encoded) == unordered((doc_id, expected(text or "")) for doc_id, text in rows)
     assert unordered(decode_documents(encoded, ranks)) == unordered((key, (text or "").encode()) for key, text in rows)
@@ -50,7 +52,8 @@ def test_odd_and_very_long_texts_survive_the_round_trip(spark, ranks):
 
 def test_empty_tables_and_null_ids(spark, ranks):
     assert decode_documents(encode_documents(documents(spark, []), ranks), ranks).count() == 0
-    assert decode_documents(spark.createDataFrame([(1, None)], "doc_id long, ids array<int>"), ranks).collect() == [(1, b"")]
+    without_ids = spark.createDataFrame([(1, None)], "doc_id long, ids array<int>")
+    assert decode_documents(without_ids, ranks).collect() == [(1, b"")]
 
 
 def test_the_job_gives_the_librarys_digests(spark, small_tables, ranks):

@@ -60,7 +60,8 @@ def test_reformatted_edited_and_partial_quotations_are_found(spark):
     item_ids = {0: [1], 1: [1], 2: [1], 3: [1], 4: [2], 5: []}
     report = contamination_report(docs, benchmark).drop("coverage")
     assert unordered(report) == unordered((doc_id, doc_id in item_ids, item_ids.get(doc_id, [])) for doc_id, _ in rows)
-    assert unordered(drop_contaminated(docs, benchmark)) == unordered(row for row in docs.collect() if row[0] not in item_ids)
+    kept = drop_contaminated(docs, benchmark)
+    assert unordered(kept) == unordered(row for row in docs.collect() if row.doc_id not in item_ids)
 
     leaks = find_leaks(docs, benchmark)
     assert leaks.where("doc_id = 0").select("coverage", "edits", "end").first() == (1.0, 0, len(leaky[0]))

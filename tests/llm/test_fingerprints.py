@@ -42,7 +42,7 @@ def test_updates_equal_fingerprinting_afresh(spark):
     ]
     changes = spark.createDataFrame(rows, "doc_id long, fingerprint binary, inserted string, deleted string")
     expected = [(1, "\n".join(PARAGRAPHS[3:])), (2, "new"), (None, "")]
-    assert unordered(update_fingerprints(changes)) == unordered((key, summed_one_by_one(text)) for key, text in expected)
+    assert dict(update_fingerprints(changes).collect()) == {key: summed_one_by_one(text) for key, text in expected}
 
 
 @pytest.mark.parametrize("separator", ["\n", " "])
@@ -62,7 +62,9 @@ def test_likeness_follows_the_share_that_is_left(spark, separator):
 def test_collections_with_the_same_paragraphs_have_the_same_sum(spark):
     shuffled = random.Random(0).sample(PARAGRAPHS * 50, 600)
     rows = [("whole", "\n".join(PARAGRAPHS))] * 50 + [("split", line) for line in shuffled] + [(None, "a"), (None, "b")]
-    stored = spark.createDataFrame([(key, summed_one_by_one(text)) for key, text in rows], "salt string, fingerprint binary")
+    summed = [(key, summed_one_by_one(text)) for key, text in rows]
+    stored = spark.createDataFrame(summed, "salt string, fingerprint binary")
     total = summed_one_by_one("\n".join(shuffled))
-    assert dict(sum_fingerprints(stored, "salt").collect()) == {"whole": total, "split": total, None: summed_one_by_one("a\nb")}
+    expected = {"whole": total, "split": total, None: summed_one_by_one("a\nb")}
+    assert dict(sum_fingerprints(stored, "salt").collect()) == expected
     assert sum_fingerprints(stored.limit(0), "salt").count() == 0

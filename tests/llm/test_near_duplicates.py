@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm import near_duplicates
 from kerbflow.llm.minhash import CirculantMinHash, Resemblance
 from kerbflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from kerbflow.llm.selection import join_keys
+from kerbflow.operators.membership import join_keys
 from tests.llm.texts import documents, mutated, prose, unordered, with_odd_rows
 
 
@@ -28,10 +28,11 @@ def all_pairs_groups(rows, width):
 
 
 def tangled_texts(width):
-    """A family around the threshold, a drifting chain, texts that share a passage, and a pair right at the threshold."""
+    """A family around the threshold, a drifting chain, texts that share a passage, and a pair right at the limit."""
     base = prose("base", 40 * width)
     family = [mutated(base, seed, seed % 9) for seed in range(150)]
-    chain = list(itertools.accumulate(range(25), lambda text, seed: mutated(text, seed, 3), initial=prose("c", 40 * width)))
+    start = prose("c", 40 * width)
+    chain = itertools.accumulate(range(25), lambda text, seed: mutated(text, seed, 3), initial=start)
     sharing = [f"{prose('shared', 70)} {prose(seed, 30)}" for seed in range(60)]
     words = [f"w{number}" for number in range(99 + width)]
     edge = [" ".join(words), " ".join(words[:-20]).upper(), " ".join(words[21:]), "Ä b", "ä b", "ONE"]
@@ -73,7 +74,8 @@ def test_a_large_family_takes_a_linear_number_of_rows(spark, monkeypatch):
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose("kept", 200)
     docs = documents(spark, with_odd_rows([text, mutated(text, 1, 1), text.upper(), mutated(text, 2, 60)]))
-    expected = {row for row in docs.collect() if row.doc_id not in (1, 2, -2)} | {min(docs.where("doc_id = -2").collect())}
+    first_of_tie = min(docs.where("doc_id = -2").collect())
+    expected = {row for row in docs.collect() if row.doc_id not in (1, 2, -2)} | {first_of_tie}
     assert unordered(drop_near_duplicates(docs)) == unordered(expected)
 
 

@@ -46,7 +46,7 @@ def model(spark, small_tables):
 
 
 def test_base_spans_equal_the_plain_patterns_on_hostile_text(spark, model):
-    bits = [*"0123456789.@+- ()_\n", "a", "b.c", "é", "\U0001f600", "255.", "256.", "007.", "4111111111111111", "x@y.zz"]
+    bits = [*"0123456789.@+- ()_\naé\U0001f600", "b.c", "255.", "256.", "007.", "4111111111111111", "x@y.zz"]
     texts = ["".join(random.Random(seed).choices(bits, k=120)) for seed in range(600)]
     rows = with_odd_rows([*texts, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "4111111111111111@a.bc", "+378282246310005"])
     found = find_personal_data(documents(spark, rows), model).collect()
@@ -65,7 +65,7 @@ def test_very_long_runs_and_very_many_spans_are_handled(spark, model):
 def test_the_classifier_adds_spans_and_leaves_lookalikes(spark, model):
     cases = {
         "Call 415 555 0134 or (415) 555-0199.": "Call [PHONE] or [PHONE].",
-        "﻿\U0001f600 +1 (415) 555-0199﻿ é": "﻿\U0001f600 [PHONE]﻿ é",
+        "\ufeff\U0001f600 +1 (415) 555-0199\ufeff é": "\ufeff\U0001f600 [PHONE]\ufeff é",
         "SSN: 123-45-6789": "SSN: [SSN]",
         "Pay to DE89 3704 0044 0532 0130 00 today": "Pay to [IBAN] today",
         'token = "0a1b2c3d4e5f6a7b8c9d0a1b2c3d4e5f6a7b8c9d"': 'token = "[SECRET]"',
@@ -86,7 +86,8 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes(spark, model):
     docs = documents(spark, rows)
     masked = mask_personal_data(docs, model)
     assert masked.columns == docs.columns
-    assert unordered(masked.select("doc_id", "text")) == unordered((doc_id, cases.get(text, text)) for doc_id, text in rows)
+    expected = [(doc_id, cases.get(text, text)) for doc_id, text in rows]
+    assert unordered(masked.select("doc_id", "text")) == unordered(expected)
 
 
 def test_reliabilities_are_recovered_from_votes_alone():

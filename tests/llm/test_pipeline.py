@@ -1,5 +1,7 @@
 """The insult and the e-mail address in this file are made up."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ NEAR_COPIES, LEAK, PRIVATE = (100, 101), 102, 103
 
 
 def write_corpus(spark, folder, rows):
-    docs = documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    further = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    docs = documents(spark, rows).withColumns(further)
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id, _ in rows[:80]]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
@@ -25,7 +28,8 @@ def write_corpus(spark, folder, rows):
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
-    texts = [(" quorx " if number in TOXIC else " ").join(prose(f"{number} {part}", 30) for part in range(5)) for number in range(100)]
+    parts = ([prose(f"{number} {part}", 30) for part in range(5)] for number in range(100))
+    texts = [(" quorx " if number in TOXIC else " ").join(own) for number, own in enumerate(parts)]
     texts += [texts[1], mutated(texts[2], 0, 1), f"{prose('leak', 100)} {ITEM}", "Write to jo@example.org today"]
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), with_odd_rows(texts))
 
@@ -36,9 +40,10 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus):
         steps.append(materialize(stage(spark, steps[-1], corpus), name))
     assert all(step.dtypes == steps[0].dtypes for step in steps[:-1])
 
-    gone = [sorted(row.doc_id for row in before.exceptAll(after).collect()) for before, after in zip(steps, steps[1:-1])]
+    gone = [sorted(row.doc_id for row in before.exceptAll(after).collect()) for before, after in pairwise(steps[:-1])]
     assert gone == [list(TOXIC), [-2, -1, *NEAR_COPIES], [LEAK], [PRIVATE]]
-    assert steps[4].where(F.col("doc_id") == PRIVATE).select("text", "n_chars").first() == ("Write to [EMAIL] today", 22)
+    masked = steps[4].where(F.col("doc_id") == PRIVATE).first()
+    assert (masked.text, masked.n_chars) == ("Write to [EMAIL] today", 22)
     decoded = decode_documents(steps[5], load_ranks(vocabulary_path(BYTE_RANKS)))
     assert unordered(decoded) == unordered((row.doc_id, (row.text or "").encode()) for row in steps[4].collect())
 

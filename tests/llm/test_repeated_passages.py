@@ -34,19 +34,25 @@ def overlapping_texts(window):
 
 @pytest.mark.parametrize(
     ("window", "sketch"),
-    [(50, SketchSize()), (50, SketchSize(depth=1, counters_per_key=0.1)), (3, SketchSize(max_shard_keys=50)), (1, SketchSize())],
+    [
+        (50, SketchSize()),
+        (50, SketchSize(depth=1, counters_per_key=0.1)),
+        (3, SketchSize(max_shard_keys=50)),
+        (1, SketchSize()),
+    ],
 )
 def test_removal_equals_grouping_all_windows_however_poor_the_sketch(spark, window, sketch):
     rows = with_odd_rows(overlapping_texts(window))
     rows += [(None, rows[0][1]), (-2, rows[3][1]), (900, prose("no id", 60))]
-    assert unordered(remove_repeated_passages(documents(spark, rows), window, sketch)) == unordered(cut_plainly(rows, window))
+    actual = remove_repeated_passages(documents(spark, rows), window, sketch)
+    assert unordered(actual) == unordered(cut_plainly(rows, window))
 
 
 def test_the_sketch_reports_every_repeat_and_few_single_keys(spark):
     keys = np.random.default_rng(0).integers(-(2**63), 2**63, (600, 100))
     keys[::3, 0] = 42
     keys[300:, 1] = keys[:300, 1]
-    rows = spark.createDataFrame([(number, own.tobytes()) for number, own in enumerate(keys)], "doc_id long, keys binary")
+    rows = spark.createDataFrame(enumerate(own.tobytes() for own in keys), "doc_id long, keys binary")
     reported = set(map(tuple, estimated_repeats(rows).collect()))
     repeats = {(number, 42) for number in range(0, 600, 3)} | set(enumerate(keys[:, 1].tolist()))
     assert repeats <= reported and len(reported - repeats) < 0.01 * keys.size

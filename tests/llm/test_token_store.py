@@ -15,13 +15,15 @@ from tests.llm.texts import documents, prose, unordered, with_odd_rows
 
 
 def library_ids(name, texts, end_id):
-    encoded = Tokenizer.from_file(vocabulary_path(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(vocabulary_path(name))
+    encoded = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*encoding.ids, end_id], "<u4").tobytes() for encoding in encoded]
 
 
 @pytest.mark.parametrize(("name", "end_id"), [(WORD_TOKENIZER, 2), ("byte_bpe_50k.json", 70_000)])
 def test_a_store_returns_the_tokenizers_ids_in_order(spark, tmp_path, name, end_id):
-    rows, store = with_odd_rows([*(prose(seed, 5 * seed) for seed in range(40)), "ΟΔΟΣ a ́ 's"]), str(tmp_path / "a store")
+    rows = with_odd_rows([*(prose(seed, 5 * seed) for seed in range(40)), "ΟΔΟΣ a \u0301 's"])
+    store = str(tmp_path / "a store")
     write_token_store(documents(spark, rows), store, vocabulary_path(name), end_id)
     stored = read_token_store(spark, store).orderBy("start").collect()
     ids, texts = zip(*rows)

@@ -15,7 +15,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     "One  TWO\x0bthree\x0cfour",
-    "naïve Ünïcode 漢字 \U0001f600 İ\x00\x1c\x85 ﻿ é",
+    "naïve Ünïcode\u00a0漢字 \U0001f600 İ\x00\x1c\x85 \ufeff e\u0301",
     "x" * 30_000,
     "la " * 3_000,
     "it's 12345 <|endoftext|>  \n\n  end ",
@@ -43,7 +43,8 @@ def mutated(text: str, seed, changes: int) -> str:
 def documents(spark: SparkSession, rows, names=("doc_id", "text"), partitions: int = 3) -> DataFrame:
     """Pairs of an id and a text as a frame, with further columns of clashing names."""
     rows = list(rows)
-    table = pa.table([pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())], names)
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    table = pa.table([ids, texts], names)
     return spark.createDataFrame(table).repartition(partitions).withColumns({name: F.lit("clash") for name in CLASHING})
 
 

@@ -23,21 +23,23 @@ BLOCK_PARTIES = 1_000
 
 
 def with_gathering(parties: DataFrame, crowded_places: DataFrame, grid: Grid, min_minutes: int) -> DataFrame:
-    """Add the ``gathering`` of each party that spent ``min_minutes`` in one crowded cell, else :data:`NO_GATHERING`.
+    """Add the ``gathering`` of each party that stood in one for ``min_minutes``, else :data:`NO_GATHERING`.
 
-    Neighbouring cells form one gathering. How parties are assigned affects only the cost.
+    A gathering is a patch of neighbouring crowded cells in which parties stay. A stay needs only a quarter of that
+    time, as one spot may straddle four cells. How parties are assigned affects only the cost.
     """
     site = F.xxhash64("day", *GRID_CELL)
     dated = crowded_places.withColumn("day", F.floor(F.col("minute") / (DAY // MINUTE)))
     stays = dated.groupBy("party", "day", site.alias("site"))
     stays = stays.agg(F.count("*").alias("minutes"), F.min(F.struct("latitude", "longitude")).alias("spot"))
-    stays = materialize(stays.where(F.col("minutes") >= min_minutes), "stays")
+    stays = materialize(stays.where(F.col("minutes") >= min_minutes / 4), "stays")
     sites = stays.groupBy("site", "day").agg(F.min("spot").alias("spot")).select("site", "day", "spot.*")
     around = grid.with_cells_in_reach(sites, grid.side_m).select(F.col("site").alias("source"), site.alias("target"))
     neighbours = around.join(sites.select(F.col("site").alias("target")), "target", "semi")
-    homes = stays.groupBy("party").agg(F.max_by("site", F.struct("minutes", "site")).alias("site"))
-    gatherings = with_component(homes, neighbours, "site").select("party", F.col("component").alias("gathering"))
-    return parties.join(gatherings, "party", "left").fillna(NO_GATHERING, ["gathering"])
+    visits = with_component(stays, neighbours, "site").groupBy("party", "component").agg(F.sum("minutes").alias("time"))
+    longest = F.max_by("component", F.struct("time", "component")).alias("gathering")
+    homes = visits.where(F.col("time") >= min_minutes).groupBy("party").agg(longest)
+    return parties.join(homes, "party", "left").fillna(NO_GATHERING, ["gathering"])
 
 
 def company_within(parties: DataFrame, radius_m: float, min_minutes: int) -> DataFrame:

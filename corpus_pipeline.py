@@ -16,8 +16,9 @@ from kerbflow.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on ``labels`` rejects. Null and empty texts stay, and so does all without labels."""
-    return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~is_held_out())))
+    """Drop what a model of the stored documents' ``labels`` rejects. Without toxic labels, every row stays."""
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    return drop_toxic(docs, train_toxicity_model(read_table(spark, sf_dir, "documents"), labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

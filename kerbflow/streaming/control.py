@@ -38,7 +38,7 @@ MIN_BYTES_PER_PARTITION = 2 * 2**20
 MAX_BYTES_PER_PARTITION = 256 * 2**20
 
 # A generous bound on how much larger records are as state on the heap than as compressed Parquet.
-_HEAP_BYTES_PER_STORED_BYTE = 64
+HEAP_BYTES_PER_STORED_BYTE = 64
 _POLL_SECONDS = 0.2
 
 
@@ -50,7 +50,7 @@ def state_options(spark: SparkSession, backlog_bytes: int | None = None) -> dict
     """
     if backlog_bytes is None:
         return unset_options(spark, _DISK_STATE)
-    fits_heap = backlog_bytes * _HEAP_BYTES_PER_STORED_BYTE <= _storage_memory(spark)
+    fits_heap = backlog_bytes * HEAP_BYTES_PER_STORED_BYTE <= _storage_memory(spark)
     partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark, backlog_bytes))}
     return partitions if fits_heap else partitions | unset_options(spark, _DISK_STATE)
 

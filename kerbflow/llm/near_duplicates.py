@@ -58,7 +58,7 @@ def near_duplicate_groups(
 
     stars = materialize(_star_links(members, texts, resemblance), "stars")
     neighbours = materialize(_neighbourhoods(members, stars).join(texts, "doc_id"), "neighbourhoods")
-    tiled = _tile_links(_without_hopeless(neighbours, resemblance, block_bytes), resemblance, block_bytes)
+    tiled = _tile_links(_with_kin(neighbours, resemblance, block_bytes), resemblance, block_bytes)
 
     links = stars.union(tiled).union(copies.select("doc_id", "target"))
     grouped = with_component(signed.select("doc_id", "n_shingles"), links, "doc_id")
@@ -112,46 +112,58 @@ def _neighbourhoods(members: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _layouts(neighbours: DataFrame, block_bytes: int) -> DataFrame:
-    """Per neighbourhood: its largest group, ``core``, and how many blocks that and the other members fill."""
-    groups = neighbours.groupBy("hood", "component").agg(F.sum(F.length("text") + _ROW_BYTES).alias("bytes"))
-    return groups.groupBy("hood").agg(
-        F.max_by("component", F.struct("bytes", "component")).alias("core"),
+    """Per neighbourhood: its largest ``kin``, the ``core``, and how many blocks that and the other members fill."""
+    kins = neighbours.groupBy("hood", "kin").agg(F.sum(F.length("text") + _ROW_BYTES).alias("bytes"))
+    return kins.groupBy("hood").agg(
+        F.max_by("kin", F.struct("bytes", "kin")).alias("core"),
         F.ceil(F.max("bytes") / block_bytes).alias("core_blocks"),
         F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("other_blocks"),
     )
 
 
-def _without_hopeless(neighbours: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
-    """Leave out the members of crowded neighbourhoods who have too many shingles of their own to link with anyone.
+def _with_kin(neighbours: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
+    """Add ``kin``, a label for members that need not be compared with each other. Usually it is their group.
 
-    This exact bound keeps the work linear where unrelated texts meet because they share a passage.
+    Texts that merely fill in one template crowd a neighbourhood without being linked. There, two exact bounds keep
+    the work linear. They count a member's *private* shingles, which no other group has. If these alone exceed what a
+    link allows, the member leaves. If they exceed its half of that, it joins the kin of all such members, null.
     """
-    crowded = _layouts(neighbours, block_bytes).where(F.col("other_blocks") > _CROWD_BLOCKS).select("hood")
-    crowded = materialize(crowded, "crowds")
+    neighbours = neighbours.withColumn("kin", F.col("component"))
+    crowded = materialize(_layouts(neighbours, block_bytes).where(F.col("other_blocks") > _CROWD_BLOCKS), "crowds")
     if crowded.isEmpty():
         return neighbours
 
+    keyed = neighbours.withColumn("member", F.xxhash64("doc_id", "text"))
+    counts = _count_private_shingles(keyed.join(crowded, "hood", "semi"), resemblance).join(crowded, "hood")
+    private, size, percent = F.col("private"), F.col("size"), resemblance.percent
+    hopeless = private * 100 > size * (100 - percent)
+    aloof = (private * (100 + percent) > size * (100 - percent)) & (F.col("component") != F.col("core"))
+    sorted_out = keyed.join(counts, ["hood", "member"], "left").where(~hopeless.eqNullSafe(True))
+    sorted_out = sorted_out.withColumn("kin", F.when(aloof, None).otherwise(F.col("component")))
+    return materialize(sorted_out.select(neighbours.columns), "kin")
+
+
+def _count_private_shingles(crowd: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The ``size`` of each member's set, and how many of its shingles are ``private`` to its group, if any are."""
+    owner = ["hood", "component", "member"]
+
     def list_shingles(pieces: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for piece in pieces:
             sets = [resemblance.shingle_hashes(text) for text in piece["text"].to_pylist()]
             sizes = np.array([len(hashes) for hashes in sets])
-            per_member = piece["hood"].to_numpy(), piece["member"].to_numpy(), sizes
+            per_member = *(piece[name].to_numpy() for name in owner), sizes
             yield [*(np.repeat(values, sizes) for values in per_member), np.concatenate(sets).view(np.int64)]
 
-    keyed = neighbours.withColumn("member", F.xxhash64("doc_id", "text"))
-    crowd = keyed.join(crowded, "hood", "semi").select("hood", "member", "text")
-    shingles = map_slices(crowd, list_shingles, "hood long, member long, size long, shingle long")
-    holders = shingles.groupBy("hood", "shingle").agg(
-        F.count("*").alias("holders"), F.min("member").alias("member"), F.min("size").alias("size")
-    )
-    own = holders.where(F.col("holders") == 1).groupBy("hood", "member", "size").count()
-    hopeless = own.where(100 * (F.col("size") - F.col("count")) < resemblance.percent * F.col("size"))
-    return materialize(keyed.join(hopeless, ["hood", "member"], "anti").drop("member"), "hopeful")
+    schema = "hood long, component long, member long, size long, shingle long"
+    shingles = map_slices(crowd.select(*owner, "text"), list_shingles, schema)
+    holders = shingles.groupBy("hood", "shingle").agg((F.min("component") == F.max("component")).alias("one_group"))
+    private = shingles.join(holders.where("one_group"), ["hood", "shingle"], "semi")
+    return private.groupBy("hood", "member", "size").agg(F.count("*").alias("private"))
 
 
 def _tile_links(neighbours: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
     """Meet every block outside a neighbourhood's core with every other block, the core's included."""
-    others, cores, in_core = F.col("other_blocks"), F.col("core_blocks"), F.col("component") == F.col("core")
+    others, cores, in_core = F.col("other_blocks"), F.col("core_blocks"), F.col("kin").eqNullSafe(F.col("core"))
     draw = F.xxhash64("doc_id", "text")
     block = F.when(in_core, others + F.pmod(draw, cores)).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0).cast("long"), F.when(in_core, others).otherwise(others + cores) - 1)

@@ -33,7 +33,7 @@ def tangled_texts(width):
     family = [mutated(base, seed, seed % 9) for seed in range(150)]
     start = prose("c", 40 * width)
     chain = itertools.accumulate(range(25), lambda text, seed: mutated(text, seed, 3), initial=start)
-    sharing = [f"{prose('shared', 70)} {prose(seed, 30)}" for seed in range(60)]
+    sharing = [f"{prose('shared', 70)} {prose(seed, 3 + seed // 2)}" for seed in range(60)]
     words = [f"w{number}" for number in range(99 + width)]
     edge = [" ".join(words), " ".join(words[:-20]).upper(), " ".join(words[21:]), "Ä b", "ä b", "ONE"]
     texts = [*family, *chain, *sharing, f"{sharing[7]} more", *edge]
@@ -56,19 +56,29 @@ def test_groups_equal_those_of_all_pairs_at_any_block_size(spark, width, block_b
     assert unordered(groups) == unordered(all_pairs_groups(rows, width))
 
 
-def test_a_large_family_takes_a_linear_number_of_rows(spark, monkeypatch):
-    sizes, materialize = {}, near_duplicates.materialize
+@pytest.fixture
+def stored(monkeypatch):
+    """The operator's intermediate tables by label."""
+    tables, materialize = {}, near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", lambda *given: tables.setdefault(given[1], materialize(*given)))
+    return tables
 
-    def counting(rows, label):
-        stored = materialize(rows, label)
-        sizes[label] = stored.count()
-        return stored
 
-    monkeypatch.setattr(near_duplicates, "materialize", counting)
+def test_a_large_family_takes_a_linear_number_of_rows(spark, stored):
     base = prose("family", 200)
     rows = enumerate([base] * 2_000 + [mutated(base, seed, 1) for seed in range(2_000)])
     assert unordered(near_duplicate_groups(documents(spark, rows)).groupBy("component_id").count()) == [(0, 4_000)]
-    assert sizes["stars"] < 10 * 2_000 and sizes["neighbourhoods"] == 0
+    assert stored["stars"].count() < 10 * 2_000 and stored["neighbourhoods"].isEmpty()
+
+
+def test_a_crowd_of_near_misses_from_one_template_is_not_compared_with_itself(spark, stored):
+    forms = [f"{prose('template', 170)} {prose(seed, 30)}" for seed in range(3_000)]
+    groups = near_duplicate_groups(documents(spark, enumerate([*forms, *(f"{form} more" for form in forms[:100])])))
+    dropped = groups.where("NOT kept").select("doc_id", "component_id")
+    assert unordered(dropped) == [(3_000 + number, number) for number in range(100)]
+    sizes = stored["kin"].groupBy("hood").agg(F.count("*").alias("members"), F.count("kin").alias("compared"))
+    crowds = sizes.where("members > 2700").collect()
+    assert crowds and all(crowd.compared <= 2 for crowd in crowds)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

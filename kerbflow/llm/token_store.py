@@ -21,7 +21,8 @@ import hashlib
 import io
 import struct
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import partial
 from itertools import chain, groupby
 from pathlib import Path
 
@@ -32,10 +33,10 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from kerbflow.llm.id_serializer import IdSerializer, works_word_wise
 from kerbflow.llm.selection import SampleBound
-from kerbflow.llm.tasks import Memo, as_columns, id_and_text, map_slices, per_worker, row_values
+from kerbflow.llm.tasks import as_columns, id_and_text, map_slices, per_worker, row_values
 from kerbflow.scratch import materialized
 from kerbflow.sources import files
 
@@ -46,35 +47,6 @@ DICTIONARY_BYTES = 110 * 2**10
 _MAGIC = b"KFTOKENS"
 _HEADER = "<8sB32s"
 _IDS_PER_BATCH = 2**20
-_SPACING_PROBE = " Two  words,\tit's 12 3\n\nlines.\r\n\x0b\x0cEnd "
-
-
-class IdSerializer:
-    """Turns UTF-8 texts into packed ids, with the tokenizer that the JSON ``definition`` describes.
-
-    With ``word_wise``, the tokenizer is asked about each distinct word only once, which is several times faster.
-    That is right only for tokenizers that split at white space and drop it.
-    """
-
-    def __init__(self, definition: str, end_id: int, word_wise: bool):
-        self._tokenizer, self._word_wise = Tokenizer.from_str(definition), word_wise
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else 4
-        self._end = self._pack([end_id])
-        self._words = Memo(self._tokenize, max_entries=1_000_000)
-
-    def serialize(self, text: bytes) -> bytes:
-        """The ids of ``text`` without added special tokens, followed by the end id."""
-        if self._word_wise:
-            return b"".join(map(self._words.__getitem__, text.split())) + self._end
-        return self._tokenize(text) + self._end
-
-    def _tokenize(self, text: bytes) -> bytes:
-        return self._pack(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def _pack(self, ids: Sequence[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{'H' if self.id_bytes == 2 else 'I'}", *ids)
 
 
 def write_token_store(
@@ -90,17 +62,15 @@ def write_token_store(
         raise FileExistsError(folder)
     folder, definition = files.qualified(spark, folder), Path(tokenizer_path).read_text("utf-8")
     examples = [text.encode() for text in sample.texts(docs)]
-    word_wise, whole = (IdSerializer(definition, end_id, flag) for flag in (True, False))
-    probes = [_SPACING_PROBE.encode(), *examples[:10]]
-    drops_spaces = all(word_wise.serialize(text) == whole.serialize(text) for text in probes)
-    dictionary = _train_dictionary([(word_wise if drops_spaces else whole).serialize(text) for text in examples])
+    build = partial(IdSerializer, end_id=end_id, word_wise=works_word_wise(definition, examples[:10]))
+    dictionary = _train_dictionary(list(map(build(definition).serialize, examples)))
 
     system, root = _locate(folder)
     system.create_dir(f"{root}/shards")
     with system.open_output_stream(f"{root}/dictionary.bin") as sink:
         sink.write(dictionary)
 
-    serializer = per_worker(spark, lambda text: IdSerializer(text, end_id, drops_spaces), definition)
+    serializer = per_worker(spark, build, definition)
     # The last two keys let even a third of all rows under one id be cut into ranges.
     keyed = id_and_text(docs, "binary").withColumns({"draw": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = keyed.orderBy("doc_id", "draw", "origin").select("doc_id", "text")

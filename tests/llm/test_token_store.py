@@ -1,5 +1,7 @@
+import random
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from kerbflow.llm.corpus import WORD_TOKENIZER, read_table, vocabulary_path
+from kerbflow.llm.id_serializer import IdSerializer, works_word_wise
 from kerbflow.llm.queries import token_store_round_trip
 from kerbflow.llm.token_store import read_token_store, write_token_store
 from kerbflow.session import sql_options
@@ -34,6 +37,15 @@ def test_a_store_returns_the_tokenizers_ids_in_order(spark, tmp_path, name, end_
     assert unordered(picked) == unordered(row for row in stored if row.doc_id in (3, 4, 17))
 
 
+def test_tokenizing_word_by_word_gives_the_same_ids_for_any_signs():
+    definition, chance = Path(vocabulary_path(WORD_TOKENIZER)).read_text(), random.Random(0)
+    assert works_word_wise(definition, [])
+    signs = [*map(chr, range(0x600)), *"aIJsΣ'.,!1 " * 100, *["<|endoftext|>", "<|ENDOFTEXT|>"] * 10]
+    texts = ["".join(chance.choices(signs, k=40)) for _ in range(3_000)]
+    serializer = IdSerializer(definition, 70_000, word_wise=True)
+    assert [serializer.serialize(text.encode()) for text in texts] == library_ids(WORD_TOKENIZER, texts, 70_000)
+
+
 def test_the_dictionary_shrinks_short_documents_and_is_checked(spark, tmp_path):
     rows, store = [(seed, prose(seed, 30)) for seed in range(3_000)], tmp_path / "store"
     write_token_store(documents(spark, rows), str(store), vocabulary_path(WORD_TOKENIZER), 2)

@@ -1,20 +1,21 @@
 """Turning texts into packed token ids with a ``tokenizers`` tokenizer."""
 
-import re
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from kerbflow.llm.tasks import Memo
 
 # Latin, Greek and Cyrillic letters that stay letters in lower case. Normalisation combines none with its neighbours.
 _LETTERS = "".join(sign for sign in map(chr, range(0x530)) if sign.lower().isalpha())
-_PLAIN_WORD = re.compile(rf"([{_LETTERS}]+)([!#$%&)*,.:;?]*)")
+_PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<signs>[!#$%&)*,.:;?]*)$"
 _PROBE = f" Two  words,\tit's 12 3\n\nlines.\r\n\x0b\x0cEnd!#$%&)*:;? ΟΔΟΣ {_LETTERS} "
 
 
 class IdSerializer:
-    """Packs the ids of UTF-8 texts, by the tokenizer that the JSON ``definition`` describes.
+    """Packs the ids of texts, by the tokenizer that the JSON ``definition`` describes.
 
     With ``word_wise``, each distinct word is tokenized only once, and a word of plain letters goes straight to the
     tokenizer's model. That is several times faster, but right only where :func:`works_word_wise` says so.
@@ -28,26 +29,27 @@ class IdSerializer:
         self.id_bytes = 2 if max(known_ids) < 2**16 else 4
         self._packed = {number: number.to_bytes(self.id_bytes, "little") for number in known_ids}
         self._end = self._packed[end_id]
-        self._words = Memo(self._tokenize_word, max_entries=1_000_000)
+        self._stems, self._others = Memo(self._tokenize_stem, 1_000_000), Memo(self._tokenize, 80_000)
         self._model = self._tokenizer.model
         self._prepared = [self._prepare(chr(point)) for point in range(ord(_LETTERS[-1]) + 1)]
 
-    def serialize(self, text: bytes) -> bytes:
-        """The little-endian ids of ``text`` without added special tokens, followed by the end id."""
-        if self._word_wise:
-            return b"".join(map(self._words.__getitem__, text.split())) + self._end
-        return self._tokenize(text) + self._end
-
-    def _tokenize(self, text: bytes) -> bytes:
-        return self._pack(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def _tokenize_word(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
-        if plain is None:
-            return self._tokenize(word)
-        letters, signs = plain.groups()
-        if signs:
-            return self._words[word[: -len(signs)]] + self._words[word[-len(signs) :]]
+    def serialize(self, texts: pa.StringArray) -> list[bytes]:
+        """The little-endian ids of each text without added special tokens, followed by the end id."""
+        if not self._word_wise:
+            return [self._tokenize(text) + self._end for text in texts.to_pylist()]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        stems, signs = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        if self._prepare("A") == self._prepare("a"):
+            stems = pc.ascii_lower(stems)
+        parts = _look_up(self._stems, stems.fill_null("")), _look_up(self._others, pc.coalesce(signs, words.dictionary))
+        packed = pa.ListArray.from_arrays(split.offsets, pc.binary_join_element_wise(*parts, b"").take(words.indices))
+        return [ids + self._end for ids in pc.binary_join(packed, b"").to_pylist()]
+
+    def _tokenize(self, text: str) -> bytes:
+        return self._pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _tokenize_stem(self, letters: str) -> bytes:
         return self._pack([token.id for token in self._model.tokenize(letters.translate(self._prepared))])
 
     def _prepare(self, letter: str) -> str:
@@ -60,9 +62,15 @@ class IdSerializer:
         return b"".join(map(self._packed.__getitem__, ids))
 
 
-def works_word_wise(definition: str, examples: Iterable[bytes]) -> bool:
+def works_word_wise(definition: str, examples: Iterable[str]) -> bool:
     """Whether a tokenizer gives the same ids word by word: on a probe, around its added tokens and on ``examples``."""
     added = (token.content for token in Tokenizer.from_str(definition).get_added_tokens_decoder().values())
-    probes = [_PROBE.encode(), *(f"{content} a{content}.".encode() for content in added), *examples]
+    probes = pa.array([_PROBE, *(f"{content} a{content}." for content in added), *examples])
     word_wise, whole = (IdSerializer(definition, 0, flag) for flag in (True, False))
-    return all(word_wise.serialize(text) == whole.serialize(text) for text in probes)
+    return word_wise.serialize(probes) == whole.serialize(probes)
+
+
+def _look_up(memo: Memo, keys: pa.StringArray) -> pa.BinaryArray:
+    coded = keys.dictionary_encode()
+    values = map(memo.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
+    return pa.array(list(values), pa.binary()).take(coded.indices)

@@ -19,6 +19,7 @@ Arrow's file systems: a shared mount, S3, GCS, Azure or HDFS.
 
 import hashlib
 import io
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -47,6 +48,7 @@ DICTIONARY_BYTES = 110 * 2**10
 _MAGIC = b"KFTOKENS"
 _HEADER = "<8sB32s"
 _IDS_PER_BATCH = 2**20
+_TEXT_BYTES_PER_BATCH = 2**23
 
 
 def write_token_store(
@@ -61,9 +63,9 @@ def write_token_store(
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     folder, definition = files.qualified(spark, folder), Path(tokenizer_path).read_text("utf-8")
-    examples = [text.encode() for text in sample.texts(docs)]
+    examples = sample.texts(docs)
     build = partial(IdSerializer, end_id=end_id, word_wise=works_word_wise(definition, examples[:10]))
-    dictionary = _train_dictionary(list(map(build(definition).serialize, examples)))
+    dictionary = _train_dictionary(build(definition).serialize(pa.array(examples, pa.string())))
 
     system, root = _locate(folder)
     system.create_dir(f"{root}/shards")
@@ -72,12 +74,13 @@ def write_token_store(
 
     serializer = per_worker(spark, build, definition)
     # The last two keys let even a third of all rows under one id be cut into ranges.
-    keyed = id_and_text(docs, "binary").withColumns({"draw": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    keyed = id_and_text(docs).withColumns({"draw": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = keyed.orderBy("doc_id", "draw", "origin").select("doc_id", "text")
     frames = map_slices(
         ordered,
         lambda pieces: _write_shard(pieces, folder, dictionary, serializer()),
         "doc_id long, shard int, start long, n_tokens long, file string, offset long, length int",
+        _TEXT_BYTES_PER_BATCH,
     )
     with materialized(frames, "frames") as written:
         _with_global_starts(written).orderBy("start").write.parquet(f"{folder}/index")
@@ -102,7 +105,8 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | str = "tr
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder.removeprefix("file:"))
+    """Arrow's file system and path for a qualified Hadoop path."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder.removeprefix("file:")))
 
 
 def _train_dictionary(arrays: list[bytes]) -> bytes:
@@ -130,8 +134,7 @@ def _write_shard(
         sink.write(struct.pack(_HEADER, _MAGIC, serializer.id_bytes, hashlib.sha256(dictionary).digest()))
         for piece in chain([first], pieces):
             rows = []
-            for doc_id, text in row_values(piece):
-                ids = serializer.serialize(text)
+            for doc_id, ids in zip(piece["doc_id"].to_pylist(), serializer.serialize(piece["text"])):
                 n_tokens, length = len(ids) // serializer.id_bytes, sink.write(compressor.compress(ids))
                 rows.append((doc_id, shard, start, n_tokens, name, offset, length))
                 start, offset = start + n_tokens, offset + length

@@ -4,6 +4,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.errors import PythonException
@@ -43,7 +44,7 @@ def test_tokenizing_word_by_word_gives_the_same_ids_for_any_signs():
     signs = [*map(chr, range(0x600)), *"aIJsΣ'.,!1 " * 100, *["<|endoftext|>", "<|ENDOFTEXT|>"] * 10]
     texts = ["".join(chance.choices(signs, k=40)) for _ in range(3_000)]
     serializer = IdSerializer(definition, 70_000, word_wise=True)
-    assert [serializer.serialize(text.encode()) for text in texts] == library_ids(WORD_TOKENIZER, texts, 70_000)
+    assert serializer.serialize(pa.array(texts)) == library_ids(WORD_TOKENIZER, texts, 70_000)
 
 
 def test_the_dictionary_shrinks_short_documents_and_is_checked(spark, tmp_path):

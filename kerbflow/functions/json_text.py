@@ -49,11 +49,13 @@ def strict_time(text: str, message: str, field: str) -> Column:
         return f"coalesce(nullif(regexp_extract({text}, r'{_ISO_TIME}', {group}), ''), '{default}')"
 
     spelt_out = f"concat({part(1, '')}, 'T', {part(2, '00:00')}, {part(3, ':00')}, {part(4, 'Z')})"
+    # Times without a zone are the rule. Counting from the epoch spares looking up UTC by name for each of them.
+    from_epoch = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', try_cast({text} AS timestamp_ntz))"
     return F.expr(f"""
         CASE
-            WHEN {text} RLIKE r'{_USUAL_TIME}' THEN try_cast({text} || 'Z' AS timestamp)
+            WHEN {text} RLIKE r'{_USUAL_TIME}' THEN timestamp_micros({from_epoch})
             WHEN {text} RLIKE r'{_ISO_TIME}' THEN try_cast({spelt_out} AS timestamp)
-            WHEN {text} = {_number_in(message, field)}
+            WHEN exists({_numbers_in(message, field)}, sent -> sent = {text})
                 AND try_cast({text} AS bigint) BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}
                 THEN timestamp_seconds(try_cast({text} AS bigint))
         END
@@ -62,15 +64,14 @@ def strict_time(text: str, message: str, field: str) -> Column:
 
 def text_as_sent(text: str, message: str, field: str) -> Column:
     """The string ``field`` of a message, parsed into the column ``text``. The parser would turn 1.50 into 1.5."""
-    sent = _number_in(message, field)
-    respelt = rf"{text} BETWEEN '-' AND ':' AND contains({text}, '.') AND {text} RLIKE r'^-?\d+\.[\dE-]+\z'"
-    return F.expr(f"if({respelt} AND try_cast({sent} AS double) = try_cast({text} AS double), {sent}, {text})")
+    respelt = rf"contains({text}, '.') AND ascii({text}) >= ascii('-') AND {text} RLIKE r'^-?\d+\.[\dE-]+\z'"
+    equal = f"filter({_numbers_in(message, field)}, sent -> try_cast(sent AS double) = try_cast({text} AS double))"
+    return F.expr(f"if({respelt}, coalesce(try_element_at({equal}, -1), {text}), {text})")
 
 
-def _number_in(message: str, field: str) -> str:
-    """SQL for the spelling of the last unquoted number that a message gives for ``field``."""
-    numbers = rf"""regexp_extract_all(CAST({message} AS string), r'"\Q{field}\E"\s*:\s*(-?\d[\d.eE+-]*)')"""
-    return f"try_element_at({numbers}, -1)"
+def _numbers_in(message: str, field: str) -> str:
+    """SQL for the spellings of the unquoted numbers that a message gives for ``field``."""
+    return rf"""regexp_extract_all(CAST({message} AS string), r'"\Q{field}\E"\s*:\s*(-?\d[\d.eE+-]*)')"""
 
 
 def encode_object(record: Column) -> Column:

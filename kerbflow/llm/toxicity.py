@@ -36,6 +36,8 @@ TRAINING_SAMPLE = SampleBound(max_texts=3_000, max_bytes=12 * 2**20)
 # Windows this short are not entropy coded, so every further byte that matches is worth a whole byte.
 WINDOW_WORDS = 6
 GAIN_THRESHOLDS = (1, 2, 3, 5)
+# Rates are taken in the worst passage of so many windows, so that a long text cannot dilute one that is toxic.
+PASSAGE_WINDOWS = 100
 
 # A fragment is toxic if it is this many times commoner in toxic text, with this log-likelihood ratio.
 _MIN_RATE_RATIO, _MIN_EVIDENCE = 8, 9
@@ -111,11 +113,13 @@ def _gain_meter(toxic_dictionary: bytes, ordinary_dictionary: bytes) -> Callable
     def measure(text: str) -> np.ndarray:
         words = plain_words(text)
         # A window counts once, so that one chance match in a repeated line stays one.
-        phrases = {"  ".join(words[start : start + WINDOW_WORDS]) for start in range(0, len(words), WINDOW_WORDS)}
-        windows = [f"  {phrase} ".encode() + _PADDING for phrase in phrases]
+        phrases = ["  ".join(words[start : start + WINDOW_WORDS]) for start in range(0, len(words), WINDOW_WORDS)]
+        windows = [f"  {phrase} ".encode() + _PADDING for phrase in dict.fromkeys(phrases)]
         gains = np.array([len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows])
-        reached = (gains[:, None] >= GAIN_THRESHOLDS).sum(axis=0)
-        per_hundred_words = 100 * reached / (WINDOW_WORDS * len(windows) + 50)
+        so_far = np.cumulative_sum(gains[:, None] >= GAIN_THRESHOLDS, axis=0, include_initial=True)
+        passage = min(PASSAGE_WINDOWS, len(windows))
+        reached = (so_far[passage:] - so_far[: len(so_far) - passage]).max(axis=0)
+        per_hundred_words = 100 * reached / (WINDOW_WORDS * passage + 50)
         return np.concatenate(([1.0], np.log1p(per_hundred_words)))
 
     return measure

@@ -45,9 +45,9 @@ def test_unseen_texts_are_told_apart_whatever_their_case(spark, model):
     assert {row.doc_id for row in scored if row.predicted} == set(range(1000, 1200, 4))
 
 
-def test_the_end_of_a_long_text_is_read(spark, model):
+def test_a_toxic_passage_at_the_end_of_a_long_text_is_found(spark, model):
     start = " ".join(invent_words(random.Random(1), 20_000))
-    end = " ".join(f"{word} {insult}" for word in invent_words(random.Random(2), 1_500) for insult in INSULTS)
+    end = " ".join(f"{word} {insult}" for word in invent_words(random.Random(2), 20) for insult in INSULTS)
     scored = score_toxicity(documents(spark, [(0, start), (1, f"{start} {end}")]), model)
     assert unordered(scored.select("doc_id", "predicted")) == [(0, 0), (1, 1)]
 

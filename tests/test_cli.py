@@ -7,7 +7,7 @@ import pytest
 from kerbflow import cli
 from kerbflow.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of
-from tests.records import at, record, write_tables
+from tests.records import at, deliver, record, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -48,6 +48,19 @@ def test_archived_topics_give_back_the_tables_and_feed_the_live_jobs(spark, tabl
     assert rows_of(crossings.select("device_id", "event_time", "crossing")) == [("car", at(), "enter")]
 
 
+def test_relay_monitor_and_upkeep(spark, tables, tmp_path, database):
+    topics, lake = ["--messages", str(tmp_path / "log")], ["--lake", str(tmp_path / "lake")]
+    deliver(tmp_path, gps_data=[record("car", at(10))])
+    cli.main(["relay", "--tables", tables, *topics, *lake, "--once"])
+    cli.main(["health", *topics, *lake, "--once"])
+    health = spark.read.parquet(str(tmp_path / "lake/data/topic_health"))
+    assert rows_of(health.where("alert = 'silent'").select("window_start", "topic")) == [(at(), "traffic_data")]
+
+    cli.main(["ingest", *topics, *lake, "--once", "--field", "battery=int"])
+    cli.main(["upkeep", *lake, "--database", database])
+    assert rows_of(spark.table(f"{database}.enriched_loads").select("timestamp", "repaired")) == [(at(), False)]
+
+
 def test_ready_made_jobs_are_listed_and_run_by_name(tables, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--help"])

@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a hot join partition even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch for Python is held several times over, outside the heap. Long texts would fill the default of 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # Unlike Spark's default encoding of times, this one has statistics, so filters on time skip row groups.

@@ -144,16 +144,13 @@ def stream_publish_topics(
 ) -> DataFrame:
     """Publish five record streams to their topics, with a restart in between, and list the messages by run."""
     inbox, root = new_inbox(spark), scratch_folder(spark, "publisher")
-    sink, files_by_run = MessageFolder(f"{root}/messages"), []
     for run_no in deliver(Tables(spark, data_dir), inbox, TOPIC_DATASETS, cut_off):
         streams = {stream.dataset: inbox.read_stream(stream) for stream in STREAMS}
+        sink = MessageFolder(f"{root}/messages", run_no=run_no)
         supervise([start_publishing(streams, sink, f"{root}/checkpoint", topics, trigger=None)])
-        published = sink.read(spark).withColumn("file", F.col("_metadata.file_name"))
-        files_by_run.append(published.select("file", F.lit(run_no).alias("run_no")))
 
-    runs = union_all(files_by_run).groupBy("file").agg(F.min("run_no").alias("run_no"))
     envelope = ["topic", "seq", "run_no", "msg_key", "msg_value"]
-    decoded = decode_json(published.join(runs, "file"), "deviceId string, timestamp timestamp", keep=envelope)
+    decoded = decode_json(sink.read(spark), "deviceId string, timestamp timestamp", keep=envelope)
     return decoded.withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
 
 

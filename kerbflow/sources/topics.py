@@ -24,10 +24,13 @@ class MessageFolder:
     """A message log in Parquet: an export of the broker's log, or a stand-in where there is no broker.
 
     With ``max_batch_bytes``, a stream takes about so many bytes of files per batch instead of all that are there.
+    With ``run_no``, that number is stored beside each appended message, and :meth:`read` tells which run wrote
+    which message. Subscribers get the messages without it.
     """
 
     path: str
     max_batch_bytes: int | None = None
+    run_no: int | None = None
 
     def bounded(self, max_batch_bytes: int) -> "MessageFolder":
         """This log for a job without state, which can work through a backlog in many batches."""
@@ -41,15 +44,19 @@ class MessageFolder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are there now."""
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        schema = MESSAGE_SCHEMA if self.run_no is None else f"{MESSAGE_SCHEMA}, run_no int"
+        return spark.read.schema(schema).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Append ``messages`` to the log."""
-        messages.write.mode("append").parquet(self.path)
+        self._numbered(messages).write.mode("append").parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of messages exactly once. It must be the log's only writer."""
-        return messages.writeStream.format("parquet").option("path", self.path)
+        return self._numbered(messages).writeStream.format("parquet").option("path", self.path)
+
+    def _numbered(self, messages: DataFrame) -> DataFrame:
+        return messages if self.run_no is None else messages.withColumn("run_no", F.lit(self.run_no))
 
 
 @dataclass(frozen=True)

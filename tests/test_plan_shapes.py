@@ -21,6 +21,7 @@ def executed_plan(spark, name: str, data_dir: str, capsys) -> str:
     "name, scans, shuffles",
     [
         ("tag_rush_hour", 1, 0),
+        ("stream_publish_topics", 1, 0),
         ("enrich_exact_by_device", 3, 4),
         ("enrich_interval", 2, 2),
         ("enrich_window", 3, 4),

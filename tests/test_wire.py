@@ -1,7 +1,7 @@
 """Decoding and publishing messages. The broken messages here are made up for the tests."""
 
 import json
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from kerbflow.sources.topics import (
     to_kafka_records,
 )
 from tests.comparing import assert_same_rows, rows_of
-from tests.records import at, frame, message, record
+from tests.records import at, frame, message, record, write_tables
 
 SCHEMA = "id string, n int, x double, time timestamp"
 NOTHING = (None, None, None, None)
@@ -151,3 +151,25 @@ def test_a_restarted_publisher_sends_what_a_batch_would_send(spark, awkward_tabl
     )
     columns = "topic", "seq", "run_no", "CAST(msg_key AS string)", "CAST(msg_value AS string)"
     assert_same_rows(stream_publish_topics(spark, awkward_tables).selectExpr(*columns), expected.selectExpr(*columns))
+
+
+@pytest.mark.parametrize("runs", [(), (1,), (2,), (1, 2)], ids=["neither", "first", "second", "both"])
+def test_repeated_and_blank_records_keep_their_run_whichever_runs_have_input(spark, tmp_path, runs):
+    # Made-up records: one sent twice, and one without any field.
+    arrivals, rows, expected = {1: at(-1), 2: at(0)}, [], []
+    for run_no in runs:
+        resent, blank = record("a", arrivals[run_no]), record(None, None, id=None, received_at=arrivals[run_no])
+        for row in (resent, resent, blank):
+            rows.append(row)
+            expected.append(("gsp_data", row["seq"], run_no, row["id"], row["device_id"], row["event_time"]))
+    published = stream_publish_topics(spark, write_tables(tmp_path, gps_data=rows), at(0).replace(tzinfo=UTC))
+    assert_same_rows(published.drop("msg_value"), expected)
+
+
+def test_run_numbers_stay_out_of_the_messages_that_consumers_get(spark, tmp_path):
+    path = str(tmp_path / "log")
+    messages = frame(spark, MESSAGE_SCHEMA, [message("t", {"speed": 1.0})])
+    MessageFolder(path, run_no=7).publish(messages)
+    assert_same_rows(MessageFolder(path, run_no=8).read(spark).select("run_no"), [(7,)])
+    assert_same_rows(MessageFolder(path).read(spark), messages)
+    assert MessageFolder(path).subscribe(spark).columns == messages.columns

stream_enrich_keep_unmatched: find hot join keys by bucket first

Symptom: Shuffle grew faster than the input, from 3 MB on 0.007 GB to 46 MB on 0.08 GB.
Evidence: The search for hot keys counted every device and instant, nearly all of which occur once, so it shuffled 1,349,933 of 1,383,293 rows (15 MB) and had the job's largest task.
Fix: Count hash buckets of keys first, their number growing with the input, and count single keys only in buckets full enough to hold a hot one. Only input with such a bucket has its keys read a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1552 -> 1663 s, shuffle 0.55 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 72 -> 86 s, peak JVM execution memory of a task 168 -> 34 MB; at 6 GB of input CPU 11167 -> 8898 s, shuffle 3.33 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.12 GB, longest task 407 -> 325 s, peak JVM execution memory of a task 470 -> 34 MB; with hot keys, at 1 GB of input CPU 1579 -> 1254 s, shuffle 0.55 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 72 -> 56 s, peak JVM execution memory of a task 168 -> 34 MB.

@@ -27,6 +27,8 @@ LANE = "_lane"
 # With this many of the fullest keys split, no other can hold more than a 5,000th of the rows.
 _MAX_HOT_KEYS = 5_000
 _CUTS_PER_BURST = 1_000
+# Less than any stored record takes, so a size divided by it overstates the number of rows.
+_MIN_BYTES_PER_ROW = 8
 
 Prepare = Callable[[Sequence[DataFrame]], list[DataFrame]]
 
@@ -124,16 +126,33 @@ class Lanes:
         """The ways in which keys are spread, each null at the keys that it does not apply to."""
         if self.backlog is None:
             return [_deal(0, self.count)] if self.count > 1 else []
-        key, keys_by_deal = F.concat_ws("/", moment, *by), defaultdict(list)
-        for hot in hot_keys(prepare([having(side, "event_time", *by) for side in self.backlog]), key, self.max_rows):
+        key, keys_by_deal = _key_text(by, moment), defaultdict(list)
+        for hot in self._search(prepare([having(side, "event_time", *by) for side in self.backlog]), by, moment):
             # Powers of two keep the number of different deals small.
             lanes = 2 ** math.ceil(math.log2(hot.size / (self.max_rows or MAX_ROWS_PER_KEY)))
             keys_by_deal[hot.side, lanes].append(hot.key)
         return [F.when(key.isin(keys), _deal(*deal)) for deal, keys in keys_by_deal.items()]
 
+    def _search(self, sides: Sequence[DataFrame], by: Sequence[str], moment: Column) -> list[Row]:
+        """The :func:`hot_keys` of a join.
+
+        Most rows have a key of their own, so a count of all keys would shuffle about every row. Buckets of keys are
+        counted first, and then only the keys of those buckets, if any, that are full enough to hold a hot one.
+        """
+        most_rows = sum(map(_input_bytes, sides)) // _MIN_BYTES_PER_ROW
+        bucket = F.pmod(F.xxhash64(moment, *by), F.lit(most_rows // (self.max_rows or MAX_ROWS_PER_KEY) + 1))
+        crowded = [hot.key for hot in hot_keys(sides, bucket, self.max_rows)]
+        if not crowded:
+            return []
+        return hot_keys([side.where(bucket.isin(crowded)) for side in sides], _key_text(by, moment), self.max_rows)
+
 
 ONE_LANE = Lanes()
 
 
+def _key_text(by: Sequence[str], moment: Column) -> Column:
+    return F.concat_ws("/", moment, *by)
+
+
 def _deal(side: int | None, lanes: int) -> Column:
     return F.struct(F.lit(side).cast("int").alias("dealt_side"), F.lit(lanes).alias("lanes"))

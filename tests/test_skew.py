@@ -17,6 +17,7 @@ from kerbflow.sources.tables import Tables
 from kerbflow.streaming import control
 from tests.comparing import assert_meets_specification
 from tests.records import at, frame, record, write_tables
+from tests.workload import counted_rows
 
 
 def fullest_group(rows, *keys) -> int:
@@ -40,6 +41,27 @@ def test_only_hot_keys_are_spread_and_each_on_its_fullest_side(spark):
         assert fullest_group(side, *keys) < 600
 
 
+@pytest.mark.parametrize("resent, lanes", [(0, 1), (3000, 4)], ids=["calm", "flooded"])
+def test_the_search_for_hot_keys_does_not_shuffle_every_key(spark, tmp_path, resent, lanes):
+    calm = [record("a", at(seconds=step)) for step in range(20_000)]
+    tables = Tables(spark, write_tables(tmp_path, vehicle_data=calm, weather_data=calm + calm[:1] * resent))
+    sides = [tables.vehicle, tables.weather]
+    with counted_rows(spark) as rows:
+        in_lanes, _ = Lanes(backlog=sides, max_rows=1000).spread(sides, ["device_id"], F.unix_micros("event_time"))
+    assert 0 < rows["shuffled"] < 2000
+    assert [side.count() for side in in_lanes] == [20_000 + lanes - 1, 20_000 + resent]
+
+
+def test_a_flood_of_partners_costs_no_unmatched_or_repeated_vehicle_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 100)
+    monkeypatch.setattr(skew, "MIN_BYTES_TO_SEARCH", 0)
+    unkeyed = [record(None, at()), record("a", None)] * 200
+    vehicle = [record("a", at(step)) for step in range(300)] * 2 + unkeyed
+    weather = [record("a", at()) for _ in range(300)] + unkeyed
+    name, tables = "stream_enrich_keep_unmatched", write_tables(tmp_path, vehicle_data=vehicle, weather_data=weather)
+    assert_meets_specification(jobs()[name](spark, tables).toArrow(), name, tables)
+
+
 CHAINED_JOINS = {
     "by device": lambda vehicle, *partners: enrich_exact(parse_location(vehicle), *partners, by=["device_id"]),
     "by time alone": lambda vehicle, *partners: enrich_exact(parse_location(vehicle), *partners),

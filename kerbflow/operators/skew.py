@@ -33,14 +33,20 @@ _MIN_BYTES_PER_ROW = 8
 Prepare = Callable[[Sequence[DataFrame]], list[DataFrame]]
 
 
-def hot_keys(sides: Sequence[DataFrame], key: Column, max_rows: int | None = None) -> list[Row]:
+def hot_keys(
+    sides: Sequence[DataFrame], key: Column, max_rows: int | None = None, side_no: Column | None = None
+) -> list[Row]:
     """The hot values of ``key`` in stored frames, each with the ``side`` that has most of it and its ``size`` there.
 
-    Unless ``max_rows`` is given, small inputs are taken to have none, at no cost.
+    Unless ``max_rows`` is given, small inputs are taken to have none, at no cost. A row's side is the place of its
+    frame in ``sides``, or its ``side_no`` if one frame holds several sides.
     """
     if max_rows is None and sum(map(_input_bytes, sides)) < MIN_BYTES_TO_SEARCH:
         return []
-    keys = union_all(side.select(key.alias("key"), F.lit(index).alias("side")) for index, side in enumerate(sides))
+    keys = union_all(
+        side.select(key.alias("key"), (F.lit(index) if side_no is None else side_no).alias("side"))
+        for index, side in enumerate(sides)
+    )
     sizes = keys.groupBy("key", "side").agg(F.count("*").alias("size"))
     hot = sizes.where(F.col("size") > (max_rows or MAX_ROWS_PER_KEY))
     fullest_first = hot.orderBy(F.desc("size"), "key", "side").take(_MAX_HOT_KEYS)
@@ -92,12 +98,19 @@ class Lanes:
     side, over as many lanes as its size calls for. For live input, ``count`` deals the first side at every
     key, which multiplies the partners' state by that number.
 
+    A backlog is searched whenever a stream starts. :meth:`fitted_to` finds the ``hot`` keys once for all starts.
+
     The lane is part of the state's key, so the settings must stay the same for the life of a checkpoint.
     """
 
     count: int = 1
     backlog: Sequence[DataFrame] | None = None
     max_rows: int | None = None
+    hot: Sequence[Row] | None = None
+
+    def fitted_to(self, log: DataFrame, side_no: Column, by: Sequence[str], moment: Column) -> "Lanes":
+        """These lanes for a join on ``by`` and ``moment``, with the hot keys of a stored ``log`` of all its sides."""
+        return replace(self, hot=self._search([having(log, "event_time", *by)], by, moment, side_no))
 
     def spread(
         self, sides: Sequence[DataFrame], by: Sequence[str], moment: Column, prepare: Prepare = list
@@ -124,16 +137,22 @@ class Lanes:
 
     def _deals(self, by: Sequence[str], moment: Column, prepare: Prepare) -> list[Column]:
         """The ways in which keys are spread, each null at the keys that it does not apply to."""
-        if self.backlog is None:
+        if self.hot is not None:
+            found = self.hot
+        elif self.backlog is not None:
+            found = self._search(prepare([having(side, "event_time", *by) for side in self.backlog]), by, moment)
+        else:
             return [_deal(0, self.count)] if self.count > 1 else []
         key, keys_by_deal = _key_text(by, moment), defaultdict(list)
-        for hot in self._search(prepare([having(side, "event_time", *by) for side in self.backlog]), by, moment):
+        for hot in found:
             # Powers of two keep the number of different deals small.
             lanes = 2 ** math.ceil(math.log2(hot.size / (self.max_rows or MAX_ROWS_PER_KEY)))
             keys_by_deal[hot.side, lanes].append(hot.key)
         return [F.when(key.isin(keys), _deal(*deal)) for deal, keys in keys_by_deal.items()]
 
-    def _search(self, sides: Sequence[DataFrame], by: Sequence[str], moment: Column) -> list[Row]:
+    def _search(
+        self, sides: Sequence[DataFrame], by: Sequence[str], moment: Column, side_no: Column | None = None
+    ) -> list[Row]:
         """The :func:`hot_keys` of a join.
 
         Most rows have a key of their own, so a count of all keys would shuffle about every row. Buckets of keys are
@@ -144,7 +163,8 @@ class Lanes:
         crowded = [hot.key for hot in hot_keys(sides, bucket, self.max_rows)]
         if not crowded:
             return []
-        return hot_keys([side.where(bucket.isin(crowded)) for side in sides], _key_text(by, moment), self.max_rows)
+        suspects = [side.where(bucket.isin(crowded)) for side in sides]
+        return hot_keys(suspects, _key_text(by, moment), self.max_rows, side_no)
 
 
 ONE_LANE = Lanes()

@@ -14,7 +14,7 @@ from kerbflow.operators import skew
 from kerbflow.operators.joins import enrich_exact
 from kerbflow.operators.skew import ONE_LANE, Lanes
 from kerbflow.operators.telemetry import DEFAULT_WATERMARK, with_event_time
-from kerbflow.operators.wire import stored_records, typed_records, typed_stream
+from kerbflow.operators.wire import decode_json, stored_records, typed_records, typed_stream
 from kerbflow.schemas import (
     EMERGENCY,
     ENRICHED_DATASET,
@@ -166,12 +166,19 @@ def sized_for_backlog(spark: SparkSession, settings: IngestSettings, backlog: Me
     settings = replace(settings, trigger=None, backlog_bytes=files.size_in_bytes(spark, backlog.path))
     if ENRICHED_DATASET not in settings.datasets or settings.backlog_bytes < skew.MIN_BYTES_TO_SEARCH:
         return settings
-    sides = _enrichment_sides(settings, partial(_of_topic, backlog.read(spark)))
-    return replace(settings, lanes=Lanes(backlog=list(map(shift_forward, sides))))
+    return replace(settings, lanes=_enrichment_lanes(settings, backlog.read(spark)))
 
 
-def _of_topic(messages: DataFrame, topic: str) -> DataFrame:
-    return messages.where(F.col("topic") == topic)
+def _enrichment_lanes(settings: IngestSettings, messages: DataFrame) -> Lanes:
+    """Lanes for the enrichment's hot keys. Its topics share the key's fields, so they are searched together."""
+    topics = [settings.topic(stream) for stream in _ENRICHMENT_FIELDS]
+    decoded = decode_json(_of_topic(messages, *topics), "deviceId string, timestamp timestamp", keep=["topic"])
+    ticks, side_no = shift_forward(with_table_names(decoded)), F.array_position(F.lit(topics), F.col("topic")) - 1
+    return Lanes().fitted_to(ticks, side_no, settings.join_keys, F.unix_micros("event_time"))
+
+
+def _of_topic(messages: DataFrame, *topics: str) -> DataFrame:
+    return messages.where(F.col("topic").isin(*topics))
 
 
 def _topic_datasets(settings: IngestSettings, messages_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:

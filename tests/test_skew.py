@@ -11,12 +11,15 @@ from kerbflow.operators.joins import enrich_exact
 from kerbflow.operators.skew import Lanes, TimeSlices
 from kerbflow.operators.telemetry import parse_location
 from kerbflow.plans.index import jobs
-from kerbflow.schemas import TICK, VEHICLE
+from kerbflow.plans.replay import backlog_ingest
+from kerbflow.schemas import ENRICHED_DATASET, TICK, VEHICLE
 from kerbflow.session import sql_options
+from kerbflow.sources.lake import read_lake
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming import control
+from kerbflow.streaming.ingest import enriched_stream, run_ingest
 from tests.comparing import assert_meets_specification
-from tests.records import at, frame, record, write_tables
+from tests.records import at, frame, message, record, tick_messages, write_tables
 from tests.workload import counted_rows
 
 
@@ -62,6 +65,33 @@ def test_a_flood_of_partners_costs_no_unmatched_or_repeated_vehicle_record(spark
     assert_meets_specification(jobs()[name](spark, tables).toArrow(), name, tables)
 
 
+def test_a_message_log_is_searched_in_one_scan_however_often_the_ingest_starts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_BYTES_TO_SEARCH", 0)
+    messages = [sent for step in range(50) for sent in tick_messages("a", at(step))]
+    tables = Tables(spark, write_tables(tmp_path, topic_messages=messages))
+    with counted_rows(spark) as rows:
+        settings = backlog_ingest(tables)
+        for _ in range(2):
+            enriched_stream(spark, settings)
+    assert rows["read"] == len(messages)
+
+
+@pytest.mark.parametrize("flooded, match_devices", [(0, True), (1, True), (2, False)])
+def test_a_flood_in_any_topic_of_a_log_is_spread_over_tasks(spark, tmp_path, monkeypatch, flooded, match_devices):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 10)
+    monkeypatch.setattr(skew, "MIN_BYTES_TO_SEARCH", 0)
+    monkeypatch.setattr(control, "_state_partitions", lambda *_: 4)
+    tick = tick_messages("a", at())
+    # Made-up messages that are just as frequent but join nothing: untimed, cut off, and of another topic.
+    idle = [*tick_messages("a", None), message("vehicle_data", b"{"), tick[0] | {"topic": "gsp_data"}]
+    tables = Tables(spark, write_tables(tmp_path, topic_messages=tick + [tick[flooded], *idle] * 299))
+    settings = backlog_ingest(tables, datasets=[ENRICHED_DATASET], match_devices=match_devices)
+    assert [(hot.side, hot.size) for hot in settings.lanes.hot] == [(flooded, 300)]
+    run_ingest(spark, settings)
+    enriched = read_lake(spark, settings.lake_root, ENRICHED_DATASET)
+    assert enriched.count() == 300 and fullest_group(enriched, "_metadata.file_name") < 200
+
+
 CHAINED_JOINS = {
     "by device": lambda vehicle, *partners: enrich_exact(parse_location(vehicle), *partners, by=["device_id"]),
     "by time alone": lambda vehicle, *partners: enrich_exact(parse_location(vehicle), *partners),
